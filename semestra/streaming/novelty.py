@@ -1,0 +1,20 @@
+"""De-duplication of a stream that stays balanced when one record is sent millions of times."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first arrives. Null equals null.
+
+    A streaming ``dropDuplicates`` shuffles every copy of a row to the one task that holds its
+    state. An aggregation merges the copies before the shuffle. The time of a batch is the same for
+    all its rows, also when it is replayed, so a row is new if it has been seen at one time only.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )
