@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.functions.text import EXACT_DECIMAL
-from semestra.plans.logs import grade, stated_mean
+from semestra.functions.text import EXACT_DECIMAL, matches
+from semestra.plans.logs import NUMERIC_TEXT, grade, stated_mean
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import MAX_TEXT_LENGTH, STATED_MEANS, TEXT
 
@@ -27,7 +27,8 @@ def cleaned(logs: DataFrame) -> DataFrame:
     quiz_mean = stated_mean(logs, "s_q_attempt_viewed_avg", EXACT_DECIMAL)
     return logs.withColumns(
         {
-            **_conversions(logs),
+            **{name: stated_mean(logs, name, "float") for name in STATED_MEANS},
+            "namer_level": grade(),
             "date_vatt": F.substring("date_vatt", 1, MAX_TEXT_LENGTH),
             "s_q_attempt_viewed_avg_int": F.round(quiz_mean).cast("int"),
         }
@@ -36,20 +37,19 @@ def cleaned(logs: DataFrame) -> DataFrame:
 
 def is_clean(logs: DataFrame) -> bool:
     """Whether no numeric column is text any more."""
-    return all(logs.schema[name].dataType != TEXT for name in (*STATED_MEANS, "namer_level"))
+    return all(logs.schema[name].dataType != TEXT for name in NUMERIC_TEXT)
 
 
 def rejected_values(logs: DataFrame) -> DataFrame:
     """Every non-null value that cleaning turns into null, with the row and column that held it."""
     failures = [
-        F.when(
-            F.isnotnull(name) & number.isNull(),
-            F.struct(F.lit(name).alias("column_name"), F.col(name).cast("string").alias("value")),
-        )
-        for name, number in _conversions(logs).items()
+        F.when(~matches(F.col(name), pattern), F.col(name)).alias(name)
+        for name, pattern in NUMERIC_TEXT.items()
     ]
-    listed = logs.select(*ROW_IDENTITY, F.inline(F.array(*failures)))
-    return listed.dropna(subset=["column_name"])
+    checked = logs.select(*ROW_IDENTITY, *failures)
+    pairs = ", ".join(f"'{name}', {name}" for name in NUMERIC_TEXT)
+    listed = checked.selectExpr(*ROW_IDENTITY, f"explode(map({pairs})) AS (column_name, value)")
+    return listed.dropna(subset=["value"])
 
 
 def clean_table(portal: Namespace, table: str = "user_logs") -> None:
@@ -64,8 +64,3 @@ def clean_table(portal: Namespace, table: str = "user_logs") -> None:
 def preview(logs: DataFrame, rows: int = 10) -> DataFrame:
     """A few cleaned rows to look at."""
     return cleaned(logs).limit(rows)
-
-
-def _conversions(logs: DataFrame) -> dict[str, Column]:
-    means = {name: stated_mean(logs, name, "float") for name in STATED_MEANS}
-    return {**means, "namer_level": grade()}

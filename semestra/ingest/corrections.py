@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semestra.operators.joins import broadcast_if_small
 from semestra.operators.ranking import first_per_group
 from semestra.sources.namespace import Namespace
+from semestra.sources.scratch import materialise
 
 CURRENT_LOGS, KEYLESS_ROWS = "current_logs", "keyless_log_rows"
 WEEK_KEY = ("userid", "courseid", "num_week")
@@ -20,15 +22,25 @@ def current_rows(logs: DataFrame) -> DataFrame:
     return first_per_group(logs, WEEK_KEY, order)
 
 
+def merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """The current rows after a delivery. Only stored rows whose key comes again are compared."""
+    key = list(WEEK_KEY)
+    sent_again = delivered.select(*key).distinct().join(stored, key, "left_semi")
+    contested = broadcast_if_small(materialise(sent_again))
+    winners = current_rows(delivered.unionByName(stored.join(contested, key, "left_semi")))
+    return winners.unionByName(stored.join(contested, key, "left_anti"))
+
+
 def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
-    """Merge log rows into the stored table and quarantine those without a full key, all or nothing.
+    """Merge log rows into the stored table and quarantine those without a key, all or nothing.
 
     Merging a delivery again changes neither table.
     """
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in WEEK_KEY))
-    stored = target.read(CURRENT_LOGS, if_absent=delivery.schema)
-    quarantined = target.read(KEYLESS_ROWS, if_absent=delivery.schema)
-    target.publish(
-        replace={CURRENT_LOGS: current_rows(stored.unionByName(delivery.where(~lacks_key)))},
-        append={KEYLESS_ROWS: delivery.where(lacks_key).exceptAll(quarantined)},
-    )
+    keyed, keyless = delivery.where(~lacks_key), delivery.where(lacks_key)
+    if target.has(CURRENT_LOGS):
+        current = merged(target.read(CURRENT_LOGS), keyed)
+        keyless = keyless.exceptAll(target.read(KEYLESS_ROWS))
+    else:
+        current = current_rows(keyed)
+    target.publish(replace={CURRENT_LOGS: current}, append={KEYLESS_ROWS: keyless})

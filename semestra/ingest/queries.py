@@ -39,6 +39,11 @@ def clean_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     return portal.read("user_logs")
 
 
+def rejected_log_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that cleaning would lose, with the rows that hold them."""
+    return cleaning.rejected_values(read_table(spark, data_dir, "user_logs"))
+
+
 def log_merge_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the logs in two deliveries, split on 1 May, and return each week's current row."""
     logs, portal = read_table(spark, data_dir, "user_logs"), Namespace.scratch(spark, "portal")

@@ -69,16 +69,26 @@ SELECT file_name, bad_lines = 0 AS accepted, data_lines, bad_lines, first_bad_li
 FROM files
 """
 
+_NUMBERS = {name: number(name, DECIMAL_NUMBER, "FLOAT") for name in STATED_MEANS}
+_NUMBERS["namer_level"] = GRADE
+
 CLEAN_USER_LOGS = f"""
 SELECT * REPLACE (
-           {", ".join(f"{number(name, DECIMAL_NUMBER, 'FLOAT')} AS {name}" for name in STATED_MEANS)},
-           {GRADE} AS namer_level, left(date_vatt, 255) AS date_vatt
+           {", ".join(f"{converted} AS {name}" for name, converted in _NUMBERS.items())},
+           left(date_vatt, 255) AS date_vatt
        ),
        round({number("s_q_attempt_viewed_avg", DECIMAL_NUMBER, "DECIMAL(27, 18)")})::INTEGER
            AS s_q_attempt_viewed_avg_int
 FROM user_logs
 """
 
+REJECTED_LOG_VALUES = " UNION ALL ".join(
+    f"""
+SELECT userid, courseid, num_week, loaded_at, '{name}' AS column_name, {name} AS value
+FROM user_logs WHERE {name} IS NOT NULL AND {converted} IS NULL"""
+    for name, converted in _NUMBERS.items()
+)
+
 LOG_MERGE_CORRECTIONS = """
 SELECT userid, courseid, num_week, s_all, namer_level, loaded_at FROM user_logs
 WHERE userid IS NOT NULL AND courseid IS NOT NULL AND num_week IS NOT NULL

@@ -3,9 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.functions.text import to_integer, to_number
+from semestra.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, to_integer, to_number
 from semestra.operators.joins import broadcast_if_small
-from semestra.sources.schemas import TEXT
+from semestra.sources.schemas import STATED_MEANS, TEXT
+
+# The numeric columns that arrive as text, with the pattern that a readable value has.
+NUMERIC_TEXT = dict.fromkeys(STATED_MEANS, DECIMAL_PATTERN) | {"namer_level": INTEGER_PATTERN}
 
 
 def grade() -> Column:

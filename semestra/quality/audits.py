@@ -1,14 +1,9 @@
-"""Audits of the logs against what the marts and the nightly schedule expect of them."""
+"""Audits of the logs against what the marts expect of them."""
 
-from datetime import datetime
-from decimal import Decimal
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.labels import GRADES
-from semestra.functions.text import EXACT_DECIMAL
-from semestra.functions.weeks import NIGHTLY_RUN, SPRING_2025, Term, local_time
 from semestra.marts import student
 from semestra.plans.enrolments import (
     ENROLMENT,
@@ -17,7 +12,10 @@ from semestra.plans.enrolments import (
     enrolment_summary,
     with_mart_key,
 )
-from semestra.plans.logs import grade, stated_mean
+from semestra.plans.logs import grade
+
+# The columns of which a mart keeps one value per enrolment, the grade aside.
+STATUS_COLUMNS = ("depart", "name_osno", "leveled", "num_sem", "kurs")
 
 
 def mart_constraint_violations(logs: DataFrame) -> DataFrame:
@@ -33,15 +31,12 @@ def mart_constraint_violations(logs: DataFrame) -> DataFrame:
 
 def mart_disagreements(logs: DataFrame) -> DataFrame:
     """Enrolments on which the two marts differ: one takes the latest row, the other the maxima."""
-    compared = (
-        with_mart_key(enrolment_summary(logs.where(grade().isNotNull())))
-        .select(
-            *MART_KEY,
-            F.col("latest.grade").alias("latest_grade"),
-            F.col("best_grade").alias("max_grade"),
-            F.col("latest.depart").alias("latest_department"),
-            "max_department",
-        )
+    compared = with_mart_key(enrolment_summary(logs.where(grade().isNotNull()))).select(
+        *MART_KEY,
+        F.col("latest.grade").alias("latest_grade"),
+        F.col("best_grade").alias("max_grade"),
+        F.col("latest.depart").alias("latest_department"),
+        "max_department",
     )
     reason = (
         F.when(~F.col("max_grade").isin(*GRADES), "not_in_student_mart")
@@ -51,49 +46,14 @@ def mart_disagreements(logs: DataFrame) -> DataFrame:
     return compared.withColumn("reason", reason).dropna(subset=["reason"])
 
 
-def running_average_audit(logs: DataFrame, tolerance: Decimal = Decimal("0.01")) -> DataFrame:
-    """Enrolments whose stated running mean contradicts their weekly counts.
-
-    That points to lost or altered rows. Each week is represented by the row that arrived last.
-    """
-    stated = stated_mean(logs, "s_all_avg", EXACT_DECIMAL).alias("stated")
-    weekly = (
-        enrolled(logs)
-        .dropna(subset=["num_week", "s_all"])
-        .select(*ENROLMENT, "num_week", F.struct("loaded_at", "s_all", stated).alias("row"))
-        .groupBy(*ENROLMENT, "num_week")
-        .agg(F.max("row").alias("row"))
-    )
-    so_far = Window.partitionBy(*ENROLMENT).orderBy("num_week")
-    running = weekly.withColumns(
-        {"events": F.sum("row.s_all").over(so_far), "weeks": F.row_number().over(so_far)}
-    )
-
-    # Both sides are multiplied by the number of weeks, so nothing is divided or rounded.
-    events, weeks = F.col("events"), F.col("weeks").cast("decimal(9,0)")
-    lowest, highest = ((F.col("row.stated") + margin) * weeks for margin in (-tolerance, tolerance))
-    is_off = ~events.between(lowest, highest)
-    audited = running.groupBy(*ENROLMENT).agg(
-        F.count("row.stated").cast("int").alias("weeks_checked"),
-        F.count_if(is_off).cast("int").alias("weeks_off"),
-        F.min(F.when(is_off, F.col("num_week"))).alias("first_week_off"),
-    )
-    return audited.where("weeks_off > 0")
-
-
-def late_delivery_report(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
-    """Per week, the rows that missed the nightly run of the Monday after it, and by how much."""
-    week, latest = F.col("num_week"), F.col("last_loaded_at")
-    week_zero_due = local_time(datetime.combine(term.first_monday, NIGHTLY_RUN))
-    due = week_zero_due + F.make_dt_interval(days=week * 7)
-    weekly = (
-        logs.where(week.between(1, term.weeks_in_year))
-        .groupBy("num_week")
-        .agg(
-            F.count("*").alias("log_rows"),
-            F.count_if(F.col("loaded_at") >= due).alias("late_rows"),
-            F.max("loaded_at").alias("last_loaded_at"),
-        )
+def enrolment_status_conflicts(logs: DataFrame) -> DataFrame:
+    """Enrolments whose rows disagree on a status column, so that a mart has to pick a value."""
+    statuses = enrolled(logs).select(*ENROLMENT, *STATUS_COLUMNS).distinct()
+    as_text = [F.col(name).cast("string") for name in STATUS_COLUMNS]
+    return (
+        statuses.select(*ENROLMENT, *as_text)
+        .unpivot(ENROLMENT, STATUS_COLUMNS, "column_name", "value")
+        .groupBy(*ENROLMENT, "column_name")
+        .agg(F.count_distinct("value").alias("distinct_values"))
+        .where("distinct_values > 1")
     )
-    nights = F.when(latest >= due, F.extract(F.lit("DAY"), latest - due) + 1).otherwise(0)
-    return weekly.select(week, "log_rows", "late_rows", nights.alias("max_nights_missed"), latest)

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, matches
-from semestra.sources.schemas import STATED_MEANS
+from semestra.functions.text import matches
+from semestra.plans.logs import NUMERIC_TEXT
 from semestra.sources.tables import small_table
 
 CATALOG_SCHEMA = """table_name string, column_name string, ordinal int, data_type string,
@@ -16,17 +16,19 @@ CATALOG_SCHEMA = """table_name string, column_name string, ordinal int, data_typ
 
 def cast_readiness(logs: DataFrame) -> DataFrame:
     """For each numeric text column: the values that are null, convert, fail or hold a comma."""
-    columns = [*STATED_MEANS, "namer_level"]
     # Values repeat heavily, so they are counted first and each is tested once.
-    values = logs.unpivot([], columns, "column_name", "value").groupBy("column_name", "value").count()
+    cells = logs.unpivot([], list(NUMERIC_TEXT), "column_name", "value")
+    values = cells.groupBy("column_name", F.col("value").cast("string")).count()
     every_column = small_table(
-        logs.sparkSession, [(name, None, 0) for name in columns], values.schema.toDDL()
+        logs.sparkSession, [(name, None, 0) for name in NUMERIC_TEXT], values.schema.toDDL()
     )
 
     value, count = F.col("value"), F.col("count")
-    is_grade = F.col("column_name") == "namer_level"
-    converts = F.when(is_grade, matches(value, INTEGER_PATTERN)).otherwise(
-        matches(value, DECIMAL_PATTERN)
+    converts = F.coalesce(
+        *(
+            F.when(F.col("column_name") == name, matches(value, pattern))
+            for name, pattern in NUMERIC_TEXT.items()
+        )
     )
     return (
         values.unionByName(every_column)

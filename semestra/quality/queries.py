@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from semestra.quality import audits, profiling
+from semestra.quality import audits, deliveries, profiling
 from semestra.sources.namespace import Namespace
 from semestra.sources.tables import read_table
 
@@ -31,11 +31,26 @@ def mart_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.mart_disagreements(read_table(spark, data_dir, "user_logs"))
 
 
+def enrolment_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the enrolments whose department, funding, level or year changes between rows."""
+    return audits.enrolment_status_conflicts(read_table(spark, data_dir, "user_logs"))
+
+
 def running_average_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stated running means that contradict the weekly counts."""
-    return audits.running_average_audit(read_table(spark, data_dir, "user_logs"))
+    return deliveries.running_average_audit(read_table(spark, data_dir, "user_logs"))
 
 
 def late_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each week's rows that missed their nightly run."""
-    return audits.late_delivery_report(read_table(spark, data_dir, "user_logs"))
+    return deliveries.late_delivery_report(read_table(spark, data_dir, "user_logs"))
+
+
+def missing_log_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the weeks that were lost from the middle of an enrolment's logs."""
+    return deliveries.missing_weeks(read_table(spark, data_dir, "user_logs"))
+
+
+def log_repeat_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how far repeated and corrected rows inflate each week's events."""
+    return deliveries.repeat_inflation(read_table(spark, data_dir, "user_logs"))

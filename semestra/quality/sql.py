@@ -66,6 +66,13 @@ SELECT *, CASE WHEN max_grade NOT BETWEEN 2 AND 5 THEN 'not_in_student_mart'
 FROM compared WHERE reason IS NOT NULL
 """
 
+ENROLMENT_STATUS_CONFLICTS = f"WITH {ENROLLED}" + " UNION ALL ".join(
+    f"""
+SELECT userid, courseid, '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values
+FROM enrolled GROUP BY userid, courseid HAVING distinct_values > 1"""
+    for name in ("depart", "name_osno", "leveled", "num_sem", "kurs")
+)
+
 RUNNING_AVERAGE_AUDIT = f"""
 WITH {ENROLLED},
 kept AS (
@@ -100,3 +107,29 @@ SELECT num_week, count(*) AS log_rows, count(*) FILTER (delay >= 0) AS late_rows
        max(loaded_at) AS last_loaded_at
 FROM delays GROUP BY num_week
 """
+
+MISSING_LOG_WEEKS = f"""
+WITH {ENROLLED},
+spans AS (
+    SELECT userid, courseid, min(num_week) AS first_week, max(num_week) AS last_week,
+           unnest(range(first_week, last_week))::INTEGER AS num_week
+    FROM enrolled WHERE enrolled.num_week BETWEEN 6 AND 29 GROUP BY userid, courseid
+)
+SELECT userid, courseid, first_week, last_week, list(num_week ORDER BY num_week) AS missing_weeks
+FROM spans ANTI JOIN enrolled USING (userid, courseid, num_week) GROUP BY ALL
+"""
+
+LOG_REPEAT_INFLATION = f"""
+WITH {ENROLLED},
+numbered AS (
+    SELECT num_week, s_all, row_number() OVER (
+               PARTITION BY userid, courseid, num_week
+               ORDER BY loaded_at DESC, s_all DESC NULLS LAST
+           ) = 1 AS is_current
+    FROM enrolled WHERE num_week IS NOT NULL
+)
+SELECT num_week, count(*) FILTER (is_current) AS enrolments,
+       count(*) FILTER (NOT is_current) AS surplus_rows, coalesce(sum(s_all), 0)::BIGINT AS events,
+       coalesce(sum(s_all) FILTER (is_current), 0)::BIGINT AS current_events
+FROM numbered GROUP BY num_week
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.operators.division import partly_met, shortfalls, with_rules_met, within_reach
+from semestra.operators.joins import broadcast_if_small
 from semestra.operators.ranking import first_per_group
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
@@ -29,6 +30,15 @@ def nearest_position_plan(graph: SkillGraph) -> DataFrame:
     return first_per_group(closed, ["employee_id"], ["missing_count", "position_id"])
 
 
+def assignment_training_plan(graph: SkillGraph, assignments: DataFrame) -> DataFrame:
+    """For everyone who does not qualify for a position they were given: what they must learn."""
+    given = graph.catalogued(assignments, model.POSITION).distinct()
+    rules = broadcast_if_small(graph.position_knowledge_rules())
+    missing = F.array_except("required", "knowledge_ids").alias("missing_knowledge")
+    plans = graph.knowledge_sets().join(given, "employee_id").join(rules, "position_id")
+    return plans.select("employee_id", "position_id", missing).where("size(missing_knowledge) > 0")
+
+
 def knowledge_for_all_positions(graph: SkillGraph) -> DataFrame:
     """Per employee: the positions open to them, and the least to learn to open all the others."""
     rules = graph.position_knowledge_rules()

@@ -89,6 +89,12 @@ def nearest_position_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return planning.nearest_position_plan(SkillGraph.open(spark, data_dir))
 
 
+def assignment_training_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell people what to learn for the positions they were given, edits included."""
+    assignments = read_table(spark, data_dir, "position_assignments")
+    return planning.assignment_training_plan(_edited_graph(spark, data_dir), assignments)
+
+
 def knowledge_for_all_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work out what each employee must learn to qualify for every position."""
     return planning.knowledge_for_all_positions(SkillGraph.open(spark, data_dir))

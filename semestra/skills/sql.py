@@ -217,6 +217,12 @@ FROM lacks_for_position GROUP BY employee_id, position_id
 QUALIFY row_number() OVER (PARTITION BY employee_id ORDER BY missing_count, position_id) = 1
 """
 
+ASSIGNMENT_TRAINING_PLAN = f"""
+WITH {_EDITED}
+SELECT employee_id, position_id, {_ids("knowledge_id")} AS missing_knowledge
+FROM lacks_for_position SEMI JOIN position_assignments USING (employee_id, position_id) GROUP BY ALL
+"""
+
 KNOWLEDGE_FOR_ALL_POSITIONS = f"""
 WITH {_PLAIN}
 SELECT employee_id,

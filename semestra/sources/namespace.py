@@ -8,6 +8,7 @@ says which folders are current. Readers follow the newest one. Nothing is ever d
 import json
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from threading import Lock
 from uuid import uuid4
 
 from pyspark import inheritable_thread_target
@@ -20,6 +21,9 @@ from semestra.sources.scratch import scratch_folder
 Tables = Mapping[str, DataFrame]
 Audit = Callable[[Tables], None]
 
+# Streams of one application may share a namespace; they take turns to publish.
+_PUBLISHING = Lock()
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a table while this one was writing it."""
@@ -93,7 +97,8 @@ class Namespace:
         for audit in audits:
             audit({name: self._open(table) for name, table in written.items()})
 
-        self._commit(before, written, dict([batch]) if batch else {})
+        with _PUBLISHING:
+            self._commit(before, written, dict([batch]) if batch else {})
         if self.catalog_name:
             self.register(*written)
 

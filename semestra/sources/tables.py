@@ -10,6 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from semestra.functions.weeks import local_time
+from semestra.sources import files
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import TABLES
 
@@ -27,8 +28,22 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
+    """The Parquet files that land in a folder, as a stream of rows of the named table."""
+    return spark.readStream.schema(TABLES[name]).parquet(inbox)
+
+
+def create_views(spark: SparkSession, data_dir: str) -> None:
+    """Make every table of a folder available to ``spark.sql`` under its own name."""
+    for name in TABLES:
+        if files.exists(spark, f"{data_dir}/{name}.parquet"):
+            read_table(spark, data_dir, name).createOrReplaceTempView(name)
+    for name, table in Namespace(spark, data_dir).read_all().items():
+        table.createOrReplaceTempView(name)
+
+
 def loaded_before(moment: datetime) -> Column:
-    """Whether a log row had arrived by a wall-clock moment. The filter reaches the scan."""
+    """Whether a log row had arrived by a wall-clock moment."""
     return F.col("loaded_at") < local_time(moment)
 
 
@@ -37,3 +52,8 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> D
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def show(rows: DataFrame, count: int = 50) -> None:
+    """Print the first rows of a result."""
+    rows.show(count, truncate=60)

@@ -100,6 +100,13 @@ def start(
         return writer.start()
 
 
+def await_all(*streams: StreamingQuery) -> None:
+    """Wait until every stream has ended, but raise as soon as one of them fails."""
+    running = list(streams)
+    while running:
+        running = [stream for stream in running if not stream.awaitTermination(timeout=1)]
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Fill in unset settings for a moment. A stream copies the settings when it starts."""
