@@ -14,30 +14,15 @@ from pyspark.sql import functions as F
 
 from semestra.functions.weeks import SPRING_2025, local_time
 from semestra.marts import performance, student
+from semestra.marts.recovery import DrillStop, StopOnce
 from semestra.plans.enrolments import MART_KEY
 from semestra.sources.jdbc import Database
-from semestra.sources.namespace import Namespace, Tables
+from semestra.sources.namespace import Namespace
 from semestra.sources.tables import loaded_before, read_table, read_tables
 
 FIRST_OF_MAY = SPRING_2025.nightly_run(month=5, day=1)
 
 
-class DrillStop(RuntimeError):
-    """A run was stopped on purpose, to rehearse recovery."""
-
-
-class StopOnce:
-    """An audit that stops the first attempt it sees: after the write, before publication."""
-
-    def __init__(self) -> None:
-        self._has_stopped = False
-
-    def __call__(self, written: Tables) -> None:
-        if not self._has_stopped:
-            self._has_stopped = True
-            raise DrillStop(f"stopped before publishing {', '.join(written)}")
-
-
 def performance_mart_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the performance mart and read it back."""
     marts = Namespace.scratch(spark, "marts", in_catalog=True)
@@ -98,7 +83,7 @@ def student_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_mart_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse four nightly runs, the first before term and the third failing once; give the log."""
+    """The run log of four nightly runs: the first comes before term, and the third fails once."""
     logs, marts = read_table(spark, data_dir, "user_logs"), Namespace.scratch(spark, "marts")
     nights = [*(SPRING_2025.nightly_run(month, day=1) for month in (1, 4, 6)), datetime.max]
     for due_at in nights:
@@ -118,7 +103,7 @@ def student_mart_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     logs = read_table(spark, data_dir, "user_logs")
     for _ in range(2):
         student.deliver(logs, database)
-    return database.read(student.TABLE, split_by="student_id").drop("last_update")
+    return database.read(student.DATABASE_TABLE, split_by="student_id").drop("last_update")
 
 
 def _run_number(times: Iterable[Column], stamp: str) -> Column:
