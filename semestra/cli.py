@@ -13,6 +13,7 @@ from types import ModuleType
 from pyspark.sql import SparkSession
 
 from semestra import commands
+from semestra.functions.weeks import Term
 from semestra.ingest import queries as ingest
 from semestra.marts import queries as marts
 from semestra.models import queries as models
@@ -21,6 +22,7 @@ from semestra.reports import queries as reports
 from semestra.session import build_session
 from semestra.skills import queries as skills
 from semestra.sources.namespace import Namespace
+from semestra.sources.scratch import release_scratch
 from semestra.sources.tables import show
 from semestra.streaming import queries as streaming
 
@@ -39,6 +41,9 @@ QUERIES = _public_functions(ingest, quality, reports, marts, skills, streaming,
 OPTIONS = {
     "data": {"help": "folder of input tables: NAME.parquet, or a namespace that a job wrote"},
     "files": {"help": "folder of CSV files"},
+    "logs_file": {"help": "name of the log file in that folder (default: %(default)s)"},
+    "table": {"help": "name of a table in the namespace"},
+    "term": {"help": "year with first, middle and last week, as 2025:6:17:29", "type": Term.parse},
     "inbox": {"help": "folder in which new files land"},
     "target": {"help": "folder of the namespace to write to"},
     "due_at": {"help": "scheduled time, as 2025-05-01T02:00", "type": datetime.fromisoformat},
@@ -67,25 +72,39 @@ def build_parser() -> argparse.ArgumentParser:
         about = inspect.getdoc(job)
         command = subcommands.add_parser(name.replace("_", "-"), help=about, description=about)
         command.set_defaults(job=job)
-        for option, parameter in inspect.signature(job).parameters.items():
-            if option != "spark":
-                flag, required = f"--{option.replace('_', '-')}", parameter.default is parameter.empty
-                command.add_argument(flag, required=required, **OPTIONS[option])
-            if option == "target":
-                command.add_argument("--catalog", help="catalog namespace to show its tables in")
+        for parameter in inspect.signature(job).parameters.values():
+            _add_option(command, parameter)
     return parser
 
 
+def run(options: argparse.Namespace, spark: SparkSession) -> None:
+    """Run a parsed command in a session."""
+    arguments = dict(vars(options))
+    job = arguments.pop("job")
+    if "target" in arguments:
+        arguments["target"] = Namespace(spark, arguments["target"], arguments.pop("catalog"))
+    else:
+        arguments["spark"] = spark
+    job(**arguments)
+
+
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the command that the arguments name."""
-    options = vars(build_parser().parse_args(arguments))
-    job = options.pop("job")
+    """Run the command that the arguments name, then remove its working folders."""
+    options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("semestra").setLevel(logging.INFO)
-
-    spark = build_session(f"semestra {job.__name__}")
-    if "target" in options:
-        options["target"] = Namespace(spark, options["target"], options.pop("catalog"))
-    else:
-        options["spark"] = spark
-    job(**options)
+    spark = build_session(f"semestra {options.job.__name__}")
+    try:
+        run(options, spark)
+    finally:
+        release_scratch(spark)
+
+
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    if parameter.name == "spark":
+        return
+    flag, required = f"--{parameter.name.replace('_', '-')}", parameter.default is parameter.empty
+    default = None if required else parameter.default
+    command.add_argument(flag, required=required, default=default, **OPTIONS[parameter.name])
+    if parameter.name == "target":
+        command.add_argument("--catalog", help="catalog namespace to show its tables in")

@@ -6,17 +6,19 @@ that the job writes to.
 
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from semestra.functions.weeks import SPRING_2025, Term
 from semestra.ingest import cleaning, corrections, database, events, exports
 from semestra.marts import performance, student
 from semestra.models import forecast, outcomes, recommendations, study_patterns
+from semestra.quality import profiling
 from semestra.reports import bulletin, estimates
 from semestra.skills import closure, edits, store
 from semestra.skills.graph import SkillGraph
 from semestra.sources.jdbc import Database
 from semestra.sources.namespace import Namespace
-from semestra.sources.tables import create_views, read_table, read_tables, show, stream_table
+from semestra.sources.tables import read_table, read_tables, show, stored_tables, stream_table
 from semestra.sources.text_files import read_lines, stream_lines
 from semestra.streaming import logs as log_streams
 from semestra.streaming.awards import AWARDS, AwardDesk
@@ -34,14 +36,14 @@ LIVE_TABLES = (
 )
 
 
-def import_portal(files: str, target: Namespace) -> None:
-    """Set up the log and department tables from user_logs.csv and departments.csv."""
-    database.import_portal(files, target)
+def import_portal(files: str, target: Namespace, logs_file: str = database.LOGS_FILE) -> None:
+    """Set up the log and department tables from the log file and departments.csv."""
+    database.import_portal(files, target, logs_file)
     show(database.import_check(target.read("user_logs"), target.read("departments")))
 
 
 def copy_portal(target: Namespace) -> None:
-    """Set up the log and department tables from the database at DB_URL."""
+    """Set up the log and department tables from the database that the DB_ variables name."""
     database.copy_portal(Database.from_environment(target.spark), target)
     show(database.import_check(target.read("user_logs"), target.read("departments")))
 
@@ -108,7 +110,7 @@ def nightly_student_mart(data: str, target: Namespace, due_at: datetime) -> None
 
 
 def deliver_student_mart(spark: SparkSession, data: str) -> None:
-    """Upsert the student mart into the database at DB_URL."""
+    """Upsert the student mart into the database that the DB_ variables name."""
     student.deliver(read_table(spark, data, "user_logs"), Database.from_environment(spark))
 
 
@@ -133,19 +135,26 @@ def derive_skills(data: str, target: Namespace, pending_edits: str | None = None
     show(closure.derived_links(target).groupBy("relation").count())
 
 
-def train_student_models(data: str, target: Namespace) -> None:
+def train_student_models(data: str, target: Namespace, term: Term = SPRING_2025) -> None:
     """Fit the models of the logs, and store them with their predictions and held-out figures."""
     logs = read_table(target.spark, data, "user_logs")
     target.publish(
         replace={
-            "failure_risks": outcomes.failure_risk(logs, target),
-            "predicted_grades": outcomes.predicted_grades(logs, target),
-            "enrolment_patterns": study_patterns.study_patterns(logs, target),
-            "course_forecasts": forecast.course_forecast(logs, target),
+            "failure_risks": outcomes.failure_risk(logs, target, term),
+            "predicted_grades": outcomes.predicted_grades(logs, target, term),
+            "enrolment_patterns": study_patterns.study_patterns(logs, target, term=term),
+            "course_forecasts": forecast.course_forecast(logs, target, term),
         }
     )
 
 
+def warn_early(data: str, target: Namespace, term: Term = SPRING_2025) -> None:
+    """Score the enrolments that have no final grade yet with the stored models."""
+    warnings = outcomes.early_warnings(read_table(target.spark, data, "user_logs"), target, term)
+    target.publish(replace={"early_warnings": warnings})
+    show(target.read("early_warnings").orderBy("risk", ascending=False))
+
+
 def recommend_knowledge(data: str, target: Namespace) -> None:
     """Fit the recommender, and store it with its suggestions and held-out figures."""
     suggestions = recommendations.recommend(SkillGraph.open(target.spark, data), target)
@@ -184,9 +193,31 @@ def stream_logs(inbox: str, data: str, target: Namespace, every: str | None = No
 
 def sql(spark: SparkSession, data: str, statement: str) -> None:
     """Run one Spark SQL statement over the tables of a folder, live tables included."""
-    create_views(spark, data)
-    stored = Namespace(spark, data)
-    for table in LIVE_TABLES:
-        if stored.has(table.stored_name):
-            table.read(stored).createOrReplaceTempView(table.name)
+    for name, table in _all_tables(spark, data).items():
+        table.createOrReplaceTempView(name)
     show(spark.sql(statement))
+
+
+def describe(spark: SparkSession, data: str) -> None:
+    """Show the Spark version and the tables of a folder, with columns, types, rows and nulls."""
+    print(f"Spark {spark.version}")
+    tables = _all_tables(spark, data)
+    columns = sum(len(table.columns) for table in tables.values())
+    show(profiling.describe_tables(spark, tables), columns)
+
+
+def compact(target: Namespace, table: str) -> None:
+    """Rewrite a table that has grown from many appends as one folder of well-sized files."""
+    target.publish(replace={table: target.read(table).hint("rebalance")})
+
+
+def unused_folders(target: Namespace) -> None:
+    """List the folders of earlier table versions, for a retention job to expire."""
+    for folder in target.unused_folders():
+        print(folder)
+
+
+def _all_tables(spark: SparkSession, data: str) -> dict[str, DataFrame]:
+    stored = Namespace(spark, data)
+    live = [table for table in LIVE_TABLES if stored.has(table.stored_name)]
+    return stored_tables(spark, data) | {table.name: table.read(stored) for table in live}

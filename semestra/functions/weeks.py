@@ -27,6 +27,16 @@ class Term:
     middle_week: int
     last_week: int
 
+    def __post_init__(self) -> None:
+        if not 1 <= self.first_week <= self.middle_week <= self.last_week <= self.weeks_in_year:
+            raise ValueError(f"the weeks of a term must ascend within its year: {self}")
+
+    @classmethod
+    def parse(cls, text: str) -> "Term":
+        """A term from its four numbers, written as ``2025:6:17:29``."""
+        year, first_week, middle_week, last_week = map(int, text.split(":"))
+        return cls(year, first_week, middle_week, last_week)
+
     @property
     def weeks(self) -> range:
         """The week numbers of the term."""

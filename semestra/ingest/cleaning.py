@@ -2,11 +2,12 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.text import EXACT_DECIMAL, matches
-from semestra.plans.logs import NUMERIC_TEXT, grade, stated_mean
+from semestra.operators.sizing import over_idle_cores
+from semestra.plans.logs import NUMERIC_TEXT, grade, number_patterns, stated_mean
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import MAX_TEXT_LENGTH, STATED_MEANS, TEXT
 
@@ -43,12 +44,11 @@ def is_clean(logs: DataFrame) -> bool:
 def rejected_values(logs: DataFrame) -> DataFrame:
     """Every non-null value that cleaning turns into null, with the row and column that held it."""
     failures = [
-        F.when(~matches(F.col(name), pattern), F.col(name)).alias(name)
-        for name, pattern in NUMERIC_TEXT.items()
+        F.when(~matches(F.col(name), pattern), F.col(name).cast("string")).alias(name)
+        for name, pattern in number_patterns(logs).items()
     ]
-    checked = logs.select(*ROW_IDENTITY, *failures)
-    pairs = ", ".join(f"'{name}', {name}" for name in NUMERIC_TEXT)
-    listed = checked.selectExpr(*ROW_IDENTITY, f"explode(map({pairs})) AS (column_name, value)")
+    failing = logs.select(*ROW_IDENTITY, *failures).dropna(how="all", subset=list(NUMERIC_TEXT))
+    listed = failing.unpivot(ROW_IDENTITY, list(NUMERIC_TEXT), "column_name", "value")
     return listed.dropna(subset=["value"])
 
 
@@ -56,7 +56,9 @@ def clean_table(portal: Namespace, table: str = "user_logs") -> None:
     """Replace a stored log table by its cleaned form, keep what was rejected, and log a preview."""
     logs = portal.read(table)
     if not is_clean(logs):
-        portal.publish(replace={table: cleaned(logs)}, append={REJECTS: rejected_values(logs)})
+        portal.publish(
+            replace={table: cleaned(over_idle_cores(logs))}, append={REJECTS: rejected_values(logs)}
+        )
     for row in preview(portal.read(table)).collect():
         log.info("cleaned row: %s", row.asDict())
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semestra.operators.joins import broadcast_if_small
 from semestra.operators.ranking import first_per_group
+from semestra.operators.sizing import broadcast_if_small
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import materialise
 

@@ -13,15 +13,18 @@ from pyspark.sql import functions as F
 from semestra.functions import records
 from semestra.functions.arithmetic import sum_or_zero
 from semestra.functions.text import to_any_integer
+from semestra.ingest.log_table import LOG_TABLE, log_additions
 from semestra.operators.joins import attach_per_key
+from semestra.operators.sizing import broadcast_if_small, over_idle_cores
 from semestra.operators.upsert import absent_from
 from semestra.sources.namespace import Namespace
-from semestra.sources.schemas import LOG_EXPORT, MAX_TEXT_LENGTH, TEXT
+from semestra.sources.schemas import BIGINT, LOG_EXPORT, MAX_TEXT_LENGTH, TEXT, schema_of
 from semestra.sources.scratch import materialise
 
-LOG_TABLE, QUARANTINE, VERDICTS = "user_logs", "quarantined_lines", "file_verdicts"
+QUARANTINE, VERDICTS = "quarantined_lines", "file_verdicts"
 LOADED = "loaded"
 LINE_KEY = ("file_name", "line_no")
+QUARANTINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT, status=TEXT)
 
 _INTEGERS = {field.name: field.dataType for field in LOG_EXPORT if field.dataType != TEXT}
 _TEXTS = [name for name in LOG_EXPORT.names if name not in _INTEGERS]
@@ -31,16 +34,16 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the typed export columns to rows that hold a ``line_text``.
 
     The status is ``malformed``, ``bad_integer``, ``too_long`` or ``loaded``, whichever applies
-    first. The export columns are meaningful on loaded rows only.
+    first. The export columns are meaningful on loaded rows only, and only others keep their text.
     """
     line, fields = F.col("line_text"), F.col("fields")
-    texts = lines.withColumn("fields", records.raw_fields(line)).select(
+    split = lines.withColumn("fields", records.raw_fields(line)).select(
         *lines.columns,
         records.is_whole_record(line, fields, len(LOG_EXPORT)).alias("is_record"),
-        *(
-            records.field_text(F.get(fields, index)).alias(name)
-            for index, name in enumerate(LOG_EXPORT.names)
-        ),
+        F.transform(fields, records.field_text).alias("values"),
+    )
+    texts = split.withColumns(
+        {name: F.get("values", index) for index, name in enumerate(LOG_EXPORT.names)}
     )
     typed = texts.withColumns(
         {f"{name}_given": F.isnotnull(name) for name in _INTEGERS}
@@ -53,33 +56,37 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*map(F.length, _TEXTS)) > MAX_TEXT_LENGTH, "too_long")
         .otherwise(LOADED)
     )
-    return typed.select(*lines.columns, status.alias("status"), *LOG_EXPORT.names)
+    parsed = typed.select(*lines.columns, status.alias("status"), *LOG_EXPORT.names)
+    return parsed.withColumn("line_text", F.when(~_is_loaded(), line))
 
 
-def sort_lines(lines: DataFrame) -> dict[str, DataFrame]:
-    """Parse lines once, and divide them into rows for the log table and for the quarantine."""
-    parsed = materialise(
-        parse_lines(lines).withColumn("line_text", F.when(~_is_loaded(), F.col("line_text")))
-    )
+def line_additions(parsed: DataFrame, target: Namespace) -> dict[str, DataFrame]:
+    """Divide parsed lines, which should be stored or cached, between log table and quarantine."""
     return {
-        LOG_TABLE: _log_rows(parsed.where(_is_loaded())),
-        QUARANTINE: parsed.where(~_is_loaded()).select(*lines.columns, "status"),
+        **log_additions(parsed.where(_is_loaded()), target),
+        QUARANTINE: parsed.where(~_is_loaded()).to(QUARANTINE_SCHEMA),
     }
 
 
 def load_lines(lines: DataFrame, target: Namespace) -> None:
-    """Append good lines to the log table and bad ones to the quarantine, skipping known lines."""
-    fresh = lines.where(_is_data())
-    for table in (LOG_TABLE, QUARANTINE):
-        if target.has(table):
-            fresh = absent_from(target.read(table), fresh, LINE_KEY)
-    target.publish(append=sort_lines(fresh))
+    """Append good lines to the log table and bad ones to the quarantine, skipping known lines.
+
+    Only the stored lines of files that come again are compared, so the log table is not shuffled.
+    """
+    fresh = over_idle_cores(lines).where(_is_data())
+    stored = [target.read(table) for table in (LOG_TABLE, QUARANTINE) if target.has(table)]
+    if stored:
+        sent = broadcast_if_small(materialise(lines.select("file_name").distinct()))
+        for table in stored:
+            fresh = absent_from(table.join(sent, "file_name", "left_semi"), fresh, LINE_KEY)
+    target.publish(append=line_additions(materialise(parse_lines(fresh)), target))
 
 
 def line_ledger(target: Namespace) -> DataFrame:
     """Every stored line with its status; quarantined lines have null in the export columns."""
     tables = target.read_all()
-    loaded = tables[LOG_TABLE].select(*LINE_KEY, F.lit(LOADED).alias("status"), *LOG_EXPORT.names)
+    from_files = tables[LOG_TABLE].where(F.isnotnull("file_name"))
+    loaded = from_files.select(*LINE_KEY, F.lit(LOADED).alias("status"), *LOG_EXPORT.names)
     refused = tables[QUARANTINE].select(*LINE_KEY, "status")
     return loaded.unionByName(refused, allowMissingColumns=True)
 
@@ -96,7 +103,7 @@ def load_whole_files(lines: DataFrame, target: Namespace) -> None:
         pending = absent_from(settled.where("accepted"), names, ["file_name"])
         lines = attach_per_key(lines, pending, ["file_name"])
 
-    parsed = materialise(parse_lines(lines).drop("line_text"))
+    parsed = materialise(parse_lines(over_idle_cores(lines)).drop("line_text"))
     is_bad = _is_data() & ~_is_loaded()
     verdicts = parsed.groupBy("file_name").agg(
         (F.count_if(is_bad) == 0).alias("accepted"),
@@ -105,10 +112,10 @@ def load_whole_files(lines: DataFrame, target: Namespace) -> None:
         F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
     )
     accepted = verdicts.where("accepted").select("file_name")
-    rows = _log_rows(attach_per_key(parsed, accepted, ["file_name"]).where(_is_data()))
+    rows = attach_per_key(parsed, accepted, ["file_name"]).where(_is_data())
     if settled is not None:
         verdicts = verdicts.unionByName(absent_from(verdicts, settled, ["file_name"]))
-    target.publish(append={LOG_TABLE: rows}, replace={VERDICTS: verdicts})
+    target.publish(append=log_additions(rows, target), replace={VERDICTS: verdicts})
 
 
 def file_ledger(target: Namespace) -> DataFrame:
@@ -122,10 +129,6 @@ def file_ledger(target: Namespace) -> DataFrame:
     return tables[VERDICTS].join(held, "file_name", "left").fillna(0, held.columns[1:])
 
 
-def _log_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.drop("line_text", "status").withColumn("loaded_at", F.localtimestamp())
-
-
 def _is_loaded() -> Column:
     return F.col("status") == LOADED
 

@@ -6,11 +6,11 @@ from semestra.functions.weeks import SPRING_2025
 from semestra.ingest import cleaning, corrections, database, exports
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import scratch_folder
-from semestra.sources.tables import loaded_before, read_table, read_tables
+from semestra.sources.tables import loaded_before, read_table, read_tables, shallow_copy
 
 
 def init_portal_database(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the portal tables as CSV, import them afresh and return the import's control figures."""
+    """Export the portal tables as CSV, import them afresh and return the control figures."""
     folder, portal = scratch_folder(spark, "export"), Namespace.scratch(spark, "portal")
     database.export_portal(*read_tables(spark, data_dir, "user_logs", "departments"), folder)
     database.import_portal(folder, portal)
@@ -34,7 +34,7 @@ def load_log_files_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_user_logs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean a working copy of the log table and return it."""
     portal = Namespace.scratch(spark, "portal")
-    portal.publish(replace={"user_logs": read_table(spark, data_dir, "user_logs")})
+    shallow_copy(data_dir, "user_logs", portal)
     cleaning.clean_table(portal)
     return portal.read("user_logs")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from semestra.functions.arithmetic import positive
 from semestra.functions.weeks import SPRING_2025, Term
 from semestra.models.holdout import held_out, report
-from semestra.operators.joins import broadcast_if_small
+from semestra.operators.sizing import broadcast_if_small
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import materialise
 
@@ -55,7 +55,7 @@ def course_forecast(logs: DataFrame, target: Namespace, term: Term = SPRING_2025
 
 
 def _weekly_series(logs: DataFrame, term: Term) -> DataFrame:
-    """Per course and week to forecast: its events, those of the ``previous`` week and ``so_far``."""
+    """Per course and forecast week: its events, those of the ``previous`` week and ``so_far``."""
     weekly = (
         logs.dropna(subset=["courseid"])
         .groupBy("courseid", "num_week")

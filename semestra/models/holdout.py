@@ -1,6 +1,7 @@
 """The fixed split between training and testing, and the stored record of how a model did."""
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from semestra.sources.namespace import Namespace
 from semestra.sources.tables import small_table
 
 FOLDS = 5
+RECORD_SCHEMA = "figure string, value double, model_path string"
 
 log = logging.getLogger(__name__)
 
@@ -18,9 +20,18 @@ def held_out(id_column: str) -> Column:
     return (F.col(id_column) % FOLDS == 0).alias("held_out")
 
 
-def report(target: Namespace, model: str, figures: dict[str, float | None]) -> None:
-    """Log a model's held-out figures and store them as the table ``<model>_quality``."""
-    log.info("%s on held-out data: %s", model, figures)
-    rows = [(name, None if value is None else float(value)) for name, value in figures.items()]
-    table = small_table(target.spark, rows, "figure string, value double")
-    target.publish(replace={f"{model}_quality": table})
+def report(
+    target: Namespace, model: str, figures: Mapping[str, float | None], path: str | None = None
+) -> None:
+    """Log how a model did and store the figures as the table ``<model>_quality``.
+
+    Giving the ``path`` of the saved model makes it the current one of that name.
+    """
+    log.info("quality of %s: %s", model, figures)
+    rows = [(name, None if v is None else float(v), path) for name, v in figures.items()]
+    target.publish(replace={f"{model}_quality": small_table(target.spark, rows, RECORD_SCHEMA)})
+
+
+def current_path(target: Namespace, model: str) -> str:
+    """Where the model that was last reported under that name is saved."""
+    return target.read(f"{model}_quality").first().model_path

@@ -2,63 +2,67 @@
 
 from uuid import uuid4
 
-from pyspark.ml import Estimator, Model
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import positive, sum_or_zero
 from semestra.functions.labels import EXCELLENT, FAIL
 from semestra.functions.weeks import BLOCK_WEEKS, SPRING_2025, Term, week_mask
-from semestra.models.holdout import held_out, report
+from semestra.models.holdout import current_path, held_out, report
 from semestra.plans.enrolments import ENROLMENT, enrolment_totals
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import COUNTERS
 from semestra.sources.scratch import materialise
 from semestra.sources.tables import small_table
 
+RISK_MODEL, GRADE_MODEL = "failure_risk", "final_grade"
 RECENT_WEEKS = 4
 PENALTY = 1e-3
 
 
 def failure_risk(logs: DataFrame, target: Namespace, term: Term = SPRING_2025) -> DataFrame:
-    """For each enrolment with a final grade, the learned probability that it is a fail."""
+    """Train the risk model, and give each enrolment with a final grade its chance of a fail."""
     examples = _examples(logs, term).dropna(subset=["final_grade"])
     failed = F.col("final_grade") == FAIL
     estimator = LogisticRegression(regParam=PENALTY, maxIter=40, tol=1e-4)
-    model = _fit_and_reload(estimator, examples, failed, f"{target.location}/failure_risk")
-    scored = model.transform(examples).select(
-        *ENROLMENT,
-        "held_out",
-        failed.alias("failed"),
-        vector_to_array(F.col("probability"))[1].alias("risk"),
-    )
+    path = _train_and_save(estimator, examples, failed, target, term)
+    scored = _with_risk(examples, path).withColumn("failed", failed)
 
-    tested = scored.where("held_out").select("risk", F.col("failed").cast("double").alias("label"))
+    tested = scored.where("held_out").select("risk", failed.cast("double").alias("label"))
     has_both_outcomes = tested.select("label").distinct().count() == 2
     evaluator = BinaryClassificationEvaluator(rawPredictionCol="risk")
     area = evaluator.evaluate(tested) if has_both_outcomes else None
-    report(target, "failure_risk", {"area_under_roc": area})
-    return scored
+    report(target, RISK_MODEL, {"area_under_roc": area}, path)
+    return scored.select(*ENROLMENT, "held_out", "failed", "risk")
 
 
 def predicted_grades(logs: DataFrame, target: Namespace, term: Term = SPRING_2025) -> DataFrame:
-    """For every enrolment, graded yet or not, the final grade to expect."""
+    """Train the grade model, and give every enrolment, graded yet or not, the grade to expect."""
     examples, final_grade = _examples(logs, term), F.col("final_grade")
     estimator = LinearRegression(regParam=PENALTY, solver="normal")
-    model = _fit_and_reload(estimator, examples, final_grade, f"{target.location}/final_grade")
-    on_scale = F.least(F.greatest("prediction", F.lit(FAIL)), F.lit(EXCELLENT))
-    scored = model.transform(examples).select(
-        *ENROLMENT, "held_out", final_grade, on_scale.alias("predicted_grade")
-    )
+    path = _train_and_save(estimator, examples, final_grade, target, term)
+    scored = _with_predicted_grade(examples, path)
 
     error = F.sqrt(F.avg((F.col("predicted_grade") - final_grade) ** 2))
     figures = scored.where("held_out").agg(error.alias("root_mean_squared_error"))
-    report(target, "final_grade", figures.first().asDict())
-    return scored
+    report(target, GRADE_MODEL, figures.first().asDict(), path)
+    return scored.select(*ENROLMENT, "held_out", "final_grade", "predicted_grade")
+
+
+def early_warnings(logs: DataFrame, models: Namespace, term: Term = SPRING_2025) -> DataFrame:
+    """Risk and expected grade of the enrolments without a final grade, by the stored models.
+
+    Nothing is trained, so this works on a running term whose grades are still to come.
+    """
+    waiting = _examples(logs, term).where(F.isnull("final_grade"))
+    scored = _with_risk(waiting, current_path(models, RISK_MODEL))
+    scored = _with_predicted_grade(scored, current_path(models, GRADE_MODEL))
+    return scored.select(*ENROLMENT, "risk", "predicted_grade")
 
 
 def early_features(term: Term) -> list[Column]:
@@ -89,22 +93,33 @@ def _examples(logs: DataFrame, term: Term) -> DataFrame:
     return stored.withColumn("features", array_to_vector(F.col("early")))
 
 
-def _fit_and_reload(estimator: Estimator, examples: DataFrame, label: Column, folder: str) -> Model:
-    """Train on the graded examples that are not held out, save the model and load it again.
+def _train_and_save(
+    estimator: Estimator, examples: DataFrame, label: Column, target: Namespace, term: Term
+) -> str:
+    """Train on the graded examples that are not held out, and return where the model is saved.
 
     One idle student at each end of the scale acts as a prior. It has no weight against real data,
     and gives a neutral model early in the term, when there are no grades to learn from.
     """
-    idle = [0.0] * len(early_features(SPRING_2025))
+    idle = [0.0] * len(early_features(term))
     prior = small_table(
-        examples.sparkSession,
-        [(FAIL, idle), (EXCELLENT, idle)],
-        "final_grade int, early array<double>",
+        target.spark, [(FAIL, idle), (EXCELLENT, idle)], "final_grade int, early array<double>"
     )
     graded = examples.where("NOT held_out AND final_grade IS NOT NULL").select(*prior.columns)
     training = graded.union(prior).select(
         label.cast("double").alias("label"), array_to_vector(F.col("early")).alias("features")
     )
-    model, path = estimator.fit(training), f"{folder}/{uuid4().hex}"
-    model.save(path)
-    return type(model).load(path)
+    path = f"{target.location}/saved_models/{uuid4().hex}"
+    estimator.fit(training).save(path)
+    return path
+
+
+def _with_risk(examples: DataFrame, path: str) -> DataFrame:
+    scored = LogisticRegressionModel.load(path).transform(examples)
+    return scored.select(*examples.columns, vector_to_array(F.col("probability"))[1].alias("risk"))
+
+
+def _with_predicted_grade(examples: DataFrame, path: str) -> DataFrame:
+    scored = LinearRegressionModel.load(path).transform(examples)
+    on_scale = F.least(F.greatest("prediction", F.lit(FAIL)), F.lit(EXCELLENT))
+    return scored.select(*examples.columns, on_scale.alias("predicted_grade"))

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semestra.models.holdout import report
-from semestra.operators.joins import broadcast_if_small, spread, with_each_entry
+from semestra.operators.joins import with_each_entry
 from semestra.operators.ranking import top_per_group
+from semestra.operators.sizing import broadcast_if_small, spread
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
 from semestra.sources.namespace import Namespace
@@ -26,7 +27,8 @@ def recommend(graph: SkillGraph, target: Namespace, size: int = 5) -> DataFrame:
     To test the model, an item is hidden from an employee if both ids end in the same digit. Only
     visible items inform it. The hits are reported beside those of the most common items.
     """
-    hidden = F.filter("knowledge_ids", lambda item: F.abs(item % 10) == F.abs(F.col("employee_id") % 10))
+    own_digit = F.abs(F.col("employee_id") % 10)
+    hidden = F.filter("knowledge_ids", lambda item: F.abs(item % 10) == own_digit)
     people = materialise(
         graph.knowledge_sets()
         .withColumn("hidden", hidden)
@@ -45,7 +47,7 @@ def recommend(graph: SkillGraph, target: Namespace, size: int = 5) -> DataFrame:
 
 
 def item_shares(people: DataFrame, catalogue: DataFrame) -> DataFrame:
-    """Per catalogued item: ``known_by``, their summed ``weight``, and its ``share`` of all weight."""
+    """Per item: ``known_by``, their summed ``weight``, and its ``share`` of all weight."""
     weighted = _weighted(people)
     known = (
         weighted.select(F.explode("visible").alias("knowledge_id"), "weight")
@@ -65,7 +67,7 @@ def associations(people: DataFrame, items: DataFrame) -> DataFrame:
     together = (
         _weighted(people)
         .withColumn("given", F.explode("visible"))
-        .select("given", F.explode(F.array_remove("visible", F.col("given"))).alias("knowledge_id"), "weight")
+        .withColumn("knowledge_id", F.explode(F.array_remove("visible", F.col("given"))))
         .groupBy("given", "knowledge_id")
         .agg(F.sum("weight").alias("joint"))
     )

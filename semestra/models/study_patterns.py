@@ -1,17 +1,21 @@
 """Study patterns: enrolments grouped by how their activity is spread over the term."""
 
-from pyspark.ml.clustering import KMeans
+import math
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.weeks import SPRING_2025, Term
-from semestra.operators.joins import broadcast_if_small
+from semestra.models.holdout import report
+from semestra.operators.sizing import broadcast_if_small
 from semestra.plans.enrolments import ENROLMENT, enrolled
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import materialise
 
 MEAN_PROFILES = "study_patterns"
+MAX_STARTS = 5
 
 
 def activity_profiles(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
@@ -27,29 +31,66 @@ def activity_profiles(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
 
 
 def study_patterns(
-    logs: DataFrame, target: Namespace, patterns: int = 5, term: Term = SPRING_2025, seed: int = 1
+    logs: DataFrame, target: Namespace, patterns: int = 5, term: Term = SPRING_2025
 ) -> DataFrame:
     """Each enrolment's k-means ``cluster``, and its ``distance`` from that cluster's mean profile.
 
-    The mean profiles are stored in ``target``.
+    The mean profiles are stored in ``target``. So is the cost, the sum of squared distances, beside
+    that of simply grouping enrolments by the part of the term in which they peak.
     """
     profiles = materialise(activity_profiles(logs, term))
-    if profiles.isEmpty():
-        clustered = profiles.withColumn("cluster", F.lit(0))
+    if _are_all_equal(profiles):
+        # Spark's k-means fails unless it has two different points to start from.
+        clustered = profiles.withColumns({"cluster": F.lit(0), "distance": F.lit(0.0)})
+        _store_means(clustered, target, term)
     else:
         vectors = profiles.withColumn("features", array_to_vector(F.col("profile")))
+        baseline = _cost_by_peak_week(profiles, patterns, term)
+        model = _fit(vectors, patterns, cost_to_beat=baseline)
+        report(target, MEAN_PROFILES, {"cost": _cost(model), "cost_by_peak_week": baseline})
+        clustered = model.transform(vectors)
+        means = broadcast_if_small(_store_means(clustered, target, term))
+        clustered = clustered.join(means, "cluster").withColumn("distance", _distance_to_mean())
+    return clustered.select(*ENROLMENT, "total_events", "cluster", "distance")
+
+
+def _fit(vectors: DataFrame, patterns: int, cost_to_beat: float) -> KMeansModel:
+    """Run k-means, and start it anew if it settles on something worse than the simple grouping."""
+    models = []
+    for seed in range(1, MAX_STARTS + 1):
         k_means = KMeans(k=patterns, predictionCol="cluster", maxIter=60, tol=5e-4, seed=seed)
-        clustered = k_means.fit(vectors).transform(vectors)
+        models.append(k_means.fit(vectors))
+        if _cost(models[-1]) <= cost_to_beat:
+            break
+    return min(models, key=_cost)
+
+
+def _cost(model: KMeansModel) -> float:
+    return model.summary.trainingCost
+
 
-    indices = range(len(term.weeks))
-    mean_profile = F.array(*(F.avg(F.col("profile")[index]) for index in indices))
+def _cost_by_peak_week(profiles: DataFrame, parts: int, term: Term) -> float:
+    length = len(term.weeks)
+    peak = F.array_position("profile", F.array_max("profile")) - 1
+    variance = sum(F.var_pop(F.col("profile")[index]) for index in range(length))
+    by_part = profiles.groupBy(F.floor(peak / math.ceil(length / parts)))
+    return by_part.agg((variance * F.count("*")).alias("cost")).agg(F.sum("cost")).first()[0]
+
+
+def _are_all_equal(profiles: DataFrame) -> bool:
+    first = profiles.first()
+    return first is None or profiles.where(F.col("profile") != F.lit(first.profile)).isEmpty()
+
+
+def _store_means(clustered: DataFrame, target: Namespace, term: Term) -> DataFrame:
+    mean_profile = F.array(*(F.avg(F.col("profile")[index]) for index in range(len(term.weeks))))
     means = clustered.groupBy("cluster").agg(
         F.count("*").alias("enrolments"), mean_profile.alias("mean_profile")
     )
     target.publish(replace={MEAN_PROFILES: means})
+    return target.read(MEAN_PROFILES)
+
 
+def _distance_to_mean() -> Column:
     squares = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return clustered.join(broadcast_if_small(target.read(MEAN_PROFILES)), "cluster").select(
-        *ENROLMENT, "total_events", "cluster", distance.alias("distance")
-    )
+    return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))

@@ -28,7 +28,8 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
     lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    handed_over = attach_per_key(edges, lowest.join(edges, "low", "left_semi"), ["low"], "left")
+    needed = lowest.join(edges.select("low").distinct(), "low")
+    handed_over = attach_per_key(edges, needed, ["low"], "left")
     return handed_over.select(F.coalesce("lowest", "low").alias("low"), "high")
 
 

@@ -1,21 +1,97 @@
-"""How many groups each two items have in common."""
+"""Items that occur in the same groups, such as courses that are taken by the same students.
 
-from pyspark.sql import DataFrame
+``memberships`` is always a stored table of distinct, non-null (group, item) rows. In results the
+two items are called ``low`` and ``high``.
+"""
+
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.operators.joins import attach_per_key, spread
+from semestra.functions.arithmetic import reaches_share
+from semestra.operators.joins import KeyedJoin, attach_per_key
+from semestra.operators.sizing import spread
+from semestra.sources.scratch import materialise
 
+# A group with more items than this is wide, and is never held in one row.
 TILE_ITEMS = 64
 
 
-def count_together(memberships: DataFrame, group: str, item: str) -> DataFrame:
-    """One row per two items that share a group: ``low`` < ``high``, and ``together``, how often.
+def overlaps(memberships: DataFrame, group: str, item: str) -> DataFrame:
+    """Each two items that share a group, with the groups they have ``together`` and ``in_either``.
 
-    ``memberships`` is a stored table of distinct, non-null (group, item) rows. A group of k items
-    alone puts k * (k - 1) / 2 rows into the result, so that work cannot be avoided, only divided.
-    Groups are cut into tiles of about ``TILE_ITEMS`` items, and no unit of work is larger than two
-    tiles. Groups with equal tiles are counted once, with a weight.
+    A group of k items alone puts k * (k - 1) / 2 rows into this result, so that work cannot be
+    avoided, only divided. If only close pairs are wanted, ``similar_items`` does avoid it.
     """
+    sizes = memberships.groupBy(item).agg(F.count("*").alias("groups"))
+    pairs = _with_both_ends(_count_together(memberships, group, item), memberships, sizes)
+    return pairs.selectExpr(
+        "low", "high", "together", "low_groups + high_groups - together AS in_either"
+    )
+
+
+def similar_items(memberships: DataFrame, group: str, item: str, threshold: Fraction) -> DataFrame:
+    """Exactly the pairs of items whose groups have a Jaccard similarity of ``threshold`` or more.
+
+    This is prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007) with
+    the wide groups last. Two items can be similar through wide groups alone only if those make up
+    that share of each, so wide groups propose no other pairs. They are merely looked up, for the
+    few proposed pairs whose outcome they can change.
+    """
+    narrow, wide = _split_by_width(memberships, group)
+    sizes = materialise(
+        narrow.unionByName(wide)
+        .groupBy(item)
+        .agg(F.count("*").alias("groups"), F.count_if("is_wide").alias("wide"))
+    )
+    exposed = sizes.where(reaches_share(F.col("wide"), F.col("groups"), threshold)).select(item)
+    through_wide = _count_together(materialise(attach_per_key(wide, exposed, [item])), group, item)
+    rosters = narrow.groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    proposed = (
+        _within_tiles(rosters)
+        .unionByName(through_wide.select("low", "high", F.lit(0).alias("weight")))
+        .groupBy("low", "high")
+        .agg(F.sum("weight").alias("narrow"))
+    )
+
+    def is_similar(wide_together: Column | int) -> Column:
+        together = F.col("narrow") + wide_together
+        in_either = F.col("low_groups") + F.col("high_groups") - together
+        return reaches_share(together, in_either, threshold)
+
+    sized = _with_both_ends(proposed, memberships, sizes)
+    possible = materialise(sized.where(is_similar(F.least("low_wide", "high_wide"))))
+    confirmed = (
+        possible.where(~is_similar(0))
+        .join(wide.select(group, F.col(item).alias("low")), "low")
+        .join(wide.select(group, F.col(item).alias("high")), [group, "high"])
+        .groupBy(*possible.columns)
+        .count()
+        .where(is_similar(F.col("count")))
+    )
+    certain = possible.where(is_similar(0))
+    return certain.select("low", "high").union(confirmed.select("low", "high"))
+
+
+def _split_by_width(memberships: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
+    widths = memberships.groupBy(group).agg((F.count("*") > TILE_ITEMS).alias("is_wide"))
+    marked = materialise(attach_per_key(memberships, widths.where("is_wide"), [group], "left"))
+    return marked.where(F.isnull("is_wide")), marked.where("is_wide")
+
+
+def _with_both_ends(pairs: DataFrame, memberships: DataFrame, figures: DataFrame) -> DataFrame:
+    """Attach figures per item, keyed by their first column, as ``low_...`` and ``high_...``."""
+    item, *names = figures.columns
+    by_item = KeyedJoin(memberships, [item])
+    for end in ("low", "high"):
+        renamed = figures.withColumnsRenamed({name: f"{end}_{name}" for name in names})
+        pairs = by_item.attach(pairs.withColumn(item, F.col(end)), renamed).drop(item)
+    return pairs
+
+
+def _count_together(memberships: DataFrame, group: str, item: str) -> DataFrame:
+    """Count pairs with groups cut into tiles, so that no unit of work exceeds two tiles."""
     sizes = memberships.groupBy(group).agg(F.ceil(F.count("*") / TILE_ITEMS).alias("tiles"))
     tiles = (
         attach_per_key(memberships, sizes.where("tiles > 1"), [group], "left")
@@ -28,6 +104,7 @@ def count_together(memberships: DataFrame, group: str, item: str) -> DataFrame:
 
 
 def _within_tiles(tiles: DataFrame) -> DataFrame:
+    """The pairs inside each tile. Equal tiles are unrolled once, with a ``weight``."""
     distinct = tiles.groupBy("items").agg(F.count("*").alias("weight"))
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
     with_low = distinct.select("*", F.posexplode("items").alias("index", "low"))
@@ -35,6 +112,7 @@ def _within_tiles(tiles: DataFrame) -> DataFrame:
 
 
 def _across_tiles(tiles: DataFrame, group: str) -> DataFrame:
+    """The pairs between each two tiles of a group; those two meet under a key of their own."""
     sent = tiles.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
     first = sent.where("tile < partner").select(group, "tile", "partner", "items")
     second = sent.where("tile > partner").select(

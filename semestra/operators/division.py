@@ -7,7 +7,8 @@ A *holder* is a row with an array of distinct item ids. A *rule* is a row with t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.operators.joins import broadcast_if_small, with_each_entry
+from semestra.operators.joins import with_each_entry
+from semestra.operators.sizing import broadcast_if_small, spread
 
 
 def within_reach(holders: DataFrame, held: str, rules: DataFrame, max_missing: int) -> DataFrame:
@@ -42,7 +43,8 @@ def with_rules_met(holders: DataFrame, held: str, rules: DataFrame, result: str)
 
 def shortfalls(holders: DataFrame, held: str, rules: DataFrame) -> DataFrame:
     """Each holder with every rule, met or not, and what is ``missing``."""
-    return with_each_entry(holders, rules).withColumn("missing", F.array_except("required", held))
+    pairs = with_each_entry(spread(holders, holders.columns[0]), rules)
+    return pairs.withColumn("missing", F.array_except("required", held))
 
 
 def _anchors(max_missing: int) -> Column:

@@ -5,55 +5,35 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from semestra.operators.sizing import is_small
 from semestra.sources.scratch import materialise
 
-BROADCAST_BYTES = 10 * 2**20
 BROADCAST_KEYS = 500_000
 
 # No salted task gets much more than 1/SHARES of a table, so at most SHARES keys need salt.
 SHARES = 4096
 
 
-def is_small(table: DataFrame) -> bool:
-    """Whether Spark's size estimate, which starts from the files' real sizes, allows a broadcast."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= BROADCAST_BYTES
-
-
-def broadcast_if_small(table: DataFrame) -> DataFrame:
-    """Mark a dictionary for broadcast if it is small; a large one is left to a shuffle join."""
-    return F.broadcast(table) if is_small(table) else table
-
-
-def measured(table: DataFrame) -> DataFrame:
-    """The table if it is known to be small, else a stored copy, whose size needs no estimating."""
-    return table if is_small(table) else materialise(table)
-
-
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys over all shuffle partitions, ahead of a step that multiplies rows.
-
-    Adaptive execution sizes tasks by their input, and would give such a step too few of them.
-    """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
-
-
 class KeyedJoin:
     """Joins rows to figures computed per key, however many of the rows share one key.
 
-    The keys of ``rows`` are counted once. If there are few, the figures are broadcast. Otherwise
-    each hot key is split by a hash of its rows, and its figures are copied to every split. The
-    rows should be distinct and cheap to read again.
+    If ``rows`` is a small table, or has few keys, the figures are broadcast. Otherwise each hot key
+    is split by a hash of its rows, and its figures are copied to every split. The rows should be
+    distinct and cheap to read again.
+
+    Adaptive execution cannot stand in for this: it does not split a skewed join that has an
+    aggregation on one side.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
         self._keys = list(keys)
+        self._hot_keys = None
+        if is_small(rows):
+            return
         sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
         key_count, row_count = sizes.agg(F.count("*"), F.sum("size")).first()
-        self._hot_keys = None
         if key_count > BROADCAST_KEYS:
-            splits = F.ceil(F.col("size") * SHARES / row_count).alias("_splits")
+            splits = F.ceil(F.col("size") / max(row_count / SHARES, 1)).alias("_splits")
             self._hot_keys = materialise(sizes.select(*keys, splits).where("_splits > 1"))
 
     def attach(self, rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from semestra.sources.scratch import materialise
@@ -19,8 +19,8 @@ def conjugate_gradients(
     """Add the ``solution`` x of A x = ``right_side``, for a symmetric positive definite A.
 
     ``multiply`` maps a vector (key, ``value``) to A times that vector. The column ``scale`` should
-    be near the diagonal of A and serves as preconditioner. Each pass writes one table and fetches
-    four sums; passes stop once the residual has shrunk by the factor ``tolerance``.
+    be near the diagonal of A and serves as preconditioner. Each pass writes one table and takes
+    four sums on the way; passes stop once the residual has shrunk by the factor ``tolerance``.
     """
     x, residual, direction, product, scale = map(
         F.col, ("solution", "residual", "direction", "value", "scale")
@@ -29,17 +29,21 @@ def conjugate_gradients(
     state = materialise(unknowns).withColumns(
         {"solution": F.lit(0.0), "residual": right_side, "direction": right_side / scale}
     )
+    if state.where(right_side != 0).isEmpty():
+        return state.select(*unknowns.columns, x)
+
+    sums = [
+        F.sum(residual * residual / scale).alias("error"),
+        F.sum(direction * product).alias("curvature"),
+        F.sum(residual * product / scale).alias("mixed"),
+        F.sum(product * product / scale).alias("product_size"),
+    ]
     goal = None
     for _ in range(MAX_PASSES):
-        state = materialise(state.join(multiply(state.select(key, direction.alias("value"))), key))
-        error, curvature, mixed, product_size = state.agg(
-            F.sum(residual * residual / scale),
-            F.sum(direction * product),
-            F.sum(residual * product / scale),
-            F.sum(product * product / scale),
-        ).first()
-        if not error:
-            break
+        multiplied = state.join(multiply(state.select(key, direction.alias("value"))), key)
+        observation = Observation()
+        state = materialise(multiplied.observe(observation, *sums))
+        error, curvature, mixed, product_size = observation.get.values()
         goal = goal or error * tolerance**2
 
         step = error / curvature
@@ -53,7 +57,5 @@ def conjugate_gradients(
             }
         ).drop("value")
         if next_error <= goal:
-            break
-    else:
-        raise ArithmeticError(f"no convergence in {MAX_PASSES} passes")
-    return state.select(*unknowns.columns, x)
+            return state.select(*unknowns.columns, x)
+    raise ArithmeticError(f"no convergence in {MAX_PASSES} passes")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import reaches_share
-from semestra.operators.joins import attach_per_key, spread
+from semestra.operators.joins import attach_per_key
+from semestra.operators.sizing import spread
 from semestra.sources.scratch import materialise
 
 # The chance that two sets exactly at the threshold share no bucket. Closer sets are missed less.
@@ -67,7 +68,8 @@ def _bucketed(sets: DataFrame, threshold: Fraction) -> DataFrame:
     bands = math.ceil(math.log(MISS_RATE) / math.log1p(-float(threshold) ** hashes_per_band))
 
     def min_hash(index: int) -> Column:
-        return F.array_min(F.transform("items", lambda item: F.xxhash64("band", F.lit(index), item)))
+        hashes = F.transform("items", lambda item: F.xxhash64("band", F.lit(index), item))
+        return F.array_min(hashes)
 
     return (
         spread(sets, "id")
@@ -87,7 +89,7 @@ def _print_word(word: int) -> Column:
 
 
 def _tiled(members: DataFrame) -> DataFrame:
-    """Members of the buckets where a seeker has company, each with its ``tile`` out of ``tiles``."""
+    """Members of the buckets where a seeker has company, each with its ``tile`` of ``tiles``."""
     members = materialise(members)
     buckets = (
         members.groupBy("bucket")
@@ -114,6 +116,7 @@ def _best_in_tiles(visits: DataFrame, members: DataFrame, threshold: Fraction) -
         .join(members.alias("b").hint("merge"), ["bucket", "tile"])
         .where(may_match & reaches_share(in_both, sizes - in_both, threshold))
     )
-    match = F.struct((in_both / (sizes - in_both)).alias("similarity"), F.col("b.id").alias("partner"))
+    similarity = in_both / (sizes - in_both)
+    match = F.struct(similarity.alias("similarity"), F.col("b.id").alias("partner"))
     best = matches.groupBy("a.id").agg(F.max(match).alias("best"))
     return best.select("id", "best.partner", "best.similarity")

@@ -4,9 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions import weeks
-from semestra.functions.arithmetic import rounded_ratio, sum_or_zero
 from semestra.functions.labels import CATEGORY_RANKS, GRADES, activity_category
-from semestra.functions.ordering import int_key, row_key, total_key
+from semestra.functions.ordering import total_key
 from semestra.operators.ranking import exact_quantiles
 from semestra.plans.logs import grade
 from semestra.sources.scratch import materialise
@@ -14,21 +13,6 @@ from semestra.sources.scratch import materialise
 ENROLMENT = ("userid", "courseid")
 MART_KEY = ("student_id", "course_id")
 
-# The name of each weekly counter once it is summed over the term.
-TOTALS = {
-    "s_all": "total_events",
-    "s_course_viewed": "total_course_views",
-    "s_q_attempt_viewed": "total_quiz_views",
-    "s_a_course_module_viewed": "total_module_views",
-    "s_a_submission_status_viewed": "total_submissions",
-}
-
-# What a log row says about the enrolment itself, in the order in which it breaks ties.
-_STATUS = ("grade", "depart", "num_sem", "kurs", "leveled", "name_osno")
-
-# 10,000 years: longer than the time between any two timestamps.
-_ERA = "INTERVAL '3652425' DAY"
-
 
 def enrolled(logs: DataFrame) -> DataFrame:
     """The log rows that name both a student and a course, with their ``grade``."""
@@ -37,8 +21,12 @@ def enrolled(logs: DataFrame) -> DataFrame:
 
 
 def keyless_graded_rows(logs: DataFrame) -> DataFrame:
-    """The graded log rows that no mart can hold, because they lack a student or a course."""
-    return logs.where((F.isnull("userid") | F.isnull("courseid")) & grade().isNotNull())
+    """The graded log rows that no mart can hold, because they lack a student or a course.
+
+    Only the columns needed to trace a row are kept, which spares a second scan of all the others.
+    """
+    keyless = logs.where((F.isnull("userid") | F.isnull("courseid")) & grade().isNotNull())
+    return keyless.select(*ENROLMENT, "num_week", "namer_level", "depart", "loaded_at")
 
 
 def with_mart_key(enrolments: DataFrame) -> DataFrame:
@@ -87,45 +75,6 @@ def enrolment_weeks(logs: DataFrame) -> DataFrame:
     return masks.groupBy(*ENROLMENT).agg(listed("logged_weeks"), listed("active_weeks"))
 
 
-def enrolment_summary(logs: DataFrame) -> DataFrame:
-    """Everything that the marts know about each enrolment, from one scan of the logs.
-
-    ``latest`` holds the status columns of the row with the greatest week and arrival time, among
-    the graded rows if there are any. ``best_grade`` and ``max_department`` are maxima over graded
-    rows. The totals, the weekly measures and the peak week cover all rows. Null sorts greatest.
-    """
-    greatest = ("latest", "peak", "best_grade", "max_department")
-    merges = [F.max(name).alias(name) for name in greatest]
-    merges += [F.sum(name).alias(name) for name in TOTALS.values()]
-    masks = ("weeks", "active_weeks")
-    return (
-        _status_blocks(logs)
-        # By now an enrolment has only a handful of rows, and one shuffle serves both merges.
-        .repartition(*ENROLMENT)
-        .groupBy(*ENROLMENT, "block")
-        .agg(*merges, *(F.bit_count(F.bit_or(mask)).alias(mask) for mask in masks))
-        .groupBy(*ENROLMENT)
-        .agg(*merges, *(sum_or_zero(mask).alias(mask) for mask in masks))
-        .transform(with_weekly_measures)
-    )
-
-
-def peak_key(events: Column, week: Column) -> Column:
-    """A value whose maximum marks the busiest week, the lowest on a tie. Takes two ``int_key``s."""
-    return F.struct(events.alias("events"), (-week).alias("earliness"))
-
-
-def with_weekly_measures(enrolments: DataFrame) -> DataFrame:
-    """Derive the mean, consistency and peak week from totals, week counts and a ``peak_key``."""
-    week_count = F.col("weeks")
-    measures = {
-        "avg_weekly_events": rounded_ratio(F.col("total_events"), week_count, "decimal(10,2)"),
-        "consistency_score": rounded_ratio(F.col("active_weeks"), week_count, "decimal(5,2)"),
-        "peak_activity_week": (-F.col("peak.earliness")).try_cast("int"),
-    }
-    return enrolments.withColumns(measures).drop("peak")
-
-
 def with_activity_category(enrolments: DataFrame) -> DataFrame:
     """Add ``activity_category`` by the exact percent rank of ``total_events`` among all rows.
 
@@ -137,38 +86,3 @@ def with_activity_category(enrolments: DataFrame) -> DataFrame:
     totals = enrolments.select(total.alias("total"))
     limits = exact_quantiles(totals, "total", CATEGORY_RANKS, interpolate=False).first().quantiles
     return enrolments.withColumn("activity_category", activity_category(total, *limits))
-
-
-def _status_blocks(logs: DataFrame) -> DataFrame:
-    """Reduce the logs to one row per enrolment, block of weeks and distinct status.
-
-    This is the only step that sees every log row. Its aggregates are all plain numbers, which keeps
-    it in Spark's hash aggregation: the maximum of a struct would sort the whole input. To that end
-    a week's slot is folded into the arrival time and into the event count.
-    """
-    week, week_key = F.col("num_week"), int_key("num_week")
-    slot, last_slot = weeks.slot_of(week_key), weeks.BLOCK_WEEKS - 1
-    arrival = F.col("loaded_at") - F.expr("TIMESTAMP_NTZ '1970-01-01'")
-    slot_then_arrival = (slot - weeks.BLOCK_WEEKS // 2) * F.expr(_ERA) + arrival
-    events_then_slot = int_key("s_all") * weeks.BLOCK_WEEKS + (last_slot - slot)
-    blocks = (
-        enrolled(logs)
-        .groupBy(*ENROLMENT, weeks.block_of(week_key).alias("block"), *_STATUS)
-        .agg(
-            *(F.sum(counter).alias(total) for counter, total in TOTALS.items()),
-            weeks.week_mask(week).alias("weeks"),
-            weeks.week_mask(F.when(F.col("s_all") > 0, week)).alias("active_weeks"),
-            F.max(slot_then_arrival).alias("last_seen"),
-            F.max(events_then_slot).alias("peak"),
-        )
-    )
-    peak, is_graded = F.col("peak"), F.col("grade").isNotNull()
-    peak_week = weeks.week_at(F.col("block"), last_slot - F.pmod(peak, weeks.BLOCK_WEEKS))
-    return blocks.withColumns(
-        {
-            "peak": peak_key(F.shiftright(peak, weeks.BLOCK_BITS), peak_week),
-            "latest": F.struct(is_graded, "block", "last_seen", *row_key(*_STATUS)),
-            "best_grade": F.col("grade"),
-            "max_department": F.when(is_graded, F.col("depart")),
-        }
-    )

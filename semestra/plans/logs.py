@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.text import DECIMAL_PATTERN, INTEGER_PATTERN, to_integer, to_number
-from semestra.operators.joins import broadcast_if_small
+from semestra.operators.sizing import broadcast_if_small
 from semestra.sources.schemas import STATED_MEANS, TEXT
 
 # The numeric columns that arrive as text, with the pattern that a readable value has.
@@ -23,6 +23,14 @@ def stated_mean(logs: DataFrame, name: str, data_type: str) -> Column:
     return F.col(name).try_cast(data_type)
 
 
+def number_patterns(logs: DataFrame) -> dict[str, str]:
+    """``NUMERIC_TEXT`` for a given table: in a column that is cleaned already, every value fits."""
+    return {
+        name: pattern if logs.schema[name].dataType == TEXT else ".*"
+        for name, pattern in NUMERIC_TEXT.items()
+    }
+
+
 def with_department_name(
     rows: DataFrame, departments: DataFrame, key: str = "depart", how: str = "inner"
 ) -> DataFrame:

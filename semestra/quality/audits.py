@@ -5,14 +5,9 @@ from pyspark.sql import functions as F
 
 from semestra.functions.labels import GRADES
 from semestra.marts import student
-from semestra.plans.enrolments import (
-    ENROLMENT,
-    MART_KEY,
-    enrolled,
-    enrolment_summary,
-    with_mart_key,
-)
+from semestra.plans.enrolments import ENROLMENT, MART_KEY, enrolled, with_mart_key
 from semestra.plans.logs import grade
+from semestra.plans.summary import enrolment_summary
 
 # The columns of which a mart keeps one value per enrolment, the grade aside.
 STATUS_COLUMNS = ("depart", "name_osno", "leveled", "num_sem", "kurs")

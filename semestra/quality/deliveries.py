@@ -64,7 +64,7 @@ def late_delivery_report(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame
 def missing_weeks(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
     """Enrolments with holes between their first and last logged week of the term.
 
-    The portal sends a row even for an idle week, so a hole is a lost row and can be asked for again.
+    The portal sends a row even for an idle week, so a hole is a lost row to ask for again.
     """
     in_term = logs.where(F.col("num_week").between(term.first_week, term.last_week))
     first, last = F.array_min("logged_weeks"), F.array_max("logged_weeks")

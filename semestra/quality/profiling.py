@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import sum_or_zero
 from semestra.functions.text import matches
-from semestra.plans.logs import NUMERIC_TEXT
+from semestra.plans.logs import NUMERIC_TEXT, number_patterns
+from semestra.sources.namespace import Tables
 from semestra.sources.tables import small_table
 
 CATALOG_SCHEMA = """table_name string, column_name string, ordinal int, data_type string,
@@ -27,7 +28,7 @@ def cast_readiness(logs: DataFrame) -> DataFrame:
     converts = F.coalesce(
         *(
             F.when(F.col("column_name") == name, matches(value, pattern))
-            for name, pattern in NUMERIC_TEXT.items()
+            for name, pattern in number_patterns(logs).items()
         )
     )
     return (
@@ -43,14 +44,15 @@ def cast_readiness(logs: DataFrame) -> DataFrame:
     )
 
 
-def table_catalog(spark: SparkSession, namespace: str) -> DataFrame:
-    """Every column of every table in a catalog namespace, with its type, rows and nulls."""
-    tables = spark.catalog.listTables(namespace)
-    profiles = [
-        _column_profile(table.name, spark.table(f"`{namespace}`.`{table.name}`"))
-        for table in tables
-        if not table.isTemporary
-    ]
+def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
+    """The tables that Spark's catalog lists in a namespace, by name."""
+    names = [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary]
+    return {name: spark.table(f"`{namespace}`.`{name}`") for name in names}
+
+
+def describe_tables(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every column of every table with its type, rows and nulls, from one scan of each table."""
+    profiles = [_column_profile(name, table) for name, table in tables.items()]
     return reduce(DataFrame.unionByName, profiles, small_table(spark, [], CATALOG_SCHEMA))
 
 

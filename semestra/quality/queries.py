@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from semestra.quality import audits, deliveries, profiling
 from semestra.sources.namespace import Namespace
-from semestra.sources.tables import read_table
+from semestra.sources.tables import read_table, shallow_copy
 
 
 def cast_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,12 +13,11 @@ def cast_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the portal tables in a catalog namespace and describe what is found there."""
+    """Register the portal tables in a catalog namespace and describe what is found there."""
     portal = Namespace.scratch(spark, "portal", in_catalog=True)
-    portal.publish(
-        replace={name: read_table(spark, data_dir, name) for name in ("user_logs", "departments")}
-    )
-    return profiling.table_catalog(spark, portal.catalog_name)
+    for name in ("user_logs", "departments"):
+        shallow_copy(data_dir, name, portal)
+    return profiling.describe_tables(spark, profiling.catalog_tables(spark, portal.catalog_name))
 
 
 def mart_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,18 +5,17 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.functions.arithmetic import reaches_share
 from semestra.functions.labels import BUDGET_CODE, PAID_CODE
 from semestra.operators.components import component_roots
-from semestra.operators.cooccurrence import count_together
-from semestra.operators.joins import KeyedJoin, attach_per_key
+from semestra.operators.cooccurrence import overlaps, similar_items
+from semestra.operators.joins import attach_per_key
 from semestra.operators.ranking import first_per_group
 from semestra.plans.enrolments import ENROLMENT, enrolled
 from semestra.sources.scratch import materialise
 
 
 def course_peak_week(logs: DataFrame) -> DataFrame:
-    """Each course's busiest week, with the mean events of state-funded and paying students in it."""
+    """Each course's busiest week, with the mean events of state-funded and paying students."""
 
     def mean_events(funding_code: str) -> Column:
         return F.avg(F.when(F.col("name_osno") == funding_code, F.col("s_all")))
@@ -35,7 +34,7 @@ def course_peak_week(logs: DataFrame) -> DataFrame:
 
 def course_overlap(logs: DataFrame) -> DataFrame:
     """For each two courses with a student in common: how many, and their Jaccard similarity."""
-    return _overlaps(_rosters(logs)).select(
+    return overlaps(_rosters(logs), group="userid", item="courseid").select(
         F.col("low").alias("course_a"),
         F.col("high").alias("course_b"),
         F.col("together").alias("shared_students"),
@@ -49,9 +48,7 @@ def course_clusters(logs: DataFrame, min_jaccard: Fraction = Fraction(3, 10)) ->
     A cluster is named after its lowest course; a course without links is a cluster of its own.
     """
     rosters = _rosters(logs)
-    links = _overlaps(rosters).where(
-        reaches_share(F.col("together"), F.col("in_either"), min_jaccard)
-    )
+    links = similar_items(rosters, group="userid", item="courseid", threshold=min_jaccard)
     roots = component_roots(links).withColumnRenamed("node", "courseid")
     courses = rosters.select("courseid").distinct().join(roots, "courseid", "left")
     members = materialise(
@@ -64,16 +61,3 @@ def course_clusters(logs: DataFrame, min_jaccard: Fraction = Fraction(3, 10)) ->
 
 def _rosters(logs: DataFrame) -> DataFrame:
     return materialise(enrolled(logs).select(*ENROLMENT).distinct())
-
-
-def _overlaps(rosters: DataFrame) -> DataFrame:
-    """Course pairs with the students they have ``together`` and ``in_either``."""
-    sizes = rosters.groupBy("courseid").agg(F.count("*").alias("students"))
-    by_course = KeyedJoin(rosters, ["courseid"])
-    pairs = count_together(rosters, "userid", "courseid")
-    for end in ("low", "high"):
-        end_sizes = sizes.withColumnRenamed("students", f"{end}_students")
-        pairs = by_course.attach(pairs.withColumn("courseid", F.col(end)), end_sizes)
-    return pairs.selectExpr(
-        "low", "high", "together", "low_students + high_students - together AS in_either"
-    )

@@ -23,7 +23,7 @@ def portal_counts(logs: DataFrame) -> DataFrame:
 
 
 def average_activity(logs: DataFrame) -> DataFrame:
-    """The mean of the weekly activity that the portal states, over the rows where it is readable."""
+    """The mean of the weekly activity that the portal states, wherever it is readable."""
     stated = logs.select(stated_mean(logs, "s_all_avg", "float").alias("stated"))
     return stated.agg(
         F.avg("stated").alias("average_activity"), F.count("stated").alias("values_used")

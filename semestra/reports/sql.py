@@ -56,7 +56,8 @@ ORDER BY max_events DESC NULLS FIRST, userid NULLS LAST LIMIT 1
 WEEKLY_AVERAGE_EVENTS = """
 WITH weeks AS (
     SELECT num_week, avg(s_all) AS avg_events, nullif(count(s_all), 0) AS n,
-           1000 * abs(sum(s_all)) // n AS thousandths, 2 * (1000 * abs(sum(s_all)) % n) AS twice_rest
+           1000 * abs(sum(s_all)) // n AS thousandths,
+           2 * (1000 * abs(sum(s_all)) % n) AS twice_rest
     FROM user_logs GROUP BY num_week
 )
 SELECT num_week, avg_events,

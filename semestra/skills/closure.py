@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from semestra.operators.constraints import ConstraintError
-from semestra.operators.joins import broadcast_if_small
+from semestra.operators.sizing import broadcast_if_small
 from semestra.operators.upsert import absent_from
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph

@@ -50,7 +50,8 @@ def apply_edits(edits: DataFrame, graph: Namespace) -> None:
 def edit_outcomes(graph: Namespace) -> DataFrame:
     """What became of every edit sent so far."""
     tables = graph.read_all()
-    return tables[EDIT_LOG].union(tables[QUARANTINE].select("edit_id", "edit_kind", F.lit(REJECTED)))
+    rejected = tables[QUARANTINE].select("edit_id", "edit_kind", F.lit(REJECTED).alias("outcome"))
+    return tables[EDIT_LOG].unionByName(rejected)
 
 
 def with_outcome(edits: DataFrame, tables: Tables) -> DataFrame:
@@ -72,7 +73,7 @@ def with_outcome(edits: DataFrame, tables: Tables) -> DataFrame:
 
 
 def _valid_facts(edits: DataFrame, tables: Tables) -> DataFrame:
-    """The distinct facts whose ids all exist, with their ``first_edit`` and whether ``is_present``."""
+    """The distinct facts whose ids all exist, with ``first_edit`` and ``is_present``."""
     graph = SkillGraph(tables.__getitem__)
     hired = _of_kind(edits, model.ADD_EMPLOYEE).select("employee_id").distinct()
     employees = tables[model.EMPLOYEE.table].select("employee_id").union(hired)

@@ -1,6 +1,6 @@
 """A clean view of the skill tables, from which all skill reports are derived.
 
-Only employees grow in number. They are shuffled once, into one row each with the set of what they
+Only employees grow in number. They are reduced to one row each with the set of what they
 know, which the catalogue bounds. Requirements are brought to those rows.
 """
 
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semestra.operators.division import with_rules_met
-from semestra.operators.joins import broadcast_if_small, measured
+from semestra.operators.sizing import broadcast_if_small, measured, spread
 from semestra.skills import model
 from semestra.skills.model import LinkKind, NodeKind
 from semestra.sources.namespace import Namespace
@@ -75,12 +75,13 @@ class SkillGraph:
         return self.people().drop("full_name")
 
     def competent(self) -> DataFrame:
-        """``people`` with the ascending ``competency_ids`` for which they know all that is needed."""
+        """``people`` with the ascending ``competency_ids`` whose knowledge they have in full."""
         rules = self.rules(model.REQUIRES_KNOWLEDGE)
-        return with_rules_met(self.people(), "knowledge_ids", rules, "competency_ids")
+        people = spread(self.people(), "employee_id")
+        return with_rules_met(people, "knowledge_ids", rules, "competency_ids")
 
     def qualified(self) -> DataFrame:
-        """``competent`` with the ascending ``position_ids`` for which they have every competency."""
+        """``competent`` with the ascending ``position_ids`` whose competencies they all have."""
         rules = self.rules(model.REQUIRES_COMPETENCY)
         return with_rules_met(self.competent(), "competency_ids", rules, "position_ids")
 
@@ -108,7 +109,7 @@ class SkillGraph:
         return rows.join(broadcast_if_small(ids), node.id, "left_semi")
 
     def with_names(self, rows: DataFrame, *nodes: NodeKind) -> DataFrame:
-        """Add ``<kind>_names`` to match each ascending ``<kind>_ids``. The first column is the key."""
+        """Add ``<kind>_names`` to match each ascending ``<kind>_ids``. The key comes first."""
         key, *carried = rows.columns
         labels = [
             self.read(node.table).select(F.lit(index), node.id, node.label())

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import reaches_share
 from semestra.operators.division import within_reach
-from semestra.operators.joins import spread
 from semestra.operators.similarity import find_partners
+from semestra.operators.sizing import spread
 from semestra.skills.graph import SkillGraph
 from semestra.sources.scratch import materialise
 
@@ -29,7 +29,7 @@ def association_rules(
     min_confidence: Fraction = Fraction(3, 5),
     max_premise: int = 2,
 ) -> DataFrame:
-    """Rules "who knows the ``premise`` usually knows the ``conclusion``": candidate competencies."""
+    """Rules "who knows the ``premise`` usually knows the ``conclusion``", with their counts."""
     baskets = materialise(
         graph.knowledge_sets()
         .where(F.size("knowledge_ids") > 0)
@@ -71,9 +71,8 @@ def _frequent_itemsets(
         )
         counts = extended.groupBy("required", "item").agg(F.sum("people").alias("employees"))
         frequent = counts.where(reaches_share(F.col("employees"), F.lit(population), min_support))
-        levels.append(
-            materialise(frequent.select(F.concat("required", F.array("item")).alias("items"), "employees"))
-        )
+        items = F.concat("required", F.array("item")).alias("items")
+        levels.append(materialise(frequent.select(items, "employees")))
         rules = levels[-1].select(F.col("items").alias("required"))
         holding = within_reach(baskets, "knowledge_ids", rules, max_missing=0)
     return reduce(DataFrame.union, levels)

@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.operators.division import partly_met, shortfalls, with_rules_met, within_reach
-from semestra.operators.joins import broadcast_if_small
 from semestra.operators.ranking import first_per_group
+from semestra.operators.sizing import broadcast_if_small
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
 from semestra.sources.scratch import materialise
@@ -136,7 +136,8 @@ def covering_team(graph: SkillGraph) -> DataFrame:
     )
     team, covered = [], []
     while True:
-        offers = candidates.withColumn("added", F.array_except("competency_ids", _id_array(covered)))
+        added = F.array_except("competency_ids", _id_array(covered))
+        offers = candidates.withColumn("added", added)
         best = offers.orderBy(F.desc(F.size("added")), "employee_id").first()
         if best is None or not best.added:
             return small_table(candidates.sparkSession, team, TEAM_SCHEMA)

@@ -38,7 +38,8 @@ def employee_profile(graph: SkillGraph) -> DataFrame:
 
 def competency_gaps(graph: SkillGraph) -> DataFrame:
     """For every employee and every competency: whether it is attained, and what is missing."""
-    gaps = shortfalls(graph.knowledge_sets(), "knowledge_ids", graph.rules(model.REQUIRES_KNOWLEDGE))
+    rules = graph.rules(model.REQUIRES_KNOWLEDGE)
+    gaps = shortfalls(graph.knowledge_sets(), "knowledge_ids", rules)
     return gaps.select(
         "employee_id",
         "competency_id",

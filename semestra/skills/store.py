@@ -86,7 +86,8 @@ def dangling_ids(graph: SkillGraph) -> DataFrame:
 
     def check(table: str, node: NodeKind, severity: str) -> DataFrame:
         uses = graph.read(table).groupBy(node.id).agg(F.count("*").alias("row_count"))
-        return absent_from(graph.read(node.table).select(node.id).distinct(), uses, [node.id]).select(
+        known = graph.read(node.table).select(node.id).distinct()
+        return absent_from(known, uses, [node.id]).select(
             F.lit(table).alias("table_name"),
             F.lit(node.id).alias("column_name"),
             F.col(node.id).alias("bad_id"),

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in name order."""
+    file_system, path = _locate(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(path) or []]
+
+
 def read_last(spark: SparkSession, pattern: str) -> str | None:
     """The text of the last file, in name order, that matches a glob pattern."""
     file_system, path = _locate(spark, pattern)
@@ -44,6 +50,12 @@ def create_whole(spark: SparkSession, location: str, text: str) -> None:
         raise FileExistsError(location)
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Remove a folder that this process has made, with all that is in it."""
+    file_system, path = _locate(spark, location)
+    file_system.delete(path, True)
+
+
 def _locate(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

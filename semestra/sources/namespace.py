@@ -2,12 +2,13 @@
 
 Spark's ``overwrite`` empties a table before it writes, so a failed job would leave readers with
 nothing. Here every write goes to a new folder, and a small numbered JSON file in ``_published``
-says which folders are current. Readers follow the newest one. Nothing is ever deleted.
+says which folders are current. Readers follow the newest one. No file is changed or deleted.
 """
 
 import json
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict, dataclass, field
 from threading import Lock
 from uuid import uuid4
 
@@ -29,8 +30,30 @@ class ConcurrentWriteError(RuntimeError):
     """Another job published a table while this one was writing it."""
 
 
+@dataclass(frozen=True)
+class _Table:
+    """A table's columns as DDL, and its folders: relative to the namespace unless adopted."""
+
+    schema: str
+    folders: list[str]
+
+    def extended(self, added: "_Table") -> "_Table":
+        if added.schema != self.schema:
+            raise ValueError(f"cannot append ({added.schema}) to a table of ({self.schema})")
+        return _Table(self.schema, self.folders + added.folders)
+
+
+@dataclass(frozen=True)
+class _Listing:
+    """What is published: the tables, and the last batch that each stream has stored."""
+
+    version: int = 0
+    tables: dict[str, _Table] = field(default_factory=dict)
+    batches: dict[str, int] = field(default_factory=dict)
+
+
 class Namespace:
-    """A folder of tables. Given a ``catalog_name``, SQL also sees them as ``catalog_name.table``."""
+    """A folder of tables. With a ``catalog_name``, SQL also sees them as ``catalog_name.table``."""
 
     def __init__(self, spark: SparkSession, location: str, catalog_name: str | None = None):
         self.spark = spark
@@ -44,36 +67,44 @@ class Namespace:
         return cls(spark, scratch_folder(spark, purpose), catalog_name)
 
     def within(self, spark: SparkSession) -> "Namespace":
-        """The same tables for another session, such as the one that a stream runs its batches in."""
+        """The same tables for another session, such as the one in which a stream runs batches."""
         return Namespace(spark, self.location, self.catalog_name)
 
     def has(self, name: str) -> bool:
         """Whether a table of that name has been published."""
-        return name in self._listing()["tables"]
+        return name in self._listing().tables
 
     def read(self, name: str, if_absent: StructType | str | None = None) -> DataFrame:
         """A table as published now. An absent one reads as empty if its schema is given."""
-        tables = self._listing()["tables"]
-        if name in tables:
-            return self._open(tables[name])
+        if table := self._listing().tables.get(name):
+            return self._open(table)
         if if_absent is None:
             raise LookupError(f"no table {name} in {self.location}")
         return self.spark.read.schema(if_absent).parquet().limit(0)
 
     def read_all(self) -> dict[str, DataFrame]:
         """Every table, all as of the same moment."""
-        return {name: self._open(table) for name, table in self._listing()["tables"].items()}
+        return {name: self._open(table) for name, table in self._listing().tables.items()}
 
     def folders(self, name: str) -> list[str]:
-        """The folders that make up a table now. Its other folders are safe to expire."""
-        folders = self._listing()["tables"].get(name, {}).get("folders", [])
-        return [f"{self.location}/{folder}" for folder in folders]
+        """The folders that make up a table now; none if it is absent."""
+        table = self._listing().tables.get(name)
+        return self._paths(table) if table else []
+
+    def unused_folders(self) -> list[str]:
+        """Folders of earlier versions and failed runs. They can be expired while no job runs."""
+        return [
+            folder
+            for name, table in self._listing().tables.items()
+            for folder in files.matching(self.spark, f"{self.location}/{name}/*")
+            if folder not in self._paths(table)
+        ]
 
     def publish(
         self,
         replace: Tables | None = None,
         append: Tables | None = None,
-        audits: tuple[Audit, ...] = (),
+        audits: Sequence[Audit] = (),
         batch: tuple[str, int] | None = None,
     ) -> None:
         """Replace some tables and append to others, creating those that are absent.
@@ -82,25 +113,29 @@ class Namespace:
         ``batch`` is a stream's name and batch number: a batch published earlier is skipped.
         """
         changes = {**(replace or {}), **(append or {})}
-        before = self._listing()
-        if batch and batch[1] <= before["batches"].get(batch[0], -1):
+        before, batches = self._listing(), dict([batch] if batch else [])
+        if any(number <= before.batches.get(stream, -1) for stream, number in batches.items()):
             # A stateful stream saves its state only when its batch is computed.
             for rows in changes.values():
                 rows.write.format("noop").mode("append").save()
             return
 
         with ThreadPoolExecutor(len(changes)) as pool:
-            write = inheritable_thread_target(self.spark)(self._write)
-            written = dict(zip(changes, pool.map(write, changes, changes.values())))
-        for name in (append or {}).keys() & before["tables"].keys():
-            written[name] = _extended(name, before["tables"][name], written[name])
+            writes = {
+                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, rows)
+                for name, rows in changes.items()
+            }
+        written = {name: write.result() for name, write in writes.items()}
+        for name in (append or {}).keys() & before.tables.keys():
+            written[name] = before.tables[name].extended(written[name])
         for audit in audits:
             audit({name: self._open(table) for name, table in written.items()})
+        self._commit(before, written, batches)
 
-        with _PUBLISHING:
-            self._commit(before, written, dict([batch]) if batch else {})
-        if self.catalog_name:
-            self.register(*written)
+    def adopt(self, name: str, schema: StructType, folders: Sequence[str]) -> None:
+        """Publish Parquet data that lies elsewhere, without copying it. It is only ever read."""
+        paths = [files.qualified(self.spark, folder) for folder in folders]
+        self._commit(self._listing(), {name: _Table(schema.toNullable().toDDL(), paths)}, {})
 
     def register(self, *names: str) -> None:
         """Point catalog views at the named tables, or at all, creating the namespace if absent."""
@@ -108,45 +143,42 @@ class Namespace:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :path", {"path": self.location}
         )
-        tables = self._listing()["tables"]
+        tables = self._listing().tables
         for name in names or tables:
-            paths = _quoted(f"{self.location}/{{{','.join(tables[name]['folders'])}}}")
-            self.spark.sql(
-                f"CREATE OR REPLACE VIEW {namespace}.{_quoted(name)} AS TABLE parquet.{paths}"
-            )
+            pieces = (f"TABLE parquet.{_quoted(path)}" for path in self._paths(tables[name]))
+            view = f"{namespace}.{_quoted(name)}"
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(pieces)}")
 
-    def _write(self, name: str, rows: DataFrame) -> dict:
+    def _write(self, name: str, rows: DataFrame) -> _Table:
         folder = f"{name}/{uuid4().hex}"
         rows.write.parquet(f"{self.location}/{folder}")
-        return {"folders": [folder], "schema": rows.schema.toNullable().toDDL()}
+        return _Table(rows.schema.toNullable().toDDL(), [folder])
 
-    def _open(self, table: dict) -> DataFrame:
-        folders = [f"{self.location}/{folder}" for folder in table["folders"]]
-        return self.spark.read.schema(table["schema"]).parquet(*folders)
+    def _paths(self, table: _Table) -> list[str]:
+        return [path if ":/" in path else f"{self.location}/{path}" for path in table.folders]
 
-    def _listing(self) -> dict:
+    def _open(self, table: _Table) -> DataFrame:
+        return self.spark.read.schema(table.schema).parquet(*self._paths(table))
+
+    def _listing(self) -> _Listing:
         text = files.read_last(self.spark, f"{self.location}/_published/*.json")
-        return json.loads(text) if text else {"version": 0, "tables": {}, "batches": {}}
-
-    def _commit(self, before: dict, written: dict, batches: dict) -> None:
-        now = self._listing()
-        for name in written:
-            if now["tables"].get(name) != before["tables"].get(name):
-                raise ConcurrentWriteError(f"{name} changed in {self.location} during this run")
-        version = now["version"] + 1
-        listing = {
-            "version": version,
-            "tables": now["tables"] | written,
-            "batches": now["batches"] | batches,
-        }
-        path = f"{self.location}/_published/{version:012d}.json"
-        files.create_whole(self.spark, path, json.dumps(listing))
-
-
-def _extended(name: str, stored: dict, added: dict) -> dict:
-    if stored["schema"] != added["schema"]:
-        raise ValueError(f"cannot append ({added['schema']}) to {name} ({stored['schema']})")
-    return {**stored, "folders": stored["folders"] + added["folders"]}
+        if text is None:
+            return _Listing()
+        stored = json.loads(text)
+        tables = {name: _Table(**table) for name, table in stored["tables"].items()}
+        return _Listing(stored["version"], tables, stored["batches"])
+
+    def _commit(self, before: _Listing, written: dict[str, _Table], batches: dict) -> None:
+        with _PUBLISHING:
+            now = self._listing()
+            for name in written:
+                if now.tables.get(name) != before.tables.get(name):
+                    raise ConcurrentWriteError(f"{name} changed in {self.location} during this run")
+            listing = _Listing(now.version + 1, now.tables | written, now.batches | batches)
+            path = f"{self.location}/_published/{listing.version:012d}.json"
+            files.create_whole(self.spark, path, json.dumps(asdict(listing)))
+        if self.catalog_name:
+            self.register(*written)
 
 
 def _quoted(identifier: str) -> str:

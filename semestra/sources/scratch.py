@@ -5,10 +5,15 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from semestra.sources import files
+
+# All working folders of this process lie in one folder, under a name that nothing else can have.
+_RUN_FOLDER = f"semestra-{uuid4().hex}"
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
-    return f"{_shared_root(spark).rstrip('/')}/semestra/{purpose}-{uuid4().hex}"
+    return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -23,6 +28,15 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the working folders that this process has made. Call it when all results are used."""
+    files.remove_folder(spark, _run_folder(spark))
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}"
+
+
 def _shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -28,18 +28,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
+def shallow_copy(data_dir: str, name: str, target: Namespace) -> None:
+    """Give ``target`` a working copy of a table that shares its files until it is replaced."""
+    spark = target.spark
+    folders = Namespace(spark, data_dir).folders(name) or [f"{data_dir}/{name}.parquet"]
+    target.adopt(name, read_table(spark, data_dir, name).schema, folders)
+
+
 def stream_table(spark: SparkSession, inbox: str, name: str) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of rows of the named table."""
     return spark.readStream.schema(TABLES[name]).parquet(inbox)
 
 
-def create_views(spark: SparkSession, data_dir: str) -> None:
-    """Make every table of a folder available to ``spark.sql`` under its own name."""
-    for name in TABLES:
-        if files.exists(spark, f"{data_dir}/{name}.parquet"):
-            read_table(spark, data_dir, name).createOrReplaceTempView(name)
-    for name, table in Namespace(spark, data_dir).read_all().items():
-        table.createOrReplaceTempView(name)
+def stored_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Every input table and every published table of a folder, by name."""
+    inputs = [name for name in TABLES if files.exists(spark, f"{data_dir}/{name}.parquet")]
+    tables = {name: read_table(spark, data_dir, name) for name in inputs}
+    return tables | Namespace(spark, data_dir).read_all()
 
 
 def loaded_before(moment: datetime) -> Column:

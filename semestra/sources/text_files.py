@@ -22,7 +22,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     lines_to_end = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
-    blocks = lines.groupBy("file_name", "block").agg((lines_to_end - F.max("serial")).alias("shift"))
+    shift = lines_to_end - F.max("serial")
+    blocks = lines.groupBy("file_name", "block").agg(shift.alias("shift"))
     return attach_per_key(lines, blocks, ["file_name", "block"]).select(
         "file_name", (F.col("serial") + F.col("shift")).alias("line_no"), "line_text"
     )

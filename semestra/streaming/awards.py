@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from semestra.operators.joins import broadcast_if_small
+from semestra.operators.sizing import broadcast_if_small
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
 from semestra.sources.namespace import Namespace
@@ -36,7 +36,7 @@ class AwardDesk:
         return start(AWARDS.name, lessons, self._store, target, interval)
 
     def awards(self, learned: DataFrame) -> DataFrame:
-        """The competencies completed by rows (``employee_id``, ``knowledge_id``, ``learned_at``)."""
+        """The competencies that are completed by rows of ``LEARNED``."""
         useful = (
             learned.join(self._people, "employee_id")
             .where(~F.array_contains("knowledge_ids", F.col("knowledge_id")))

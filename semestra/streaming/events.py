@@ -15,7 +15,7 @@ WEEKLY_COUNTS = LiveTable(WEEKLY_LOGS, combined(EVENT_WEEK, F.sum))
 def follow_events(
     events: DataFrame, target: Namespace, interval: str | None = None
 ) -> StreamingQuery:
-    """Add each batch's events to ``WEEKLY_COUNTS``. An event that is delivered again counts once."""
+    """Add each batch's events to ``WEEKLY_COUNTS``. An event delivered again counts once."""
 
     def store(tables: Namespace, new_events: DataFrame, batch_no: int) -> None:
         WEEKLY_COUNTS.upsert(tables, weekly_counts(new_events), batch_no)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.ingest.exports import LOG_TABLE, QUARANTINE, sort_lines
+from semestra.ingest.exports import QUARANTINE, line_additions, parse_lines
+from semestra.ingest.log_table import LOG_TABLE
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import LOG_EXPORT
 from semestra.streaming.sinks import start
@@ -23,7 +24,11 @@ def follow_exports(
     """
 
     def store(tables: Namespace, batch: DataFrame, batch_no: int) -> None:
-        tables.publish(append=sort_lines(batch), batch=(STREAM, batch_no))
+        parsed = parse_lines(batch).persist()
+        try:
+            tables.publish(append=line_additions(parsed, tables), batch=(STREAM, batch_no))
+        finally:
+            parsed.unpersist()
 
     line = F.col("line_text")
     records = lines.where((line != "") & ~line.startswith(HEADER_START))
@@ -35,7 +40,8 @@ def file_totals(target: Namespace) -> DataFrame:
     loaded = target.read(LOG_TABLE, if_absent="file_name string, s_all int")
     refused = target.read(QUARANTINE, if_absent="file_name string, status string")
     lines = loaded.unionByName(refused, allowMissingColumns=True)
-    return lines.groupBy("file_name").agg(
+    from_files = lines.where(F.isnotnull("file_name"))
+    return from_files.groupBy("file_name").agg(
         F.count_if(F.isnull("status")).alias("loaded"),
         F.count("status").alias("quarantined"),
         sum_or_zero("s_all").alias("events"),

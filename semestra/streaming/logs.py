@@ -7,14 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from semestra.functions.arithmetic import sum_or_zero
 from semestra.functions.ordering import int_key
 from semestra.marts import student
-from semestra.plans.enrolments import (
-    ENROLMENT,
-    MART_KEY,
-    peak_key,
-    with_mart_key,
-    with_weekly_measures,
-)
+from semestra.plans.enrolments import ENROLMENT, MART_KEY, with_mart_key
 from semestra.plans.logs import with_department_name
+from semestra.plans.summary import peak_key, with_weekly_measures
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import LOG_EXPORT
 from semestra.streaming.novelty import first_sightings
@@ -37,7 +32,7 @@ WATCHLIST = LiveTable(
 def follow_student_mart(
     logs: DataFrame, target: Namespace, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``STUDENT_MART`` current. An enrolment leaves it if its greatest grade leaves the scale."""
+    """Keep ``STUDENT_MART`` current. An enrolment drops out if its best grade leaves the scale."""
     updates = student.enrolment_maxima(logs).withColumn("last_update", F.current_timestamp())
     return STUDENT_MART.follow(updates, target, interval)
 
@@ -63,7 +58,7 @@ def follow_metrics(
 def follow_department_weeks(
     logs: DataFrame, departments: DataFrame, target: Namespace, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep ``DEPARTMENT_WEEKS`` current: rows, active rows and mean events per department and week."""
+    """Keep ``DEPARTMENT_WEEKS`` current: rows and mean events per department and week."""
     weekly = (
         logs.dropna(subset=["depart", "num_week"])
         .groupBy(F.col("depart").alias("department_id"), "num_week")

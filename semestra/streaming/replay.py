@@ -13,10 +13,11 @@ from semestra.sources.scratch import scratch_folder
 def deliveries(table: DataFrame, arrival: str, count: int = 3) -> list[DataFrame]:
     """All rows, divided into equal ranges of the time or serial number that marks their arrival."""
     first, last = table.agg(F.min(arrival), F.max(arrival)).first()
-    if first is None:
+    if first is None or count == 1:
         return [table]
     column, data_type = F.col(arrival), table.schema[arrival].dataType
-    cuts = [F.lit(str(first + (last - first) * n // count)).cast(data_type) for n in range(1, count)]
+    bounds = [first + (last - first) * part // count for part in range(1, count)]
+    cuts = [F.lit(str(bound)).cast(data_type) for bound in bounds]
     return [
         table.where(column.isNull() | (column < cuts[0])),
         *(table.where((column >= lower) & (column < upper)) for lower, upper in pairwise(cuts)),
