@@ -152,7 +152,7 @@ def _skill_tables(dice):
             {"employee_id": 95},
         ],
         "skill_edits": [
-            edit | {"edit_id": n, "edited_at": dice.choice(ARRIVALS), "full_name": _pick(dice, TEXTS)}
+            dict(edit, edit_id=n, edited_at=dice.choice(ARRIVALS), full_name=_pick(dice, TEXTS))
             for n, edit in enumerate(edits + dice.choices(edits, k=80))
         ],
     }

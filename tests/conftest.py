@@ -3,25 +3,30 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
 
+from semestra.operators import joins, sizing
+from semestra.session import build_session
 from semestra.sources.namespace import Namespace
 from tests.awkward import awkward_tables
-from tests.support import write_tables
+from tests.support import settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     work = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        # A zone with summer time, so that any accidental conversion of a timestamp shows.
-        .config("spark.sql.session.timeZone", "America/New_York")
-        .config("spark.sql.warehouse.dir", str(work / "warehouse"))
-        .getOrCreate()
+    session = build_session(
+        "semestra tests",
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(work / "warehouse"),
+            # A join without a condition fails, in whichever step of a job it is.
+            "spark.sql.crossJoin.enabled": "false",
+            # A zone with summer time, so that any accidental conversion of a timestamp shows.
+            "spark.sql.session.timeZone": "America/New_York",
+        },
     )
     if not session.conf.get("spark.checkpoint.dir", None):
         session.sparkContext.setCheckpointDir(str(work / "checkpoints"))
@@ -29,6 +34,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    for name in ("DB_URL", "DB_HOST", "DB_USER", "DB_PASSWORD"):
+        monkeypatch.delenv(name, raising=False)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -57,3 +68,12 @@ def data_dir(request):
 @pytest.fixture
 def namespace(spark, tmp_path):
     return Namespace(spark, str(tmp_path / "namespace"))
+
+
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Send every operator down the path that it takes for tables too large to broadcast."""
+    monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -1,6 +1,8 @@
 """Building small tables, running DuckDB over a folder of them, and comparing results."""
 
 import math
+from contextlib import contextmanager
+from datetime import datetime
 from pathlib import Path
 
 import duckdb
@@ -22,6 +24,32 @@ def input_table(spark, name, records):
     return spark.createDataFrame(arrow_table(name, records), TABLES[name])
 
 
+def log_row(**values):
+    """A log record of student 1 in course 1, with other values only as given."""
+    return {"userid": 1, "courseid": 1, "num_week": 6, "loaded_at": datetime(2025, 3, 1), **values}
+
+
+def logs_of(spark, *records):
+    return input_table(spark, "user_logs", records)
+
+
+def tuples(name, *rows):
+    """Records of an input table from tuples in column order."""
+    return [dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
+
+
+@contextmanager
+def settings(spark, values):
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)
+
+
 def write_tables(folder, **records):
     """Write every input table to a folder, empty unless records are given, and return its path."""
     for name in TABLES:
