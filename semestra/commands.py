@@ -99,6 +99,14 @@ def refresh_performance_mart(data: str, target: Namespace) -> None:
     show(performance.category_totals(target.read(performance.TABLE)))
 
 
+def check_performance_mart(data: str, target: Namespace) -> None:
+    """Store the rows of the performance mart whose grade or department has since been revised."""
+    logs = read_table(target.spark, data, "user_logs")
+    stale = performance.stale_rows(target.read(performance.TABLE), logs)
+    target.publish(replace={performance.STALE: stale})
+    print(f"{target.read(performance.STALE).count()} rows would be corrected by a rebuild")
+
+
 def upsert_student_mart(data: str, target: Namespace) -> None:
     """Upsert the student mart from all log rows."""
     print(student.upsert_mart(read_table(target.spark, data, "user_logs"), target))
@@ -138,10 +146,11 @@ def derive_skills(data: str, target: Namespace, pending_edits: str | None = None
 def train_student_models(data: str, target: Namespace, term: Term = SPRING_2025) -> None:
     """Fit the models of the logs, and store them with their predictions and held-out figures."""
     logs = read_table(target.spark, data, "user_logs")
+    examples = outcomes.midterm_examples(logs, term)
     target.publish(
         replace={
-            "failure_risks": outcomes.failure_risk(logs, target, term),
-            "predicted_grades": outcomes.predicted_grades(logs, target, term),
+            "failure_risks": outcomes.failure_risk(examples, target),
+            "predicted_grades": outcomes.predicted_grades(examples, target),
             "enrolment_patterns": study_patterns.study_patterns(logs, target, term=term),
             "course_forecasts": forecast.course_forecast(logs, target, term),
         }
@@ -150,8 +159,8 @@ def train_student_models(data: str, target: Namespace, term: Term = SPRING_2025)
 
 def warn_early(data: str, target: Namespace, term: Term = SPRING_2025) -> None:
     """Score the enrolments that have no final grade yet with the stored models."""
-    warnings = outcomes.early_warnings(read_table(target.spark, data, "user_logs"), target, term)
-    target.publish(replace={"early_warnings": warnings})
+    examples = outcomes.midterm_examples(read_table(target.spark, data, "user_logs"), term)
+    target.publish(replace={"early_warnings": outcomes.early_warnings(examples, target)})
     show(target.read("early_warnings").orderBy("risk", ascending=False))
 
 

@@ -51,6 +51,14 @@ def performance_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def performance_mart_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the performance mart in May, and list the rows that refreshes would leave stale."""
+    logs, departments = read_tables(spark, data_dir, "user_logs", "departments")
+    marts = Namespace.scratch(spark, "marts")
+    performance.rebuild(logs.where(loaded_before(FIRST_OF_MAY)), departments, marts)
+    return performance.stale_rows(marts.read(performance.TABLE), logs)
+
+
 def performance_mart_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rehearse a stopped rebuild: what readers find before it, after the stop and after a retry."""
     logs, departments = read_tables(spark, data_dir, "user_logs", "departments")
@@ -96,9 +104,11 @@ def student_mart_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def student_mart_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver the student mart to a database twice and read it back from there.
 
-    Without ``DB_URL`` the database is an in-memory Derby, which only a local session can reach.
+    A session that runs in one process falls back on an in-memory Derby if the environment names
+    no database. Executors in other processes could not see that one.
     """
-    in_memory = f"jdbc:derby:memory:{uuid4().hex};create=true"
+    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
+    in_memory = f"jdbc:derby:memory:{uuid4().hex};create=true" if is_one_process else None
     database = Database.from_environment(spark, default_url=in_memory)
     logs = read_table(spark, data_dir, "user_logs")
     for _ in range(2):

@@ -79,6 +79,14 @@ FROM stored JOIN {measures("enrolled")} USING (student_id, course_id)
 LEFT JOIN departments ON department_id = id
 """
 
+PERFORMANCE_MART_DRIFT = f"""
+WITH {ENROLLED}
+SELECT student_id, course_id, may.final_grade AS stored_grade, now.final_grade AS current_grade,
+       may.department_id AS stored_department, now.department_id AS current_department
+FROM {_latest(_BY_MAY)} AS may JOIN {_latest("enrolled")} AS now USING (student_id, course_id)
+WHERE stored_grade <> current_grade OR stored_department IS DISTINCT FROM current_department
+"""
+
 PERFORMANCE_MART_RESTART = f"WITH {ENROLLED}" + " UNION ALL ".join(
     f"""
 SELECT '{moment}' AS moment, activity_category, count(*) AS pairs,

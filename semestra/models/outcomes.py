@@ -24,13 +24,23 @@ RISK_MODEL, GRADE_MODEL = "failure_risk", "final_grade"
 RECENT_WEEKS = 4
 PENALTY = 1e-3
 
+# The volume of each counter, recent events, logged weeks and active weeks.
+FEATURE_COUNT = len(COUNTERS) + 3
 
-def failure_risk(logs: DataFrame, target: Namespace, term: Term = SPRING_2025) -> DataFrame:
+
+def midterm_examples(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
+    """Per enrolment, its ``features`` and any ``final_grade``: the input of all functions below."""
+    enrolments = enrolment_totals(logs, F.array(*early_features(term)).alias("early"))
+    stored = materialise(enrolments.select(*ENROLMENT, held_out("userid"), "final_grade", "early"))
+    return stored.withColumn("features", array_to_vector(F.col("early")))
+
+
+def failure_risk(examples: DataFrame, target: Namespace) -> DataFrame:
     """Train the risk model, and give each enrolment with a final grade its chance of a fail."""
-    examples = _examples(logs, term).dropna(subset=["final_grade"])
+    examples = examples.dropna(subset=["final_grade"])
     failed = F.col("final_grade") == FAIL
     estimator = LogisticRegression(regParam=PENALTY, maxIter=40, tol=1e-4)
-    path = _train_and_save(estimator, examples, failed, target, term)
+    path = _train_and_save(estimator, examples, failed, target)
     scored = _with_risk(examples, path).withColumn("failed", failed)
 
     tested = scored.where("held_out").select("risk", failed.cast("double").alias("label"))
@@ -41,11 +51,11 @@ def failure_risk(logs: DataFrame, target: Namespace, term: Term = SPRING_2025) -
     return scored.select(*ENROLMENT, "held_out", "failed", "risk")
 
 
-def predicted_grades(logs: DataFrame, target: Namespace, term: Term = SPRING_2025) -> DataFrame:
+def predicted_grades(examples: DataFrame, target: Namespace) -> DataFrame:
     """Train the grade model, and give every enrolment, graded yet or not, the grade to expect."""
-    examples, final_grade = _examples(logs, term), F.col("final_grade")
+    final_grade = F.col("final_grade")
     estimator = LinearRegression(regParam=PENALTY, solver="normal")
-    path = _train_and_save(estimator, examples, final_grade, target, term)
+    path = _train_and_save(estimator, examples, final_grade, target)
     scored = _with_predicted_grade(examples, path)
 
     error = F.sqrt(F.avg((F.col("predicted_grade") - final_grade) ** 2))
@@ -54,12 +64,12 @@ def predicted_grades(logs: DataFrame, target: Namespace, term: Term = SPRING_202
     return scored.select(*ENROLMENT, "held_out", "final_grade", "predicted_grade")
 
 
-def early_warnings(logs: DataFrame, models: Namespace, term: Term = SPRING_2025) -> DataFrame:
+def early_warnings(examples: DataFrame, models: Namespace) -> DataFrame:
     """Risk and expected grade of the enrolments without a final grade, by the stored models.
 
     Nothing is trained, so this works on a running term whose grades are still to come.
     """
-    waiting = _examples(logs, term).where(F.isnull("final_grade"))
+    waiting = examples.where(F.isnull("final_grade"))
     scored = _with_risk(waiting, current_path(models, RISK_MODEL))
     scored = _with_predicted_grade(scored, current_path(models, GRADE_MODEL))
     return scored.select(*ENROLMENT, "risk", "predicted_grade")
@@ -87,21 +97,15 @@ def early_features(term: Term) -> list[Column]:
     ]
 
 
-def _examples(logs: DataFrame, term: Term) -> DataFrame:
-    enrolments = enrolment_totals(logs, F.array(*early_features(term)).alias("early"))
-    stored = materialise(enrolments.select(*ENROLMENT, held_out("userid"), "final_grade", "early"))
-    return stored.withColumn("features", array_to_vector(F.col("early")))
-
-
 def _train_and_save(
-    estimator: Estimator, examples: DataFrame, label: Column, target: Namespace, term: Term
+    estimator: Estimator, examples: DataFrame, label: Column, target: Namespace
 ) -> str:
     """Train on the graded examples that are not held out, and return where the model is saved.
 
     One idle student at each end of the scale acts as a prior. It has no weight against real data,
     and gives a neutral model early in the term, when there are no grades to learn from.
     """
-    idle = [0.0] * len(early_features(term))
+    idle = [0.0] * FEATURE_COUNT
     prior = small_table(
         target.spark, [(FAIL, idle), (EXCELLENT, idle)], "final_grade int, early array<double>"
     )

@@ -13,12 +13,20 @@ from semestra.sources.tables import read_table
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn from activity up to mid-term who is likely to fail a course."""
-    return outcomes.failure_risk(read_table(spark, data_dir, "user_logs"), _models(spark))
+    return outcomes.failure_risk(_examples(spark, data_dir), _models(spark))
 
 
 def final_grade_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every final grade from activity up to mid-term."""
-    return outcomes.predicted_grades(read_table(spark, data_dir, "user_logs"), _models(spark))
+    return outcomes.predicted_grades(_examples(spark, data_dir), _models(spark))
+
+
+def early_warning_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the risk of failing and the expected grade of every enrolment not yet graded."""
+    examples, models = _examples(spark, data_dir), _models(spark)
+    outcomes.failure_risk(examples, models)
+    outcomes.predicted_grades(examples, models)
+    return outcomes.early_warnings(examples, models)
 
 
 def study_pattern_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,5 +49,9 @@ def knowledge_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return recommendations.recommend(SkillGraph.open(spark, data_dir), _models(spark))
 
 
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.midterm_examples(read_table(spark, data_dir, "user_logs"))
+
+
 def _models(spark: SparkSession) -> Namespace:
     return Namespace.scratch(spark, "models")

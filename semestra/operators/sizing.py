@@ -33,12 +33,12 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Partition by keys over all shuffle partitions, ahead of a step that multiplies rows.
+    """Partition by keys over twice the usual partitions, ahead of a step that multiplies rows.
 
     Adaptive execution sizes tasks by their input, and would give such a step too few of them.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(partitions, *keys)
+    return rows.repartition(2 * partitions, *keys)
 
 
 def over_idle_cores(rows: DataFrame) -> DataFrame:

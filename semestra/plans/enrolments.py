@@ -1,5 +1,7 @@
 """Log rows rolled up to enrolments. An enrolment is one student in one course."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +36,18 @@ def with_mart_key(enrolments: DataFrame) -> DataFrame:
     return enrolments.withColumnsRenamed(dict(zip(ENROLMENT, MART_KEY)))
 
 
-def enrolment_totals(logs: DataFrame, *aggregates: Column) -> DataFrame:
+def enrolment_totals(
+    logs: DataFrame, *aggregates: Column, split_by: Sequence[str] = ()
+) -> DataFrame:
     """One row per enrolment, with ``total_events``, its grades and any further aggregates.
 
     ``best_grade`` is the greatest grade stated. It is also the ``final_grade`` if it lies on the
-    grading scale; otherwise there is no final grade.
+    grading scale; otherwise there is no final grade. With ``split_by``, an enrolment has one row
+    for each combination of those columns.
     """
     totals = (
         enrolled(logs)
-        .groupBy(*ENROLMENT)
+        .groupBy(*ENROLMENT, *split_by)
         .agg(F.max("grade").alias("best_grade"), F.sum("s_all").alias("total_events"), *aggregates)
     )
     best = F.col("best_grade")

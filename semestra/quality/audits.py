@@ -1,4 +1,4 @@
-"""Audits of the logs against what the marts expect of them."""
+"""Audits of the input tables against what the marts and reports expect of them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,3 +52,18 @@ def enrolment_status_conflicts(logs: DataFrame) -> DataFrame:
         .agg(F.count_distinct("value").alias("distinct_values"))
         .where("distinct_values > 1")
     )
+
+
+def name_conflicts(employees: DataFrame) -> DataFrame:
+    """Employee ids that occur under several spellings of a name, with the one that reports show.
+
+    ``only_spacing`` marks those that differ in spaces alone, which are safe to merge unseen.
+    """
+    spellings = employees.select("employee_id", "full_name").dropna().distinct()
+    squeezed = F.replace("full_name", F.lit(" "))
+    conflicts = spellings.groupBy("employee_id").agg(
+        F.count("*").alias("spellings"),
+        F.max("full_name").alias("shown_name"),
+        (F.min(squeezed) == F.max(squeezed)).alias("only_spacing"),
+    )
+    return conflicts.where("spellings > 1")

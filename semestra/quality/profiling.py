@@ -46,7 +46,8 @@ def cast_readiness(logs: DataFrame) -> DataFrame:
 
 def catalog_tables(spark: SparkSession, namespace: str) -> dict[str, DataFrame]:
     """The tables that Spark's catalog lists in a namespace, by name."""
-    names = [table.name for table in spark.catalog.listTables(namespace) if not table.isTemporary]
+    listed = spark.sql(f"SHOW TABLES IN `{namespace}`").collect()
+    names = [table.tableName for table in listed if not table.isTemporary]
     return {name: spark.table(f"`{namespace}`.`{name}`") for name in names}
 
 

@@ -35,6 +35,11 @@ def enrolment_status_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.enrolment_status_conflicts(read_table(spark, data_dir, "user_logs"))
 
 
+def employee_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the employee ids whose name is spelt in more than one way."""
+    return audits.name_conflicts(read_table(spark, data_dir, "employees"))
+
+
 def running_average_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find stated running means that contradict the weekly counts."""
     return deliveries.running_average_audit(read_table(spark, data_dir, "user_logs"))

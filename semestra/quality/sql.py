@@ -73,6 +73,12 @@ FROM enrolled GROUP BY userid, courseid HAVING distinct_values > 1"""
     for name in ("depart", "name_osno", "leveled", "num_sem", "kurs")
 )
 
+EMPLOYEE_NAME_CONFLICTS = """
+SELECT employee_id, count(DISTINCT full_name) AS spellings, max(full_name) AS shown_name,
+       count(DISTINCT replace(full_name, ' ', '')) = 1 AS only_spacing
+FROM employees WHERE employee_id IS NOT NULL GROUP BY employee_id HAVING spellings > 1
+"""
+
 RUNNING_AVERAGE_AUDIT = f"""
 WITH {ENROLLED},
 kept AS (

@@ -83,3 +83,23 @@ def activity_histogram(logs: DataFrame) -> DataFrame:
     )
     with_same_grade = F.sum("pairs").over(Window.partitionBy("final_grade"))
     return bins.withColumn("share", F.col("pairs") / with_same_grade)
+
+
+def outcomes_by_assessment(logs: DataFrame) -> DataFrame:
+    """Grades and activity by kind of assessment and form of study, as the portal spells them.
+
+    An enrolment that changes kind or form counts under each, with the rows that it has there.
+    """
+    labels = {"name_vatt": "assessment", "name_formopril": "study_form"}
+    return (
+        enrolment_totals(logs, split_by=list(labels))
+        .withColumnsRenamed(labels)
+        .groupBy(*labels.values())
+        .agg(
+            F.count("*").alias("pairs"),
+            F.count("final_grade").alias("graded_pairs"),
+            F.count_if(F.col("final_grade") == FAIL).alias("failed_pairs"),
+            F.avg("final_grade").alias("mean_grade"),
+            F.avg("total_events").alias("mean_events"),
+        )
+    )

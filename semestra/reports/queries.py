@@ -91,6 +91,11 @@ def activity_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return grades.activity_histogram(read_table(spark, data_dir, "user_logs"))
 
 
+def outcomes_by_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare grades and activity between kinds of assessment and forms of study."""
+    return grades.outcomes_by_assessment(read_table(spark, data_dir, "user_logs"))
+
+
 def grade_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn weekly grades into periods of validity."""
     return engagement.grade_history(read_table(spark, data_dir, "user_logs"))

@@ -165,6 +165,19 @@ SELECT final_grade, coalesce(2 ** floor(log2(total)), 0)::BIGINT AS bin_from, co
 FROM totals GROUP BY final_grade, bin_from
 """
 
+OUTCOMES_BY_ASSESSMENT = f"""
+WITH {ENROLLED},
+totals AS (
+    SELECT name_vatt AS assessment, name_formopril AS study_form, sum(s_all) AS total,
+           CASE WHEN max(grade) BETWEEN 2 AND 5 THEN max(grade) END AS final_grade
+    FROM enrolled GROUP BY userid, courseid, name_vatt, name_formopril
+)
+SELECT assessment, study_form, count(*) AS pairs, count(final_grade) AS graded_pairs,
+       count(*) FILTER (final_grade = 2) AS failed_pairs, avg(final_grade) AS mean_grade,
+       avg(total) AS mean_events
+FROM totals GROUP BY assessment, study_form
+"""
+
 GRADE_HISTORY = f"""
 WITH {ENROLLED},
 weekly AS (

@@ -58,6 +58,7 @@ def test_from_csv_files_to_marts_and_reports(spark, semestra, tmp_path):
     catalog, next_year = f"dmr_{uuid4().hex}", datetime.now().year + 2
     marts = f"--data ~/portal --target ~/marts --catalog {catalog}"
     semestra(f"rebuild-performance-mart {marts}")
+    assert semestra(f"check-performance-mart {marts}").startswith("0 rows")
     semestra(f"nightly-student-mart {marts} --due-at {next_year}-01-01T02:00")
     both = spark.sql(
         f"""SELECT total_events, s.final_grade FROM {catalog}.analytics_student_performance

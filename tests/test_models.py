@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from semestra.models import forecast, outcomes, queries, recommendations, study_patterns
+from semestra.models.outcomes import midterm_examples
 from semestra.plans.sql import ENROLMENTS
 from semestra.skills.graph import SkillGraph
 from semestra.sources.tables import read_table
@@ -43,7 +44,7 @@ def area_under_roc(score, is_positive):
 
 def test_failure_risk_ranks_about_as_well_as_early_events(spark, large_dir, namespace):
     logs, graded = read_table(spark, large_dir, "user_logs"), enrolments(large_dir).dropna()
-    scored = outcomes.failure_risk(logs, namespace).toPandas()
+    scored = outcomes.failure_risk(midterm_examples(logs), namespace).toPandas()
     both = scored.merge(graded, on=KEY, validate="1:1")
     assert len(both) == len(scored) == len(graded)
     assert both.risk.between(0, 1).all() and both.failed.equals(both.truth == 2)
@@ -56,7 +57,7 @@ def test_failure_risk_ranks_about_as_well_as_early_events(spark, large_dir, name
 
 def test_predicted_grades_are_about_as_close_as_a_fitted_line(spark, large_dir, namespace):
     logs, known = read_table(spark, large_dir, "user_logs"), enrolments(large_dir)
-    scored = outcomes.predicted_grades(logs, namespace).toPandas()
+    scored = outcomes.predicted_grades(midterm_examples(logs), namespace).toPandas()
     both = scored.merge(known, on=KEY, validate="1:1")
     assert len(both) == len(known) and both.predicted_grade.between(2, 5).all()
 
@@ -80,7 +81,7 @@ def test_predictions_ignore_held_out_grades_and_late_weeks(spark, sample_dir, na
         }
     )
     before, after = (
-        outcomes.predicted_grades(rows, namespace).select(*KEY, "predicted_grade").collect()
+        outcomes.predicted_grades(midterm_examples(rows), namespace).drop("final_grade").collect()
         for rows in (logs, altered)
     )
     assert_same_rows(after, before)
@@ -88,9 +89,11 @@ def test_predictions_ignore_held_out_grades_and_late_weeks(spark, sample_dir, na
 
 def test_stored_models_warn_in_a_term_without_grades(spark, sample_dir, namespace):
     logs = read_table(spark, sample_dir, "user_logs")
-    risks = outcomes.failure_risk(logs, namespace).select(*KEY, "risk")
-    grades = outcomes.predicted_grades(logs, namespace).select(*KEY, "predicted_grade")
-    warnings = outcomes.early_warnings(logs.withColumn("namer_level", F.lit("")), namespace)
+    examples = midterm_examples(logs)
+    risks = outcomes.failure_risk(examples, namespace).select(*KEY, "risk")
+    grades = outcomes.predicted_grades(examples, namespace).select(*KEY, "predicted_grade")
+    ungraded = midterm_examples(logs.withColumn("namer_level", F.lit("")))
+    warnings = outcomes.early_warnings(ungraded, namespace)
     assert_same_rows(warnings.drop("risk").collect(), grades.collect())
     assert risks.exceptAll(warnings.drop("predicted_grade")).isEmpty()
 
