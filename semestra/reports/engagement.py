@@ -87,10 +87,12 @@ def weekly_retention(logs: DataFrame) -> DataFrame:
 def pre_exam_activity(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
     """Mean activity by funding and by the weeks left until the assessment; negative after it."""
     in_year = logs.where(F.col("num_week").between(1, term.weeks_in_year))
-    # Grouping by the date's text first means that each spelling is parsed a few times only.
+    # Grouping by the date's text first means that each spelling is parsed a few times only. The
+    # test of the count is always true, and keeps Spark from moving the parsing back into the scan.
+    exam_date = F.when(F.col("log_rows") > 0, to_date(F.col("date_vatt")))
     dated = (
         counter_totals(in_year, "date_vatt", "name_osno", "num_week")
-        .withColumn("exam_date", to_date(F.col("date_vatt")))
+        .withColumn("exam_date", exam_date)
         .where(F.year("exam_date") == term.year)
     )
     exam_week = F.floor(F.date_diff("exam_date", F.lit(term.first_monday)) / 7) + 1

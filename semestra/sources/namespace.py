@@ -6,6 +6,7 @@ says which folders are current. Readers follow the newest one. No file is change
 """
 
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
@@ -25,6 +26,8 @@ Audit = Callable[[Tables], None]
 # Streams of one application may share a namespace; they take turns to publish.
 _PUBLISHING = Lock()
 
+log = logging.getLogger(__name__)
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another job published a table while this one was writing it."""
@@ -177,6 +180,7 @@ class Namespace:
             listing = _Listing(now.version + 1, now.tables | written, now.batches | batches)
             path = f"{self.location}/_published/{listing.version:012d}.json"
             files.create_whole(self.spark, path, json.dumps(asdict(listing)))
+        log.info("published %s as version %d of %s", list(written), listing.version, self.location)
         if self.catalog_name:
             self.register(*written)
 

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from semestra.sources import files
 
-# All working folders of this process lie in one folder, under a name that nothing else can have.
-_RUN_FOLDER = f"semestra-{uuid4().hex}"
+# The working folders of this process. Each has a random name that nothing else can have.
+_made: list[str] = []
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused path below ``spark.checkpoint.dir``."""
-    return f"{_run_folder(spark)}/{purpose}-{uuid4().hex}"
+    folder = f"{_shared_root(spark).rstrip('/')}/semestra/{purpose}-{uuid4().hex}"
+    _made.append(folder)
+    return folder
 
 
 def materialise(rows: DataFrame) -> DataFrame:
@@ -30,11 +32,8 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 def release_scratch(spark: SparkSession) -> None:
     """Remove the working folders that this process has made. Call it when all results are used."""
-    files.remove_folder(spark, _run_folder(spark))
-
-
-def _run_folder(spark: SparkSession) -> str:
-    return f"{_shared_root(spark).rstrip('/')}/{_RUN_FOLDER}"
+    while _made:
+        files.remove_folder(spark, _made.pop())
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -10,6 +10,9 @@ from semestra.sources.namespace import Namespace
 from tests.awkward import awkward_tables
 from tests.support import settings, write_tables
 
+# Tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -19,7 +22,7 @@ def spark(tmp_path_factory):
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": f"-Dderby.system.home={work}",
+            "spark.driver.extraJavaOptions": f"{QUICK_JIT} -Dderby.system.home={work}",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(work / "warehouse"),
             # A join without a condition fails, in whichever step of a job it is.

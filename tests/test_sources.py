@@ -47,9 +47,10 @@ def cluster_session(conf):
     return SimpleNamespace(conf=conf, sparkContext=context)
 
 
-def test_a_cluster_works_only_in_the_shared_folder_that_it_names():
+def test_a_cluster_works_only_in_the_shared_folder_that_it_names(monkeypatch):
+    monkeypatch.setattr(scratch, "_made", [])
     named = cluster_session({"spark.checkpoint.dir": "hdfs:///shared/"})
-    assert scratch.scratch_folder(named, "step").startswith("hdfs:///shared/semestra-")
+    assert scratch.scratch_folder(named, "step").startswith("hdfs:///shared/semestra/step-")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.scratch_folder(cluster_session({}), "step")
 
@@ -59,7 +60,7 @@ def test_a_run_releases_its_own_working_folders_only(spark, monkeypatch):
         return Path(urlparse(scratch.materialise(spark.range(1)).inputFiles()[0]).path)
 
     of_another_run = step()
-    monkeypatch.setattr(scratch, "_RUN_FOLDER", uuid4().hex)
+    monkeypatch.setattr(scratch, "_made", [])
     own = step()
     scratch.release_scratch(spark)
     assert of_another_run.exists() and not own.exists()
