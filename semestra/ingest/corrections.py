@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from semestra.ingest.log_table import LOG_TABLE
 from semestra.operators.ranking import first_per_group
 from semestra.operators.sizing import broadcast_if_small
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import materialise
 
-CURRENT_LOGS, KEYLESS_ROWS = "current_logs", "keyless_log_rows"
+# The merged table has the name of the log table, so that every job can take it as input.
+CURRENT_LOGS, KEYLESS_ROWS = LOG_TABLE, "keyless_log_rows"
 WEEK_KEY = ("userid", "courseid", "num_week")
 
 # The row that is greatest by these columns wins, null being least.
@@ -34,13 +36,17 @@ def merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
 def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
     """Merge log rows into the stored table and quarantine those without a key, all or nothing.
 
-    Merging a delivery again changes neither table.
+    Merging a delivery again changes neither table. ``target`` must be a namespace for merged logs
+    only, since stored rows are taken to be unique already.
     """
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in WEEK_KEY))
     keyed, keyless = delivery.where(~lacks_key), delivery.where(lacks_key)
-    if target.has(CURRENT_LOGS):
-        current = merged(target.read(CURRENT_LOGS), keyed)
-        keyless = keyless.exceptAll(target.read(KEYLESS_ROWS))
+    stored = target.read_all()
+    if KEYLESS_ROWS in stored:
+        current = merged(stored[CURRENT_LOGS], keyed)
+        keyless = keyless.exceptAll(stored[KEYLESS_ROWS])
+    elif CURRENT_LOGS in stored:
+        raise ValueError(f"{target.location} holds logs that were not merged")
     else:
         current = current_rows(keyed)
     target.publish(replace={CURRENT_LOGS: current}, append={KEYLESS_ROWS: keyless})

@@ -136,6 +136,17 @@ def test_deliveries_merge_to_the_same_tables_in_any_order_and_twice(spark, awkwa
     assert len(at_once[corrections.KEYLESS_ROWS]) == logs.count() - keyed.count()
 
 
+def test_merged_logs_are_kept_apart_from_loaded_ones(spark, namespace):
+    logs = logs_of(spark, log_row(), log_row())
+    namespace.publish(replace={"user_logs": logs})
+    with pytest.raises(ValueError, match="not merged"):
+        corrections.merge_delivery(logs, namespace)
+
+    merged = Namespace.scratch(spark, "merged")
+    corrections.merge_delivery(logs, merged)
+    assert read_table(spark, merged.location, "user_logs").count() == 1
+
+
 def test_a_later_null_replaces_an_earlier_value(spark):
     first, second = log_row(s_all=9, kurs=1), log_row(loaded_at=datetime(2025, 4, 1))
     current = corrections.merged(logs_of(spark, first), logs_of(spark, second))
