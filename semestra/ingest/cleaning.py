@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from semestra.functions.text import EXACT_DECIMAL, matches
 from semestra.operators.sizing import over_idle_cores
@@ -23,7 +24,7 @@ def cleaned(logs: DataFrame) -> DataFrame:
     The mean of quiz views is also given as a whole number, rounded from its exact decimal value.
     A table that is clean already is returned as it is.
     """
-    if is_clean(logs):
+    if is_clean(logs.schema):
         return logs
     quiz_mean = stated_mean(logs, "s_q_attempt_viewed_avg", EXACT_DECIMAL)
     return logs.withColumns(
@@ -36,9 +37,9 @@ def cleaned(logs: DataFrame) -> DataFrame:
     )
 
 
-def is_clean(logs: DataFrame) -> bool:
-    """Whether no numeric column is text any more."""
-    return all(logs.schema[name].dataType != TEXT for name in NUMERIC_TEXT)
+def is_clean(schema: StructType) -> bool:
+    """Whether no numeric column of a log table is text any more."""
+    return all(schema[name].dataType != TEXT for name in NUMERIC_TEXT)
 
 
 def rejected_values(logs: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def rejected_values(logs: DataFrame) -> DataFrame:
 def clean_table(portal: Namespace, table: str = "user_logs") -> None:
     """Replace a stored log table by its cleaned form, keep what was rejected, and log a preview."""
     logs = portal.read(table)
-    if not is_clean(logs):
+    if not is_clean(logs.schema):
         portal.publish(
             replace={table: cleaned(over_idle_cores(logs))}, append={REJECTS: rejected_values(logs)}
         )

@@ -36,6 +36,7 @@ class LinkKind:
         return self.subject.id, self.object.id
 
 
+# The last value of each kind is the Russian word that stands in for a missing name.
 KNOWLEDGE = NodeKind("knowledge", "knowledge", "knowledge_id", "knowledge_name", "знание_")
 COMPETENCY = NodeKind(
     "competency", "competencies", "competency_id", "competency_name", "компетенция_"

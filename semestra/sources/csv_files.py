@@ -7,16 +7,24 @@ empty text.
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-# Quoted fields may hold line breaks, so a file cannot be split between tasks when it is read.
-# Exports are cut into files of this many rows to keep the reading parallel.
+from semestra.operators.sizing import estimated_bytes
+
+# A file with line breaks inside quotes can only be read by one task. Exports are cut into files of
+# this many rows to keep the reading parallel whatever they hold.
 ROWS_PER_FILE = 1_000_000
 
+# For a file above this size it pays to find out first whether it can be read in blocks.
+LARGE_FILE_BYTES = 2**29
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -31,10 +39,20 @@ def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV file or a folder of them. A record that does not fit the schema fails the job."""
     reader = spark.read.schema(schema).options(
         **_DIALECT,
-        multiLine=True,
+        multiLine=not _is_better_read_in_blocks(spark, path),
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
         # With the default, Spark would read "" as null too. No file holds this text.
         nullValue=uuid4().hex,
     )
     return reader.csv(path)
+
+
+def _is_better_read_in_blocks(spark: SparkSession, path: str) -> bool:
+    """Whether some file is large, and no line ends inside quotes."""
+    listing = spark.read.format("binaryFile").load(path)
+    large = listing.where(F.col("length") > LARGE_FILE_BYTES)
+    if estimated_bytes(listing) <= LARGE_FILE_BYTES or large.isEmpty():
+        return False
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
+    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()

@@ -89,6 +89,11 @@ class Namespace:
         """Every table, all as of the same moment."""
         return {name: self._open(table) for name, table in self._listing().tables.items()}
 
+    def schema(self, name: str) -> StructType | None:
+        """A table's columns, found without listing its files; none if it is absent."""
+        table = self._listing().tables.get(name)
+        return StructType.fromDDL(table.schema) if table else None
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now; none if it is absent."""
         table = self._listing().tables.get(name)

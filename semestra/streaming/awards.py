@@ -35,10 +35,12 @@ class AwardDesk:
         lessons = edits.where(F.col("edit_kind") == model.ADD_KNOWLEDGE)
         return start(AWARDS.name, lessons, self._store, target, interval)
 
-    def awards(self, learned: DataFrame) -> DataFrame:
-        """The competencies that are completed by rows of ``LEARNED``."""
+    def _awards(self, learned: DataFrame, learners: DataFrame) -> DataFrame:
+        """The competencies that rows of ``LEARNED`` complete for the employees in ``learners``."""
+        people = self._people.join(learners, "employee_id", "left_semi")
         useful = (
-            learned.join(self._people, "employee_id")
+            learned.join(learners, "employee_id", "left_semi")
+            .join(people, "employee_id")
             .where(~F.array_contains("knowledge_ids", F.col("knowledge_id")))
             .join(broadcast_if_small(self._uses), "knowledge_id")
         )
@@ -55,6 +57,5 @@ class AwardDesk:
             .agg(F.min("edited_at").alias("learned_at"))
         )
         LEARNED.upsert(target, earliest, batch_no)
-        learners = lessons.select("employee_id").distinct()
-        history = LEARNED.read(target).join(learners, "employee_id", "left_semi")
-        AWARDS.upsert(target, self.awards(history), batch_no)
+        learners = broadcast_if_small(lessons.select("employee_id").distinct())
+        AWARDS.upsert(target, self._awards(LEARNED.read(target), learners), batch_no)

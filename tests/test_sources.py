@@ -1,5 +1,6 @@
 """CSV files, text files, working folders and relational databases."""
 
+import itertools
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -9,7 +10,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from semestra.operators.constraints import Constraints
-from semestra.sources import scratch
+from semestra.sources import csv_files, scratch
 from semestra.sources.csv_files import read_csv, write_csv
 from semestra.sources.jdbc import Database, connection_options
 from semestra.sources.tables import small_table
@@ -21,7 +22,8 @@ GRADED = "k bigint, grade int"
 
 
 def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
-    rows = [(text, n, text) for n, text in enumerate([*TEXTS, None, "x" * 100_000])]
+    mixes = map("".join, itertools.product('a",\\ \n\r\0\ufeff', repeat=4))
+    rows = [(text, n, text) for n, text in enumerate([*TEXTS, *mixes, None, "x" * 100_000])]
     table = small_table(spark, [*rows, (None, None, None)], "first string, n int, last string")
     write_csv(table, str(tmp_path / "t.csv"))
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"), table.schema)) == rows_of(table)
@@ -33,6 +35,18 @@ def test_a_csv_file_from_a_spreadsheet_is_read(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"), schema)) == [(1, "а, б"), (2, "в")]
 
 
+@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ("a\nb", False)])
+def test_a_large_csv_file_is_split_where_that_is_safe(spark, tmp_path, monkeypatch, text, is_split):
+    rows = list(enumerate([text, "", None, " "] * 1000))
+    table, path = small_table(spark, rows, "n int, text string"), str(tmp_path / "t.csv")
+    write_csv(table.coalesce(1), path)
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 4096)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        found = read_csv(spark, path, table.schema)
+        assert (found.rdd.getNumPartitions() > 1) == is_split
+        assert_same_rows(found.collect(), rows)
+
+
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
     texts = {"large 100%+.csv": [f"line {n}" for n in range(3000)], "малый.csv": ["a", "", "c"]}
     for name, lines in texts.items():
