@@ -1,29 +1,42 @@
 """Strict reading of one comma-separated record (RFC 4180) that is held in a text column.
 
 Spark's CSV parser repairs broken quoting instead of reporting it, which would let damaged lines
-into the log table. These expressions accept well-formed records only.
+into the log table. So a pattern decides whether a line is sound, and the parser only splits it.
 """
 
+from collections.abc import Iterable
+from uuid import uuid4
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A quoted or bare field and its comma, starting where the last one ended. Possessive quantifiers
-# keep the time linear and the stack flat on lines of any length.
-_NEXT_FIELD = r'\G("[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+),'
+# Spark's CSV options for doubled quotes and untouched spaces.
+DIALECT = {
+    "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# With the default null value, Spark would read "" as null too. No file holds this text.
+READ_DIALECT = {**DIALECT, "nullValue": uuid4().hex}
 
+# A field is quoted or bare. Possessive quantifiers keep the time linear and the stack flat on lines
+# of any length.
+ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+INTEGER_FIELD = '(?: *+[+-]?[0-9]++ *+|" *+[+-]?[0-9]++ *+"|)'
 
-def raw_fields(line: Column) -> Column:
-    """The line's fields, quotes included, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_NEXT_FIELD), 1)
 
+def is_record_of(line: Column, field_patterns: Iterable[str]) -> Column:
+    """Whether the line consists of exactly these fields."""
+    return line.rlike(rf"\A{','.join(field_patterns)}\z")
 
-def is_whole_record(line: Column, fields: Column, width: int) -> Column:
-    """Whether there are exactly ``width`` fields and nothing of the line is left over."""
-    return (F.size(fields) == width) & (F.concat_ws(",", fields) == line)
 
+def text_fields(line: Column, names: Iterable[str]) -> Column:
+    """One text column per field: a bare empty field is null, a quoted one is empty text.
 
-def field_text(field: Column) -> Column:
-    """A raw field's value: a bare empty field is null, a quoted empty field is empty text."""
-    inside_quotes = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.replace(inside_quotes, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), unescaped).when(field != "", field)
+    The result is a generator, so that a later filter on the fields does not parse the line again.
+    """
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.inline(F.array(F.from_csv(line, schema, READ_DIALECT)))

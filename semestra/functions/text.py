@@ -5,7 +5,6 @@ Spaces around a value are ignored. Anything else that does not fit becomes null,
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 INTEGER_PATTERN = "[+-]?[0-9]{1,9}"
 DECIMAL_PATTERN = "[+-]?[0-9]{1,9}([.,][0-9]{1,18})?"
@@ -30,11 +29,6 @@ def to_integer(text: Column) -> Column:
     return F.when(is_candidate, text.try_cast("int"))
 
 
-def to_any_integer(text: Column, data_type: DataType) -> Column:
-    """A whole number of any length that fits ``data_type``."""
-    return F.when(matches(text, "[+-]?[0-9]+"), text.try_cast(data_type))
-
-
 def to_number(text: Column, data_type: str) -> Column:
     """A number written with a decimal comma or a decimal point, as ``data_type``."""
     with_point = F.replace(text, F.lit(","), F.lit("."))

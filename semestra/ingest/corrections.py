@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from semestra.ingest.log_table import LOG_TABLE
 from semestra.operators.ranking import first_per_group
-from semestra.operators.sizing import broadcast_if_small
+from semestra.operators.sizing import broadcast_if_small, is_small
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import materialise
 
@@ -17,36 +17,40 @@ WEEK_KEY = ("userid", "courseid", "num_week")
 PRECEDENCE = ("loaded_at", "s_all", "namer_level")
 
 
-def current_rows(logs: DataFrame) -> DataFrame:
+def latest_rows(logs: DataFrame) -> DataFrame:
     """The winning row of each key, whole. The other columns settle ties, so order never matters."""
     others = [name for name in logs.columns if name not in WEEK_KEY + PRECEDENCE]
     order = [F.desc_nulls_last(name) for name in (*PRECEDENCE, *others)]
     return first_per_group(logs, WEEK_KEY, order)
 
 
-def merged(stored: DataFrame, delivered: DataFrame) -> DataFrame:
-    """The current rows after a delivery. Only stored rows whose key comes again are compared."""
-    key = list(WEEK_KEY)
-    sent_again = delivered.select(*key).distinct().join(stored, key, "left_semi")
-    contested = broadcast_if_small(materialise(sent_again))
-    winners = current_rows(delivered.unionByName(stored.join(contested, key, "left_semi")))
-    return winners.unionByName(stored.join(contested, key, "left_anti"))
+def current_rows(logs: DataFrame) -> DataFrame:
+    """``latest_rows`` for logs in which most keys occur once: only the others are shuffled whole.
+
+    If the repeated keys are too many to broadcast, all rows of their weeks are compared instead.
+    """
+    repeated = materialise(logs.groupBy(*WEEK_KEY).count().where("count > 1").drop("count"))
+    if not is_small(repeated):
+        repeated = materialise(repeated.select("num_week").distinct())
+    contested, settled = (
+        logs.join(broadcast_if_small(repeated), repeated.columns, how).select(*logs.columns)
+        for how in ("left_semi", "left_anti")
+    )
+    return latest_rows(contested).unionByName(settled)
 
 
 def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
     """Merge log rows into the stored table and quarantine those without a key, all or nothing.
 
-    Merging a delivery again changes neither table. ``target`` must be a namespace for merged logs
-    only, since stored rows are taken to be unique already.
+    Merging a delivery again changes neither table. A ``target`` that holds the logs as loaded is
+    refused, since merging would lose their history.
     """
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in WEEK_KEY))
     keyed, keyless = delivery.where(~lacks_key), delivery.where(lacks_key)
     stored = target.read_all()
     if KEYLESS_ROWS in stored:
-        current = merged(stored[CURRENT_LOGS], keyed)
+        keyed = stored[CURRENT_LOGS].unionByName(keyed)
         keyless = keyless.exceptAll(stored[KEYLESS_ROWS])
     elif CURRENT_LOGS in stored:
         raise ValueError(f"{target.location} holds logs that were not merged")
-    else:
-        current = current_rows(keyed)
-    target.publish(replace={CURRENT_LOGS: current}, append={KEYLESS_ROWS: keyless})
+    target.publish(replace={CURRENT_LOGS: current_rows(keyed)}, append={KEYLESS_ROWS: keyless})

@@ -10,19 +10,18 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.functions import records
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.functions.text import to_any_integer
+from semestra.functions.records import ANY_FIELD, INTEGER_FIELD, is_record_of, text_fields
 from semestra.ingest.log_table import LOG_TABLE, log_additions
 from semestra.operators.joins import attach_per_key
-from semestra.operators.sizing import broadcast_if_small, over_idle_cores
+from semestra.operators.sizing import broadcast_if_small
 from semestra.operators.upsert import absent_from
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import BIGINT, LOG_EXPORT, MAX_TEXT_LENGTH, TEXT, schema_of
 from semestra.sources.scratch import materialise
 
 QUARANTINE, VERDICTS = "quarantined_lines", "file_verdicts"
-LOADED = "loaded"
+LOADED, MALFORMED, BAD_INTEGER, TOO_LONG = "loaded", "malformed", "bad_integer", "too_long"
 LINE_KEY = ("file_name", "line_no")
 QUARANTINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT, status=TEXT)
 
@@ -34,34 +33,29 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Add a ``status`` and the typed export columns to rows that hold a ``line_text``.
 
     The status is ``malformed``, ``bad_integer``, ``too_long`` or ``loaded``, whichever applies
-    first. The export columns are meaningful on loaded rows only, and only others keep their text.
+    first. The export columns are meaningful on loaded rows only.
     """
-    line, fields = F.col("line_text"), F.col("fields")
-    split = lines.withColumn("fields", records.raw_fields(line)).select(
-        *lines.columns,
-        records.is_whole_record(line, fields, len(LOG_EXPORT)).alias("is_record"),
-        F.transform(fields, records.field_text).alias("values"),
-    )
-    texts = split.withColumns(
-        {name: F.get("values", index) for index, name in enumerate(LOG_EXPORT.names)}
-    )
-    typed = texts.withColumns(
-        {f"{name}_given": F.isnotnull(name) for name in _INTEGERS}
-        | {name: to_any_integer(F.col(name), kind) for name, kind in _INTEGERS.items()}
-    )
-    has_bad_integer = reduce(or_, (F.col(f"{name}_given") & F.isnull(name) for name in _INTEGERS))
+    line = F.col("line_text")
+    shapes = [INTEGER_FIELD if name in _INTEGERS else ANY_FIELD for name in LOG_EXPORT.names]
+    is_record = is_record_of(line, [ANY_FIELD] * len(shapes))
+    integers = {name: F.col(name).try_cast(kind) for name, kind in _INTEGERS.items()}
+    overflows = reduce(or_, (F.isnotnull(name) & F.isnull(integers[name]) for name in integers))
     status = (
-        F.when(~F.col("is_record"), "malformed")
-        .when(has_bad_integer, "bad_integer")
-        .when(F.greatest(*map(F.length, _TEXTS)) > MAX_TEXT_LENGTH, "too_long")
+        F.when(~is_record_of(line, shapes), F.when(is_record, BAD_INTEGER).otherwise(MALFORMED))
+        .when(overflows, BAD_INTEGER)
+        .when(F.greatest(*map(F.length, _TEXTS)) > MAX_TEXT_LENGTH, TOO_LONG)
         .otherwise(LOADED)
     )
-    parsed = typed.select(*lines.columns, status.alias("status"), *LOG_EXPORT.names)
-    return parsed.withColumn("line_text", F.when(~_is_loaded(), line))
+    split = lines.select("*", text_fields(line, LOG_EXPORT.names))
+    return split.withColumns({"status": status, **integers})
 
 
-def line_additions(parsed: DataFrame, target: Namespace) -> dict[str, DataFrame]:
-    """Divide parsed lines, which should be stored or cached, between log table and quarantine."""
+def line_additions(lines: DataFrame, target: Namespace) -> dict[str, DataFrame]:
+    """Divide lines between the log table and the quarantine.
+
+    Each of the two parses the lines itself, which is cheaper than storing them in between.
+    """
+    parsed = parse_lines(lines)
     return {
         **log_additions(parsed.where(_is_loaded()), target),
         QUARANTINE: parsed.where(~_is_loaded()).to(QUARANTINE_SCHEMA),
@@ -73,13 +67,14 @@ def load_lines(lines: DataFrame, target: Namespace) -> None:
 
     Only the stored lines of files that come again are compared, so the log table is not shuffled.
     """
-    fresh = over_idle_cores(lines).where(_is_data())
-    stored = [target.read(table) for table in (LOG_TABLE, QUARANTINE) if target.has(table)]
-    if stored:
+    fresh = lines.where(_is_data())
+    if target.has(LOG_TABLE):
+        refused = target.read(QUARANTINE, if_absent=QUARANTINE_SCHEMA)
+        stored = target.read(LOG_TABLE).select(*LINE_KEY).union(refused.select(*LINE_KEY))
         sent = broadcast_if_small(materialise(lines.select("file_name").distinct()))
-        for table in stored:
-            fresh = absent_from(table.join(sent, "file_name", "left_semi"), fresh, LINE_KEY)
-    target.publish(append=line_additions(materialise(parse_lines(fresh)), target))
+        known = materialise(stored.join(sent, "file_name", "left_semi"))
+        fresh = absent_from(known, fresh, LINE_KEY)
+    target.publish(append=line_additions(fresh, target))
 
 
 def line_ledger(target: Namespace) -> DataFrame:
@@ -103,16 +98,9 @@ def load_whole_files(lines: DataFrame, target: Namespace) -> None:
         pending = absent_from(settled.where("accepted"), names, ["file_name"])
         lines = attach_per_key(lines, pending, ["file_name"])
 
-    parsed = materialise(parse_lines(over_idle_cores(lines)).drop("line_text"))
-    is_bad = _is_data() & ~_is_loaded()
-    verdicts = parsed.groupBy("file_name").agg(
-        (F.count_if(is_bad) == 0).alias("accepted"),
-        F.count_if(_is_data()).alias("data_lines"),
-        F.count_if(is_bad).alias("bad_lines"),
-        F.min(F.when(is_bad, F.col("line_no"))).alias("first_bad_line"),
-    )
-    accepted = verdicts.where("accepted").select("file_name")
-    rows = attach_per_key(parsed, accepted, ["file_name"]).where(_is_data())
+    verdicts = materialise(_verdicts(lines))
+    accepted = attach_per_key(lines, verdicts.where("accepted").select("file_name"), ["file_name"])
+    rows = parse_lines(accepted.where(_is_data()))
     if settled is not None:
         verdicts = verdicts.unionByName(absent_from(verdicts, settled, ["file_name"]))
     target.publish(append=log_additions(rows, target), replace={VERDICTS: verdicts})
@@ -129,6 +117,16 @@ def file_ledger(target: Namespace) -> DataFrame:
     return tables[VERDICTS].join(held, "file_name", "left").fillna(0, held.columns[1:])
 
 
+def _verdicts(lines: DataFrame) -> DataFrame:
+    checked = parse_lines(lines).withColumn("is_bad", _is_data() & ~_is_loaded())
+    return checked.groupBy("file_name").agg(
+        (F.count_if("is_bad") == 0).alias("accepted"),
+        F.count_if(_is_data()).alias("data_lines"),
+        F.count_if("is_bad").alias("bad_lines"),
+        F.min(F.when(F.col("is_bad"), F.col("line_no"))).alias("first_bad_line"),
+    )
+
+
 def _is_loaded() -> Column:
     return F.col("status") == LOADED
 

@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semestra.functions.weeks import SPRING_2025, local_time
+from semestra.functions.weeks import SPRING_2025
 from semestra.marts import performance, student
 from semestra.marts.recovery import DrillStop, StopOnce
 from semestra.plans.enrolments import MART_KEY
@@ -47,7 +47,7 @@ def performance_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         "final_grade",
         "total_events",
         "activity_category",
-        _run_number(map(F.lit, runs), "last_update").alias("inserted_by_run"),
+        _run_number(runs, "last_update").alias("inserted_by_run"),
     )
 
 
@@ -84,20 +84,21 @@ def student_mart_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         student.upsert_mart(visible, marts).run_at
         for visible in (logs.where(loaded_before(FIRST_OF_MAY)), logs)
     ]
-    written_by_run = _run_number(map(F.lit, runs), "last_update").alias("written_by_run")
+    written_by_run = _run_number(runs, "last_update").alias("written_by_run")
     return marts.read(student.TABLE).select(
         *MART_KEY, *student.MAXIMA, written_by_run, "last_update"
     )
 
 
 def student_mart_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run log of four nightly runs: the first comes before term, and the third fails once."""
+    """The log of four runs: before term, in April, in June after a failure, and on all rows."""
     logs, marts = read_table(spark, data_dir, "user_logs"), Namespace.scratch(spark, "marts")
-    nights = [*(SPRING_2025.nightly_run(month, day=1) for month in (1, 4, 6)), datetime.max]
-    for due_at in nights:
-        audits = (StopOnce(),) if due_at == nights[2] else ()
-        student.run_nightly(logs, marts, due_at, audits, retry_delay=timedelta(0))
-    run_no = _run_number(map(local_time, nights), "due_at").alias("run_no")
+    january, april, june = (SPRING_2025.nightly_run(month, day=1) for month in (1, 4, 6))
+    runs = [
+        student.run_nightly(logs, marts, due_at, audits, retry_delay=timedelta(0)).run_at
+        for due_at, audits in [(january, []), (april, []), (june, [StopOnce()]), (None, [])]
+    ]
+    run_no = _run_number(runs, "run_at").alias("run_no")
     return marts.read(student.RUN_LOG).select(run_no, "*").drop("due_at", "run_at")
 
 
@@ -116,6 +117,6 @@ def student_mart_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     return database.read(student.DATABASE_TABLE, split_by="student_id").drop("last_update")
 
 
-def _run_number(times: Iterable[Column], stamp: str) -> Column:
+def _run_number(times: Iterable[datetime], stamp: str) -> Column:
     """Which of the runs, counted from 1, a row's time stamp belongs to."""
-    return F.array_position(F.array(*times), F.col(stamp)).cast("int")
+    return F.array_position(F.array(*map(F.lit, times)), F.col(stamp)).cast("int")

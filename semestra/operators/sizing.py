@@ -44,5 +44,7 @@ def spread(rows: DataFrame, *keys: str) -> DataFrame:
 def over_idle_cores(rows: DataFrame) -> DataFrame:
     """Deal out a small input ahead of costly work per row. A large one is never shuffled."""
     size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
+    if size >= cores * MIN_SPLIT_BYTES / 2:
+        return rows
     tasks = min(cores, size // COSTLY_SPLIT_BYTES)
-    return rows.repartition(tasks) if tasks > 2 * max(size / MIN_SPLIT_BYTES, 1) else rows
+    return rows.repartition(tasks) if tasks > 2 * max(len(rows.inputFiles()), 1) else rows

@@ -4,12 +4,11 @@ The dialect is RFC 4180 in UTF-8: quotes are doubled, a bare empty field is null
 empty text.
 """
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from semestra.functions.records import DIALECT, READ_DIALECT
 from semestra.operators.sizing import estimated_bytes
 
 # A file with line breaks inside quotes can only be read by one task. Exports are cut into files of
@@ -19,31 +18,21 @@ ROWS_PER_FILE = 1_000_000
 # For a file above this size it pays to find out first whether it can be read in blocks.
 LARGE_FILE_BYTES = 2**29
 
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    # The default is the NUL character, which would then vanish from quoted text.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder of CSV files."""
-    rows.write.options(**_DIALECT, lineSep="\n", maxRecordsPerFile=ROWS_PER_FILE).csv(path)
+    writer = rows.write.options(**DIALECT, header=True, lineSep="\n")
+    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A CSV file or a folder of them. A record that does not fit the schema fails the job."""
     reader = spark.read.schema(schema).options(
-        **_DIALECT,
+        **READ_DIALECT,
+        header=True,
         multiLine=not _is_better_read_in_blocks(spark, path),
         mode="FAILFAST",
         unescapedQuoteHandling="RAISE_ERROR",
-        # With the default, Spark would read "" as null too. No file holds this text.
-        nullValue=uuid4().hex,
     )
     return reader.csv(path)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.ingest.exports import QUARANTINE, line_additions, parse_lines
+from semestra.ingest.exports import QUARANTINE, line_additions
 from semestra.ingest.log_table import LOG_TABLE
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import LOG_EXPORT
@@ -24,11 +24,7 @@ def follow_exports(
     """
 
     def store(tables: Namespace, batch: DataFrame, batch_no: int) -> None:
-        parsed = parse_lines(batch).persist()
-        try:
-            tables.publish(append=line_additions(parsed, tables), batch=(STREAM, batch_no))
-        finally:
-            parsed.unpersist()
+        tables.publish(append=line_additions(batch, tables), batch=(STREAM, batch_no))
 
     line = F.col("line_text")
     records = lines.where((line != "") & ~line.startswith(HEADER_START))

@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from semestra.functions import arithmetic, labels, records, text, weeks
-from semestra.sources.schemas import INT
 from semestra.sources.tables import small_table
 
 
@@ -21,18 +20,20 @@ def evaluate(spark, expression, schema, inputs):
     return dict(zip(inputs, (row[0] for row in results), strict=True))
 
 
+def split_pairs(spark, lines):
+    """The two fields of each line that is a sound record of two."""
+    line, table = F.col("line"), small_table(spark, [(line,) for line in lines], "line string")
+    sound = table.where(records.is_record_of(line, [records.ANY_FIELD] * 2))
+    split = sound.select(line, records.text_fields(line, ["a", "b"]))
+    return {row.line: (row.a, row.b) for row in split.collect()}
+
+
 def test_integers_allow_a_sign_and_spaces_and_nothing_else(spark):
     expected = {"4": 4, " 03 ": 3, "+5": 5, "-1": -1, "999999999": 999999999}
     expected |= dict.fromkeys([None, "", " ", "-", "x", "4,0", "4.0", "4\n", "\t4", "٤", "1" * 10])
     assert evaluate(spark, text.to_integer, "v string", expected) == expected
 
 
-def test_integers_of_any_length_must_fit_their_type(spark):
-    expected = {"2147483647": 2**31 - 1, "-2147483648": -(2**31), "0" * 40 + "7": 7}
-    expected |= dict.fromkeys(["2147483648", "7.0", ""])
-    assert evaluate(spark, lambda v: text.to_any_integer(v, INT), "v string", expected) == expected
-
-
 def test_decimal_comma_and_point_mean_the_same(spark):
     expected = {"3,25": 3.25, " 3.25 ": 3.25, "-0,5": -0.5, "7": 7.0}
     expected |= dict.fromkeys(["1,", ",5", "3,1,4", "1e3", "NaN", "Infinity", "1 000", ""])
@@ -78,25 +79,21 @@ def test_a_record_is_accepted_exactly_if_a_writer_could_have_produced_it(spark):
         written = map(",".join, itertools.product(*map(spellings, values)))
         return values if len(values) == 2 and line in written else None
 
-    def by_spark(line):
-        fields = records.raw_fields(line)
-        values = F.transform(fields, lambda field: F.coalesce(records.field_text(field), F.lit("")))
-        return F.when(records.is_whole_record(line, fields, width=2), values)
-
-    lines = ["".join(chars) for n in range(8) for chars in itertools.product('a",', repeat=n)]
-    expected = {line: by_standard_library(line) for line in lines}
-    assert evaluate(spark, by_spark, "v string", lines) == expected
+    lines = ["".join(chars) for n in range(8) for chars in itertools.product('a", ', repeat=n)]
+    found = {line: [a or "", b or ""] for line, (a, b) in split_pairs(spark, lines).items()}
+    assert found == {line: values for line in lines if (values := by_standard_library(line))}
 
 
-def test_a_bare_empty_field_is_null_and_a_quoted_one_is_empty(spark):
-    expected = {"": None, '""': "", '" "': " ", '""""': '"'}
-    assert evaluate(spark, records.field_text, "v string", expected) == expected
+def test_a_bare_empty_field_is_null_and_quoted_text_is_kept_as_it_is(spark):
+    texts = map("".join, itertools.product('#",\\ \n\r\0', repeat=3))
+    expected = {'"{0}","{0}"'.format(text.replace('"', '""')): (text, text) for text in texts}
+    expected |= {',""': (None, ""), '"",': ("", None), "#a, ": ("#a", " ")}
+    assert split_pairs(spark, expected) == expected
 
 
 def test_a_very_long_line_does_not_exhaust_the_stack(spark):
     line = '"' + 'a""' * 200_000 + '",b'
-    found = evaluate(spark, lambda v: F.size(records.raw_fields(v)), "v string", [line])
-    assert found[line] == 2
+    assert split_pairs(spark, [line]) == {line: ('a"' * 200_000, "b")}
 
 
 def test_week_masks_give_back_any_set_of_weeks(spark):

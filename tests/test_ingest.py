@@ -72,6 +72,14 @@ def test_the_portal_can_be_copied_from_a_database(spark, namespace):
     assert rows_of(namespace.read("departments")) == [(7, "Physics")]
 
 
+def test_integers_of_any_length_must_fit_their_type(spark):
+    expected = {"2147483647": 2**31 - 1, " -2147483648 ": -(2**31), "0" * 40 + "7": 7}
+    refused = ["2147483648", "7.0", "", "\t7"]
+    lines = [export_line(log_row(s_all=text, name_vatt=text)) for text in [*expected, *refused]]
+    loaded = exports.parse_lines(lines_of(spark, a=lines)).where("status = 'loaded'")
+    assert dict(loaded.select("name_vatt", "s_all").collect()) == expected
+
+
 def test_a_rerun_loads_only_the_lines_that_are_new(spark, namespace):
     exports.load_lines(lines_of(spark, a=[GOOD, "cut"]), namespace)
     exports.load_lines(lines_of(spark, a=[GOOD, "cut", GOOD], b=["x" + GOOD]), namespace)
@@ -149,7 +157,7 @@ def test_merged_logs_are_kept_apart_from_loaded_ones(spark, namespace):
 
 def test_a_later_null_replaces_an_earlier_value(spark):
     first, second = log_row(s_all=9, kurs=1), log_row(loaded_at=datetime(2025, 4, 1))
-    current = corrections.merged(logs_of(spark, first), logs_of(spark, second))
+    current = corrections.current_rows(logs_of(spark, first, second))
     assert rows_of(current.select("s_all", "kurs")) == [(None, None)]
 
 

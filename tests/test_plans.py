@@ -44,7 +44,7 @@ def test_the_mart_scans_the_logs_once_and_never_sorts_them(plan_of, logs):
     "report",
     [
         enrolment_weeks,
-        corrections.current_rows,
+        corrections.latest_rows,
         courses.course_peak_week,
         deliveries.running_average_audit,
         engagement.grade_history,
