@@ -50,7 +50,7 @@ OPTIONS = {
     "every": {"help": "keep running, with a batch every '5 minutes' say; else catch up and stop"},
     "pending_edits": {"help": "folder whose skill_edits are applied before the rules"},
     "statement": {"help": "the SQL text"},
-    "name": {"help": "one of: %(choices)s", "choices": QUERIES, "metavar": "NAME"},
+    "name": {"help": "one of the queries below", "choices": QUERIES, "metavar": "NAME"},
     "out": {"help": "new folder for the whole result as Parquet; else the first rows are shown"},
 }
 
@@ -74,6 +74,12 @@ def build_parser() -> argparse.ArgumentParser:
         command.set_defaults(job=job)
         for parameter in inspect.signature(job).parameters.values():
             _add_option(command, parameter)
+
+    by_name = subcommands.choices["query"]
+    by_name.formatter_class = argparse.RawDescriptionHelpFormatter
+    by_name.epilog = "queries:\n" + "\n".join(
+        f"  {name}\n      {inspect.getdoc(each).splitlines()[0]}" for name, each in QUERIES.items()
+    )
     return parser
 
 

@@ -50,7 +50,14 @@ def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
     stored = target.read_all()
     if KEYLESS_ROWS in stored:
         keyed = stored[CURRENT_LOGS].unionByName(keyed)
-        keyless = keyless.exceptAll(stored[KEYLESS_ROWS])
+        keyless = _not_among(keyless, stored[KEYLESS_ROWS])
     elif CURRENT_LOGS in stored:
         raise ValueError(f"{target.location} holds logs that were not merged")
     target.publish(replace={CURRENT_LOGS: current_rows(keyed)}, append={KEYLESS_ROWS: keyless})
+
+
+def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of the others. ``exceptAll`` would emit all copies from one task."""
+    whole_row = F.struct(*rows.columns)
+    known = materialise(others.select(whole_row.alias("known")).distinct())
+    return rows.join(broadcast_if_small(known), whole_row == F.col("known"), "left_anti")

@@ -19,6 +19,11 @@ ACTION_COUNTERS = {
 }
 
 
+def countable(events: DataFrame) -> DataFrame:
+    """The events that name a student, a course and a time."""
+    return events.dropna(subset=[*ENROLMENT, "ts"])
+
+
 def weekly_counts(events: DataFrame) -> DataFrame:
     """The five counters per student, course and ISO week; ``week_start`` is its Monday."""
     week_start = F.trunc(F.col("ts").cast("date"), "week").alias("week_start")
@@ -27,7 +32,7 @@ def weekly_counts(events: DataFrame) -> DataFrame:
         for action, counter in ACTION_COUNTERS.items()
     ]
     return (
-        events.dropna(subset=[*ENROLMENT, "ts"])
+        countable(events)
         .groupBy(*ENROLMENT, week_start)
         .agg(F.count("*").alias("s_all"), *per_action)
     )

@@ -30,7 +30,7 @@ log = logging.getLogger(__name__)
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job published a table while this one was writing it."""
+    """Another job published a table after this one had started to work on it."""
 
 
 @dataclass(frozen=True)
@@ -56,12 +56,17 @@ class _Listing:
 
 
 class Namespace:
-    """A folder of tables. With a ``catalog_name``, SQL also sees them as ``catalog_name.table``."""
+    """A folder of tables. With a ``catalog_name``, SQL also sees them as ``catalog_name.table``.
+
+    A change is taken to rest on what this object first saw after its previous change. It is refused
+    if another job has published one of its tables since.
+    """
 
     def __init__(self, spark: SparkSession, location: str, catalog_name: str | None = None):
         self.spark = spark
         self.location = files.qualified(spark, location)
         self.catalog_name = catalog_name
+        self._first_seen: _Listing | None = None
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str, in_catalog: bool = False) -> "Namespace":
@@ -121,7 +126,7 @@ class Namespace:
         ``batch`` is a stream's name and batch number: a batch published earlier is skipped.
         """
         changes = {**(replace or {}), **(append or {})}
-        before, batches = self._listing(), dict([batch] if batch else [])
+        before, batches = self._take_basis(), dict([batch] if batch else [])
         if any(number <= before.batches.get(stream, -1) for stream, number in batches.items()):
             # A stateful stream saves its state only when its batch is computed.
             for rows in changes.values():
@@ -143,7 +148,7 @@ class Namespace:
     def adopt(self, name: str, schema: StructType, folders: Sequence[str]) -> None:
         """Publish Parquet data that lies elsewhere, without copying it. It is only ever read."""
         paths = [files.qualified(self.spark, folder) for folder in folders]
-        self._commit(self._listing(), {name: _Table(schema.toNullable().toDDL(), paths)}, {})
+        self._commit(self._take_basis(), {name: _Table(schema.toNullable().toDDL(), paths)}, {})
 
     def register(self, *names: str) -> None:
         """Point catalog views at the named tables, or at all, creating the namespace if absent."""
@@ -151,7 +156,7 @@ class Namespace:
         self.spark.sql(
             f"CREATE NAMESPACE IF NOT EXISTS {namespace} LOCATION :path", {"path": self.location}
         )
-        tables = self._listing().tables
+        tables = self._read_listing().tables
         for name in names or tables:
             pieces = (f"TABLE parquet.{_quoted(path)}" for path in self._paths(tables[name]))
             view = f"{namespace}.{_quoted(name)}"
@@ -169,6 +174,15 @@ class Namespace:
         return self.spark.read.schema(table.schema).parquet(*self._paths(table))
 
     def _listing(self) -> _Listing:
+        listing = self._read_listing()
+        self._first_seen = self._first_seen or listing
+        return listing
+
+    def _take_basis(self) -> _Listing:
+        basis, self._first_seen = self._first_seen or self._read_listing(), None
+        return basis
+
+    def _read_listing(self) -> _Listing:
         text = files.read_last(self.spark, f"{self.location}/_published/*.json")
         if text is None:
             return _Listing()
@@ -178,7 +192,7 @@ class Namespace:
 
     def _commit(self, before: _Listing, written: dict[str, _Table], batches: dict) -> None:
         with _PUBLISHING:
-            now = self._listing()
+            now = self._read_listing()
             for name in written:
                 if now.tables.get(name) != before.tables.get(name):
                     raise ConcurrentWriteError(f"{name} changed in {self.location} during this run")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from semestra.ingest.events import EVENT_WEEK, WEEKLY_LOGS, weekly_counts
+from semestra.ingest.events import EVENT_WEEK, WEEKLY_LOGS, countable, weekly_counts
 from semestra.sources.namespace import Namespace
 from semestra.streaming.novelty import first_sightings
 from semestra.streaming.sinks import LiveTable, combined, start
@@ -20,4 +20,4 @@ def follow_events(
     def store(tables: Namespace, new_events: DataFrame, batch_no: int) -> None:
         WEEKLY_COUNTS.upsert(tables, weekly_counts(new_events), batch_no)
 
-    return start(WEEKLY_LOGS, first_sightings(events), store, target, interval)
+    return start(WEEKLY_LOGS, first_sightings(countable(events)), store, target, interval)

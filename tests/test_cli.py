@@ -20,7 +20,7 @@ from semestra.sources.jdbc import Database
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import LOG_EXPORT
 from tests.awkward import export_line
-from tests.support import assert_matches_sql, log_row, logs_of, rows_of
+from tests.support import assert_matches_sql, input_table, log_row, logs_of, rows_of, tuples
 
 
 @pytest.fixture
@@ -92,6 +92,52 @@ def test_the_mart_goes_to_the_database_in_the_environment(spark, semestra, sampl
     assert_matches_sql(delivered.drop("last_update"), expected, sample_dir)
 
 
+@pytest.mark.parametrize(
+    ("command", "table"),
+    [
+        ("merge-logs", "user_logs"),
+        ("sketch-students", "active_student_sketches"),
+        ("refresh-performance-mart", "analytics_student_performance"),
+        ("upsert-student-mart", "analytics_student"),
+        ("recommend-knowledge", "suggested_knowledge"),
+    ],
+)
+def test_a_job_publishes_its_table(semestra, namespace, awkward_dir, command, table):
+    semestra(f"{command} --data {awkward_dir} --target {namespace.location}")
+    assert not namespace.read(table).isEmpty()
+
+
+def test_models_are_trained_and_applied_for_another_term(semestra, namespace, awkward_dir):
+    for command in ("train-student-models", "warn-early"):
+        semestra(f"{command} --data {awkward_dir} --target {namespace.location} --term 2025:6:9:12")
+    assert not namespace.read("early_warnings").isEmpty()
+    weeks = namespace.read("course_forecasts").select("num_week").distinct()
+    assert rows_of(weeks) == [(10,), (11,), (12,)]
+
+
+def test_events_give_the_same_counts_as_batch_and_as_stream(spark, semestra, tmp_path):
+    events = tuples("portal_events", *((n, datetime(2025, 3, n), 1, 1, "a") for n in (1, 2, 3)))
+    input_table(spark, "portal_events", events).write.parquet(f"{tmp_path}/portal_events.parquet")
+    semestra("aggregate-events --data ~ --target ~/batch")
+    semestra("stream-events --inbox ~/portal_events.parquet --target ~/live")
+    statement = "SELECT sort_array(collect_list(s_all)) FROM weekly_logs"
+    for folder in ("batch", "live"):
+        assert "[1, 2]" in semestra(f"sql --data ~/{folder} --statement '{statement}'")
+
+
+def test_landed_exports_can_be_queried(semestra, tmp_path):
+    write_export(tmp_path / "inbox/6.csv", log_row(userid=4321, s_all=1))
+    semestra("stream-exports --inbox ~/inbox --target ~/portal")
+    assert "4321" in semestra("query --name most_active_student --data ~/portal")
+
+
+def test_the_help_describes_every_query(capsys):
+    with pytest.raises(SystemExit):
+        cli.build_parser().parse_args(["query", "--help"])
+    shown = capsys.readouterr().out
+    assert all(query.__doc__.splitlines()[0] in shown for query in cli.QUERIES.values())
+
+
 def test_a_query_is_shown_or_written(spark, semestra, sample_dir, tmp_path):
     assert "students" in semestra(f"query --name grade_distribution --data {sample_dir}")
     semestra(f"query --name grade_distribution --data {sample_dir} --out ~/result")

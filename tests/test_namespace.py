@@ -59,6 +59,16 @@ def test_the_slower_of_two_writers_of_a_table_fails(spark, namespace):
     assert [ids(table) for table in namespace.read_all().values()] == [[7], [7]]
 
 
+def test_a_change_made_from_outdated_rows_fails_and_can_be_retried(spark, namespace):
+    namespace.publish(replace={"a": spark.range(1)})
+    outdated = namespace.read("a")
+    Namespace(spark, namespace.location).publish(append={"a": spark.range(1, 2)})
+    with pytest.raises(ConcurrentWriteError):
+        namespace.publish(replace={"a": outdated})
+    namespace.publish(replace={"a": namespace.read("a")})
+    assert ids(namespace.read("a")) == [0, 1]
+
+
 def test_a_batch_is_stored_once_per_stream(spark, namespace):
     for batch in [("one", 0), ("one", 0), ("two", 0), ("one", 1), ("one", 0)]:
         namespace.publish(append={"a": spark.range(1)}, batch=batch)
