@@ -1,20 +1,36 @@
 """De-duplication of a stream that stays balanced when one record is sent millions of times."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FINGERPRINT = ["_fingerprint_0", "_fingerprint_1"]
+
 
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch in which it first arrives. Null equals null.
 
-    A streaming ``dropDuplicates`` shuffles every copy of a row to the one task that holds its
-    state. An aggregation merges the copies before the shuffle. The time of a batch is the same for
-    all its rows, also when it is replayed, so a row is new if it has been seen at one time only.
+    The state holds a 128-bit fingerprint of each row instead of the row. Among ten trillion rows,
+    the chance that any two share one is below one in a trillion.
+    """
+    # The hash skips nulls, so it is also told where they are.
+    content = [*stream.columns, *map(F.isnull, stream.columns)]
+    marked = stream.withColumns({half: F.xxhash64(F.lit(half), *content) for half in _FINGERPRINT})
+    return _thinned(marked, _FINGERPRINT).dropDuplicates(_FINGERPRINT).drop(*_FINGERPRINT)
+
+
+def _thinned(stream: DataFrame, key: list[str]) -> DataFrame:
+    """Drop the copies that lie close together, before the shuffle.
+
+    On its own, a streaming ``dropDuplicates`` sends every copy of a row to one task. The function
+    is local so that it travels with the job, and executors need not have this package.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+
+    def drop_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_copy = batch.select(key).to_pandas().duplicated()
+            yield batch.filter(pa.array(~is_copy))
+
+    return stream.mapInArrow(drop_copies, stream.schema)

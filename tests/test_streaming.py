@@ -68,6 +68,18 @@ def test_a_record_is_stored_once_across_batches_and_a_crash(feed, crash, namespa
     assert rows_of(namespace.read(logs.UNIQUE_RECORDS).select("name_vatt")) == [("",), (None,)]
 
 
+def test_copies_of_a_record_are_thinned_out_before_they_meet_in_one_task(spark, inbox, namespace):
+    records = [log_row(num_sem=1), log_row(kurs=1)] * 15_000
+    pq.write_table(arrow_table("user_logs", records), inbox / "copies.parquet")
+    stream = logs.follow_unique_records(stream_table(spark, str(inbox), "user_logs"), namespace)
+    stream.awaitTermination()
+
+    stored = namespace.read(logs.UNIQUE_RECORDS).select("num_sem", "kurs")
+    assert rows_of(stored) == [(1, None), (None, 1)]
+    (state,) = stream.recentProgress[0].stateOperators
+    assert state.customMetrics["numDroppedDuplicateRows"] < 30
+
+
 def test_the_student_mart_restamps_only_a_batch_and_drops_what_leaves_the_scale(feed, namespace):
     def stamps():
         return dict(logs.STUDENT_MART.read(namespace).select("student_id", "last_update").collect())
