@@ -4,45 +4,47 @@ See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The n
 grows with the logarithm of a component's size, not with the length of its longest chain.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semestra.operators.joins import attach_per_key
-from semestra.sources.scratch import materialise
+from semestra.sources.scratch import materialise, materialise_observing
 
 
 def component_roots(edges: DataFrame) -> DataFrame:
     """For edges (``low`` < ``high``), each ``node`` with ``root``, the lowest node connected to it.
 
-    The roots themselves have no row.
+    The roots themselves have no row. Each pass takes both steps in one write, which also tells
+    whether any edge still moved.
     """
-    edges = materialise(edges.select("low", "high").distinct())
-    steps = cycle([_large_star, _small_star])
-    while not _is_star_forest(edges):
-        edges = materialise(next(steps)(edges).distinct())
+    edges, is_moving = materialise(edges.select("low", "high").distinct()), True
+    while is_moving:
+        edges, seen = materialise_observing(_small_star(_large_star(edges)), moved=F.max("moved"))
+        is_moving = seen["moved"]
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's higher neighbours over to its lowest neighbour."""
-    lowest = edges.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lowest"))
-    needed = lowest.join(edges.select("low").distinct(), "low")
-    handed_over = attach_per_key(edges, needed, ["low"], "left")
-    return handed_over.select(F.coalesce("lowest", "low").alias("low"), "high")
+    handed_over = edges.join(_lowest_neighbours(edges), F.col("low") == F.col("node"), "left")
+    ends = [F.coalesce("lowest", "low").alias("low"), "high"]
+    return handed_over.groupBy(*ends).agg(F.max(F.col("lowest").isNotNull()).alias("moved"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    lowest = edges.groupBy("high").agg(F.min("low").alias("lowest"))
-    other_end = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    linked = attach_per_key(edges, lowest, ["high"])
-    return linked.select(F.col("lowest").alias("low"), other_end.alias("high"))
+    linked = edges.join(_lowest_neighbours(edges), F.col("high") == F.col("node"))
+    stays = F.col("low") == F.col("lowest")
+    other_end = F.when(stays, F.col("high")).otherwise(F.col("low"))
+    moved = (F.col("moved") | ~stays).alias("moved")
+    relinked = linked.select(F.col("lowest").alias("low"), other_end.alias("high"), moved)
+    return relinked.groupBy("low", "high").agg(F.max("moved").alias("moved"))
+
 
+def _lowest_neighbours(edges: DataFrame) -> DataFrame:
+    """Each ``node`` that has a lower neighbour, with the ``lowest`` one.
 
-def _is_star_forest(edges: DataFrame) -> bool:
-    """Whether every node that has a lower neighbour has no other edge."""
-    ends = edges.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    nodes = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("edges"))
-    return nodes.where("is_high = 1 AND edges > 1").isEmpty()
+    ``node`` is an aggregate rather than the grouping key, so a join on it starts from a shuffle of
+    its own. Only then can adaptive execution split the edges of a hub over many tasks.
+    """
+    by_node = edges.groupBy("high").agg(F.max("high").alias("node"), F.min("low").alias("lowest"))
+    return by_node.drop("high")

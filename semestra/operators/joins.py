@@ -1,14 +1,12 @@
 """Joins that broadcast only what is measured to be small, and spread hot keys otherwise."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.operators.sizing import is_small
-from semestra.sources.scratch import materialise
-
-BROADCAST_KEYS = 500_000
+from semestra.operators.sizing import fits_broadcast, is_small, sized_for_join, stored_with_size
 
 # No salted task gets much more than 1/SHARES of a table, so at most SHARES keys need salt.
 SHARES = 4096
@@ -17,36 +15,33 @@ SHARES = 4096
 class KeyedJoin:
     """Joins rows to figures computed per key, however many of the rows share one key.
 
-    If ``rows`` is a small table, or has few keys, the figures are broadcast. Otherwise each hot key
-    is split by a hash of its rows, and its figures are copied to every split. The rows should be
-    distinct and cheap to read again.
-
-    Adaptive execution cannot stand in for this: it does not split a skewed join that has an
-    aggregation on one side.
+    The figures are stored, and their uncompressed size is summed on the way. If it is small, they
+    are broadcast. Otherwise each hot key is split by a hash of its rows, and its figures are copied
+    to every split. The rows should be distinct and cheap to read again.
     """
 
     def __init__(self, rows: DataFrame, keys: Sequence[str]):
+        self._rows = rows
         self._keys = list(keys)
-        self._hot_keys = None
-        if is_small(rows):
-            return
-        sizes = rows.groupBy(*keys).agg(F.count("*").alias("size"))
-        key_count, row_count = sizes.agg(F.count("*"), F.sum("size")).first()
-        if key_count > BROADCAST_KEYS:
-            splits = F.ceil(F.col("size") / max(row_count / SHARES, 1)).alias("_splits")
-            self._hot_keys = materialise(sizes.select(*keys, splits).where("_splits > 1"))
 
     def attach(self, rows: DataFrame, figures: DataFrame, how: str = "inner") -> DataFrame:
-        """Join to ``figures``, which has at most one narrow row for each of the counted keys."""
-        if self._hot_keys is None:
+        """Join to ``figures``, which has few rows for each of the counted keys."""
+        figures, size = stored_with_size(figures)
+        if fits_broadcast(size):
             return rows.join(F.broadcast(figures), self._keys, how)
         splits = F.coalesce("_splits", F.lit(1))
         salted = self._salt(rows, F.pmod(F.xxhash64(*rows.columns), splits))
         copied = self._salt(figures, F.explode(F.sequence(F.lit(0), splits - 1)))
-        return salted.join(copied, [*self._keys, "_salt"], how).drop("_salt")
+        return salted.join(copied.hint("merge"), [*self._keys, "_salt"], how).drop("_salt")
+
+    @cached_property
+    def _hot_keys(self) -> DataFrame:
+        share = max(self._rows.count() / SHARES, 1)
+        splits = self._rows.groupBy(*self._keys).agg(F.ceil(F.count("*") / share).alias("_splits"))
+        return sized_for_join(splits.where("_splits > 1"))
 
     def _salt(self, side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(self._hot_keys), self._keys, "left")
+        marked = side.join(self._hot_keys, self._keys, "left")
         return marked.withColumn("_salt", salt).drop("_splits")
 
 

@@ -1,11 +1,13 @@
 """Choices that depend on a table's size: whether to broadcast it, and how many tasks to give it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from semestra.sources.scratch import materialise
+from semestra.sources.scratch import materialise, materialise_observing
 
 BROADCAST_BYTES = 10 * 2**20
+_FIELD_BYTES = 8
 
 # Spark gives a scan task at least this much of a file; for costly work a sixteenth is enough.
 MIN_SPLIT_BYTES = 4 * 2**20
@@ -19,7 +21,7 @@ def estimated_bytes(table: DataFrame) -> int:
 
 def is_small(table: DataFrame) -> bool:
     """Whether a table is small enough to be broadcast."""
-    return estimated_bytes(table) <= BROADCAST_BYTES
+    return fits_broadcast(estimated_bytes(table))
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:
@@ -32,6 +34,35 @@ def measured(table: DataFrame) -> DataFrame:
     return table if is_small(table) else materialise(table)
 
 
+def stored_with_size(table: DataFrame) -> tuple[DataFrame, int]:
+    """A stored copy of a table, and the bytes that its rows take in memory, uncompressed."""
+    stored, seen = materialise_observing(table, size=F.sum(_bytes_of(F.struct("*"), table.schema)))
+    return stored, seen["size"] or 0
+
+
+def fits_broadcast(size: int) -> bool:
+    """Whether so many bytes may be sent to every executor."""
+    return size <= BROADCAST_BYTES
+
+
+def sized_for_join(table: DataFrame) -> DataFrame:
+    """A stored copy that a join broadcasts if its rows prove small enough, and else shuffles."""
+    stored, size = stored_with_size(table)
+    return stored.hint("broadcast" if fits_broadcast(size) else "merge")
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    slot = F.lit(_FIELD_BYTES).cast("bigint")
+    if isinstance(kind, StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, ArrayType):
+        total = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
+        return F.coalesce(total, slot)
+    if isinstance(kind, StringType | BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Partition by keys over twice the usual partitions, ahead of a step that multiplies rows.
 

@@ -1,6 +1,7 @@
 """The Spark session that the command line runs its jobs in."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -22,3 +23,16 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start or reuse a session. The master and all sizing are left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to a session for the length of a ``with`` block."""
+    earlier = {key: spark.conf.get(key) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in earlier.items():
+            spark.conf.set(key, value)

@@ -1,12 +1,15 @@
 """Working folders on storage that every executor can reach, and that outlive any one of them."""
 
-import tempfile
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from semestra.session import settings
 from semestra.sources import files
 
+_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 # The working folders of this process. Each has a random name that nothing else can have.
 _made: list[str] = []
 
@@ -18,18 +21,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def materialise(rows: DataFrame) -> DataFrame:
+def materialise(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute rows once into a scratch table and return that table.
 
-    This cuts the lineage in a way that survives the loss of executors. Unlike a checkpoint, the
-    result has a measured size and lets each reader scan only the columns that it needs.
+    This cuts the lineage in a way that survives the loss of executors, so the step's shuffle files
+    are freed at once. Unlike a checkpoint, the result has a measured size and lets each reader scan
+    only the columns that it needs.
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    with settings(spark, _FREE_SHUFFLE_FILES):
+        rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialise_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """Like ``materialise``, but also return aggregates that are taken while the rows are written."""
+    observation = Observation()
+    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    return materialise(rows.observe(observation, *named)), observation.get
+
+
 def release_scratch(spark: SparkSession) -> None:
     """Remove the working folders that this process has made. Call it when all results are used."""
     while _made:
@@ -41,7 +53,7 @@ def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="semestra-"))
-    return context.getCheckpointDir()
+    # Within one JVM the application's own folder will do, and Spark removes it on exit.
+    return SparkFiles.getRootDirectory()

@@ -4,11 +4,11 @@ import os
 
 import pytest
 
-from semestra.operators import joins, sizing
-from semestra.session import build_session
+from semestra.operators import sizing
+from semestra.session import build_session, settings
 from semestra.sources.namespace import Namespace
 from tests.awkward import awkward_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 # Tests run thousands of tiny jobs, on which the JVM's optimising compiler never pays off.
 QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -77,6 +77,5 @@ def namespace(spark, tmp_path):
 def nothing_is_small(spark, monkeypatch):
     """Send every operator down the path that it takes for tables too large to broadcast."""
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(joins, "BROADCAST_KEYS", 0)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

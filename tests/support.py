@@ -1,7 +1,6 @@
 """Building small tables, running DuckDB over a folder of them, and comparing results."""
 
 import math
-from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 
@@ -38,18 +37,6 @@ def tuples(name, *rows):
     return [dict(zip(TABLES[name].names, row, strict=True)) for row in rows]
 
 
-@contextmanager
-def settings(spark, values):
-    earlier = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in earlier.items():
-            spark.conf.set(key, value)
-
-
 def write_tables(folder, **records):
     """Write every input table to a folder, empty unless records are given, and return its path."""
     for name in TABLES:

@@ -14,9 +14,10 @@ from semestra.operators.components import component_roots
 from semestra.operators.constraints import ConstraintError, Constraints
 from semestra.operators.joins import attach_per_key, with_each_entry
 from semestra.operators.linear import conjugate_gradients
+from semestra.session import settings
 from semestra.sources.scratch import materialise
 from semestra.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 
 @pytest.fixture
@@ -73,6 +74,20 @@ def test_a_hot_key_is_joined_by_many_tasks(spark, nothing_is_small):
     assert dict(joined.groupBy("count").count().collect()) == {20_000: 20_000, 1: 19_995, None: 5}
 
 
+@pytest.mark.parametrize(
+    ("keys", "key", "is_broadcast"),
+    [(1000, "id", True), (2_000_000, "id", False), (2000, "array_repeat(id, 1000)", False)],
+)
+def test_figures_are_broadcast_by_their_own_uncompressed_size(
+    spark, capsys, keys, key, is_broadcast
+):
+    rows = materialise(spark.range(keys).select(F.expr(key).alias("key")), "zstd")
+    assert sizing.is_small(rows)
+    attach_per_key(rows, rows.withColumn("figure", F.lit(1)), ["key"]).explain()
+    join = next(line for line in capsys.readouterr().out.splitlines() if "Inner" in line)
+    assert ("Broadcast" in join) == is_broadcast
+
+
 def test_a_large_catalogue_meets_every_row_once(spark, nothing_is_small):
     expanded = with_each_entry(spark.range(30), spark.range(20).toDF("entry"), tiles=4)
     assert_same_rows(expanded.collect(), itertools.product(range(30), range(20)))

@@ -10,13 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from semestra.operators.constraints import Constraints
+from semestra.session import settings
 from semestra.sources import csv_files, scratch
 from semestra.sources.csv_files import read_csv, write_csv
 from semestra.sources.jdbc import Database, connection_options
 from semestra.sources.tables import small_table
 from semestra.sources.text_files import read_lines
 from tests.awkward import BIGINT_MAX, TEXTS
-from tests.support import assert_same_rows, rows_of, settings
+from tests.support import assert_same_rows, rows_of
 
 GRADED = "k bigint, grade int"
 
