@@ -35,11 +35,13 @@ def materialise(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def materialise_observing(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
-    """Like ``materialise``, but also return aggregates that are taken while the rows are written."""
+def materialise_observing(
+    rows: DataFrame, compression: str = "snappy", **aggregates: Column
+) -> tuple[DataFrame, dict]:
+    """Like ``materialise``, but also return aggregates that are taken during the write."""
     observation = Observation()
     named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return materialise(rows.observe(observation, *named)), observation.get
+    return materialise(rows.observe(observation, *named), compression), observation.get
 
 
 def release_scratch(spark: SparkSession) -> None:
