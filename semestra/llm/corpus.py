@@ -86,13 +86,14 @@ def pieces(texts: pa.Array, size: int = PIECE_BYTES) -> Iterator[slice]:
 
 
 def text_function(
-    function: Callable[[pa.Array], pa.Array], kind: str, piece_bytes: int = PIECE_BYTES
-) -> Callable[[Column | str], Column]:
-    """A column function that applies ``function`` to the texts of a column, piece by piece."""
+    function: Callable[..., pa.Array], kind: str, piece_bytes: int = PIECE_BYTES
+) -> Callable[..., Column]:
+    """A column function that applies ``function`` to texts, and any further columns, in pieces."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            for piece in pieces(texts, piece_bytes):
-                yield function(texts[piece])
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for piece in pieces(columns[0], piece_bytes):
+                yield function(*(column[piece] for column in columns))
 
     return F.arrow_udf(apply, kind)

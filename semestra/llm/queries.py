@@ -3,11 +3,22 @@
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from semestra.llm import bpe, decontamination, simhash, token_counts
-from semestra.llm.corpus import read_benchmark, read_documents
+from semestra.llm import (
+    backoff,
+    bpe,
+    decontamination,
+    pii,
+    quality,
+    repeats,
+    simhash,
+    token_counts,
+    toxicity,
+)
+from semestra.llm.corpus import is_held_out, read_benchmark, read_documents, read_labels
+from semestra.llm.identifiers import KINDS
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 
@@ -17,12 +28,44 @@ def corpus_tokenizer(tokenizer_dir: str | None = None) -> bpe.BpeTokenizer:
     return bpe.load_tokenizer(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
 
 
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's trigram score and perplexity under a model of all the other documents."""
+    return backoff.score_within_corpus(read_documents(spark, data_dir))
+
+
+def toxicity_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, judged by the common threshold and by that of its language.
+
+    The labels of the ``held_out`` documents are not used, so that they can test the result.
+    """
+    labels = read_labels(spark, data_dir, "toxic").where(~is_held_out())
+    return toxicity.toxicity_scores(read_documents(spark, data_dir), labels).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= toxicity.DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        F.col("threshold").alias("lang_threshold"),
+        F.col("flagged").cast("int").alias("predicted_for_lang"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint, in hex, and the lowest id of its near duplicates."""
     groups = simhash.near_duplicate_groups(read_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in repeated passages, and a digest of what remains."""
+    return repeats.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, and digests of its ids and of the text that they decode to."""
     tokenizer = corpus_tokenizer()
@@ -40,6 +83,35 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.contamination(documents, benchmark)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's identifiers, counted and digested, and all its spans as kind:start:end."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        entries = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.concat_ws(",", entries)
+
+    return pii.personal_spans(read_documents(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("bigint").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of_kinds(*KINDS)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
+
+
+def quality_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is worth keeping, with its combined score and that of each view.
+
+    The labels of the ``held_out`` documents are not used, so that they can test the result.
+    """
+    labels = read_labels(spark, data_dir, "quality").where(~is_held_out())
+    scores = quality.quality_scores(read_documents(spark, data_dir), labels)
+    named = scores.select("identity.doc_id", "keep", "score", "content_score", "metadata_score")
+    return named.withColumn("held_out", is_held_out())
+
+
 def token_length_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents per encoded length, with totals, quantiles and the totals under each limit."""
     return token_counts.length_histogram(read_documents(spark, data_dir), corpus_tokenizer())
