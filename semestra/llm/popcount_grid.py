@@ -16,7 +16,7 @@ every overlay of ``k`` grids therefore misses nothing, and needs no neighbouring
 from collections.abc import Iterator
 from functools import partial, reduce
 from itertools import combinations
-from math import comb
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,20 +34,26 @@ STRIPE_POINTS = 1024
 # A task compares tiles with about this many points in all at a time.
 _STEP_POINTS = 2**18
 
-# Shuffling one point costs about as much as comparing so many pairs of points.
-_PAIRS_PER_ROW = 100
-_MAX_OVERLAID = 8
 
+class Grid(NamedTuple):
+    """The layout of the join, which decides its cost but never its links.
 
-def spanning_links(fingerprints: DataFrame, radius: int, segment_bits: int = 2) -> DataFrame:
+    More ``overlaid`` grids make finer cells but more copies of each point. At radius 4, three make
+    35 copies and suit up to a billion fingerprints; six make 210 and suit a hundred billion.
+    """
+
+    overlaid: int = 3
+    segment_bits: int = 2
+
+
+def spanning_links(fingerprints: DataFrame, radius: int, grid: Grid = Grid()) -> DataFrame:
     """Links (``low`` < ``high``) that connect exactly what all links within the radius connect.
 
     ``fingerprints`` is a stored table of distinct ``fingerprint`` values. Each tile reports only a
     spanning forest, so a dense cluster yields links in proportion to its size, not to its square.
     """
-    overlaid = _cheapest_overlay(fingerprints.count(), radius, segment_bits)
-    walls = F.array(*(F.lit(mask).cast("bigint") for mask in grid_walls(radius, overlaid)))
-    points = fingerprints.select("fingerprint", embed(F.col("fingerprint"), segment_bits))
+    walls = F.array(*(F.lit(mask).cast("bigint") for mask in grid_walls(radius, grid.overlaid)))
+    points = fingerprints.select("fingerprint", embed(F.col("fingerprint"), grid.segment_bits))
     placed = points.select("*", F.posexplode(walls).alias("grid", "walls")).select(
         "fingerprint", "point", "grid", F.col("point").bitwiseAND(F.col("walls")).alias("cell")
     )
@@ -76,17 +82,6 @@ def grid_walls(radius: int, overlaid: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _cheapest_overlay(points: int, radius: int, segment_bits: int) -> int:
-    """More overlaid grids give finer cells but more copies of each point; links stay the same."""
-    same_point = (comb(2 * segment_bits, segment_bits) / 4**segment_bits) ** (BITS / segment_bits)
-
-    def cost(overlaid: int) -> float:
-        cell_mates = points * same_point ** (overlaid / (radius + overlaid))
-        return comb(radius + overlaid, overlaid) * (_PAIRS_PER_ROW + cell_mates / 2)
-
-    return min(range(1, _MAX_OVERLAID + 1), key=cost)
-
-
 def _tiled(placed: DataFrame) -> DataFrame:
     """Give each point its ``tile``, or in a crowded cell one for every stripe that it must meet."""
     needed = F.ceil(F.count("*") / STRIPE_POINTS).alias("stripes")

@@ -11,7 +11,7 @@ from xxhash import xxh64_intdigest
 
 from semestra.llm.arrays import bounds_of, owners, ranges
 from semestra.llm.corpus import identity, join_findings, spare_name, text_function
-from semestra.llm.popcount_grid import spanning_links
+from semestra.llm.popcount_grid import Grid, spanning_links
 from semestra.llm.words import split_at_blanks
 from semestra.operators.components import component_roots
 from semestra.operators.joins import attach_per_key
@@ -33,27 +33,33 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that it reaches.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Repeated
     rows each get a row. A null id links like any other, but names a group only if all are null.
     """
-    grouped = _with_first_of_group(documents, shingle_words, max_distance)
+    grouped = _with_first_of_group(documents, shingle_words, max_distance, grid)
     component_id = F.col("first.doc_id").alias("component_id")
     return grouped.select("identity.doc_id", "fingerprint", component_id)
 
 
 def drop_near_duplicates(
-    documents: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
+    documents: DataFrame,
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+    grid: Grid = Grid(),
 ) -> DataFrame:
     """One row of each group of near duplicates, that with the lowest id, with all its columns.
 
     Texts without words form one group like any other. Of a repeated row, one stays.
     """
     verdicts = (
-        _with_first_of_group(documents, shingle_words, max_distance)
+        _with_first_of_group(documents, shingle_words, max_distance, grid)
         .groupBy("identity", (F.col("identity") == F.col("first")).alias("is_first"))
         .agg((F.count("*") > 1).alias("is_repeated"))
         .where("is_repeated OR NOT is_first")
@@ -69,7 +75,9 @@ def drop_near_duplicates(
     return judged.where(F.isnull(verdict)).union(one_of_each_repeat).drop(verdict)
 
 
-def _with_first_of_group(documents: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _with_first_of_group(
+    documents: DataFrame, shingle_words: int, max_distance: int, grid: Grid
+) -> DataFrame:
     """Each row's ``identity`` and ``fingerprint``, with the identity of its group's ``first`` row.
 
     Only distinct fingerprints enter the search, so exact copies cost nothing there.
@@ -78,7 +86,7 @@ def _with_first_of_group(documents: DataFrame, shingle_words: int, max_distance:
     rows = materialise(documents.select(identity().alias("identity"), fingerprint))
     rank = F.struct(F.isnull("identity.doc_id").alias("has_no_id"), "identity")
     distinct = materialise(rows.groupBy("fingerprint").agg(F.min(rank).alias("rank")))
-    roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance))
+    roots = component_roots(spanning_links(distinct.select("fingerprint"), max_distance, grid))
     rooted = distinct.join(roots, F.col("fingerprint") == F.col("node"), "left")
     members = materialise(
         rooted.select("fingerprint", "rank", F.coalesce("root", "fingerprint").alias("root"))

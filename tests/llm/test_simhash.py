@@ -91,15 +91,12 @@ def test_a_point_holds_the_bit_count_of_each_segment(spark, dice, segment_bits):
             assert (point >> shift) % 2**segment_bits == 2**count - 1
 
 
-@pytest.mark.parametrize(("segment_bits", "overlaid"), [(2, 1), (2, 3), (8, 2)])
-def test_the_grid_join_loses_no_link_in_crowded_cells(
-    spark, dice, monkeypatch, segment_bits, overlaid
-):
+@pytest.mark.parametrize("layout", [(1, 2), (3, 2), (2, 8)])
+def test_the_grid_join_loses_no_link_in_crowded_cells(spark, dice, monkeypatch, layout):
     monkeypatch.setattr(popcount_grid, "STRIPE_POINTS", 16)
-    monkeypatch.setattr(popcount_grid, "_cheapest_overlay", lambda *_: overlaid)
     centres = [dice.getrandbits(64) for _ in range(100)] + [dice.getrandbits(64)] * 100
     flips = (sum(1 << bit for bit in dice.sample(range(64), dice.choice([2, 3]))) for _ in range(600))
     values = {signed(centre ^ flip) for centre, flip in zip(centres * 3, flips)}
     table = materialise(small_table(spark, [[value] for value in values], "fingerprint bigint"))
-    links = popcount_grid.spanning_links(table, 4, segment_bits).collect()
+    links = popcount_grid.spanning_links(table, 4, popcount_grid.Grid(*layout)).collect()
     assert groups_of(values, links) == close_groups(values)
