@@ -20,11 +20,10 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from semestra.llm.arrays import bounds_of, ranges, run_bounds
-from semestra.llm.corpus import identity, join_findings, pieces, text_function
+from semestra.llm.corpus import identity, pieces, text_function
 from semestra.llm.segments import cut_segments
 from semestra.llm.suffix_array import MAX_BYTES, EnhancedSuffixArray
 from semestra.operators.joins import attach_per_key
-from semestra.operators.sizing import sized_for_join, spread
 from semestra.sources.scratch import materialise, materialise_observing
 
 MIN_BYTES = 400
@@ -50,11 +49,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     """
     covered = _occurrences(_texts_of(documents), min_bytes, _first_reach(min_bytes), _coverage)
     runs = F.sort_array(F.collect_set(F.struct("start", "n_bytes"))).alias("runs")
-    marked, finding = join_findings(
-        documents.select("doc_id", "text"), covered.groupBy(F.col("key").alias("identity")).agg(runs)
-    )
+    keyed = documents.select("doc_id", "text", identity().alias("key"))
+    marked = keyed.join(covered.groupBy("key").agg(runs), "key", "left")
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    removal = text_function(_cut_out, _REMOVAL)(text, F.col(finding)["runs"]).alias("removal")
+    removal = text_function(_cut_out, _REMOVAL)(text, "runs").alias("removal")
     n_bytes = F.length(text).cast("bigint").alias("n_bytes")
     return marked.select("doc_id", n_bytes, removal).select("doc_id", "n_bytes", "removal.*")
 
@@ -113,7 +111,7 @@ def _occurrences(texts: DataFrame, min_bytes: int, reach: int, report: Report) -
     fetched, seen = materialise_observing(_with_text(wanted, texts), crowded=F.count("crowd"))
 
     members = F.collect_list(F.struct("anchor", "digest", "copies", "text")).alias("members")
-    anchors = spread(fetched.where("crowd IS NULL"), "anchor").groupBy("anchor").agg(members)
+    anchors = fetched.where("crowd IS NULL").groupBy("anchor").agg(members)
     found = anchors.mapInArrow(partial(_scan_anchors, min_bytes, report), _FOUND)
     if seen["crowded"]:
         as_texts = fetched.where("crowd IS NOT NULL").select(
@@ -146,7 +144,7 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
                 parts = [whole[row][start : start + length] for row, start, length in zip(*places)]
                 yield wanted.drop_columns(["start", "length"]).append_column("text", pa.array(parts))
 
-    visited = texts.join(sized_for_join(per_text), "key").select("text", "segments")
+    visited = texts.join(per_text, "key").select("text", "segments")
     return visited.mapInArrow(read_out, "anchor long, digest long, copies long, crowd long, text binary")
 
 
