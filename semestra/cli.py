@@ -49,6 +49,8 @@ OPTIONS = {
     "due_at": {"help": "scheduled time, as 2025-05-01T02:00", "type": datetime.fromisoformat},
     "every": {"help": "keep running, with a batch every '5 minutes' say; else catch up and stop"},
     "pending_edits": {"help": "folder whose skill_edits are applied before the rules"},
+    "base": {"help": "namespace of the ontology's names (default: %(default)s)"},
+    "schema": {"help": "database schema that holds the tables"},
     "statement": {"help": "the SQL text"},
     "name": {"help": "one of the queries below", "choices": QUERIES, "metavar": "NAME"},
     "out": {"help": "new folder for the whole result as Parquet; else the first rows are shown"},

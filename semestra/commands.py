@@ -10,18 +10,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from semestra.functions.weeks import SPRING_2025, Term
 from semestra.ingest import cleaning, corrections, database, events, exports
-from semestra.marts import performance, student
+from semestra.marts import cycle, performance, student
 from semestra.models import forecast, outcomes, recommendations, study_patterns
 from semestra.quality import profiling
 from semestra.reports import bulletin, estimates
-from semestra.skills import closure, edits, store
+from semestra.skills import closure, edits, ontology, review, store
 from semestra.skills.graph import SkillGraph
 from semestra.sources.jdbc import Database
 from semestra.sources.namespace import Namespace
 from semestra.sources.tables import read_table, read_tables, show, stored_tables, stream_table
 from semestra.sources.text_files import read_lines, stream_lines
 from semestra.streaming import logs as log_streams
-from semestra.streaming.awards import AWARDS, AwardDesk
+from semestra.streaming.awards import AWARDS, follow_awards
 from semestra.streaming.events import WEEKLY_COUNTS, follow_events
 from semestra.streaming.exports import follow_exports
 from semestra.streaming.sinks import await_all
@@ -42,9 +42,9 @@ def import_portal(files: str, target: Namespace, logs_file: str = database.LOGS_
     show(database.import_check(target.read("user_logs"), target.read("departments")))
 
 
-def copy_portal(target: Namespace) -> None:
+def copy_portal(target: Namespace, schema: str | None = None) -> None:
     """Set up the log and department tables from the database that the DB_ variables name."""
-    database.copy_portal(Database.from_environment(target.spark), target)
+    database.copy_portal(Database.from_environment(target.spark), target, schema)
     show(database.import_check(target.read("user_logs"), target.read("departments")))
 
 
@@ -122,6 +122,18 @@ def deliver_student_mart(spark: SparkSession, data: str) -> None:
     student.deliver(read_table(spark, data, "user_logs"), Database.from_environment(spark))
 
 
+def deliver_performance_mart(spark: SparkSession, data: str) -> None:
+    """Refresh the performance mart in the database that the DB_ variables name."""
+    logs, departments = read_tables(spark, data, "user_logs", "departments")
+    performance.deliver(logs, departments, Database.from_environment(spark))
+
+
+def weekly_cycle(files: str, target: Namespace) -> None:
+    """Load weekly export files into the cleaned portal tables, and update both marts beside them."""
+    cycle.run_week(target, read_lines(target.spark, files))
+    show(performance.category_totals(target.read(performance.TABLE)))
+
+
 def import_skills(files: str, target: Namespace) -> None:
     """Load the six skill CSV files as a stored graph."""
     store.import_files(files, target)
@@ -143,6 +155,18 @@ def derive_skills(data: str, target: Namespace, pending_edits: str | None = None
     show(closure.derived_links(target).groupBy("relation").count())
 
 
+def review_skills(files: str, pending_edits: str, target: Namespace) -> None:
+    """Load the six skill files, apply the edits, derive all links and store every report."""
+    review.run_review(files, read_table(target.spark, pending_edits, "skill_edits"), target)
+    show(review.summary(target))
+
+
+def export_ontology(data: str, target: Namespace, base: str = ontology.BASE) -> None:
+    """Publish the skill graph and its derived links as N-Triples, and say where the files are."""
+    ontology.export(SkillGraph.open(target.spark, data), target, base)
+    print(*target.read(ontology.CURRENT_FILES).first(), sep="\n")
+
+
 def train_student_models(data: str, target: Namespace, term: Term = SPRING_2025) -> None:
     """Fit the models of the logs, and store them with their predictions and held-out figures."""
     logs = read_table(target.spark, data, "user_logs")
@@ -165,7 +189,7 @@ def warn_early(data: str, target: Namespace, term: Term = SPRING_2025) -> None:
 
 
 def recommend_knowledge(data: str, target: Namespace) -> None:
-    """Fit the recommender, and store it with its suggestions and held-out figures."""
+    """Fit the recommender, and store it with its suggestions of items not yet known."""
     suggestions = recommendations.recommend(SkillGraph.open(target.spark, data), target)
     target.publish(replace={"suggested_knowledge": suggestions})
 
@@ -183,8 +207,8 @@ def stream_events(inbox: str, target: Namespace, every: str | None = None) -> No
 
 def stream_awards(inbox: str, data: str, target: Namespace, every: str | None = None) -> None:
     """Award competencies from Parquet files of skill edits that land in a folder."""
-    desk = AwardDesk(SkillGraph.open(target.spark, data))
-    desk.follow(stream_table(target.spark, inbox, "skill_edits"), target, every).awaitTermination()
+    arriving = stream_table(target.spark, inbox, "skill_edits")
+    follow_awards(arriving, SkillGraph.open(target.spark, data), target, every).awaitTermination()
 
 
 def stream_logs(inbox: str, data: str, target: Namespace, every: str | None = None) -> None:
@@ -217,6 +241,8 @@ def describe(spark: SparkSession, data: str) -> None:
 
 def compact(target: Namespace, table: str) -> None:
     """Rewrite a table that has grown from many appends as one folder of well-sized files."""
+    if target.is_partitioned(table):
+        raise ValueError(f"{table} has one folder per partition, and needs no compacting")
     target.publish(replace={table: target.read(table).hint("rebalance")})
 
 

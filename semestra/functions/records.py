@@ -1,27 +1,14 @@
 """Strict reading of one comma-separated record (RFC 4180) that is held in a text column.
 
-Spark's CSV parser repairs broken quoting instead of reporting it, which would let damaged lines
-into the log table. So a pattern decides whether a line is sound, and the parser only splits it.
+Spark's CSV parser repairs broken quoting instead of reporting it, and takes some characters for
+line ends. So one pattern both decides whether a record is sound and splits it.
 """
 
 from collections.abc import Iterable
-from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's CSV options for doubled quotes and untouched spaces.
-DIALECT = {
-    "escape": '"',
-    # The default is the NUL character, which would then vanish from quoted text.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
-# With the default null value, Spark would read "" as null too. No file holds this text.
-READ_DIALECT = {**DIALECT, "nullValue": uuid4().hex}
-
 # A field is quoted or bare. Possessive quantifiers keep the time linear and the stack flat on lines
 # of any length.
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
@@ -33,10 +20,21 @@ def is_record_of(line: Column, field_patterns: Iterable[str]) -> Column:
     return line.rlike(rf"\A{','.join(field_patterns)}\z")
 
 
-def text_fields(line: Column, names: Iterable[str]) -> Column:
-    """One text column per field: a bare empty field is null, a quoted one is empty text.
+def raw_fields(line: Column) -> Column:
+    """The array of a line's fields with their quotes, as far as they are sound.
 
-    The result is a generator, so that a later filter on the fields does not parse the line again.
+    It is a generator of one row, so that the line is split once however often the fields are used.
     """
-    schema = ", ".join(f"{name} string" for name in names)
-    return F.inline(F.array(F.from_csv(line, schema, READ_DIALECT)))
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
+    return F.explode(F.array(fields))
+
+
+def are_all_fields(fields: Column, line: Column) -> Column:
+    """Whether ``raw_fields`` reached the end of the line."""
+    return F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
+
+
+def field_value(field: Column) -> Column:
+    """The text of a raw field: a bare empty one is null, a quoted one is empty text."""
+    unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), unquoted).when(field != "", field)

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from semestra.ingest.log_table import LOG_TABLE
 from semestra.operators.ranking import first_per_group
-from semestra.operators.sizing import broadcast_if_small, is_small
+from semestra.operators.upsert import in_same_periods, not_among
 from semestra.sources.namespace import Namespace
-from semestra.sources.scratch import materialise
 
 # The merged table has the name of the log table, so that every job can take it as input.
 CURRENT_LOGS, KEYLESS_ROWS = LOG_TABLE, "keyless_log_rows"
@@ -24,40 +23,22 @@ def latest_rows(logs: DataFrame) -> DataFrame:
     return first_per_group(logs, WEEK_KEY, order)
 
 
-def current_rows(logs: DataFrame) -> DataFrame:
-    """``latest_rows`` for logs in which most keys occur once: only the others are shuffled whole.
-
-    If the repeated keys are too many to broadcast, all rows of their weeks are compared instead.
-    """
-    repeated = materialise(logs.groupBy(*WEEK_KEY).count().where("count > 1").drop("count"))
-    if not is_small(repeated):
-        repeated = materialise(repeated.select("num_week").distinct())
-    contested, settled = (
-        logs.join(broadcast_if_small(repeated), repeated.columns, how).select(*logs.columns)
-        for how in ("left_semi", "left_anti")
-    )
-    return latest_rows(contested).unionByName(settled)
-
-
 def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
     """Merge log rows into the stored table and quarantine those without a key, all or nothing.
 
+    The table has a folder per week, and only the weeks of the delivery are read and rewritten.
     Merging a delivery again changes neither table. A ``target`` that holds the logs as loaded is
     refused, since merging would lose their history.
     """
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in WEEK_KEY))
     keyed, keyless = delivery.where(~lacks_key), delivery.where(lacks_key)
-    stored = target.read_all()
-    if KEYLESS_ROWS in stored:
-        keyed = stored[CURRENT_LOGS].unionByName(keyed)
-        keyless = _not_among(keyless, stored[KEYLESS_ROWS])
-    elif CURRENT_LOGS in stored:
+    if target.has(KEYLESS_ROWS):
+        keyed = in_same_periods(target.read(CURRENT_LOGS), keyed, "num_week").unionByName(keyed)
+        keyless = not_among(keyless, target.read(KEYLESS_ROWS).distinct())
+    elif target.has(CURRENT_LOGS):
         raise ValueError(f"{target.location} holds logs that were not merged")
-    target.publish(replace={CURRENT_LOGS: current_rows(keyed)}, append={KEYLESS_ROWS: keyless})
-
-
-def _not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
-    """The rows that equal none of the others. ``exceptAll`` would emit all copies from one task."""
-    whole_row = F.struct(*rows.columns)
-    known = materialise(others.select(whole_row.alias("known")).distinct())
-    return rows.join(broadcast_if_small(known), whole_row == F.col("known"), "left_anti")
+    target.publish(
+        replace={CURRENT_LOGS: latest_rows(keyed)},
+        append={KEYLESS_ROWS: keyless},
+        partition_by="num_week",
+    )

@@ -2,8 +2,12 @@
 
 Input is a table of lines (``file_name``, ``line_no``, ``line_text``), so the lines of one large
 file are checked by many tasks.
+
+All loaders keep one record of the files in the log table. A file belongs to the loader that first
+stored any of it; the others skip it with a warning.
 """
 
+import logging
 from functools import reduce
 from operator import or_
 
@@ -11,22 +15,32 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.functions.records import ANY_FIELD, INTEGER_FIELD, is_record_of, text_fields
+from semestra.functions.records import (
+    ANY_FIELD,
+    INTEGER_FIELD,
+    field_value,
+    is_record_of,
+    raw_fields,
+)
 from semestra.ingest.log_table import LOG_TABLE, log_additions
 from semestra.operators.joins import attach_per_key
-from semestra.operators.sizing import broadcast_if_small
+from semestra.operators.sizing import broadcast_if_small, over_idle_cores
 from semestra.operators.upsert import absent_from
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import BIGINT, LOG_EXPORT, MAX_TEXT_LENGTH, TEXT, schema_of
 from semestra.sources.scratch import materialise
 
-QUARANTINE, VERDICTS = "quarantined_lines", "file_verdicts"
+QUARANTINE, VERDICTS, LOADED_FILES = "quarantined_lines", "file_verdicts", "loaded_files"
+BY_LINE, BY_FILE = "lines", "whole_files"
 LOADED, MALFORMED, BAD_INTEGER, TOO_LONG = "loaded", "malformed", "bad_integer", "too_long"
 LINE_KEY = ("file_name", "line_no")
 QUARANTINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT, status=TEXT)
 
 _INTEGERS = {field.name: field.dataType for field in LOG_EXPORT if field.dataType != TEXT}
 _TEXTS = [name for name in LOG_EXPORT.names if name not in _INTEGERS]
+_NAMES_IN_A_WARNING = 20
+
+log = logging.getLogger(__name__)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -46,12 +60,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*map(F.length, _TEXTS)) > MAX_TEXT_LENGTH, TOO_LONG)
         .otherwise(LOADED)
     )
-    split = lines.select("*", text_fields(line, LOG_EXPORT.names))
+    values = (field_value(F.get("fields", n)).alias(name) for n, name in enumerate(LOG_EXPORT.names))
+    split = lines.withColumn("fields", raw_fields(line)).select(
+        *lines.columns, F.inline(F.array(F.struct(*values)))
+    )
     return split.withColumns({"status": status, **integers})
 
 
-def line_additions(lines: DataFrame, target: Namespace) -> dict[str, DataFrame]:
-    """Divide lines between the log table and the quarantine.
+def line_additions(lines: DataFrame, target: Namespace, loader: str) -> dict[str, DataFrame]:
+    """Divide lines between the log table and the quarantine, and note their files as the loader's.
 
     Each of the two parses the lines itself, which is cheaper than storing them in between.
     """
@@ -59,22 +76,36 @@ def line_additions(lines: DataFrame, target: Namespace) -> dict[str, DataFrame]:
     return {
         **log_additions(parsed.where(_is_loaded()), target),
         QUARANTINE: parsed.where(~_is_loaded()).to(QUARANTINE_SCHEMA),
+        LOADED_FILES: _claims(lines, target, loader),
     }
 
 
+def unclaimed(lines: DataFrame, target: Namespace, loader: str) -> DataFrame:
+    """The lines of the files that no other loader has stored. The other files are reported."""
+    if not target.has(LOADED_FILES):
+        return lines
+    taken = target.read(LOADED_FILES).where(F.col("loader") != loader)
+    again = taken.join(lines.select("file_name").distinct(), "file_name").select("file_name")
+    names = [name for (name,) in again.orderBy("file_name").take(_NAMES_IN_A_WARNING)]
+    if not names:
+        return lines
+    log.warning("skipping %d files that another loader has stored, from %s", again.count(), names)
+    return lines.join(broadcast_if_small(taken), "file_name", "left_anti")
+
+
 def load_lines(lines: DataFrame, target: Namespace) -> None:
     """Append good lines to the log table and bad ones to the quarantine, skipping known lines.
 
     Only the stored lines of files that come again are compared, so the log table is not shuffled.
     """
-    fresh = lines.where(_is_data())
+    fresh = unclaimed(lines, target, BY_LINE).where(_is_data())
     if target.has(LOG_TABLE):
         refused = target.read(QUARANTINE, if_absent=QUARANTINE_SCHEMA)
         stored = target.read(LOG_TABLE).select(*LINE_KEY).union(refused.select(*LINE_KEY))
         sent = broadcast_if_small(materialise(lines.select("file_name").distinct()))
         known = materialise(stored.join(sent, "file_name", "left_semi"))
         fresh = absent_from(known, fresh, LINE_KEY)
-    target.publish(append=line_additions(fresh, target))
+    target.publish(append=line_additions(over_idle_cores(fresh), target, BY_LINE))
 
 
 def line_ledger(target: Namespace) -> DataFrame:
@@ -92,6 +123,7 @@ def load_whole_files(lines: DataFrame, target: Namespace) -> None:
     Rows and verdicts are published together. A file that was accepted earlier is skipped; one that
     was refused is judged again, so it can be corrected and sent under the same name.
     """
+    lines = unclaimed(lines, target, BY_FILE)
     settled = target.read(VERDICTS) if target.has(VERDICTS) else None
     if settled is not None:
         names = lines.select("file_name").distinct()
@@ -100,10 +132,11 @@ def load_whole_files(lines: DataFrame, target: Namespace) -> None:
 
     verdicts = materialise(_verdicts(lines))
     accepted = attach_per_key(lines, verdicts.where("accepted").select("file_name"), ["file_name"])
-    rows = parse_lines(accepted.where(_is_data()))
+    additions = log_additions(parse_lines(accepted.where(_is_data())), target)
+    additions[LOADED_FILES] = _claims(verdicts.where("accepted"), target, BY_FILE)
     if settled is not None:
         verdicts = verdicts.unionByName(absent_from(verdicts, settled, ["file_name"]))
-    target.publish(append=log_additions(rows, target), replace={VERDICTS: verdicts})
+    target.publish(append=additions, replace={VERDICTS: verdicts})
 
 
 def file_ledger(target: Namespace) -> DataFrame:
@@ -117,6 +150,11 @@ def file_ledger(target: Namespace) -> DataFrame:
     return tables[VERDICTS].join(held, "file_name", "left").fillna(0, held.columns[1:])
 
 
+def _claims(rows: DataFrame, target: Namespace, loader: str) -> DataFrame:
+    named = rows.select("file_name", F.lit(loader).alias("loader")).distinct()
+    return absent_from(target.read(LOADED_FILES, if_absent=named.schema), named, ["file_name"])
+
+
 def _verdicts(lines: DataFrame) -> DataFrame:
     checked = parse_lines(lines).withColumn("is_bad", _is_data() & ~_is_loaded())
     return checked.groupBy("file_name").agg(

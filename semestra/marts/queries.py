@@ -7,13 +7,13 @@ from collections.abc import Iterable
 from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semestra.functions.weeks import SPRING_2025
-from semestra.marts import performance, student
+from semestra.ingest.database import publish_portal
+from semestra.marts import cycle, performance, student
 from semestra.marts.recovery import DrillStop, StopOnce
 from semestra.plans.enrolments import MART_KEY
 from semestra.sources.jdbc import Database
@@ -103,20 +103,44 @@ def student_mart_nightly_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def student_mart_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Deliver the student mart to a database twice and read it back from there.
-
-    A session that runs in one process falls back on an in-memory Derby if the environment names
-    no database. Executors in other processes could not see that one.
-    """
-    is_one_process = spark.sparkContext.master.partition("[")[0] == "local"
-    in_memory = f"jdbc:derby:memory:{uuid4().hex};create=true" if is_one_process else None
-    database = Database.from_environment(spark, default_url=in_memory)
+    """Deliver the student mart to a database twice and read it back from there."""
+    database = Database.from_environment_or_memory(spark)
     logs = read_table(spark, data_dir, "user_logs")
     for _ in range(2):
         student.deliver(logs, database)
     return database.read(student.DATABASE_TABLE, split_by="student_id").drop("last_update")
 
 
+def performance_mart_database_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the performance mart to a database twice and read it back from there."""
+    database = Database.from_environment_or_memory(spark)
+    for _ in range(2):
+        performance.deliver(*read_tables(spark, data_dir, "user_logs", "departments"), database)
+    return database.read(performance.DATABASE_TABLE, split_by="student_id")
+
+
+def weekly_export_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the portal and build both marts, then load the follow-up exports and refresh them."""
+    portal = Namespace.scratch(spark, "portal")
+    publish_portal(*read_tables(spark, data_dir, "user_logs", "departments"), portal)
+    follow_up = read_table(spark, data_dir, "followup_csv_lines")
+    refreshes, upserts = zip(cycle.run_week(portal), cycle.run_week(portal, follow_up))
+    best = portal.read(student.TABLE).select(
+        *MART_KEY,
+        _run_number(upserts, "last_update").alias("written_by_run"),
+        F.col("final_grade").alias("best_grade"),
+    )
+    latest = portal.read(performance.TABLE).select(
+        *MART_KEY,
+        _run_number(refreshes, "last_update").alias("inserted_by_run"),
+        "final_grade",
+        "department_id",
+        "total_events",
+        "activity_category",
+    )
+    return latest.join(best, list(MART_KEY), "left")
+
+
 def _run_number(times: Iterable[datetime], stamp: str) -> Column:
     """Which of the runs, counted from 1, a row's time stamp belongs to."""
     return F.array_position(F.array(*map(F.lit, times)), F.col(stamp)).cast("int")

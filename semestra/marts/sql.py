@@ -1,6 +1,7 @@
 """What the mart jobs return apart from ``last_update``, stated in DuckDB SQL over the inputs."""
 
-from semestra.plans.sql import CATEGORY, ENROLLED, FUNDING, LEVEL, hundredths
+from semestra.ingest.sql import parsed_lines
+from semestra.plans.sql import CATEGORY, ENROLLED, FUNDING, GRADE, LEVEL, hundredths
 
 
 def _arrived(day: str) -> str:
@@ -133,3 +134,31 @@ FROM runs
 """
 
 STUDENT_MART_DATABASE_SYNC = f"WITH {ENROLLED} SELECT * FROM {student_rows('enrolled')}"
+
+PERFORMANCE_MART_DATABASE_SYNC = PERFORMANCE_MART_REBUILD
+
+WEEKLY_EXPORT_CYCLE = f"""
+WITH {ENROLLED}, {parsed_lines("(FROM followup_csv_lines WHERE line_no <> 1)")},
+extended AS (
+    FROM enrolled UNION ALL BY NAME
+    SELECT *, {GRADE} AS grade, TIMESTAMP '9999-01-01' AS loaded_at
+    FROM parsed WHERE userid IS NOT NULL AND courseid IS NOT NULL
+),
+latest AS (
+    FROM (
+        SELECT *, 1 AS inserted_by_run FROM {_latest("enrolled")}
+        UNION ALL SELECT *, 2 FROM {_latest("extended")}
+    ) QUALIFY inserted_by_run = min(inserted_by_run) OVER (PARTITION BY student_id, course_id)
+),
+best AS (
+    SELECT student_id, course_id, max(run) AS written_by_run, max_by(final_grade, run) AS best_grade
+    FROM (
+        SELECT *, 1 AS run FROM {student_rows("enrolled")}
+        UNION ALL SELECT *, 2 FROM {student_rows("extended")}
+    ) GROUP BY student_id, course_id
+)
+SELECT student_id, course_id, inserted_by_run, final_grade, department_id, total_events,
+       {CATEGORY} AS activity_category, written_by_run, best_grade
+FROM latest JOIN {measures("extended")} USING (student_id, course_id)
+LEFT JOIN best USING (student_id, course_id)
+"""

@@ -4,6 +4,7 @@
 two items are called ``low`` and ``high``.
 """
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -37,19 +38,22 @@ def similar_items(memberships: DataFrame, group: str, item: str, threshold: Frac
     This is prefix filtering (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007) with
     the wide groups last. Two items can be similar through wide groups alone only if those make up
     that share of each, so wide groups propose no other pairs. They are merely looked up, for the
-    few proposed pairs whose outcome they can change.
+    few proposed pairs whose outcome they can change. Other groups propose only the pairs whose
+    sizes are close enough for the threshold.
     """
-    narrow, wide = _split_by_width(memberships, group)
-    sizes = materialise(
-        narrow.unionByName(wide)
-        .groupBy(item)
-        .agg(F.count("*").alias("groups"), F.count_if("is_wide").alias("wide"))
-    )
-    exposed = sizes.where(reaches_share(F.col("wide"), F.col("groups"), threshold)).select(item)
-    through_wide = _count_together(materialise(attach_per_key(wide, exposed, [item])), group, item)
-    rosters = narrow.groupBy(group).agg(F.sort_array(F.collect_list(item)).alias("items"))
+    widths = memberships.groupBy(group).agg((F.count("*") > TILE_ITEMS).alias("is_wide"))
+    marked = attach_per_key(memberships, widths.where("is_wide"), [group], "left")
+    sizes = marked.groupBy(item).agg(F.count("*").alias("groups"), F.count("is_wide").alias("wide"))
+    # Entries sort by size, so the larger items that can match one follow it directly.
+    entry = F.struct("groups", F.col(item).alias("id"), "wide").alias("entry")
+    entries = materialise(attach_per_key(marked, sizes, [item]).select(group, "is_wide", entry))
+    narrow, wide = entries.where(F.isnull("is_wide")), entries.where("is_wide")
+
+    exposed = wide.where(reaches_share(F.col("entry.wide"), F.col("entry.groups"), threshold))
+    through_wide = _count_together(exposed, group, "entry")
+    rosters = narrow.groupBy(group).agg(F.sort_array(F.collect_list("entry")).alias("items"))
     proposed = (
-        _within_tiles(rosters)
+        _within_tiles(rosters, lambda high: reaches_share(F.col("low.groups"), high.groups, threshold))
         .unionByName(through_wide.select("low", "high", F.lit(0).alias("weight")))
         .groupBy("low", "high")
         .agg(F.sum("weight").alias("narrow"))
@@ -57,27 +61,21 @@ def similar_items(memberships: DataFrame, group: str, item: str, threshold: Frac
 
     def is_similar(wide_together: Column | int) -> Column:
         together = F.col("narrow") + wide_together
-        in_either = F.col("low_groups") + F.col("high_groups") - together
+        in_either = F.col("low.groups") + F.col("high.groups") - together
         return reaches_share(together, in_either, threshold)
 
-    sized = _with_both_ends(proposed, memberships, sizes)
-    possible = materialise(sized.where(is_similar(F.least("low_wide", "high_wide"))))
+    possible = materialise(proposed.where(is_similar(F.least("low.wide", "high.wide"))))
+    ends = {"low_id": F.col("low.id"), "high_id": F.col("high.id")}
+    undecided = possible.where(~is_similar(0)).withColumns(ends)
     confirmed = (
-        possible.where(~is_similar(0))
-        .join(wide.select(group, F.col(item).alias("low")), "low")
-        .join(wide.select(group, F.col(item).alias("high")), [group, "high"])
+        attach_per_key(wide.select(group, F.col("entry.id").alias("low_id")), undecided, ["low_id"])
+        .join(wide.select(group, F.col("entry.id").alias("high_id")), [group, "high_id"])
         .groupBy(*possible.columns)
         .count()
         .where(is_similar(F.col("count")))
     )
-    certain = possible.where(is_similar(0))
-    return certain.select("low", "high").union(confirmed.select("low", "high"))
-
-
-def _split_by_width(memberships: DataFrame, group: str) -> tuple[DataFrame, DataFrame]:
-    widths = memberships.groupBy(group).agg((F.count("*") > TILE_ITEMS).alias("is_wide"))
-    marked = materialise(attach_per_key(memberships, widths.where("is_wide"), [group], "left"))
-    return marked.where(F.isnull("is_wide")), marked.where("is_wide")
+    similar = possible.where(is_similar(0)).union(confirmed.drop("count"))
+    return similar.select(F.least(*ends.values()), F.greatest(*ends.values())).toDF("low", "high")
 
 
 def _with_both_ends(pairs: DataFrame, memberships: DataFrame, figures: DataFrame) -> DataFrame:
@@ -103,10 +101,12 @@ def _count_together(memberships: DataFrame, group: str, item: str) -> DataFrame:
     return pairs.groupBy("low", "high").agg(F.sum("weight").alias("together"))
 
 
-def _within_tiles(tiles: DataFrame) -> DataFrame:
+def _within_tiles(tiles: DataFrame, may_follow: Callable | None = None) -> DataFrame:
     """The pairs inside each tile. Equal tiles are unrolled once, with a ``weight``."""
     distinct = tiles.groupBy("items").agg(F.count("*").alias("weight"))
     later_items = F.slice("items", F.col("index") + 2, F.size("items"))
+    if may_follow:
+        later_items = F.filter(later_items, may_follow)
     with_low = distinct.select("*", F.posexplode("items").alias("index", "low"))
     return with_low.select("low", F.explode(later_items).alias("high"), "weight")
 

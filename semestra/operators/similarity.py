@@ -1,122 +1,139 @@
-"""For each set, one other set that is nearly the same: MinHash buckets, searched only as needed."""
+"""For each set, one other set that is nearly the same: MinHash buckets, searched only as needed.
+
+The items come from a catalogue, so a set travels as a few words of bits, one bit to the item.
+"""
 
 import math
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import reaches_share
 from semestra.operators.joins import attach_per_key
-from semestra.operators.sizing import spread
-from semestra.sources.scratch import materialise
+from semestra.operators.sizing import broadcast_if_small, spread
+from semestra.sources.scratch import materialise, materialise_observing
 
 # The chance that two sets exactly at the threshold share no bucket. Closer sets are missed less.
 MISS_RATE = 0.01
 
+HASHES_PER_BAND = 4
+FIRST_BANDS = 6
 TILE_SETS = 128
 WAVE_GROWTH = 16
-_PRINT_WORDS = [f"print_{word}" for word in range(4)]
 
 
-def find_partners(sets: DataFrame, threshold: Fraction) -> DataFrame:
+def find_partners(
+    sets: DataFrame, threshold: Fraction, hashes_per_band: int = HASHES_PER_BAND
+) -> DataFrame:
     """Per row of ``sets`` (``id``, non-empty sorted ``items``), at most one ``partner``.
 
     ``similarity`` is the exact Jaccard similarity of the two, and at least ``threshold``. Equal
-    sets partner each other, however many there are, and enter the search as one.
+    sets partner each other, however many there are, and enter the search as one. More
+    ``hashes_per_band`` make smaller buckets but more bands; the miss rate stays the same.
     """
     sets = materialise(sets)
-    distinct = materialise(
-        sets.groupBy("items").agg(F.min("id").alias("first"), F.max("id").alias("last"))
-    )
+    distinct = sets.groupBy("items").agg(F.min("id").alias("first"), F.max("id").alias("last"))
+    distinct, words = _with_bits(distinct, sets)
     twin = F.when(F.col("id") == F.col("first"), F.col("last")).otherwise(F.col("first"))
-    twins = attach_per_key(sets, distinct.where("first < last"), ["items"]).select(
-        "id", twin.alias("partner"), F.lit(1.0).alias("similarity")
-    )
-    representatives = distinct.selectExpr("first AS id", "items", "first = last AS is_seeking")
-    return reduce(DataFrame.unionByName, _search(representatives, threshold), twins)
-
-
-def _search(sets: DataFrame, threshold: Fraction) -> list[DataFrame]:
-    """The partners found in each wave.
-
-    Buckets are cut into tiles. A seeker first meets its own tile, then ever more of the others, and
-    drops out once it has a partner. Crowded buckets are thus settled cheaply and in parallel, and
-    a seeker without luck still meets every member of every bucket that it is in.
-    """
-    members = materialise(_tiled(_bucketed(sets, threshold)))
-    most_tiles = members.agg(F.max("tiles")).first()[0] or 0
-    seekers, found = members.where("is_seeking"), []
-    start, stop = 0, 1
-    while start < most_tiles:
-        steps = F.explode(F.sequence(F.lit(start), F.least(F.lit(stop), "tiles") - 1))
-        visits = (
-            seekers.where(F.col("tiles") > start)
-            .withColumn("step", steps)
-            .withColumn("tile", (F.col("tile") + F.col("step")) % F.col("tiles"))
+    shared = distinct.where("first < last").select("items", "first", "last")
+    found = [
+        attach_per_key(sets, shared, ["items"]).select(
+            "id", twin.alias("partner"), F.lit(1.0).alias("similarity")
         )
-        found.append(materialise(_best_in_tiles(visits, members, threshold)))
-        seekers = seekers.join(found[-1], "id", "left_anti")
-        start, stop = stop, stop * WAVE_GROWTH
-    return found
+    ]
+    members = distinct.selectExpr("first AS id", "items", *words, "first = last AS is_seeking")
+    bands = range(math.ceil(math.log(MISS_RATE, 1 - float(threshold) ** hashes_per_band)))
+    # The first few bands satisfy most seekers, whose buckets need not be searched in the others.
+    for chosen in filter(None, (bands[:FIRST_BANDS], bands[FIRST_BANDS:])):
+        for partners in _search(_bucketed(members, chosen, hashes_per_band), words, threshold):
+            found.append(partners)
+            still_seeking = F.col("is_seeking") & F.isnull("partner")
+            matched = members.join(partners.select("id", "partner"), "id", "left")
+            members = matched.withColumn("is_seeking", still_seeking).drop("partner")
+    return reduce(DataFrame.unionByName, found)
+
+
+def _with_bits(distinct: DataFrame, sets: DataFrame) -> tuple[DataFrame, list[str]]:
+    """The stored sets with their bits, and the names of the columns that hold those."""
+    bit = F.col("bit")
+    catalogue = sets.select(F.explode("items").alias("item")).distinct()
+    numbered, seen = materialise_observing(
+        catalogue.withColumn("bit", F.row_number().over(Window.orderBy("item"))), last=F.max(bit)
+    )
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit % 64)
+    words = {
+        f"word_{word}": F.bit_or(F.when(F.shiftright(bit, 6) == word, flag).otherwise(0))
+        for word in range((seen["last"] or 0) // 64 + 1)
+    }
+    packed = (
+        distinct.withColumn("item", F.explode("items"))
+        .join(broadcast_if_small(numbered), "item")
+        .groupBy(*distinct.columns)
+        .agg(*(word.alias(name) for name, word in words.items()))
+    )
+    return materialise(packed), list(words)
 
 
-def _bucketed(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """One row per set and band. More sets get longer bands, so that buckets stay selective."""
-    hashes_per_band = min(max(len(str(sets.count())) - 2, 3), 8)
-    bands = math.ceil(math.log(MISS_RATE) / math.log1p(-float(threshold) ** hashes_per_band))
+def _bucketed(sets: DataFrame, bands: range, hashes_per_band: int) -> DataFrame:
+    """One stored row per set and band, without the items."""
 
     def min_hash(index: int) -> Column:
         hashes = F.transform("items", lambda item: F.xxhash64("band", F.lit(index), item))
         return F.array_min(hashes)
 
-    return (
+    return materialise(
         spread(sets, "id")
-        .withColumns({name: _print_word(word) for word, name in enumerate(_PRINT_WORDS)})
-        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(bands))))
+        .withColumn("band", F.explode(F.sequence(F.lit(bands[0]), F.lit(bands[-1]))))
         .withColumn("bucket", F.xxhash64(*map(min_hash, range(hashes_per_band))))
-        .drop("band")
+        .drop("band", "items")
     )
 
 
-def _print_word(word: int) -> Column:
-    """One 64-bit word of a set's fingerprint, in which every item sets a bit."""
-    return F.expr(
-        f"""aggregate(filter(items, item -> pmod(item >> 6, {len(_PRINT_WORDS)}) = {word}),
-                      0L, (bits, item) -> bits | shiftleft(1L, CAST(item & 63 AS INT)))"""
-    )
-
+def _search(members: DataFrame, words: list[str], threshold: Fraction) -> Iterator[DataFrame]:
+    """The partners found in each wave.
 
-def _tiled(members: DataFrame) -> DataFrame:
-    """Members of the buckets where a seeker has company, each with its ``tile`` of ``tiles``."""
-    members = materialise(members)
-    buckets = (
+    Buckets are cut into tiles. A seeker first meets its own tile, then ever more of the others, and
+    drops out once it has a partner. Crowded buckets are thus settled cheaply and in parallel, and
+    a seeker without luck still meets every member of every bucket that it is in.
+    """
+    buckets, seen = materialise_observing(
         members.groupBy("bucket")
         .agg(F.count("*").alias("size"), F.bool_or("is_seeking").alias("has_seeker"))
         .where("size > 1 AND has_seeker")
-        .select("bucket", F.ceil(F.col("size") / TILE_SETS).alias("tiles"))
+        .select("bucket", F.ceil(F.col("size") / TILE_SETS).alias("tiles")),
+        most_tiles=F.max("tiles"),
     )
     sized = attach_per_key(members, buckets, ["bucket"])
-    return sized.withColumn("tile", F.pmod(F.xxhash64("bucket", "id"), "tiles"))
+    members = sized.withColumn("tile", F.pmod(F.xxhash64("bucket", "id"), "tiles"))
+    seekers, start, stop = members.where("is_seeking"), 0, 1
+    while start < (seen["most_tiles"] or 0):
+        steps = F.explode(F.sequence(F.lit(start), F.least(F.lit(stop), "tiles") - 1))
+        visits = (
+            seekers.where(F.col("tiles") > start)
+            .withColumn("step", steps)
+            .withColumn("tile", (F.col("tile") + F.col("step")) % F.col("tiles"))
+        )
+        found = materialise(_best_in_tiles(visits, members, words, threshold))
+        yield found
+        seekers, start, stop = seekers.join(found, "id", "left_anti"), stop, stop * WAVE_GROWTH
 
 
-def _best_in_tiles(visits: DataFrame, members: DataFrame, threshold: Fraction) -> DataFrame:
-    part, whole = threshold.as_integer_ratio()
-    sizes = F.size("a.items") + F.size("b.items")
-    # Two sets differ in at least as many items as their fingerprints differ in bits.
-    differing = sum(F.bit_count(F.expr(f"a.{word} ^ b.{word}")) for word in _PRINT_WORDS)
-    may_match = (F.col("a.id") != F.col("b.id")) & (
-        differing * (whole + part) <= sizes * (whole - part)
+def _best_in_tiles(
+    visits: DataFrame, members: DataFrame, words: list[str], threshold: Fraction
+) -> DataFrame:
+    in_both, in_either = (
+        sum(F.bit_count(F.expr(f"a.{word} {operator} b.{word}")) for word in words)
+        for operator in "&|"
     )
-    in_both = F.size(F.array_intersect("a.items", "b.items"))
     matches = (
         spread(visits, "bucket", "tile")
         .alias("a")
         .join(members.alias("b").hint("merge"), ["bucket", "tile"])
-        .where(may_match & reaches_share(in_both, sizes - in_both, threshold))
+        .where((F.col("a.id") != F.col("b.id")) & reaches_share(in_both, in_either, threshold))
     )
-    similarity = in_both / (sizes - in_both)
-    match = F.struct(similarity.alias("similarity"), F.col("b.id").alias("partner"))
+    match = F.struct((in_both / in_either).alias("similarity"), F.col("b.id").alias("partner"))
     best = matches.groupBy("a.id").agg(F.max(match).alias("best"))
     return best.select("id", "best.partner", "best.similarity")

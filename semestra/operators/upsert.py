@@ -13,6 +13,22 @@ def absent_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
     return incoming.join(stored.select(*key), list(key), "left_anti").select(*incoming.columns)
 
 
+def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows that equal none of the others, null equalling null. Repeats are kept."""
+    whole_row = F.struct(*rows.columns)
+    return rows.join(others.select(whole_row.alias("other")), whole_row == F.col("other"), "anti")
+
+
+def in_same_periods(stored: DataFrame, incoming: DataFrame, period: str) -> DataFrame:
+    """The stored rows of the weeks, days or other few ``period`` values that are coming in.
+
+    The values reach the scan as a filter, so the files of other periods are passed over.
+    """
+    values = [value for (value,) in incoming.select(period).distinct().collect()]
+    is_named = F.col(period).isin([value for value in values if value is not None])
+    return stored.where(is_named | F.isnull(period) if None in values else is_named)
+
+
 def upsert(
     stored: DataFrame, incoming: DataFrame, key: Sequence[str], compared: Sequence[str]
 ) -> DataFrame:

@@ -1,8 +1,10 @@
-"""The Spark session that the command line runs its jobs in."""
+"""The Spark session that jobs run in, and ways of using it."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -36,3 +38,10 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     finally:
         for key, value in earlier.items():
             spark.conf.set(key, value)
+
+
+def side_by_side(spark: SparkSession, job: Callable, keys: Collection) -> dict:
+    """Run ``job`` for every key at once, so that small Spark jobs share the cluster; by key."""
+    with ThreadPoolExecutor(len(keys)) as pool:
+        runs = {key: pool.submit(inheritable_thread_target(spark)(job), key) for key in keys}
+    return {key: run.result() for key, run in runs.items()}

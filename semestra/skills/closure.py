@@ -3,6 +3,7 @@
 Knowledge gives competencies and competencies give positions, so two steps reach the closure.
 """
 
+import logging
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -13,26 +14,43 @@ from semestra.operators.sizing import broadcast_if_small
 from semestra.operators.upsert import absent_from
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
-from semestra.sources.namespace import Namespace
+from semestra.sources.namespace import Namespace, Tables
 from semestra.sources.scratch import materialise
 
 DERIVED = (model.HAS_COMPETENCY, model.CAN_HOLD_POSITION)
+WARNINGS = "unfounded_positions"
+
+log = logging.getLogger(__name__)
 
 
 def store_closure(graph: SkillGraph, target: Namespace) -> None:
-    """Derive all links, verify them, and add those that the stored link tables lack."""
-    derived = materialise(graph.qualified().select("employee_id", "competency_ids", "position_ids"))
-    positions = derived.withColumn("position_id", F.explode("position_ids"))
-    if unfounded := unmet_positions(graph, positions).first():
-        raise ConstraintError(f"a derived position lacks a competency: {unfounded.asDict()}")
+    """Derive all links, add those that the stored link tables lack, and check every position.
 
-    additions = {}
+    No link is removed. A stored position whose holder no longer has all that it requires is listed
+    in ``WARNINGS`` with the ``missing_competencies``. Such a new one would fail the job.
+    """
+    derived = materialise(graph.qualified().select("employee_id", "competency_ids", "position_ids"))
+    stored, additions = {}, {}
     for link in DERIVED:
         targets = F.explode(f"{link.object.kind}_ids").alias(link.object.id)
         links = derived.select("employee_id", targets)
-        stored = target.read(link.table, if_absent=links.schema)
-        additions[link.table] = absent_from(stored, links, link.ends)
-    target.publish(append=additions)
+        stored[link] = target.read(link.table, if_absent=links.schema)
+        additions[link.table] = absent_from(stored[link], links, link.ends)
+
+    old, new = stored[model.CAN_HOLD_POSITION], additions[model.CAN_HOLD_POSITION.table]
+    holders = old.union(new).join(derived, "employee_id", "left")
+    held = F.coalesce("competency_ids", F.array())
+    unfounded = unmet_positions(graph, holders.withColumn("competency_ids", held))
+
+    def report_unfounded(written: Tables) -> None:
+        if written[WARNINGS].isEmpty():
+            return
+        if fresh := absent_from(old, written[WARNINGS], model.CAN_HOLD_POSITION.ends).first():
+            raise ConstraintError(f"a derived position lacks a competency: {fresh.asDict()}")
+        count = written[WARNINGS].count()
+        log.warning("%d stored positions lack a competency; see %s", count, WARNINGS)
+
+    target.publish(append=additions, replace={WARNINGS: unfounded}, audits=[report_unfounded])
 
 
 def derived_links(stored: Namespace) -> DataFrame:

@@ -8,19 +8,25 @@ from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import reaches_share
 from semestra.operators.division import within_reach
-from semestra.operators.similarity import find_partners
+from semestra.operators.similarity import HASHES_PER_BAND, find_partners
 from semestra.operators.sizing import spread
 from semestra.skills.graph import SkillGraph
 from semestra.sources.scratch import materialise
 
 
-def employee_substitutes(graph: SkillGraph, min_similarity: Fraction = Fraction(3, 5)) -> DataFrame:
+def employee_substitutes(
+    graph: SkillGraph,
+    min_similarity: Fraction = Fraction(3, 5),
+    hashes_per_band: int = HASHES_PER_BAND,
+) -> DataFrame:
     """For each employee, one colleague whose knowledge is similar enough for them to stand in.
 
-    Every row is verified exactly. About one in a hundred borderline cases may be overlooked.
+    Every row is verified exactly. About one in a hundred borderline cases may be overlooked. Add
+    one to ``hashes_per_band`` for every tenfold growth beyond a million employees.
     """
     sets = graph.knowledge_sets().toDF("id", "items").where(F.size("items") > 0)
-    return find_partners(sets, min_similarity).toDF("employee_id", "substitute_id", "similarity")
+    partners = find_partners(sets, min_similarity, hashes_per_band)
+    return partners.toDF("employee_id", "substitute_id", "similarity")
 
 
 def association_rules(

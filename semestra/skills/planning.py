@@ -7,8 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.operators.division import partly_met, shortfalls, with_rules_met, within_reach
-from semestra.operators.ranking import first_per_group
-from semestra.operators.sizing import broadcast_if_small
+from semestra.operators.joins import with_each_entry
+from semestra.operators.sizing import broadcast_if_small, spread
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
 from semestra.sources.scratch import materialise
@@ -19,15 +19,24 @@ TEAM_SCHEMA = "round_no int, employee_id bigint, added_competencies array<bigint
 
 
 def nearest_position_plan(graph: SkillGraph) -> DataFrame:
-    """For each employee, the position not yet open to them that takes least new knowledge."""
-    gaps = shortfalls(graph.knowledge_sets(), "knowledge_ids", graph.position_knowledge_rules())
-    closed = gaps.select(
-        "employee_id",
-        "position_id",
-        F.size("missing").alias("missing_count"),
-        F.col("missing").alias("missing_knowledge"),
-    ).where("missing_count > 0")
-    return first_per_group(closed, ["employee_id"], ["missing_count", "position_id"])
+    """For each employee, the position not yet open to them that takes least new knowledge.
+
+    The positions are compared within the employee's own row, so nothing is multiplied or sorted.
+    """
+
+    def plan(rule: Column) -> Column:
+        missing = F.array_except(rule.required, "knowledge_ids")
+        count = F.size(missing).alias("missing_count")
+        whole = F.struct(count, rule.position_id.alias("position_id"), missing.alias("missing"))
+        return F.when(count > 0, whole)
+
+    rules = graph.position_knowledge_rules()
+    all_rules = rules.agg(F.collect_list(F.struct("position_id", "required")).alias("rules"))
+    nearest = F.array_min(F.transform("rules", plan))
+    people = with_each_entry(spread(graph.knowledge_sets(), "employee_id"), all_rules)
+    plans = people.select("employee_id", F.inline(F.array_compact(F.array(nearest))))
+    missing = F.col("missing").alias("missing_knowledge")
+    return plans.select("employee_id", "position_id", "missing_count", missing)
 
 
 def assignment_training_plan(graph: SkillGraph, assignments: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from semestra.operators.division import shortfalls
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
 from semestra.skills.model import LinkKind
+from semestra.sources.scratch import materialise
 
 
 def requirement_lists(graph: SkillGraph, link: LinkKind) -> DataFrame:
@@ -60,6 +61,22 @@ def position_gaps(graph: SkillGraph) -> DataFrame:
     )
 
 
+def named_gaps(graph: SkillGraph, holders: DataFrame, link: LinkKind) -> DataFrame:
+    """A gap report to be read by people: each holder with each competency or position, by name."""
+    held, names = f"{link.object.kind}_ids", f"{link.object.kind}_names"
+    rules = materialise(requirement_lists(graph, link).withColumnRenamed(held, "required"))
+    gaps = shortfalls(holders.select("employee_id", "full_name", held), held, rules)
+    lacking = F.filter(names, lambda _, place: F.array_contains("missing", F.get("required", place)))
+    return gaps.select(
+        "employee_id",
+        model.EMPLOYEE.label().alias("full_name"),
+        link.subject.id,
+        link.subject.label().alias(link.subject.name),
+        F.col("missing").alias("missing_ids"),
+        lacking.alias("missing_names"),
+    )
+
+
 def employee_knowledge_lists(employees: DataFrame) -> DataFrame:
     """The raw employee file with one row per id and spelling: knowledge ids as list and as set.
 

@@ -1,8 +1,19 @@
 """The skill jobs and reports as functions of a session and a folder of input tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-
-from semestra.skills import closure, edits, model, patterns, planning, profiles, store
+from pyspark.sql import functions as F
+
+from semestra.skills import (
+    closure,
+    edits,
+    model,
+    ontology,
+    patterns,
+    planning,
+    profiles,
+    review,
+    store,
+)
 from semestra.skills.graph import SkillGraph
 from semestra.sources.namespace import Namespace
 from semestra.sources.scratch import scratch_folder
@@ -32,6 +43,36 @@ def skill_closure(spark: SparkSession, data_dir: str) -> DataFrame:
     return closure.derived_links(stored)
 
 
+def stored_position_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Derive positions before and after the edits, and show which stored ones are still founded."""
+    stored, link = Namespace.scratch(spark, "skills"), model.CAN_HOLD_POSITION
+    closure.store_closure(SkillGraph.open(spark, data_dir), stored)
+    of_first_run = stored.read(link.table).withColumn("run", F.lit(1))
+    closure.store_closure(_edited_graph(spark, data_dir), stored)
+    links = stored.read(link.table).join(of_first_run, list(link.ends), "left")
+    return links.join(stored.read(closure.WARNINGS), list(link.ends), "left").select(
+        *link.ends,
+        F.coalesce("run", F.lit(2)).alias("stored_by_run"),
+        F.isnull("missing_competencies").alias("founded"),
+        F.coalesce("missing_competencies", F.array()).alias("missing_competencies"),
+    )
+
+
+def skill_review_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole skills review from exported files, and sum its reports up per employee."""
+    folder, reports = scratch_folder(spark, "export"), Namespace.scratch(spark, "review")
+    store.export_files(SkillGraph.open(spark, data_dir), folder)
+    review.run_review(folder, read_table(spark, data_dir, "skill_edits"), reports)
+    return review.summary(reports)
+
+
+def skill_ontology_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the graph and its derived links as N-Triples, and read the triples back."""
+    exported = Namespace.scratch(spark, "ontology")
+    ontology.export(SkillGraph.open(spark, data_dir), exported)
+    return ontology.read_triples(exported)
+
+
 def skill_reference_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the ids in the skill tables that point to nothing."""
     return store.dangling_ids(SkillGraph.open(spark, data_dir))

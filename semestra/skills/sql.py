@@ -283,3 +283,57 @@ WHERE NOT list_contains(premise, conclusion) AND 50 * with_premise >= everyone
 GROUP BY premise, conclusion, with_premise, with_conclusion, everyone
 HAVING 50 * count(*) >= everyone AND 5 * count(*) >= 3 * with_premise
 """
+
+STORED_POSITION_CHECK = f"""
+WITH first_run AS (WITH {_PLAIN} FROM can_hold), {_EDITED},
+stored AS (SELECT *, 1 AS run FROM first_run UNION ALL SELECT *, 2 FROM can_hold)
+SELECT employee_id, position_id, min(run) AS stored_by_run, count(competency_id) = 0 AS founded,
+       {_ids("competency_id")} AS missing_competencies
+FROM stored LEFT JOIN lacks_competency USING (employee_id, position_id)
+GROUP BY employee_id, position_id
+"""
+
+
+def _own_rows(links: str) -> str:
+    return f"(SELECT count(*) FROM {links} WHERE employee_id = people.employee_id)::INTEGER"
+
+
+SKILL_REVIEW_REPORT = f"""
+WITH before AS (WITH {_PLAIN} SELECT employee_id, {_own_rows("knows")} AS known_before FROM people),
+{_EDITED}
+SELECT employee_id, known_before, {_own_rows("knows")} AS known, {_own_rows("has")} AS competencies,
+       {_own_rows("can_hold")} AS positions, {_own_rows("lacks_knowledge")} AS knowledge_gaps,
+       {_own_rows("lacks_competency")} AS competency_gaps
+FROM people LEFT JOIN before USING (employee_id)
+"""
+
+SKILL_ONTOLOGY_EXPORT = f"""
+WITH {_PLAIN},
+individuals (subject, class, title, name) AS (
+    SELECT 'знание_' || knowledge_id, 'Знание', 'название', knowledge_name FROM knowledge
+    UNION ALL SELECT 'компетенция_' || competency_id, 'Компетенция', 'название', competency_name
+    FROM competencies
+    UNION ALL SELECT 'должность_' || position_id, 'Должность', 'название', position_name
+    FROM job_positions
+    UNION ALL SELECT 'сотрудник_' || employee_id, 'Специалист', 'имя_сотрудника', full_name
+    FROM people
+),
+links AS (
+    SELECT 'компетенция_' || competency_id, 'требует_знание', 'знание_' || knowledge_id
+    FROM competency_needs
+    UNION ALL
+    SELECT 'должность_' || position_id, 'требует_компетенцию', 'компетенция_' || competency_id
+    FROM position_needs
+    UNION ALL
+    SELECT 'сотрудник_' || employee_id, 'обладает_знанием', 'знание_' || knowledge_id FROM knows
+    UNION ALL
+    SELECT 'сотрудник_' || employee_id, 'обладает_компетенцией', 'компетенция_' || competency_id
+    FROM has
+    UNION ALL
+    SELECT 'сотрудник_' || employee_id, 'может_занимать_должность', 'должность_' || position_id
+    FROM can_hold
+)
+SELECT subject, 'type' AS predicate, class AS object, false AS is_literal FROM individuals
+UNION ALL SELECT subject, title, name, true FROM individuals WHERE name IS NOT NULL
+UNION ALL SELECT *, false FROM links
+"""

@@ -1,12 +1,13 @@
 """Loading of the six skill CSV files into one stored table per kind of node and link."""
 
 import logging
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from semestra.operators.upsert import absent_from
+from semestra.session import side_by_side
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
 from semestra.skills.model import LinkKind, NodeKind
@@ -32,8 +33,14 @@ log = logging.getLogger(__name__)
 
 def export_files(graph: SkillGraph, folder: str) -> None:
     """Write the graph's input tables, dirt included, in the form that ``import_files`` reads."""
-    for table, file_name in FILES.items():
-        write_csv(graph.read(table), f"{folder}/{file_name}")
+    tables = {f"{folder}/{file_name}": graph.read(table) for table, file_name in FILES.items()}
+    spark = graph.read(model.EMPLOYEE.table).sparkSession
+    side_by_side(spark, lambda path: write_csv(tables[path], path), tables)
+
+
+def read_file(spark: SparkSession, folder: str, table: str) -> DataFrame:
+    """One input table from its file, by the exact names in the header; see ``read_csv``."""
+    return read_csv(spark, f"{folder}/{FILES[table]}", TABLES[table])
 
 
 def import_files(folder: str, target: Namespace) -> None:
@@ -42,7 +49,7 @@ def import_files(folder: str, target: Namespace) -> None:
     A requirement with a null or unknown id is an error: it is logged and quarantined. Unknown
     knowledge of an employee is merely skipped.
     """
-    graph = SkillGraph(lambda name: read_csv(target.spark, f"{folder}/{FILES[name]}", TABLES[name]))
+    graph = SkillGraph(side_by_side(target.spark, partial(read_file, target.spark, folder), FILES).get)
     broken = [
         _link_rows(link, absent_from(graph.requirements(link), graph.read(link.table), link.ends))
         for link in model.REQUIREMENTS

@@ -1,47 +1,136 @@
 """CSV files with a header, written and read so that every value comes back unchanged.
 
-The dialect is RFC 4180 in UTF-8: quotes are doubled, a bare empty field is null and ``""`` is
-empty text.
+The dialect is RFC 4180 in UTF-8: quotes are doubled, a bare empty field is null and ``""`` is empty
+text. A record ends at LF or CRLF outside quotes. These rules hold for files of every size, and
+every file is read in parallel blocks.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import csv
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semestra.functions.records import DIALECT, READ_DIALECT
-from semestra.operators.sizing import estimated_bytes
+from semestra.functions.records import are_all_fields, field_value, raw_fields
+from semestra.sources.schemas import TEXT
+from semestra.sources.scratch import materialise
+
+_WRITE_DIALECT = {
+    "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
 
-# A file with line breaks inside quotes can only be read by one task. Exports are cut into files of
-# this many rows to keep the reading parallel whatever they hold.
-ROWS_PER_FILE = 1_000_000
+class MissingColumnError(ValueError):
+    """The header of a CSV file lacks a ``column`` that is needed."""
 
-# For a file above this size it pays to find out first whether it can be read in blocks.
-LARGE_FILE_BYTES = 2**29
+    def __init__(self, file: str, column: str):
+        super().__init__(f"{file} has no column {column}")
+        self.column = column
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder of CSV files."""
-    writer = rows.write.options(**DIALECT, header=True, lineSep="\n")
-    writer.option("maxRecordsPerFile", ROWS_PER_FILE).csv(path)
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A CSV file or a folder of them. A record that does not fit the schema fails the job."""
-    reader = spark.read.schema(schema).options(
-        **READ_DIALECT,
-        header=True,
-        multiLine=not _is_better_read_in_blocks(spark, path),
-        mode="FAILFAST",
-        unescapedQuoteHandling="RAISE_ERROR",
+    rows.write.options(**_WRITE_DIALECT, header=True, lineSep="\n").csv(path)
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, ignore_case: bool = False
+) -> DataFrame:
+    """The columns of a schema from a CSV file or a folder of them, bound by each file's header.
+
+    Other columns are ignored, and a missing one raises ``MissingColumnError``. The job fails at a
+    record with broken quoting, with a value that does not fit its type, or with more or fewer
+    fields than the header. A blank line is a record of one field.
+    """
+    lines = spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line"),
+    )
+    layouts = _layouts(lines, schema.names[0], ignore_case)
+    parts = []
+    for header, needs_order, files in layouts or [(None, False, [path])]:
+        names = next(csv.reader([(header.lower() if ignore_case else header) if header else ""]))
+        for name in schema.names:
+            if name not in names:
+                raise MissingColumnError(min(files), name)
+        own = lines if len(layouts) == 1 else lines.where(F.col("file").isin(files))
+        records = _records_in_order(own) if needs_order else own.where(F.col("line") != header)
+        parts.append(_parsed(records, names, schema))
+    return reduce(DataFrame.union, parts)
+
+
+def _layouts(lines: DataFrame, needed: str, ignore_case: bool) -> list:
+    """The files, grouped by their header and by whether the order of their lines matters.
+
+    It does if a record spans lines, or if a later line equals the header. Only lines that hold the
+    ``needed`` name are kept on the way, so any other header reads as null.
+    """
+    line, is_first_block = F.col("line"), F.col("block") == 0
+    holds_name = line.rlike(rf"(?i)\Q{needed}\E") if ignore_case else line.contains(needed)
+    needs_order = (F.max("flips") > 0) | (F.min_by("n", "serial") > 1)
+    return (
+        lines.withColumn("serial", F.when(is_first_block, F.monotonically_increasing_id()))
+        .groupBy("file", F.when(holds_name, line).alias("header"))
+        .agg(F.min("serial").alias("serial"), F.max(_flips()).alias("flips"), F.count("*").alias("n"))
+        .groupBy("file")
+        .agg(F.min_by("header", "serial").alias("header"), needs_order.alias("needs_order"))
+        .groupBy("header", "needs_order")
+        .agg(F.collect_list("file"))
+        .collect()
+    )
+
+
+def _records_in_order(lines: DataFrame) -> DataFrame:
+    """Drop each file's first line, and put the records that span lines together again.
+
+    A line starts inside quotes if an odd number of quotes precede it. Each block counts its own,
+    and the totals of the earlier blocks are added, so no file is gathered in one place.
+    """
+    numbered = materialise(
+        lines.withColumns({"serial": F.monotonically_increasing_id(), "flips": _flips()})
     )
-    return reader.csv(path)
+    own = F.sum("flips")
+    before = F.sum(own).over(Window.partitionBy("file").orderBy("block")) - own
+    blocks = numbered.groupBy("file", "block").agg(
+        before.alias("flips_before"), F.min("serial").alias("first")
+    )
+    so_far = own.over(Window.partitionBy("file", "block").orderBy("serial"))
+    counted = (
+        numbered.join(blocks, ["file", "block"])
+        .where("block > 0 OR serial > first")
+        .withColumn("flips_so_far", F.col("flips_before") + so_far)
+    )
+    # A record goes on as long as its lines end inside quotes, so each has exactly two flips.
+    is_part = (F.col("flips") == 1) | (F.col("flips_so_far") % 2 == 1)
+    parts = F.sort_array(F.collect_list(F.struct("block", "serial", "line")))["line"]
+    spanning = counted.where(is_part).groupBy("file", F.shiftright(F.col("flips_so_far") + 1, 1))
+    rejoined = spanning.agg(F.concat_ws("\n", parts).alias("line")).select("file", "line")
+    return counted.where(~is_part).select("file", "line").union(rejoined)
+
+
+def _flips() -> Column:
+    """1 for a line with an odd number of quotes, else 0."""
+    return (F.octet_length("line") - F.octet_length(F.replace("line", F.lit('"')))) % 2
 
 
-def _is_better_read_in_blocks(spark: SparkSession, path: str) -> bool:
-    """Whether some file is large, and no line ends inside quotes."""
-    listing = spark.read.format("binaryFile").load(path)
-    large = listing.where(F.col("length") > LARGE_FILE_BYTES)
-    if estimated_bytes(listing) <= LARGE_FILE_BYTES or large.isEmpty():
-        return False
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+def _parsed(records: DataFrame, names: list[str], schema: StructType) -> DataFrame:
+    line, fields = F.col("line"), F.col("fields")
+    record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    checks, values = [F.size(fields) == len(names), are_all_fields(fields, record)], []
+    for column in schema:
+        raw = F.get(fields, names.index(column.name))
+        value = field_value(raw).try_cast(column.dataType)
+        values.append(value.alias(column.name))
+        if column.dataType != TEXT:
+            checks.append(value.isNotNull() | (raw == ""))
+    complaint = F.format_string("a record of %s cannot be parsed: '%.200s'", "file", record)
+    row = F.when(reduce(and_, checks), F.struct(*values)).otherwise(F.raise_error(complaint))
+    # As a generator, the check cannot be pruned away or overtaken by a later filter.
+    return records.withColumn("fields", raw_fields(record)).select(F.inline(F.array(row)))

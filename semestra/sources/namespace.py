@@ -8,15 +8,14 @@ says which folders are current. Readers follow the newest one. No file is change
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field
 from threading import Lock
 from uuid import uuid4
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from semestra.session import side_by_side
 from semestra.sources import files
 from semestra.sources.scratch import scratch_folder
 
@@ -26,6 +25,8 @@ Audit = Callable[[Tables], None]
 # Streams of one application may share a namespace; they take turns to publish.
 _PUBLISHING = Lock()
 
+_PARTITION = "/partition="
+
 log = logging.getLogger(__name__)
 
 
@@ -45,6 +46,14 @@ class _Table:
             raise ValueError(f"cannot append ({added.schema}) to a table of ({self.schema})")
         return _Table(self.schema, self.folders + added.folders)
 
+    def overlaid(self, written: "_Table") -> "_Table":
+        """This table with the partitions of ``written`` in place of its own of the same value."""
+        if not all(_PARTITION in folder for folder in self.folders):
+            raise ValueError("cannot replace partitions of a table that is not partitioned")
+        values = {folder.rpartition(_PARTITION)[2] for folder in written.folders}
+        kept = [folder for folder in self.folders if folder.rpartition(_PARTITION)[2] not in values]
+        return _Table(self.schema, kept).extended(written)
+
 
 @dataclass(frozen=True)
 class _Listing:
@@ -99,6 +108,10 @@ class Namespace:
         table = self._listing().tables.get(name)
         return StructType.fromDDL(table.schema) if table else None
 
+    def is_partitioned(self, name: str) -> bool:
+        """Whether a table was published with ``partition_by``."""
+        return self.has(name) and all(_PARTITION in folder for folder in self.folders(name))
+
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now; none if it is absent."""
         table = self._listing().tables.get(name)
@@ -107,10 +120,10 @@ class Namespace:
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and failed runs. They can be expired while no job runs."""
         return [
-            folder
+            unused
             for name, table in self._listing().tables.items()
             for folder in files.matching(self.spark, f"{self.location}/{name}/*")
-            if folder not in self._paths(table)
+            for unused in self._unused_within(folder, self._paths(table))
         ]
 
     def publish(
@@ -119,11 +132,14 @@ class Namespace:
         append: Tables | None = None,
         audits: Sequence[Audit] = (),
         batch: tuple[str, int] | None = None,
+        partition_by: str | None = None,
     ) -> None:
         """Replace some tables and append to others, creating those that are absent.
 
         Each audit sees the written tables before any reader does, and stops the change by raising.
-        ``batch`` is a stream's name and batch number: a batch published earlier is skipped.
+        ``batch`` is a stream's name and batch number: a batch published earlier is skipped. With
+        ``partition_by``, a replaced table has a folder per value of that column, and keeps the
+        folders of the values that the new rows lack.
         """
         changes = {**(replace or {}), **(append or {})}
         before, batches = self._take_basis(), dict([batch] if batch else [])
@@ -133,12 +149,12 @@ class Namespace:
                 rows.write.format("noop").mode("append").save()
             return
 
-        with ThreadPoolExecutor(len(changes)) as pool:
-            writes = {
-                name: pool.submit(inheritable_thread_target(self.spark)(self._write), name, rows)
-                for name, rows in changes.items()
-            }
-        written = {name: write.result() for name, write in writes.items()}
+        columns = dict.fromkeys(replace, partition_by) if partition_by else {}
+        written = side_by_side(
+            self.spark, lambda name: self._write(name, changes[name], columns.get(name)), changes
+        )
+        for name in columns.keys() & before.tables.keys():
+            written[name] = before.tables[name].overlaid(written[name])
         for name in (append or {}).keys() & before.tables.keys():
             written[name] = before.tables[name].extended(written[name])
         for audit in audits:
@@ -159,13 +175,23 @@ class Namespace:
         tables = self._read_listing().tables
         for name in names or tables:
             pieces = (f"TABLE parquet.{_quoted(path)}" for path in self._paths(tables[name]))
-            view = f"{namespace}.{_quoted(name)}"
-            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {' UNION ALL '.join(pieces)}")
-
-    def _write(self, name: str, rows: DataFrame) -> _Table:
-        folder = f"{name}/{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}")
-        return _Table(rows.schema.toNullable().toDDL(), [folder])
+            no_rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{tables[name].schema}>>))"
+            view, rows = f"{namespace}.{_quoted(name)}", " UNION ALL ".join(pieces) or no_rows
+            self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
+
+    def _write(self, name: str, rows: DataFrame, partition_by: str | None) -> _Table:
+        folder, schema = f"{name}/{uuid4().hex}", rows.schema.toNullable().toDDL()
+        path = f"{self.location}/{folder}"
+        if partition_by is None:
+            rows.write.parquet(path)
+            return _Table(schema, [folder])
+        rows.withColumn("partition", rows[partition_by]).write.parquet(path, partitionBy="partition")
+        parts = files.matching(self.spark, f"{path}{_PARTITION}*")
+        return _Table(schema, [part.removeprefix(f"{self.location}/") for part in parts])
+
+    def _unused_within(self, folder: str, used: list[str]) -> list[str]:
+        parts = files.matching(self.spark, f"{folder}{_PARTITION}*") or [folder]
+        return [part for part in parts if part not in used]
 
     def _paths(self, table: _Table) -> list[str]:
         return [path if ":/" in path else f"{self.location}/{path}" for path in table.folders]

@@ -51,9 +51,12 @@ LOG_EXPORT = schema_of(
 STATED_MEANS = tuple(name for name in LOG_EXPORT.names if name.endswith("_avg"))
 COUNTERS = tuple(name.removesuffix("_avg") for name in STATED_MEANS)
 
+_EXPORT_LINES = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
+
 TABLES = {
     "user_logs": StructType([*LOG_EXPORT, StructField("loaded_at", LOCAL_TIME)]),
-    "log_csv_lines": schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT),
+    "log_csv_lines": _EXPORT_LINES,
+    "followup_csv_lines": _EXPORT_LINES,
     "portal_events": schema_of(
         event_id=BIGINT, ts=LOCAL_TIME, userid=BIGINT, courseid=BIGINT, action=TEXT
     ),

@@ -1,11 +1,16 @@
 """Export files as rows of lines, read from a folder at once or as a stream."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from semestra.operators.joins import attach_per_key
+from semestra.sources import files
 from semestra.sources.scratch import materialise
 
+log = logging.getLogger(__name__)
+
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The rows (``file_name``, ``line_no``, ``line_text``) of a folder's files.
@@ -13,6 +18,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in blocks by many tasks. Each numbers its own lines, and the sizes of the
     earlier blocks are added afterwards, so no file is gathered in one place.
     """
+    _report_hidden(spark, folder)
     lines = materialise(
         spark.read.text(folder).select(
             _base_name().alias("file_name"),
@@ -35,6 +41,7 @@ def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
     A large export may land in parts, in a partition folder ``file_name=<name>``. It then counts as
     one file of that name.
     """
+    _report_hidden(spark, inbox)
     parent = F.substring_index(F.substring_index(_path(), "/", -2), "/", 1)
     partition_value = _unescaped(F.substring_index(parent, "=", -1))
     file_name = F.when(parent.startswith("file_name="), partition_value).otherwise(_base_name())
@@ -42,6 +49,13 @@ def stream_lines(spark: SparkSession, inbox: str) -> DataFrame:
     return lines.select(file_name.alias("file_name"), F.col("value").alias("line_text"))
 
 
+def _report_hidden(spark: SparkSession, folder: str) -> None:
+    """Spark takes names that start with an underscore or a dot for files still being written."""
+    for path in files.matching(spark, f"{folder}/[_.]*"):
+        if not path.endswith(("/_SUCCESS", ".crc")):
+            log.warning("%s is skipped because of its name; rename it to load it", path)
+
+
 def _path() -> Column:
     return _unescaped(F.col("_metadata.file_path"))
 

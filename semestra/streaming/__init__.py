@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as rows arrive.
 
-None of them uses a watermark: portal rows arrive weeks late and must still count. Their state has
-one entry per key and is kept in RocksDB, off the heap.
+None of them uses a watermark: portal rows arrive weeks late and must still count. Aggregates keep
+one entry per key in RocksDB, off the heap; de-duplication looks rows up in its own table.
 """

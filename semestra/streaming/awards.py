@@ -1,61 +1,65 @@
-"""Competencies awarded as a stream of newly acquired knowledge completes their requirements."""
+"""Competencies awarded as a stream of newly acquired knowledge completes their requirements.
+
+The stream's state holds, per employee and competency, when each required item was learned. What
+employees knew beforehand enters that state once, through the first batch, so a later batch touches
+only the entries of its own lessons.
+"""
+
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from semestra.functions.weeks import local_time
 from semestra.operators.sizing import broadcast_if_small
 from semestra.skills import model
 from semestra.skills.graph import SkillGraph
-from semestra.sources.namespace import Namespace
-from semestra.sources.scratch import materialise
-from semestra.streaming.sinks import LiveTable, combined, newest, start
+from semestra.sources.namespace import Namespace, Tables
+from semestra.streaming.sinks import LiveTable, newest
 
-LEARNED = LiveTable("learned_knowledge", combined(model.HAS_KNOWLEDGE.ends, F.min))
 AWARDS = LiveTable("competency_awards", newest(model.HAS_COMPETENCY.ends))
+STAFF, KNOWN_BEFORE, REQUIRED_ITEMS = "award_staff", "award_known_before", "award_required_items"
+
+
+def follow_awards(
+    edits: DataFrame, graph: SkillGraph, target: Namespace, interval: str | None = None
+) -> StreamingQuery:
+    """Keep ``AWARDS`` current from a stream of skill edits, against the graph of the first start.
+
+    An award is dated by the last of the items that were lacking, each taken at its earliest edit.
+    A late edit can therefore move an award earlier, but never makes a second one.
+    """
+    if not target.has(STAFF):
+        target.publish(replace=_starting_point(graph))
+    (folder,) = target.folders(KNOWN_BEFORE)
+    always = local_time(datetime.min)
+    known = target.spark.readStream.schema(target.schema(KNOWN_BEFORE)).parquet(folder)
+    lessons = edits.where(F.col("edit_kind") == model.ADD_KNOWLEDGE)
+    items = target.read(REQUIRED_ITEMS)
+    slots = range(items.agg(F.max("needed")).first()[0] or 1)
+    earliest = (F.min(F.when(F.col("slot") == slot, F.col("edited_at"))) for slot in slots)
+    progress = (
+        lessons.select(*model.HAS_KNOWLEDGE.ends, "edited_at")
+        .unionByName(known.withColumn("edited_at", always))
+        .join(broadcast_if_small(items), "knowledge_id")
+        .groupBy(*model.HAS_COMPETENCY.ends, "needed")
+        .agg(F.array_compact(F.array(*earliest)).alias("times"))
+    )
+    completed = progress.where(F.size("times") == F.col("needed")).select(
+        *model.HAS_COMPETENCY.ends,
+        F.size(F.array_remove("times", always)).alias("items_learned"),
+        F.array_max("times").alias("awarded_at"),
+    )
+    awarded = completed.where("items_learned > 0").join(target.read(STAFF), "employee_id")
+    return AWARDS.follow(awarded, target, interval)
 
 
-class AwardDesk:
-    """Awards competencies against what employees knew in ``graph``, which is read once."""
-
-    def __init__(self, graph: SkillGraph):
-        self._graph = graph
-        self._people = materialise(graph.knowledge_sets())
-        rules = graph.rules(model.REQUIRES_KNOWLEDGE)
-        self._uses = materialise(rules.withColumn("knowledge_id", F.explode("required")))
-
-    def follow(
-        self, edits: DataFrame, target: Namespace, interval: str | None = None
-    ) -> StreamingQuery:
-        """Keep ``AWARDS`` current from a stream of skill edits.
-
-        An award is dated by the last of the items that were lacking, each taken at its earliest
-        edit. A late edit can therefore move an award earlier, but never makes a second one.
-        """
-        lessons = edits.where(F.col("edit_kind") == model.ADD_KNOWLEDGE)
-        return start(AWARDS.name, lessons, self._store, target, interval)
-
-    def _awards(self, learned: DataFrame, learners: DataFrame) -> DataFrame:
-        """The competencies that rows of ``LEARNED`` complete for the employees in ``learners``."""
-        people = self._people.join(learners, "employee_id", "left_semi")
-        useful = (
-            learned.join(learners, "employee_id", "left_semi")
-            .join(people, "employee_id")
-            .where(~F.array_contains("knowledge_ids", F.col("knowledge_id")))
-            .join(broadcast_if_small(self._uses), "knowledge_id")
-        )
-        lacking = F.size(F.array_except("required", "knowledge_ids")).alias("items_learned")
-        progress = useful.groupBy(*model.HAS_COMPETENCY.ends, lacking).agg(
-            F.max("learned_at").alias("awarded_at"), F.count("*").alias("supplied")
-        )
-        return progress.where("supplied = items_learned").drop("supplied")
-
-    def _store(self, target: Namespace, lessons: DataFrame, batch_no: int) -> None:
-        earliest = (
-            self._graph.catalogued(lessons, model.KNOWLEDGE)
-            .groupBy(*model.HAS_KNOWLEDGE.ends)
-            .agg(F.min("edited_at").alias("learned_at"))
-        )
-        LEARNED.upsert(target, earliest, batch_no)
-        learners = broadcast_if_small(lessons.select("employee_id").distinct())
-        AWARDS.upsert(target, self._awards(LEARNED.read(target), learners), batch_no)
+def _starting_point(graph: SkillGraph) -> Tables:
+    people, rules = graph.knowledge_sets(), graph.rules(model.REQUIRES_KNOWLEDGE)
+    required = F.posexplode("required").alias("slot", "knowledge_id")
+    return {
+        STAFF: people.select("employee_id"),
+        KNOWN_BEFORE: people.select("employee_id", F.explode("knowledge_ids").alias("knowledge_id")),
+        REQUIRED_ITEMS: rules.select("competency_id", F.size("required").alias("needed"), required),
+    }

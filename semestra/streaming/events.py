@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from semestra.ingest.events import EVENT_WEEK, WEEKLY_LOGS, countable, weekly_counts
 from semestra.sources.namespace import Namespace
-from semestra.streaming.novelty import first_sightings
-from semestra.streaming.sinks import LiveTable, combined, start
+from semestra.streaming.sinks import LiveTable, append_unseen, combined, start
 
 WEEKLY_COUNTS = LiveTable(WEEKLY_LOGS, combined(EVENT_WEEK, F.sum))
+UNIQUE_EVENTS = "unique_events"
 
 
 def follow_events(
@@ -17,7 +17,10 @@ def follow_events(
 ) -> StreamingQuery:
     """Add each batch's events to ``WEEKLY_COUNTS``. An event delivered again counts once."""
 
-    def store(tables: Namespace, new_events: DataFrame, batch_no: int) -> None:
+    def store(tables: Namespace, batch: DataFrame, batch_no: int) -> None:
+        append_unseen(tables, UNIQUE_EVENTS, batch, "day", batch_no)
+        new_events = tables.read(UNIQUE_EVENTS).where(F.col("batch_no") == batch_no)
         WEEKLY_COUNTS.upsert(tables, weekly_counts(new_events), batch_no)
 
-    return start(WEEKLY_LOGS, first_sightings(countable(events)), store, target, interval)
+    dated = countable(events).withColumn("day", F.col("ts").cast("date"))
+    return start(WEEKLY_LOGS, dated, store, target, interval)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.ingest.exports import QUARANTINE, line_additions
+from semestra.ingest.exports import QUARANTINE, line_additions, unclaimed
 from semestra.ingest.log_table import LOG_TABLE
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import LOG_EXPORT
@@ -20,11 +20,13 @@ def follow_exports(
 ) -> StreamingQuery:
     """Append each line exactly once: a good one to the log table, a bad one to the quarantine.
 
-    Lines are held to the same rules as in a batch load. Empty lines and headers are skipped.
+    Lines are held to the same rules as in a batch load. Empty lines and headers are skipped, and
+    so are files that a batch load has stored.
     """
 
     def store(tables: Namespace, batch: DataFrame, batch_no: int) -> None:
-        tables.publish(append=line_additions(batch, tables), batch=(STREAM, batch_no))
+        additions = line_additions(unclaimed(batch, tables, STREAM), tables, STREAM)
+        tables.publish(append=additions, batch=(STREAM, batch_no))
 
     line = F.col("line_text")
     records = lines.where((line != "") & ~line.startswith(HEADER_START))

@@ -12,8 +12,7 @@ from semestra.plans.logs import with_department_name
 from semestra.plans.summary import peak_key, with_weekly_measures
 from semestra.sources.namespace import Namespace
 from semestra.sources.schemas import LOG_EXPORT
-from semestra.streaming.novelty import first_sightings
-from semestra.streaming.sinks import LiveTable, newest, start
+from semestra.streaming.sinks import LiveTable, append_unseen, newest, start
 
 # An enrolment is on the watchlist while it has been quiet for this many logged weeks.
 QUIET_WEEKS = 3
@@ -103,10 +102,9 @@ def follow_unique_records(
     """Append each distinct log record to ``UNIQUE_RECORDS`` once, however often it is sent."""
 
     def store(tables: Namespace, records: DataFrame, batch_no: int) -> None:
-        tables.publish(append={UNIQUE_RECORDS: records}, batch=(UNIQUE_RECORDS, batch_no))
+        append_unseen(tables, UNIQUE_RECORDS, records, "num_week", batch_no)
 
-    new_records = first_sightings(logs.select(*LOG_EXPORT.names))
-    return start(UNIQUE_RECORDS, new_records, store, target, interval)
+    return start(UNIQUE_RECORDS, logs.select(*LOG_EXPORT.names), store, target, interval)
 
 
 def record_totals(target: Namespace) -> DataFrame:

@@ -53,10 +53,9 @@ def stream_log_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_competency_awards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Award competencies from the skill edits as a stream."""
-    live = Namespace.scratch(spark, "live")
-    desk = awards.AwardDesk(SkillGraph.open(spark, data_dir))
+    live, graph = Namespace.scratch(spark, "live"), SkillGraph.open(spark, data_dir)
     parts = deliveries(read_table(spark, data_dir, "skill_edits"), "edit_id")
-    replay(parts, lambda edits: desk.follow(edits, live))
+    replay(parts, lambda edits: awards.follow_awards(edits, graph, live))
     return awards.AWARDS.read(live)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from semestra.operators.ranking import first_per_group
+from semestra.operators.upsert import in_same_periods, not_among
 from semestra.sources.namespace import Namespace
 
 # Used unless the session has chosen otherwise.
@@ -77,6 +78,18 @@ def combined(key: Sequence[str], aggregate: Callable) -> Callable[[DataFrame], D
     return fold
 
 
+def append_unseen(target: Namespace, name: str, batch: DataFrame, period: str, batch_no: int) -> None:
+    """Append each row of a batch that the table does not hold yet, once, with the ``batch_no``.
+
+    Copies combine before the shuffle, and only stored rows of the batch's periods are compared.
+    """
+    unseen = batch.distinct()
+    if target.has(name):
+        unseen = not_among(unseen, in_same_periods(target.read(name), batch, period))
+    numbered = unseen.withColumn("batch_no", F.lit(batch_no))
+    target.publish(append={name: numbered}, batch=(name, batch_no))
+
+
 def start(
     name: str,
     updates: DataFrame,

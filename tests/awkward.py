@@ -51,6 +51,7 @@ def awkward_tables(seed):
         "log_csv_lines": _export_lines(dice),
         "departments": departments,
         **_skill_tables(dice),
+        "followup_csv_lines": _export_lines(dice),
     }
 
 

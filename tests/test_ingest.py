@@ -5,13 +5,17 @@ from datetime import datetime
 from uuid import uuid4
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from semestra.ingest import cleaning, corrections, database, events, exports
 from semestra.operators.constraints import ConstraintError
 from semestra.sources.jdbc import Database
 from semestra.sources.namespace import Namespace
-from semestra.sources.schemas import LOG_EXPORT, TEXT
+from semestra.sources.schemas import LOG_EXPORT, TABLES, TEXT
 from semestra.sources.tables import read_table, read_tables, shallow_copy
+from semestra.sources.text_files import read_lines, stream_lines
+from semestra.streaming.exports import follow_exports
 from tests.awkward import export_line
 from tests.support import input_table, log_row, logs_of, rows_of, tuples
 
@@ -52,7 +56,7 @@ def test_import_refuses_a_department_without_unique_id_or_name(namespace, tmp_pa
     ids=["long", "short", "junk", "open quote", "department"],
 )
 def test_import_stops_at_a_record_that_cannot_be_parsed(namespace, tmp_path, line):
-    with pytest.raises(Exception, match="FAILED_READ_FILE|not an integer"):
+    with pytest.raises(Exception, match="cannot be parsed|not an integer"):
         database.import_portal(portal_files(tmp_path, line), namespace)
     assert not namespace.read_all()
 
@@ -72,6 +76,16 @@ def test_the_portal_can_be_copied_from_a_database(spark, namespace):
     assert rows_of(namespace.read("departments")) == [(7, "Physics")]
 
 
+def test_a_copy_that_misses_rows_is_not_published(spark, namespace, monkeypatch):
+    source = Database.from_environment_or_memory(spark)
+    for name in ("user_logs", "departments"):
+        source.create_table(name, TABLES[name])
+    monkeypatch.setattr(source, "count", lambda table: 1)
+    with pytest.raises(ConstraintError, match="copied 0 of the 1 rows"):
+        database.copy_portal(source, namespace)
+    assert not namespace.read_all()
+
+
 def test_integers_of_any_length_must_fit_their_type(spark):
     expected = {"2147483647": 2**31 - 1, " -2147483648 ": -(2**31), "0" * 40 + "7": 7}
     refused = ["2147483648", "7.0", "", "\t7"]
@@ -80,6 +94,38 @@ def test_integers_of_any_length_must_fit_their_type(spark):
     assert dict(loaded.select("name_vatt", "s_all").collect()) == expected
 
 
+FIELD = st.none() | st.text(st.characters(codec="utf-8") | st.sampled_from('",\\\r\n\0\uffff'))
+
+
+@settings(deadline=None, max_examples=4)
+@given(st.lists(st.tuples(FIELD, FIELD), min_size=50, max_size=100))
+def test_every_field_value_survives_parsing(spark, pairs):
+    expected = [(*pair, 7) for pair in [*pairs, ("a\uffffb", "\uffff")]]
+    lines = [export_line(log_row(s_all_avg=a, date_vatt=b, depart=c)) for a, b, c in expected]
+    lines.append(export_line(log_row(s_all_avg="\uffff", date_vatt="x" * 300)))
+    parsed = exports.parse_lines(lines_of(spark, a=lines)).orderBy("line_no").collect()[1:]
+    assert [row.status for row in parsed] == ["loaded"] * len(expected) + ["too_long"]
+    assert [(row.s_all_avg, row.date_vatt, row.depart) for row in parsed[:-1]] == expected
+
+
+@pytest.mark.parametrize("first", range(3))
+def test_a_file_sent_through_all_three_loaders_is_stored_once(
+    spark, namespace, tmp_path, caplog, first
+):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    (inbox / "week.csv").write_text(f"{HEADER}\n{GOOD}\n")
+    loaders = [
+        lambda: follow_exports(stream_lines(spark, str(inbox)), namespace).awaitTermination(),
+        lambda: exports.load_lines(read_lines(spark, str(inbox)), namespace),
+        lambda: exports.load_whole_files(read_lines(spark, str(inbox)), namespace),
+    ]
+    for load in loaders[first:] + loaders[:first]:
+        load()
+    assert namespace.read("user_logs").count() == 1
+    assert sum("week.csv" in message for message in caplog.messages) == 2
+
+
 def test_a_rerun_loads_only_the_lines_that_are_new(spark, namespace):
     exports.load_lines(lines_of(spark, a=[GOOD, "cut"]), namespace)
     exports.load_lines(lines_of(spark, a=[GOOD, "cut", GOOD], b=["x" + GOOD]), namespace)
@@ -144,6 +190,18 @@ def test_deliveries_merge_to_the_same_tables_in_any_order_and_twice(spark, awkwa
     assert len(at_once[corrections.KEYLESS_ROWS]) == logs.count() - keyed.count()
 
 
+def test_a_delivery_leaves_the_files_of_other_weeks_untouched(spark, namespace):
+    weeks = [log_row(num_week=week, s_all=1) for week in (6, 7, 17)]
+    corrections.merge_delivery(logs_of(spark, *weeks), namespace)
+    before = set(namespace.folders("user_logs"))
+    corrections.merge_delivery(logs_of(spark, log_row(num_week=7, s_all=2)), namespace)
+
+    (replaced,) = before - set(namespace.folders("user_logs"))
+    assert replaced.endswith("=7") and namespace.unused_folders() == [replaced]
+    current = namespace.read("user_logs").select("num_week", "s_all")
+    assert dict(current.collect()) == {6: 1, 7: 2, 17: 1}
+
+
 def test_merged_logs_are_kept_apart_from_loaded_ones(spark, namespace):
     logs = logs_of(spark, log_row(), log_row())
     namespace.publish(replace={"user_logs": logs})
@@ -157,7 +215,7 @@ def test_merged_logs_are_kept_apart_from_loaded_ones(spark, namespace):
 
 def test_a_later_null_replaces_an_earlier_value(spark):
     first, second = log_row(s_all=9, kurs=1), log_row(loaded_at=datetime(2025, 4, 1))
-    current = corrections.current_rows(logs_of(spark, first, second))
+    current = corrections.latest_rows(logs_of(spark, first, second))
     assert rows_of(current.select("s_all", "kurs")) == [(None, None)]
 
 

@@ -168,14 +168,15 @@ def test_components_follow_long_chains_and_large_stars(spark, dice):
     assert_same_rows(roots.collect(), [*expected.items(), (-1, -2)])
 
 
-def test_partners_are_found_across_the_tiles_of_a_bucket(spark, dice, monkeypatch):
+@pytest.mark.parametrize("hashes_per_band", [similarity.HASHES_PER_BAND, 1], ids=["usual", "crowded"])
+def test_partners_are_found_across_the_tiles_of_a_bucket(spark, dice, monkeypatch, hashes_per_band):
     monkeypatch.setattr(similarity, "TILE_SETS", 1)
     threshold = Fraction(3, 5)
     sets = {n: set(dice.sample(range(-300, 400, 50), dice.randint(1, 7))) for n in range(150)}
     sets |= dict.fromkeys(range(200, 300), {1, 2, 3})
     rows = small_table(spark, [(n, sorted(sets[n])) for n in sets], "id int, items array<bigint>")
 
-    found = similarity.find_partners(rows, threshold).collect()
+    found = similarity.find_partners(rows, threshold, hashes_per_band).collect()
     for own, partner, value in found:
         assert own != partner
         assert value == float(jaccard(sets[own], sets[partner])) >= float(threshold)

@@ -63,6 +63,10 @@ def test_filters_and_columns_reach_the_scan(spark, plan_of, sample_dir):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_the_nearest_position_is_chosen_without_a_sort(spark, plan_of, sample_dir):
+    assert not re.search(r"Window|\bSort\b", plan_of(skills.nearest_position_plan(spark, sample_dir)))
+
+
 def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, plan_of, sample_dir, request):
     assert "BroadcastHashJoin" in plan_of(reports.logs_with_department(spark, sample_dir))
     request.getfixturevalue("nothing_is_small")

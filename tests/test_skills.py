@@ -1,5 +1,6 @@
 """The skill graph on a case worked out by hand, and its searches against brute force."""
 
+import re
 from collections import Counter
 from datetime import datetime
 from fractions import Fraction
@@ -8,9 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from semestra.operators.constraints import ConstraintError
-from semestra.skills import closure, edits, model, profiles, queries, sql, store
+from semestra.skills import closure, edits, model, ontology, profiles, queries, review, sql, store
 from semestra.skills.graph import SkillGraph
-from tests.support import fetch, input_table, rows_of, tuples, write_tables
+from tests.support import assert_matches_sql, fetch, input_table, rows_of, tuples, write_tables
 
 # A made-up team. Competency 3 and position 3 require nothing that exists.
 TEAM = {
@@ -93,6 +94,53 @@ def test_the_closure_adds_only_absent_links(spark, graph, namespace):
     assert rows_of(closure.derived_links(namespace)) == sorted(before + gained)
 
 
+def test_a_new_requirement_exposes_a_stored_position(spark, graph, namespace, caplog):
+    closure.store_closure(graph, namespace)
+    before = rows_of(closure.derived_links(namespace))
+    assert namespace.read(closure.WARNINGS).isEmpty()
+
+    stricter = edits_of(spark, (1, model.ADD_REQUIREMENT, {"position_id": 1, "competency_id": 2}))
+    for runs in (1, 2):
+        closure.store_closure(graph.edited(stricter), namespace)
+        assert rows_of(namespace.read(closure.WARNINGS).drop("required")) == [(1, 1, [2])]
+        assert caplog.text.count("1 stored positions lack a competency") == runs
+    assert rows_of(closure.derived_links(namespace)) == before
+
+
+def test_a_rerun_of_the_review_replaces_its_reports(spark, graph, namespace, tmp_path):
+    store.export_files(graph, str(tmp_path))
+    hire = edits_of(spark, (1, model.ADD_EMPLOYEE, {"employee_id": 8}))
+    for pending in (hire, edits_of(spark)):
+        review.run_review(str(tmp_path), pending, namespace)
+    assert rows_of(review.summary(namespace)) == [(1, 2, 2, 2, 2, 1, 1), (2, 0, 0, 1, 1, 3, 3)]
+    gaps = namespace.read(review.COMPETENCY_GAPS).where("competency_id = 2")
+    assert rows_of(gaps) == [
+        (1, "ann", 2, "Engineering", [2], ["Spark"]),
+        (2, "Сотрудник 2", 2, "Engineering", [2, 3], ["Spark", "знание_3"]),
+    ]
+
+
+def test_the_ontology_is_valid_and_declares_all_that_it_uses(spark, graph, awkward_dir, namespace):
+    for source in (graph, SkillGraph.open(spark, awkward_dir)):
+        ontology.export(source, namespace, base="urn:team:")
+    node = r'(<[^\x00-\x20<>"]+>|_:\w+)'
+    statement = re.compile(rf'{node} (<\S+>) (?:{node}|"(?:[^"\\\r\n]|\\["\\nr])*") \.')
+    vocabulary, facts = (
+        [statement.fullmatch(line).groups() for (line,) in spark.read.text(path).collect()]
+        for path in namespace.read(ontology.CURRENT_FILES).first()
+    )
+
+    def declared(predicate, value=None):
+        return {s for s, p, o in vocabulary if p == predicate and value in (o, None) and "urn" in s}
+
+    is_a = f"<{ontology.RDF}type>"
+    properties = {predicate for _, predicate, _ in facts} - {is_a}
+    assert len(properties) == 7
+    assert declared(f"<{ontology.RDFS}domain>") == declared(f"<{ontology.RDFS}range>") == properties
+    assert declared(is_a, f"<{ontology.OWL}Class>") == {o for _, p, o in facts if p == is_a}
+    assert_matches_sql(ontology.read_triples(namespace), sql.SKILL_ONTOLOGY_EXPORT, awkward_dir)
+
+
 def test_a_position_without_its_competencies_is_never_stored(graph, namespace, monkeypatch):
     unfounded = graph.competent().withColumn("position_ids", F.array(F.lit(2).cast("bigint")))
     monkeypatch.setattr(graph, "qualified", lambda: unfounded)

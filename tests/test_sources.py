@@ -8,12 +8,14 @@ from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import functions as F
 
 from semestra.operators.constraints import Constraints
 from semestra.session import settings
-from semestra.sources import csv_files, scratch
-from semestra.sources.csv_files import read_csv, write_csv
+from semestra.sources import scratch
+from semestra.sources.csv_files import MissingColumnError, read_csv, write_csv
 from semestra.sources.jdbc import Database, connection_options
+from semestra.sources.schemas import TABLES
 from semestra.sources.tables import small_table
 from semestra.sources.text_files import read_lines
 from tests.awkward import BIGINT_MAX, TEXTS
@@ -23,7 +25,7 @@ GRADED = "k bigint, grade int"
 
 
 def test_every_text_survives_a_csv_round_trip(spark, tmp_path):
-    mixes = map("".join, itertools.product('a",\\ \n\r\0\ufeff', repeat=4))
+    mixes = map("".join, itertools.product('a",\\ \n\r\0\ufeff\uffff', repeat=4))
     rows = [(text, n, text) for n, text in enumerate([*TEXTS, *mixes, None, "x" * 100_000])]
     table = small_table(spark, [*rows, (None, None, None)], "first string, n int, last string")
     write_csv(table, str(tmp_path / "t.csv"))
@@ -36,16 +38,64 @@ def test_a_csv_file_from_a_spreadsheet_is_read(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"), schema)) == [(1, "а, б"), (2, "в")]
 
 
-@pytest.mark.parametrize(("text", "is_split"), [('a, "b"', True), ("a\nb", False)])
-def test_a_large_csv_file_is_split_where_that_is_safe(spark, tmp_path, monkeypatch, text, is_split):
+@pytest.fixture(params=["16", "128m"], ids=["in blocks", "at once"])
+def departments_in(spark, tmp_path, request):
+    """Read the text of a departments file, in blocks much smaller than the file or in one."""
+
+    def read(text):
+        path = tmp_path / f"{uuid4().hex}.csv"
+        path.write_bytes(text.encode())
+        return rows_of(read_csv(spark, str(path), TABLES["departments"]))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": request.param}):
+        yield read
+
+
+def test_line_ends_and_quoted_breaks_have_one_outcome_at_every_size(departments_in):
+    assert departments_in("id,name\n1,a\r\n2,b\n3,c\r\n") == [(1, "a"), (2, "b"), (3, "c")]
+    inside = 'a\r\n\n5,looks like a record\nid,name\n""\n'
+    found = departments_in(f'id,name\r\n1,"{inside}"\r\n2,"\n"\n3,c')
+    assert found == [(1, inside.replace('""', '"')), (2, "\n"), (3, "c")]
+
+
+def test_a_bad_record_fails_the_job_at_every_size(departments_in):
+    for line in ("", "   ", "id,name", "2,a\rb", '"",a', '2,a"b'):
+        with pytest.raises(Exception, match="cannot be parsed"):
+            departments_in(f"id,name\n1,Physics\n{line}\n3,History\n")
+
+
+def test_columns_are_bound_by_name_at_every_size(departments_in):
+    assert departments_in('note,"name",id\nx,5,1\n,,\n') == [(1, "5"), (None, None)]
+    for text, column in {"id,other\n": "name", "ID,name\n1,id\n": "id", "": "id"}.items():
+        with pytest.raises(MissingColumnError) as refusal:
+            departments_in(text)
+        assert refusal.value.column == column
+
+
+def test_each_file_of_a_folder_has_its_own_header(spark, tmp_path):
+    (tmp_path / "a 100%.csv").write_text("ID,Name\n1,2\n")
+    (tmp_path / "б.csv").write_text('name,id\n"3\n",4\n')
+    found = read_csv(spark, str(tmp_path), TABLES["departments"], ignore_case=True)
+    assert rows_of(found) == [(1, "2"), (4, "3\n")]
+
+
+@pytest.mark.parametrize("text", ['a, "b"', "a\nb"])
+def test_a_large_csv_file_is_read_by_many_tasks(spark, tmp_path, text):
     rows = list(enumerate([text, "", None, " "] * 1000))
     table, path = small_table(spark, rows, "n int, text string"), str(tmp_path / "t.csv")
     write_csv(table.coalesce(1), path)
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 4096)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        found = read_csv(spark, path, table.schema)
-        assert (found.rdd.getNumPartitions() > 1) == is_split
-        assert_same_rows(found.collect(), rows)
+    in_blocks = {"spark.sql.files.maxPartitionBytes": "4096", "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, in_blocks):
+        found = read_csv(spark, path, table.schema).select("*", F.spark_partition_id()).collect()
+    assert len({task for *_, task in found}) > 3
+    assert_same_rows([row[:2] for row in found], rows)
+
+
+def test_files_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    for name in ("week.csv", "_week.csv", "_SUCCESS"):
+        (tmp_path / name).write_text("line")
+    assert rows_of(read_lines(spark, str(tmp_path))) == [("week.csv", 1, "line")]
+    assert ["_week.csv is skipped" in message for message in caplog.messages] == [True]
 
 
 def test_lines_keep_their_numbers_when_a_file_is_read_in_blocks(spark, tmp_path):
@@ -113,3 +163,12 @@ def test_a_database_upsert_that_breaks_a_constraint_is_rolled_back(spark, databa
     with pytest.raises(Py4JJavaError):
         database.upsert("marts.grades", small_table(spark, rows, GRADED), ["k"])
     assert rows_of(database.read("marts.grades", "k")) == [(1, 2), (2, 3)]
+
+
+def test_postgresql_is_sent_its_own_form_of_upsert(spark):
+    # The address is made up, and nothing connects to it.
+    database = Database(spark, {"url": "jdbc:postgresql://db.example/logs"})
+    assert database.merge_statement("t", "staged", ["k", "a", "b"], ["k"], ["b"]) == (
+        "INSERT INTO t (k, a, b) SELECT s.k, s.a, s.b FROM staged s "
+        "ON CONFLICT (k) DO UPDATE SET b = EXCLUDED.b"
+    )

@@ -1,5 +1,6 @@
 """What the live tables hold between batches, and after a stop at the worst moment."""
 
+import re
 from datetime import datetime
 from uuid import uuid4
 
@@ -68,16 +69,25 @@ def test_a_record_is_stored_once_across_batches_and_a_crash(feed, crash, namespa
     assert rows_of(namespace.read(logs.UNIQUE_RECORDS).select("name_vatt")) == [("",), (None,)]
 
 
-def test_copies_of_a_record_are_thinned_out_before_they_meet_in_one_task(spark, inbox, namespace):
-    records = [log_row(num_sem=1), log_row(kurs=1)] * 15_000
-    pq.write_table(arrow_table("user_logs", records), inbox / "copies.parquet")
-    stream = logs.follow_unique_records(stream_table(spark, str(inbox), "user_logs"), namespace)
-    stream.awaitTermination()
+def test_copies_of_a_record_combine_before_they_meet_in_one_task(
+    feed, namespace, monkeypatch, capsys
+):
+    publish = Namespace.publish
+
+    def explain_and_publish(target, append, **options):
+        append[logs.UNIQUE_RECORDS].explain("formatted")
+        publish(target, append=append, **options)
+
+    feed(logs.follow_unique_records, "user_logs", log_row(num_sem=1), log_row(num_week=None))
+    monkeypatch.setattr(Namespace, "publish", explain_and_publish)
+    copies = [log_row(num_sem=1), log_row(kurs=1), log_row(num_week=None)] * 10_000
+    feed(logs.follow_unique_records, "user_logs", *copies)
 
     stored = namespace.read(logs.UNIQUE_RECORDS).select("num_sem", "kurs")
-    assert rows_of(stored) == [(1, None), (None, 1)]
-    (state,) = stream.recentProgress[0].stateOperators
-    assert state.customMetrics["numDroppedDuplicateRows"] < 30
+    assert rows_of(stored) == [(1, None), (None, 1), (None, None)]
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange.*\n.*HashAggregate", plan) and "Arrow" not in plan
+    assert "PushedFilters: [Or(EqualTo(num_week,6),IsNull(num_week))]" in plan
 
 
 def test_the_student_mart_restamps_only_a_batch_and_drops_what_leaves_the_scale(feed, namespace):
@@ -112,10 +122,14 @@ def test_a_late_edit_moves_an_award_earlier(spark, feed, crash, namespace, tmp_p
         "knowledge": [(1, "a"), (2, "b"), (3, "c")],
         "competencies": [(7, "x")],
         "competency_knowledge": [(7, 1), (7, 2), (7, 3)],
-        "employees": [(5, None, 1)],
+        "employees": [(employee, None, 1) for employee in range(100)],
     }
+    streams = []
     folder = write_tables(tmp_path, **{name: tuples(name, *rows) for name, rows in tables.items()})
-    job = awards.AwardDesk(SkillGraph.open(spark, folder)).follow
+
+    def job(edits, target):
+        streams.append(awards.follow_awards(edits, SkillGraph.open(spark, folder), target))
+        return streams[-1]
 
     def learn(item, month):
         lesson = {"edit_kind": "add_knowledge", "employee_id": 5, "knowledge_id": item}
@@ -125,6 +139,8 @@ def test_a_late_edit_moves_an_award_earlier(spark, feed, crash, namespace, tmp_p
     crash(lambda: learn(2, month=4))
     assert learn(3, month=6) == [(5, 7, 2, datetime(2025, 6, 1))]
     assert learn(3, month=3) == [(5, 7, 2, datetime(2025, 4, 1))]
+    (state,) = streams[-1].recentProgress[0].stateOperators
+    assert (streams[-1].recentProgress[0].numInputRows, state.numRowsUpdated) == (1, 1)
 
 
 def test_an_export_file_is_loaded_once_despite_a_crash(spark, inbox, crash, namespace):
