@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import positive, sum_or_zero
 from semestra.functions.labels import EXCELLENT, FAIL
-from semestra.functions.weeks import BLOCK_WEEKS, SPRING_2025, Term, week_mask
+from semestra.functions.weeks import BLOCK_WEEKS, SPRING_2025, Term, block_of, week_mask
 from semestra.models.holdout import current_path, held_out, report
 from semestra.plans.enrolments import ENROLMENT, enrolment_totals
 from semestra.sources.namespace import Namespace
@@ -86,8 +86,10 @@ def early_features(term: Term) -> list[Column]:
         return week.between(term.middle_week - last_weeks + 1, term.middle_week)
 
     def weeks_where(condition: Column) -> Column:
-        mask = week_mask(F.when(within(BLOCK_WEEKS) & condition, week))
-        return F.coalesce(F.bit_count(mask), F.lit(0))
+        counts = condition & (week <= term.middle_week)
+        blocks = range(term.middle_week // BLOCK_WEEKS + 1)
+        masks = (week_mask(F.when(counts & (block_of(week) == block), week)) for block in blocks)
+        return sum(F.coalesce(F.bit_count(mask), F.lit(0)) for mask in masks)
 
     return [
         *(volume(counter, week <= term.middle_week) for counter in COUNTERS),
@@ -102,15 +104,14 @@ def _train_and_save(
 ) -> str:
     """Train on the graded examples that are not held out, and return where the model is saved.
 
-    One idle student at each end of the scale acts as a prior. It has no weight against real data,
-    and gives a neutral model early in the term, when there are no grades to learn from.
+    Early in the term there may be no two different outcomes to learn from. Only then is one idle
+    student at each end of the scale added, which gives a neutral model.
     """
-    idle = [0.0] * FEATURE_COUNT
-    prior = small_table(
-        target.spark, [(FAIL, idle), (EXCELLENT, idle)], "final_grade int, early array<double>"
-    )
-    graded = examples.where("NOT held_out AND final_grade IS NOT NULL").select(*prior.columns)
-    training = graded.union(prior).select(
+    graded = examples.where("NOT held_out AND final_grade IS NOT NULL").select("final_grade", "early")
+    if not graded.agg(F.min(label) != F.max(label)).first()[0]:
+        idle = [[grade, [0.0] * FEATURE_COUNT] for grade in (FAIL, EXCELLENT)]
+        graded = graded.union(small_table(target.spark, idle, "grade int, early array<double>"))
+    training = graded.select(
         label.cast("double").alias("label"), array_to_vector(F.col("early")).alias("features")
     )
     path = f"{target.location}/saved_models/{uuid4().hex}"

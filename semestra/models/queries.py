@@ -45,8 +45,8 @@ def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def knowledge_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest five knowledge items to each employee."""
-    return recommendations.recommend(SkillGraph.open(spark, data_dir), _models(spark))
+    """Suggest five knowledge items to each employee, with some known ones hidden as a test."""
+    return recommendations.evaluate(SkillGraph.open(spark, data_dir), _models(spark))
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,24 +22,28 @@ MIN_LIFT = 2.0
 
 
 def recommend(graph: SkillGraph, target: Namespace, size: int = 5) -> DataFrame:
-    """The ``size`` best new items for each employee, best first; ``hit`` marks a hidden one.
+    """The ``size`` best items that each employee does not know yet, best first."""
+    people = graph.knowledge_sets().selectExpr(
+        "employee_id", "CAST(array() AS array<bigint>) AS hidden", "knowledge_ids AS visible"
+    )
+    return _fit_and_suggest(graph, _informative(people), target, size).drop("hit")
+
 
-    To test the model, an item is hidden from an employee if both ids end in the same digit. Only
-    visible items inform it. The hits are reported beside those of the most common items.
+def evaluate(graph: SkillGraph, target: Namespace, size: int = 5) -> DataFrame:
+    """A test of ``recommend``, in which ``hit`` marks a suggested item that was hidden from it.
+
+    An item is hidden from an employee if both ids end in the same digit. Only visible items inform
+    the model. The hits are reported beside those of the most common items.
     """
     own_digit = F.abs(F.col("employee_id") % 10)
     hidden = F.filter("knowledge_ids", lambda item: F.abs(item % 10) == own_digit)
-    people = materialise(
+    people = _informative(
         graph.knowledge_sets()
         .withColumn("hidden", hidden)
         .select("employee_id", "hidden", F.array_except("knowledge_ids", "hidden").alias("visible"))
-    ).where(F.size("visible") > 0)
-
-    items = materialise(item_shares(people, graph.read(model.KNOWLEDGE.table)))
-    target.publish(replace={ITEMS: items, ASSOCIATIONS: associations(people, items)})
-    suggestions = materialise(_best_items(people, items, target.read(ASSOCIATIONS), size))
-
-    common = _with_leaders(people, items, "known_by", size)
+    )
+    suggestions = materialise(_fit_and_suggest(graph, people, target, size))
+    common = _with_leaders(people, target.read(ITEMS), "known_by", size)
     common_hits = common.agg(F.sum(F.size(F.array_intersect("leaders", "hidden")))).first()[0]
     figures = {"hits": suggestions.where("hit").count(), "hits_of_most_common": common_hits}
     report(target, "recommendations", figures)
@@ -81,6 +85,16 @@ def associations(people: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
+def _informative(people: DataFrame) -> DataFrame:
+    return materialise(people).where(F.size("visible") > 0)
+
+
+def _fit_and_suggest(graph: SkillGraph, people: DataFrame, target: Namespace, size: int) -> DataFrame:
+    items = materialise(item_shares(people, graph.read(model.KNOWLEDGE.table)))
+    target.publish(replace={ITEMS: items, ASSOCIATIONS: associations(people, items)})
+    return _best_items(people, items, target.read(ASSOCIATIONS), size)
+
+
 def _best_items(people: DataFrame, items: DataFrame, extras: DataFrame, size: int) -> DataFrame:
     """The exact top items by score. One without an extra can only place if it leads by share."""
     sources = (

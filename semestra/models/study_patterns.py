@@ -1,5 +1,6 @@
 """Study patterns: enrolments grouped by how their activity is spread over the term."""
 
+import logging
 import math
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -17,6 +18,8 @@ from semestra.sources.scratch import materialise
 MEAN_PROFILES = "study_patterns"
 MAX_STARTS = 5
 
+log = logging.getLogger(__name__)
+
 
 def activity_profiles(logs: DataFrame, term: Term = SPRING_2025) -> DataFrame:
     """Per enrolment that was active in the term, each week's share of its events: ``profile``."""
@@ -36,7 +39,8 @@ def study_patterns(
     """Each enrolment's k-means ``cluster``, and its ``distance`` from that cluster's mean profile.
 
     The mean profiles are stored in ``target``. So is the cost, the sum of squared distances, beside
-    that of simply grouping enrolments by the part of the term in which they peak.
+    that of simply grouping enrolments by the part of the term in which they peak. If no start
+    of k-means does as well as that, a warning is logged.
     """
     profiles = materialise(activity_profiles(logs, term))
     if _are_all_equal(profiles):
@@ -61,8 +65,10 @@ def _fit(vectors: DataFrame, patterns: int, cost_to_beat: float) -> KMeansModel:
         k_means = KMeans(k=patterns, predictionCol="cluster", maxIter=60, tol=5e-4, seed=seed)
         models.append(k_means.fit(vectors))
         if _cost(models[-1]) <= cost_to_beat:
-            break
-    return min(models, key=_cost)
+            return models[-1]
+    best = min(models, key=_cost)
+    log.warning("k-means costs %g, more than grouping by peak week: %g", _cost(best), cost_to_beat)
+    return best
 
 
 def _cost(model: KMeansModel) -> float:

@@ -20,7 +20,10 @@ def stated_mean(logs: DataFrame, name: str, data_type: str) -> Column:
     """One of the portal's running means as a number; null if it is unreadable."""
     if logs.schema[name].dataType == TEXT:
         return to_number(F.col(name), data_type)
-    return F.col(name).try_cast(data_type)
+    if logs.schema[name].dataType.simpleString() == data_type:
+        return F.col(name)
+    # A float's shortest text is the number that was stated; its binary value only comes close.
+    return F.col(name).cast("string").try_cast(data_type)
 
 
 def number_patterns(logs: DataFrame) -> dict[str, str]:

@@ -42,14 +42,17 @@ def mart_disagreements(logs: DataFrame) -> DataFrame:
 
 
 def enrolment_status_conflicts(logs: DataFrame) -> DataFrame:
-    """Enrolments whose rows disagree on a status column, so that a mart has to pick a value."""
+    """Enrolments whose rows disagree on a status column, so that a mart has to pick a value.
+
+    Null counts as a value, since one mart may pick it where the other does not.
+    """
     statuses = enrolled(logs).select(*ENROLMENT, *STATUS_COLUMNS).distinct()
     as_text = [F.col(name).cast("string") for name in STATUS_COLUMNS]
     return (
         statuses.select(*ENROLMENT, *as_text)
         .unpivot(ENROLMENT, STATUS_COLUMNS, "column_name", "value")
         .groupBy(*ENROLMENT, "column_name")
-        .agg(F.count_distinct("value").alias("distinct_values"))
+        .agg(F.count_distinct(F.struct("value")).alias("distinct_values"))
         .where("distinct_values > 1")
     )
 

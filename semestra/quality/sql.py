@@ -68,7 +68,7 @@ FROM compared WHERE reason IS NOT NULL
 
 ENROLMENT_STATUS_CONFLICTS = f"WITH {ENROLLED}" + " UNION ALL ".join(
     f"""
-SELECT userid, courseid, '{name}' AS column_name, count(DISTINCT {name}) AS distinct_values
+SELECT userid, courseid, '{name}' AS column_name, count(DISTINCT [{name}]) AS distinct_values
 FROM enrolled GROUP BY userid, courseid HAVING distinct_values > 1"""
     for name in ("depart", "name_osno", "leveled", "num_sem", "kurs")
 )

@@ -7,6 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from semestra.functions.weeks import Term
 from semestra.models import forecast, outcomes, queries, recommendations, study_patterns
 from semestra.models.outcomes import midterm_examples
 from semestra.plans.sql import ENROLMENTS
@@ -98,6 +99,41 @@ def test_stored_models_warn_in_a_term_without_grades(spark, sample_dir, namespac
     assert risks.exceptAll(warnings.drop("predicted_grade")).isEmpty()
 
 
+def test_early_warnings_list_exactly_the_enrolments_without_a_final_grade(spark, sample_dir):
+    waiting = f"WITH {ENROLMENTS} SELECT userid, courseid FROM enrolments WHERE final_grade IS NULL"
+    warnings = queries.early_warning_list(spark, sample_dir).collect()
+    assert_same_rows([row[:2] for row in warnings], fetch(sample_dir, waiting))
+    assert warnings and all(0 < row.risk < 1 and 2 <= row.predicted_grade <= 5 for row in warnings)
+
+
+def test_real_grades_are_not_mixed_with_a_prior(spark, namespace):
+    logs = logs_of(spark, log_row(userid=1, namer_level="4"), log_row(userid=2, namer_level="5"))
+    predicted = outcomes.predicted_grades(midterm_examples(logs), namespace).collect()
+    assert [row.predicted_grade for row in predicted] == pytest.approx([4.5, 4.5])
+
+
+def test_every_week_before_a_late_mid_term_counts(spark):
+    logs = logs_of(spark, *(log_row(num_week=week, s_all=week % 2) for week in range(1, 50)))
+    (example,) = midterm_examples(logs, Term(2025, 1, 44, 50)).collect()
+    assert example.early[-2:] == [44, 22]
+
+
+def test_clusters_worse_than_the_simple_grouping_raise_a_warning(
+    spark, namespace, monkeypatch, caplog
+):
+    monkeypatch.setattr(study_patterns, "MAX_STARTS", 1)
+    monkeypatch.setattr(study_patterns, "_cost_by_peak_week", lambda *_: -1)
+    logs = logs_of(spark, *(log_row(userid=week, num_week=week, s_all=1) for week in (6, 7)))
+    study_patterns.study_patterns(logs, namespace)
+    assert "more than grouping by peak week" in caplog.text
+
+
+def test_published_recommendations_are_never_known_already(spark, sample_dir, namespace):
+    suggested = recommendations.recommend(SkillGraph.open(spark, sample_dir), namespace).collect()
+    known = set(fetch(sample_dir, "SELECT employee_id, knowledge_id FROM employees"))
+    assert suggested and known.isdisjoint((row.employee_id, row.knowledge_id) for row in suggested)
+
+
 def test_the_forecast_beats_repeating_the_previous_week(spark, large_dir, namespace):
     statement = "SELECT courseid, num_week, sum(s_all) FROM user_logs WHERE s_all > 0 GROUP BY ALL"
     events = Counter({row[:2]: row[2] for row in fetch(large_dir, statement)})
@@ -186,7 +222,7 @@ def test_recommendations_find_more_than_the_most_common_items(spark, large_dir,
         for offer in [item for item in common if item not in visible[one]][:5]
     )
 
-    rows = recommendations.recommend(SkillGraph.open(spark, large_dir), namespace).collect()
+    rows = recommendations.evaluate(SkillGraph.open(spark, large_dir), namespace).collect()
     assert_same_rows([row[:2] for row in rows], [(one, n) for one in visible for n in range(1, 6)])
     assert len({(row.employee_id, row.knowledge_id) for row in rows}) == len(rows)
     for one, _, item, hit in rows:
