@@ -65,7 +65,7 @@ def score_against(
     shards = blocks.shards(model_words)
     shard = F.shiftright(F.shiftrightunsigned("gram", 33) * shards, 31).alias("shard")
     joined = [
-        _join(blocks.exploded(n, shards), counts.where(f"order = {n}").select(shard, "gram", "count"))
+        _join(blocks.exploded(n, shards), counts.where(F.col("order") == n).select(shard, "*"))
         for n in range(1, order + 1)
     ]
     return blocks.summed(joined, partial(_score_block, order, discount, model_words, False))
@@ -111,8 +111,9 @@ class _Blocks(NamedTuple):
         return texts.mapInArrow(partial(_explode, order, shards), _EXPLODED)
 
     def summed(self, joined: list[DataFrame], score_block: partial) -> DataFrame:
-        by_order = (counts.withColumn("order", F.lit(n)) for n, counts in enumerate(joined, start=1))
-        together = self.rows.groupBy("block").cogroup(reduce(DataFrame.union, by_order).groupBy("block"))
+        by_order = (part.withColumn("order", F.lit(n)) for n, part in enumerate(joined, start=1))
+        all_orders = reduce(DataFrame.union, by_order)
+        together = self.rows.groupBy("block").cogroup(all_orders.groupBy("block"))
         scores = together.applyInArrow(lambda rows, counts: score_block(rows, counts), _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
@@ -155,7 +156,8 @@ def _explode(
 
 def _count_table(exploded: DataFrame, min_count: int) -> DataFrame:
     def count_shard(runs: pa.Table) -> pa.Table:
-        flat = pa.table({"gram": pc.list_flatten(runs["grams"]), "n": pc.list_flatten(runs["counts"])})
+        grams, counts = pc.list_flatten(runs["grams"]), pc.list_flatten(runs["counts"])
+        flat = pa.table({"gram": grams, "n": counts})
         sums = flat.group_by("gram", use_threads=False).aggregate([("n", "sum")])
         listed = sums.filter(pc.greater_equal(sums["n_sum"], min_count))
         shard = pa.repeat(runs["shard"][0], len(listed))
@@ -175,7 +177,8 @@ def _join(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
         found = pd.Index(table["gram"].to_numpy()).get_indexer(asked.flatten().to_numpy())
         counts = np.append(table["count"].to_numpy(), 0)[found]
         bounds = np.append(0, np.cumsum(asked.value_lengths()))
-        return runs.drop_columns(["grams", "counts"]).append_column("counts", as_lists(counts, bounds))
+        addresses = runs.drop_columns(["grams", "counts"])
+        return addresses.append_column("counts", as_lists(counts, bounds))
 
     shards = exploded.groupBy("shard").cogroup(count_table.groupBy("shard"))
     return materialise(shards.applyInArrow(join_shard, _JOINED), "zstd")
@@ -183,7 +186,8 @@ def _join(exploded: DataFrame, count_table: DataFrame) -> DataFrame:
 
 def _hashed_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hash of each word, and the number of its text."""
-    found = [(words.hashes(), words.counts) for words in (find_words(texts[p]) for p in pieces(texts))]
+    parts = (find_words(texts[piece]) for piece in pieces(texts))
+    found = [(words.hashes(), words.counts) for words in parts]
     hashes, counts = map(np.concatenate, zip(*found))
     return hashes, owners(counts)
 
@@ -196,7 +200,12 @@ def _ngrams(hashes: np.ndarray, text_of: np.ndarray, order: int) -> tuple[np.nda
 
 
 def _score_block(
-    order: int, discount: float, model_words: int, leaves_out: bool, rows: pa.Table, joined: pa.Table
+    order: int,
+    discount: float,
+    model_words: int,
+    leaves_out: bool,
+    rows: pa.Table,
+    joined: pa.Table,
 ) -> pa.Table:
     rows = rows.sort_by("row")
     hashes, text_of = _hashed_words(rows["text"].combine_chunks())

@@ -73,12 +73,13 @@ def leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(
 def contamination(
     documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``contaminated``, ``item_ids`` and the best ``similarity``, or 0."""
+    """For each row: ``doc_id``, ``contaminated``, ``item_ids`` and the best ``similarity`` or 0."""
     per_document = leaks(documents, benchmark, rule).groupBy("identity")
     found = per_document.agg(
         F.sort_array(F.collect_list("item_id")).alias("ids"), F.max("similarity").alias("best")
     )
-    rows = documents.select(identity().alias("identity")).join(materialise(found), "identity", "left")
+    identities = documents.select(identity().alias("identity"))
+    rows = identities.join(materialise(found), "identity", "left")
     return rows.select(
         "identity.doc_id",
         F.isnotnull("best").alias("contaminated"),

@@ -189,7 +189,7 @@ def _hold_identifiers(texts: pa.Array) -> pa.Array:
 
 def _mentions(policy: Policy, texts: pa.Array) -> pa.Array:
     scanned = _with_identifiers(texts)
-    contexts = [_Exposure(text, found, policy).contexts() if found else [] for text, found in scanned]
+    contexts = [found and _Exposure(text, found, policy).contexts() for text, found in scanned]
     return pa.array(contexts, pa.list_(_MENTION_TYPE))
 
 

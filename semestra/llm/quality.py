@@ -49,7 +49,8 @@ def page_metadata() -> list[Column]:
     """The default categories of the metadata view: source, language, size and line length."""
     size = F.greatest(F.col("n_chars"), F.lit(1))
     lines = F.regexp_count("text", F.lit("\n")) + 1
-    return [F.col("source"), F.col("lang"), F.floor(F.log2(size)), F.floor(2 * F.log2(size / lines))]
+    size_classes = [F.floor(F.log2(size)), F.floor(2 * F.log2(size / lines))]
+    return [F.col("source"), F.col("lang"), *size_classes]
 
 
 def quality_scores(
@@ -101,7 +102,8 @@ class QualityModel(NamedTuple):
         def judge(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             for columns in batches:
                 matrices = _matrices(*columns)
-                odds = {f"{view}_score": self.views[view].log_odds(matrices[view]) for view in VIEWS}
+                views = self.views.items()
+                odds = {f"{view}_score": linear.log_odds(matrices[view]) for view, linear in views}
                 odds["score"] = self.combined.log_odds(np.column_stack([*odds.values()]))
                 has_words = columns[0].is_valid().to_numpy(zero_copy_only=False)
                 yield as_structs(**{name: sigmoid(odds[name]) * has_words for name in odds})
@@ -111,9 +113,10 @@ class QualityModel(NamedTuple):
 
 
 def co_train(features: DataFrame, training: CoTraining) -> QualityModel:
-    """Train on a stored table of ``identity``, ``label`` or null, and the features of both views."""
+    """Train on a stored table of ``identity``, ``label`` or null, and both views' features."""
     labelled = features.where("label IS NOT NULL")
-    chosen = labelled.select("identity").orderBy(F.xxhash64("identity")).limit(training.max_labelled)
+    shuffled = labelled.select("identity").distinct().orderBy(F.xxhash64("identity"))
+    chosen = shuffled.limit(training.max_labelled)
     seed = _fetch(labelled, chosen)
     if len(seed["label"].unique()) < 2:
         undecided = {view: Linear(np.zeros(_WIDTHS[view]), 0.0) for view in VIEWS}
@@ -132,7 +135,7 @@ def co_train(features: DataFrame, training: CoTraining) -> QualityModel:
 def _surest_votes(
     unlabelled: DataFrame, model: QualityModel, quotas: dict[int, int], confidence: float
 ) -> DataFrame:
-    """For each view as ``teacher`` and each ``label``, its quota of the documents it is surest of."""
+    """For each view as ``teacher`` and each ``label``, the documents that it is surest of."""
     judged = materialise(unlabelled.select("identity", model.scores().alias("of")))
 
     def surest(view: str, label: int) -> DataFrame:
@@ -146,7 +149,7 @@ def _surest_votes(
 
 def _fetch(features: DataFrame, chosen: DataFrame) -> pa.Table:
     """The features of a limited choice of documents, once for each row of it, in a fixed order."""
-    rows = features.join(F.broadcast(chosen), "identity").dropDuplicates(chosen.columns)
+    rows = features.join(F.broadcast(chosen.distinct()), "identity").dropDuplicates(chosen.columns)
     return rows.withColumn("order", F.xxhash64(*chosen.columns)).toArrow().sort_by("order")
 
 

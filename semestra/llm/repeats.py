@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from semestra.llm.arrays import bounds_of, ranges, run_bounds
+from semestra.llm.arrays import as_structs, bounds_of, ranges, run_bounds
 from semestra.llm.corpus import identity, pieces, text_function
 from semestra.llm.segments import cut_segments
 from semestra.llm.suffix_array import MAX_BYTES, EnhancedSuffixArray
@@ -77,7 +77,10 @@ def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame
         .withColumn("is_apart", F.coalesce(F.col("origin") > reached, F.lit(True)))
         .withColumn("run", F.count_if("is_apart").over(in_order))
         .groupBy("places", "run")
-        .agg(F.min_by("repeat", "origin").alias("repeat"), (F.max(end) - F.min("origin")).alias("n_bytes"))
+        .agg(
+            F.min_by("repeat", "origin").alias("repeat"),
+            (F.max(end) - F.min("origin")).alias("n_bytes"),
+        )
     )
     groups = attach_per_key(found.drop("n_bytes"), joined.select("repeat", "n_bytes"), ["repeat"])
     return groups.select(F.hex("repeat").alias("group_id"), "n_bytes", "key.doc_id", "start")
@@ -120,13 +123,14 @@ def _occurrences(texts: DataFrame, min_bytes: int, reach: int, report: Report) -
         finer = _occurrences(as_texts, min_bytes, max(reach // 16, 1), report)
         found = found.union(finer.select("key.*", "start", "n_bytes", "repeat"))
     located = suspects.join(materialise(found), ["anchor", "digest"])
-    return located.select("key", (F.col("start") + F.col("offset")).alias("start"), "n_bytes", "repeat")
+    return located.selectExpr("key", "start + offset AS start", "n_bytes", "repeat")
 
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
     """Each different segment with its number of ``copies``, and one place where it can be read."""
     place = F.min(F.struct("key", "start")).alias("place")
-    counted = segments.groupBy("anchor", "digest", "length").agg(F.sum("copies").alias("copies"), place)
+    copies = F.sum("copies").alias("copies")
+    counted = segments.groupBy("anchor", "digest", "length").agg(copies, place)
     return materialise(counted.select("*", "place.*").drop("place"))
 
 
@@ -142,10 +146,12 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
                 whole, owners = rows["text"].to_pylist(), rows["segments"].value_parent_indices()
                 places = (column.to_numpy().tolist() for column in (owners, *wanted.columns[-2:]))
                 parts = [whole[row][start : start + length] for row, start, length in zip(*places)]
-                yield wanted.drop_columns(["start", "length"]).append_column("text", pa.array(parts))
+                described = wanted.drop_columns(["start", "length"])
+                yield described.append_column("text", pa.array(parts))
 
     visited = texts.join(per_text, "key").select("text", "segments")
-    return visited.mapInArrow(read_out, "anchor long, digest long, copies long, crowd long, text binary")
+    schema = "anchor long, digest long, copies long, crowd long, text binary"
+    return visited.mapInArrow(read_out, schema)
 
 
 def _cut(min_bytes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,16 +171,18 @@ def _scan_anchors(
         filled = bounds_of(pc.binary_length(members["text"]).to_numpy())[bounds[:-1]]
         for start, stop in pairwise(bounds[run_bounds(filled // _ARRAY_BYTES)].tolist()):
             shard = members[start:stop]
-            columns = report(EnhancedSuffixArray(shard["text"], shard["copies"].to_numpy() > 1, min_bytes))
+            is_repeated = shard["copies"].to_numpy() > 1
+            columns = report(EnhancedSuffixArray(shard["text"], is_repeated, min_bytes))
             owners = shard.select(["anchor", "digest"]).take(columns.pop("string"))
-            yield pa.record_batch({"anchor": owners["anchor"], "digest": owners["digest"], **columns})
+            yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | columns)
 
 
 def _all_occurrences(array: EnhancedSuffixArray) -> dict:
     """Every occurrence of every maximal repeat, which is named by a hash of its bytes."""
     lengths, firsts, ends = np.array(array.maximal_repeats(), np.int64).reshape(-1, 3).T
     names = [xxh3_128_digest(array.prefix(*repeat)) for repeat in zip(firsts, lengths)]
-    suffixes, repeats = ranges(firsts, ends - firsts), np.repeat(np.arange(len(names)), ends - firsts)
+    suffixes = ranges(firsts, ends - firsts)
+    repeats = np.repeat(np.arange(len(names)), ends - firsts)
     return {
         "string": array.strings[suffixes],
         "offset": array.offsets[suffixes],
@@ -216,4 +224,4 @@ def _cut_out(texts: pa.Array, runs: pa.Array) -> pa.Array:
         firsts, ends = _merged(starts[own], lengths[own])
         spans.append(list(zip(firsts, ends)))
         kept.append(b"".join(text[a:b] for a, b in zip([0, *ends], [*firsts, len(text)])))
-    return pa.StructArray.from_arrays([pa.array(spans, _SPANS_TYPE), pa.array(kept)], ["spans", "kept"])
+    return as_structs(spans=pa.array(spans, _SPANS_TYPE), kept=pa.array(kept))

@@ -38,7 +38,7 @@ def near_duplicate_groups(
     max_distance: int = MAX_DISTANCE,
     grid: Grid = Grid(),
 ) -> DataFrame:
-    """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id that it reaches.
+    """For each row: ``doc_id``, ``fingerprint`` and ``component_id``, the lowest id it reaches.
 
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Repeated
     rows each get a row. A null id links like any other, but names a group only if all are null.

@@ -51,7 +51,7 @@ class EnhancedSuffixArray:
         self._left_changes = bounds_of((left[1:] != left[:-1]) | (left[1:] == _SEPARATOR))
 
     def maximal_repeats(self) -> list[tuple[int, int, int]]:
-        """Each repeat's length and the range of all its suffixes; longer ones before their prefixes."""
+        """Each repeat's length and the range of its suffixes; longer ones before their prefixes."""
         longest_shared = np.maximum(self._common[:-1], self._common[1:])
         leaves = np.flatnonzero(self._is_whole_copy & (self._lengths > longest_shared))
         repeats = [*zip(self._lengths[leaves].tolist(), leaves.tolist(), (leaves + 1).tolist())]

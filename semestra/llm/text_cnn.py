@@ -73,7 +73,7 @@ class TextCnn:
         return pa.array(sigmoid(self._log_odds(pooled).astype(float)))
 
     def _padded_rows(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """The embedding rows of each position, with padding after each text, and the texts' bounds."""
+        """The embedding rows of each position, with padding after each text, and text bounds."""
         keys, word_of = _keys(words, self.design)
         buckets = (keys % self.design.buckets).astype(np.int32)
         known = np.where(self._owners[buckets] == keys, buckets + 1, _UNKNOWN)
@@ -93,7 +93,7 @@ class TextCnn:
             vectors = self._vectors(rows[:, np.arange(first - taps + 1, end)]).T
             shifted = (vectors[:, taps - 1 - back :][:, : end - first] for back in range(taps))
             responses = sum(tap @ window for tap, window in zip(self._filters, shifted))
-            for text in range(np.searchsorted(bounds, first, "right") - 1, bounds.searchsorted(end)):
+            for text in range(bounds.searchsorted(first, "right") - 1, bounds.searchsorted(end)):
                 start = max(bounds[text], first)
                 part = responses[:, start - first : bounds[text + 1] - first]
                 best = part.argmax(axis=1)
@@ -177,16 +177,18 @@ def _context_counts(texts: pa.Array, labels: np.ndarray, design: Design) -> pd.D
 
     Counting contexts rather than texts keeps copied passages from passing for evidence.
     """
-    seen, parts = [np.empty(0, np.uint64)] * 2, []
+    parts = []
     for label in (0, 1):
-        chosen = texts.filter(labels == label)
+        chosen, seen = texts.filter(labels == label), np.empty(0, np.uint64)
         for piece in pieces(chosen):
             keys, word_of = _keys(find_words(chosen[piece]), design)
-            contexts, at = np.unique(ngram_hashes(np.pad(keys[0, word_of], 1), 3), return_index=True)
-            is_new = seen[label].searchsorted(contexts) == seen[label].searchsorted(contexts, "right")
-            seen[label] = np.sort(np.concatenate([seen[label], contexts[is_new]]), kind="stable")
+            with_neighbours = ngram_hashes(np.pad(keys[0, word_of], 1), 3)
+            contexts, at = np.unique(with_neighbours, return_index=True)
+            is_new = seen.searchsorted(contexts) == seen.searchsorted(contexts, "right")
+            seen = np.sort(np.concatenate([seen, contexts[is_new]]), kind="stable")
             counts = np.tile(np.bincount(word_of[at[is_new]], minlength=keys.shape[1]), len(keys))
-            parts.append(pd.DataFrame({"contexts": counts, "positive": counts * label}, keys.ravel()))
+            columns = {"contexts": counts, "positive": counts * label}
+            parts.append(pd.DataFrame(columns, index=keys.ravel()))
     return pd.concat(parts).groupby(level=0).sum()
 
 

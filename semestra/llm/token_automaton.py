@@ -90,7 +90,7 @@ class TokenAutomaton:
         return longest
 
     def _index_spellings(self, merges: Merges) -> None:
-        """A trie of the labels' spellings, and for each label the longest one that it starts with."""
+        """A trie of the labels' spellings, and for each label the longest one it starts with."""
         spellings = [(token,) for token in range(self._size)]
         for left, right, merged in merges:
             spellings[merged] = spellings[left] + spellings[right]

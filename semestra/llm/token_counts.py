@@ -18,7 +18,7 @@ _BAND_LENGTHS = 1024
 
 
 def length_histogram(documents: DataFrame, tokenizer: BpeTokenizer) -> DataFrame:
-    """The ``histogram_of`` all rows' lengths. A null text has no tokens; repeated rows all count."""
+    """The ``histogram_of`` all rows' lengths. A null text has no tokens; repeats all count."""
     return histogram_of(documents.select(tokenizer.count("text").alias("n_tokens")))
 
 

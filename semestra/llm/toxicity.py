@@ -72,13 +72,15 @@ def language_thresholds(scored: DataFrame) -> DataFrame:
     Thresholds are whole hundredths. Of equally good ones, that nearest the default is taken.
     """
     level = F.least(F.floor(F.col("score") * _LEVELS), F.lit(_LEVELS - 1)).alias("level")
-    histogram = scored.groupBy("lang", level).agg(F.count("*").alias("all"), F.sum("label").alias("toxic"))
+    counts = F.count("*").alias("all"), F.sum("label").alias("toxic")
+    histogram = scored.groupBy("lang", level).agg(*counts)
     language = Window.partitionBy("lang")
     downwards = language.orderBy(F.desc("level"))
     toxic, everything = F.sum("toxic").over(language), F.sum("all").over(language)
     # Every threshold down to just above the next occupied level flags the same documents.
     lowest_equivalent = F.lead("level", default=-1).over(downwards) + 1
-    nearest = F.least("level", F.greatest(lowest_equivalent, F.lit(round(DEFAULT_THRESHOLD * _LEVELS))))
+    default_level = F.lit(round(DEFAULT_THRESHOLD * _LEVELS))
+    nearest = F.least("level", F.greatest(lowest_equivalent, default_level))
     options = histogram.select(
         "lang",
         (nearest / _LEVELS).alias("threshold"),
@@ -90,7 +92,7 @@ def language_thresholds(scored: DataFrame) -> DataFrame:
 
 
 def _training_sample(documents: DataFrame, labels: DataFrame, sample: Sample) -> DataFrame:
-    """The ``identity``, ``label`` and random ``lot`` of the documents to train on; one of equal texts."""
+    """The ``identity``, ``label`` and random ``lot`` of each different text to train on."""
     size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("size")
     eligible = (
         documents.select("doc_id", identity().alias("identity"), size)
@@ -102,4 +104,5 @@ def _training_sample(documents: DataFrame, labels: DataFrame, sample: Sample) ->
     first = first_per_group(eligible, ["lot"], ["doc_id"]).orderBy("lot")
     filled = F.sum("size").over(Window.orderBy("lot"))
     within = first.limit(sample.max_documents).withColumn("filled", filled)
-    return materialise(within.where(F.col("filled") <= sample.max_bytes).select("identity", "label", "lot"))
+    affordable = within.where(F.col("filled") <= sample.max_bytes)
+    return materialise(affordable.select("identity", "label", "lot"))

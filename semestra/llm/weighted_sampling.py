@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 SAMPLES = 48
 
 # The least key is exponential with the total weight as its rate. So a key above this number over
-# the total weight wins with a chance of 4e-18, far below that of a collision of two samples' hashes.
+# the total weight wins with a chance of 4e-18, far below that of two samples' hashes colliding.
 _HOPELESS = 40.0
 
 

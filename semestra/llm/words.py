@@ -45,7 +45,8 @@ class Words(NamedTuple):
         ends = self.starts
         for _ in range(characters):
             lead = self.data[ends]
-            ends = np.minimum(ends + 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0), self.ends)
+            width = 1 + (lead >= 0xC0) + (lead >= 0xE0) + (lead >= 0xF0)
+            ends = np.minimum(ends + width, self.ends)
         return self._replace(ends=ends)
 
     def spelt(self, chosen: slice | np.ndarray) -> list[bytes]:

@@ -156,7 +156,7 @@ def test_the_quality_filter_keeps_good_rows_with_all_their_columns(spark, dice,
 
 def test_without_labels_or_documents_nothing_is_learnt(spark, no_documents):
     documents, no_labels = documents_of(spark, ["some text", None]), labels_of(spark, [])
-    assert [row.score for row in toxicity.toxicity_scores(documents, no_labels).collect()] == [0.5] * 2
+    assert {row.score for row in toxicity.toxicity_scores(documents, no_labels).collect()} == {0.5}
     assert [row.doc_id for row in quality.drop_low_quality(documents, no_labels).collect()] == [0]
     labels = labels_of(spark, [(0, 0), (1, 1)])
     assert toxicity.toxicity_scores(no_documents, labels).collect() == []

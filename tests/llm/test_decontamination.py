@@ -35,7 +35,7 @@ def best_similarity(text, item):
     if len(item) >= 5 and not wanted & shingles(words):
         return 0
     windows = (shingles(words[at : at + len(item)]) for at in range(len(words)))
-    return max(((wanted & found).total() / (wanted | found).total() for found in windows), default=0)
+    return max(((wanted & one).total() / (wanted | one).total() for one in windows), default=0)
 
 
 @pytest.fixture

@@ -74,7 +74,9 @@ def test_revealing_terms_are_generalised_or_removed(spark, rows, nothing_is_smal
         None: f"[EMAIL] Kow… [REMOVED]{' to' * 30} [REMOVED]",
         103: "Chance [IP] [PHONE]",
     }
-    expected = [document(row[0], changed[row[0]]) if plain_identifiers(row[1]) else row for row in rows]
+    expected = [
+        document(row[0], changed[row[0]]) if plain_identifiers(row[1]) else row for row in rows
+    ]
     found = pii.sanitise(with_clashing_columns(table_of(spark, rows)))
     assert found.dtypes == with_clashing_columns(table_of(spark, rows)).dtypes
     assert_same_rows(found.collect(), extended(expected))

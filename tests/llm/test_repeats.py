@@ -13,7 +13,14 @@ from hypothesis import strategies as st
 from semestra.llm import queries, repeats
 from semestra.llm.segments import cut_segments
 from semestra.llm.suffix_array import EnhancedSuffixArray
-from tests.llm.samples import document, documents_of, odd_rows, prose, table_of, with_clashing_columns
+from tests.llm.samples import (
+    document,
+    documents_of,
+    odd_rows,
+    prose,
+    table_of,
+    with_clashing_columns,
+)
 from tests.support import assert_same_rows, fetch
 
 STRINGS = st.lists(st.text("ab\n", min_size=3, max_size=40).map(str.encode), min_size=1, max_size=5)

@@ -72,7 +72,7 @@ def test_the_query_equals_brute_force_on_the_sample(spark, sample_dir):
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark, rows, nothing_is_small):
     kept = simhash.drop_near_duplicates(with_clashing_columns(table_of(spark, rows)))
-    firsts = {row for row, (doc_id, _, first) in zip(rows, expected_groups(rows)) if doc_id == first}
+    firsts = {row for row, (*_, first) in zip(rows, expected_groups(rows)) if row[0] == first}
     assert_same_rows(kept.collect(), extended(firsts))
 
 
@@ -95,7 +95,7 @@ def test_a_point_holds_the_bit_count_of_each_segment(spark, dice, segment_bits):
 def test_the_grid_join_loses_no_link_in_crowded_cells(spark, dice, monkeypatch, layout):
     monkeypatch.setattr(popcount_grid, "STRIPE_POINTS", 16)
     centres = [dice.getrandbits(64) for _ in range(100)] + [dice.getrandbits(64)] * 100
-    flips = (sum(1 << bit for bit in dice.sample(range(64), dice.choice([2, 3]))) for _ in range(600))
+    flips = (sum(1 << bit for bit in dice.sample(range(64), 2 + n % 7 % 2)) for n in range(600))
     values = {signed(centre ^ flip) for centre, flip in zip(centres * 3, flips)}
     table = materialise(small_table(spark, [[value] for value in values], "fingerprint bigint"))
     links = popcount_grid.spanning_links(table, 4, popcount_grid.Grid(*layout)).collect()
