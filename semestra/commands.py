@@ -129,7 +129,7 @@ def deliver_performance_mart(spark: SparkSession, data: str) -> None:
 
 
 def weekly_cycle(files: str, target: Namespace) -> None:
-    """Load weekly export files into the cleaned portal tables, and update both marts beside them."""
+    """Load weekly export files into the cleaned log table, and update both marts beside it."""
     cycle.run_week(target, read_lines(target.spark, files))
     show(performance.category_totals(target.read(performance.TABLE)))
 

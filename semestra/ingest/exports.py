@@ -60,7 +60,8 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*map(F.length, _TEXTS)) > MAX_TEXT_LENGTH, TOO_LONG)
         .otherwise(LOADED)
     )
-    values = (field_value(F.get("fields", n)).alias(name) for n, name in enumerate(LOG_EXPORT.names))
+    places = enumerate(LOG_EXPORT.names)
+    values = (field_value(F.get("fields", place)).alias(name) for place, name in places)
     split = lines.withColumn("fields", raw_fields(line)).select(
         *lines.columns, F.inline(F.array(F.struct(*values)))
     )

@@ -107,7 +107,7 @@ def _train_and_save(
     Early in the term there may be no two different outcomes to learn from. Only then is one idle
     student at each end of the scale added, which gives a neutral model.
     """
-    graded = examples.where("NOT held_out AND final_grade IS NOT NULL").select("final_grade", "early")
+    graded = examples.where("NOT held_out").select("final_grade", "early").dropna()
     if not graded.agg(F.min(label) != F.max(label)).first()[0]:
         idle = [[grade, [0.0] * FEATURE_COUNT] for grade in (FAIL, EXCELLENT)]
         graded = graded.union(small_table(target.spark, idle, "grade int, early array<double>"))

@@ -89,7 +89,9 @@ def _informative(people: DataFrame) -> DataFrame:
     return materialise(people).where(F.size("visible") > 0)
 
 
-def _fit_and_suggest(graph: SkillGraph, people: DataFrame, target: Namespace, size: int) -> DataFrame:
+def _fit_and_suggest(
+    graph: SkillGraph, people: DataFrame, target: Namespace, size: int
+) -> DataFrame:
     items = materialise(item_shares(people, graph.read(model.KNOWLEDGE.table)))
     target.publish(replace={ITEMS: items, ASSOCIATIONS: associations(people, items)})
     return _best_items(people, items, target.read(ASSOCIATIONS), size)

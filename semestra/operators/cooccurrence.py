@@ -52,8 +52,9 @@ def similar_items(memberships: DataFrame, group: str, item: str, threshold: Frac
     exposed = wide.where(reaches_share(F.col("entry.wide"), F.col("entry.groups"), threshold))
     through_wide = _count_together(exposed, group, "entry")
     rosters = narrow.groupBy(group).agg(F.sort_array(F.collect_list("entry")).alias("items"))
+    smaller = F.col("low.groups")
     proposed = (
-        _within_tiles(rosters, lambda high: reaches_share(F.col("low.groups"), high.groups, threshold))
+        _within_tiles(rosters, lambda high: reaches_share(smaller, high.groups, threshold))
         .unionByName(through_wide.select("low", "high", F.lit(0).alias("weight")))
         .groupBy("low", "high")
         .agg(F.sum("weight").alias("narrow"))

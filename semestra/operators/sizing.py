@@ -56,7 +56,8 @@ def _bytes_of(value: Column, kind: DataType) -> Column:
     if isinstance(kind, StructType):
         return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, ArrayType):
-        total = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, kind.elementType))
+        element = kind.elementType
+        total = F.aggregate(value, slot, lambda size, item: size + _bytes_of(item, element))
         return F.coalesce(total, slot)
     if isinstance(kind, StringType | BinaryType):
         return slot + F.coalesce(F.octet_length(value), F.lit(0))

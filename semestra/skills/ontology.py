@@ -129,7 +129,8 @@ def _node_statements(node: NodeKind, rows: DataFrame, base: str) -> DataFrame:
 
 def _link_statements(link: LinkKind, pairs: DataFrame, base: str) -> DataFrame:
     subject, value = _individual(link.subject, base), _individual(link.object, base)
-    return pairs.select(F.concat(subject, F.lit(f" <{base}{LINK_TERMS[link]}> "), value, F.lit(" .")))
+    predicate = F.lit(f" <{base}{LINK_TERMS[link]}> ")
+    return pairs.select(F.concat(subject, predicate, value, F.lit(" .")))
 
 
 def _individual(node: NodeKind, base: str) -> Column:

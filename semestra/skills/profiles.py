@@ -66,7 +66,7 @@ def named_gaps(graph: SkillGraph, holders: DataFrame, link: LinkKind) -> DataFra
     held, names = f"{link.object.kind}_ids", f"{link.object.kind}_names"
     rules = materialise(requirement_lists(graph, link).withColumnRenamed(held, "required"))
     gaps = shortfalls(holders.select("employee_id", "full_name", held), held, rules)
-    lacking = F.filter(names, lambda _, place: F.array_contains("missing", F.get("required", place)))
+    lacking = F.filter(names, lambda _, at: F.array_contains("missing", F.get("required", at)))
     return gaps.select(
         "employee_id",
         model.EMPLOYEE.label().alias("full_name"),

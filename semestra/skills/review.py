@@ -52,7 +52,8 @@ def summary(reports: Namespace) -> DataFrame:
         F.size("competency_names").alias("competencies"),
         F.size("position_names").alias("positions"),
     )
-    before = reports.read(KNOWLEDGE_MAP).selectExpr("employee_id", "knowledge_count AS known_before")
+    known_before = F.col("knowledge_count").alias("known_before")
+    before = reports.read(KNOWLEDGE_MAP).select("employee_id", known_before)
     gaps = {"knowledge_gaps": COMPETENCY_GAPS, "competency_gaps": POSITION_GAPS}
     return reduce(
         lambda rows, name: rows.join(lacking(gaps[name], name), "employee_id", "left"),

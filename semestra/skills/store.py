@@ -49,7 +49,8 @@ def import_files(folder: str, target: Namespace) -> None:
     A requirement with a null or unknown id is an error: it is logged and quarantined. Unknown
     knowledge of an employee is merely skipped.
     """
-    graph = SkillGraph(side_by_side(target.spark, partial(read_file, target.spark, folder), FILES).get)
+    tables = side_by_side(target.spark, partial(read_file, target.spark, folder), FILES)
+    graph = SkillGraph(tables.__getitem__)
     broken = [
         _link_rows(link, absent_from(graph.requirements(link), graph.read(link.table), link.ends))
         for link in model.REQUIREMENTS

@@ -78,7 +78,9 @@ def _layouts(lines: DataFrame, needed: str, ignore_case: bool) -> list:
     return (
         lines.withColumn("serial", F.when(is_first_block, F.monotonically_increasing_id()))
         .groupBy("file", F.when(holds_name, line).alias("header"))
-        .agg(F.min("serial").alias("serial"), F.max(_flips()).alias("flips"), F.count("*").alias("n"))
+        .agg(
+            F.min("serial").alias("serial"), F.max(_flips()).alias("flips"), F.count("*").alias("n")
+        )
         .groupBy("file")
         .agg(F.min_by("header", "serial").alias("header"), needs_order.alias("needs_order"))
         .groupBy("header", "needs_order")

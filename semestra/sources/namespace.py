@@ -185,7 +185,8 @@ class Namespace:
         if partition_by is None:
             rows.write.parquet(path)
             return _Table(schema, [folder])
-        rows.withColumn("partition", rows[partition_by]).write.parquet(path, partitionBy="partition")
+        marked = rows.withColumn("partition", rows[partition_by])
+        marked.write.parquet(path, partitionBy="partition")
         parts = files.matching(self.spark, f"{path}{_PARTITION}*")
         return _Table(schema, [part.removeprefix(f"{self.location}/") for part in parts])
 

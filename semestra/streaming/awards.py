@@ -60,6 +60,6 @@ def _starting_point(graph: SkillGraph) -> Tables:
     required = F.posexplode("required").alias("slot", "knowledge_id")
     return {
         STAFF: people.select("employee_id"),
-        KNOWN_BEFORE: people.select("employee_id", F.explode("knowledge_ids").alias("knowledge_id")),
+        KNOWN_BEFORE: people.selectExpr("employee_id", "explode(knowledge_ids) AS knowledge_id"),
         REQUIRED_ITEMS: rules.select("competency_id", F.size("required").alias("needed"), required),
     }

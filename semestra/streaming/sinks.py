@@ -78,7 +78,9 @@ def combined(key: Sequence[str], aggregate: Callable) -> Callable[[DataFrame], D
     return fold
 
 
-def append_unseen(target: Namespace, name: str, batch: DataFrame, period: str, batch_no: int) -> None:
+def append_unseen(
+    target: Namespace, name: str, batch: DataFrame, period: str, batch_no: int
+) -> None:
     """Append each row of a batch that the table does not hold yet, once, with the ``batch_no``.
 
     Copies combine before the shuffle, and only stored rows of the batch's periods are compared.

@@ -168,7 +168,9 @@ def test_components_follow_long_chains_and_large_stars(spark, dice):
     assert_same_rows(roots.collect(), [*expected.items(), (-1, -2)])
 
 
-@pytest.mark.parametrize("hashes_per_band", [similarity.HASHES_PER_BAND, 1], ids=["usual", "crowded"])
+@pytest.mark.parametrize(
+    "hashes_per_band", [similarity.HASHES_PER_BAND, 1], ids=["usual", "crowded"]
+)
 def test_partners_are_found_across_the_tiles_of_a_bucket(spark, dice, monkeypatch, hashes_per_band):
     monkeypatch.setattr(similarity, "TILE_SETS", 1)
     threshold = Fraction(3, 5)

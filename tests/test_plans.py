@@ -64,7 +64,8 @@ def test_filters_and_columns_reach_the_scan(spark, plan_of, sample_dir):
 
 
 def test_the_nearest_position_is_chosen_without_a_sort(spark, plan_of, sample_dir):
-    assert not re.search(r"Window|\bSort\b", plan_of(skills.nearest_position_plan(spark, sample_dir)))
+    plan = plan_of(skills.nearest_position_plan(spark, sample_dir))
+    assert not re.search(r"Window|\bSort\b", plan)
 
 
 def test_a_dictionary_is_broadcast_only_while_it_is_small(spark, plan_of, sample_dir, request):
