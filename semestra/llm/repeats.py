@@ -1,44 +1,21 @@
-"""Long repeated passages of a corpus, from suffix arrays (after Lee et al., 2022).
-
-One suffix array of a whole corpus fits no machine, so it is sharded. Suffixes with a long common
-prefix share an anchor (see ``segments``), and each task builds the enhanced suffix array of the
-segments of its anchors, and scans it for maximal repeats with all their occurrences.
-
-Only segments whose anchor recurs are ever moved, and equal ones once. If an anchor has too many
-different segments for one array, those are treated as texts and cut again, at finer anchors.
-"""
-
-from collections.abc import Callable, Iterator
-from functools import partial
-from itertools import pairwise
+"""Removing the long passages that a corpus repeats (after Lee et al., 2022)."""
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_128_digest
 
-from semestra.llm.arrays import as_structs, bounds_of, ranges, run_bounds
-from semestra.llm.corpus import identity, pieces, text_function
-from semestra.llm.segments import cut_segments
-from semestra.llm.suffix_array import MAX_BYTES, EnhancedSuffixArray
-from semestra.operators.joins import attach_per_key
-from semestra.sources.scratch import materialise, materialise_observing
+from semestra.llm.arrays import as_structs, bounds_of
+from semestra.llm.corpus import identity, text_function
+from semestra.llm.repeat_search import find_repeats
+from semestra.llm.suffix_array import EnhancedSuffixArray
 
 MIN_BYTES = 400
 
-# An anchor with more text is crowded. Others share an array up to about the second size.
-ANCHOR_BYTES = MAX_BYTES // 2
-_ARRAY_BYTES = 2**15
-
-_SEGMENTS = "copies long, start long, length long, anchor long, digest long, may_recur boolean"
-_FOUND = "anchor long, digest long, offset long, n_bytes long, repeat binary"
 _REMOVAL = "spans array<struct<start: long, end: long>>, kept binary"
 _SPANS_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
 
-Report = Callable[[EnhancedSuffixArray], dict]
-
 
 def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """For each row: ``doc_id``, ``n_bytes``, the ``spans`` removed, and the bytes ``kept``.
@@ -47,7 +24,7 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     any row, its own included. No occurrence is spared, so repeated rows remove each other. A null
     text is empty. Spans are maximal, and may split a character.
     """
-    covered = _occurrences(_texts_of(documents), min_bytes, _first_reach(min_bytes), _coverage)
+    covered = find_repeats(documents, min_bytes, _coverage)
     runs = F.sort_array(F.collect_set(F.struct("start", "n_bytes"))).alias("runs")
     keyed = documents.select("doc_id", "text", identity().alias("key"))
     marked = keyed.join(covered.groupBy("key").agg(runs), "key", "left")
@@ -57,140 +34,6 @@ def remove_repeats(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFram
     return marked.select("doc_id", n_bytes, removal).select("doc_id", "n_bytes", "removal.*")
 
 
-def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
-    """Every occurrence of each repeat: ``group_id``, ``n_bytes``, ``doc_id`` and ``start``.
-
-    A long repeat is found in overlapping parts, which are joined where they occur in the same
-    places. Groups are thus maximal, except that a repeat is reported as two if a much longer
-    passage than ``min_bytes`` in its middle has more occurrences; that is a group of its own.
-    """
-    found = _occurrences(_texts_of(documents), min_bytes, _first_reach(min_bytes), _all_occurrences)
-    found = materialise(found)
-    origins = found.groupBy("repeat").agg(F.min("start").alias("origin"))
-    place = F.xxhash64("key", F.col("start") - F.col("origin")).cast("decimal(38,0)")
-    parts = attach_per_key(found, origins, ["repeat"]).groupBy("repeat", "origin", "n_bytes")
-    in_order = Window.partitionBy("places").orderBy("origin")
-    end = F.col("origin") + F.col("n_bytes")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (
-        parts.agg(F.sum(place).alias("places"))
-        .withColumn("is_apart", F.coalesce(F.col("origin") > reached, F.lit(True)))
-        .withColumn("run", F.count_if("is_apart").over(in_order))
-        .groupBy("places", "run")
-        .agg(
-            F.min_by("repeat", "origin").alias("repeat"),
-            (F.max(end) - F.min("origin")).alias("n_bytes"),
-        )
-    )
-    groups = attach_per_key(found.drop("n_bytes"), joined.select("repeat", "n_bytes"), ["repeat"])
-    return groups.select(F.hex("repeat").alias("group_id"), "n_bytes", "key.doc_id", "start")
-
-
-def _texts_of(documents: DataFrame) -> DataFrame:
-    text = F.col("text").cast("binary")
-    return documents.select(identity().alias("key"), F.lit(1).cast("bigint").alias("copies"), text)
-
-
-def _first_reach(min_bytes: int) -> int:
-    """Anchors of a third of the length are too long to be common, yet make few segments."""
-    return max(2 * min_bytes // 3, 1)
-
-
-def _occurrences(texts: DataFrame, min_bytes: int, reach: int, report: Report) -> DataFrame:
-    """For texts (``key``, ``copies``, ``text``), what ``report`` tells of their repeats.
-
-    The result has ``key``, ``start``, ``n_bytes`` and ``repeat``.
-    """
-    schema = f"key {texts.schema['key'].dataType.simpleString()}, {_SEGMENTS}"
-    segments = materialise(texts.mapInArrow(partial(_cut, min_bytes, reach), schema))
-    recurs = ((F.sum("copies") > 1) | F.max("may_recur")).alias("recurs")
-    recurring = segments.groupBy("anchor").agg(recurs).where("recurs").select("anchor")
-    suspects = materialise(attach_per_key(segments, recurring, ["anchor"]))
-
-    variants = _distinct_segments(suspects)
-    sizes = variants.groupBy("anchor").agg(F.sum(F.col("length") + 1).alias("crowd"))
-    crowds = sizes.where((F.col("crowd") > ANCHOR_BYTES) & F.lit(reach > 1))
-    wanted = attach_per_key(variants, crowds, ["anchor"], "left")
-    fetched, seen = materialise_observing(_with_text(wanted, texts), crowded=F.count("crowd"))
-
-    members = F.collect_list(F.struct("anchor", "digest", "copies", "text")).alias("members")
-    anchors = fetched.where("crowd IS NULL").groupBy("anchor").agg(members)
-    found = anchors.mapInArrow(partial(_scan_anchors, min_bytes, report), _FOUND)
-    if seen["crowded"]:
-        as_texts = fetched.where("crowd IS NOT NULL").select(
-            F.struct("anchor", "digest").alias("key"), "copies", "text"
-        )
-        finer = _occurrences(as_texts, min_bytes, max(reach // 16, 1), report)
-        found = found.union(finer.select("key.*", "start", "n_bytes", "repeat"))
-    located = suspects.join(materialise(found), ["anchor", "digest"])
-    return located.selectExpr("key", "start + offset AS start", "n_bytes", "repeat")
-
-
-def _distinct_segments(segments: DataFrame) -> DataFrame:
-    """Each different segment with its number of ``copies``, and one place where it can be read."""
-    place = F.min(F.struct("key", "start")).alias("place")
-    copies = F.sum("copies").alias("copies")
-    counted = segments.groupBy("anchor", "digest", "length").agg(copies, place)
-    return materialise(counted.select("*", "place.*").drop("place"))
-
-
-def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
-    """Read the segments out of their texts, in one visit to each text."""
-    fields = F.struct("anchor", "digest", "copies", "crowd", "start", "length")
-    per_text = segments.groupBy("key").agg(F.collect_list(fields).alias("segments"))
-
-    def read_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for rows in map(batch.__getitem__, pieces(batch["text"])):
-                wanted = pa.RecordBatch.from_struct_array(rows["segments"].flatten())
-                whole, owners = rows["text"].to_pylist(), rows["segments"].value_parent_indices()
-                places = (column.to_numpy().tolist() for column in (owners, *wanted.columns[-2:]))
-                parts = [whole[row][start : start + length] for row, start, length in zip(*places)]
-                described = wanted.drop_columns(["start", "length"])
-                yield described.append_column("text", pa.array(parts))
-
-    visited = texts.join(per_text, "key").select("text", "segments")
-    schema = "anchor long, digest long, copies long, crowd long, text binary"
-    return visited.mapInArrow(read_out, schema)
-
-
-def _cut(min_bytes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in map(batch.__getitem__, pieces(batch["text"], 2**17)):
-            columns = cut_segments(rows["text"], min_bytes, reach)
-            owners = rows.select(["key", "copies"]).take(columns.pop("row"))
-            yield pa.record_batch({"key": owners["key"], "copies": owners["copies"], **columns})
-
-
-def _scan_anchors(
-    min_bytes: int, report: Report, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        members = pa.RecordBatch.from_struct_array(batch["members"].flatten())
-        bounds = bounds_of(batch["members"].value_lengths().to_numpy())
-        filled = bounds_of(pc.binary_length(members["text"]).to_numpy())[bounds[:-1]]
-        for start, stop in pairwise(bounds[run_bounds(filled // _ARRAY_BYTES)].tolist()):
-            shard = members[start:stop]
-            is_repeated = shard["copies"].to_numpy() > 1
-            columns = report(EnhancedSuffixArray(shard["text"], is_repeated, min_bytes))
-            owners = shard.select(["anchor", "digest"]).take(columns.pop("string"))
-            yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | columns)
-
-
-def _all_occurrences(array: EnhancedSuffixArray) -> dict:
-    """Every occurrence of every maximal repeat, which is named by a hash of its bytes."""
-    lengths, firsts, ends = np.array(array.maximal_repeats(), np.int64).reshape(-1, 3).T
-    names = [xxh3_128_digest(array.prefix(*repeat)) for repeat in zip(firsts, lengths)]
-    suffixes = ranges(firsts, ends - firsts)
-    repeats = np.repeat(np.arange(len(names)), ends - firsts)
-    return {
-        "string": array.strings[suffixes],
-        "offset": array.offsets[suffixes],
-        "n_bytes": lengths[repeats],
-        "repeat": pa.array(names, pa.binary()).take(repeats),
-    }
-
-
 def _coverage(array: EnhancedSuffixArray) -> dict:
     """The runs of bytes that the occurrences of the maximal repeats cover in each string."""
     longest = np.zeros(len(array.strings), np.int64)

@@ -10,7 +10,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from semestra.llm import queries, repeats
+from semestra.llm import queries, repeat_search, repeats
+from semestra.llm.repeat_groups import repeat_groups
 from semestra.llm.segments import cut_segments
 from semestra.llm.suffix_array import EnhancedSuffixArray
 from tests.llm.samples import (
@@ -87,7 +88,7 @@ def test_each_window_lies_in_one_segment_whose_anchor_it_decides(strings, size,
 def test_removal_equals_brute_force_also_under_crowded_anchors(
     spark, dice, monkeypatch, size, anchor_bytes
 ):
-    monkeypatch.setattr(repeats, "ANCHOR_BYTES", anchor_bytes)
+    monkeypatch.setattr(repeat_search, "ANCHOR_BYTES", anchor_bytes)
     passage, exact = prose(dice, 150), "".join(dice.choices("abcdef", k=2 * size))
     edited = [passage.replace(dice.choice(passage.split()), f"{n}", 1) for n in range(20)]
     texts = [
@@ -108,7 +109,7 @@ def test_groups_are_whole_and_list_all_occurrences(spark, dice):
     shared, sequel = ("".join(dice.choices("abcdef", k=size)) for size in (1500, 700))
     texts = [f"1{shared}{sequel}1", f"22{shared}{sequel}2", f"333{shared}3 4{shared}", "alone"]
     groups = defaultdict(set)
-    for group_id, *occurrence in repeats.repeat_groups(documents_of(spark, texts)).collect():
+    for group_id, *occurrence in repeat_groups(documents_of(spark, texts)).collect():
         groups[group_id].add(tuple(occurrence))
     assert sorted(groups.values(), key=len) == [
         {(2200, 0, 1), (2200, 1, 2)},
