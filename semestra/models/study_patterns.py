@@ -63,7 +63,8 @@ def _fit(vectors: DataFrame, patterns: int, cost_to_beat: float) -> KMeansModel:
     models = []
     for seed in range(1, MAX_STARTS + 1):
         k_means = KMeans(k=patterns, predictionCol="cluster", maxIter=60, tol=5e-4, seed=seed)
-        models.append(k_means.fit(vectors))
+        # The block solver fails if there are fewer different profiles than patterns.
+        models.append(k_means.setSolver("row").fit(vectors))
         if _cost(models[-1]) <= cost_to_beat:
             return models[-1]
     best = min(models, key=_cost)

@@ -136,6 +136,7 @@ def test_a_late_edit_moves_an_award_earlier(spark, feed, crash, namespace, tmp_p
         feed(job, "skill_edits", lesson | {"edited_at": datetime(2025, month, 1)})
         return rows_of(awards.AWARDS.read(namespace))
 
+    assert learn(1, month=2) == []
     crash(lambda: learn(2, month=4))
     assert learn(3, month=6) == [(5, 7, 2, datetime(2025, 6, 1))]
     assert learn(3, month=3) == [(5, 7, 2, datetime(2025, 4, 1))]
