@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from semestra.llm.arrays import bounds_of, run_bounds
+from semestra.llm.arrays import bounds_of, owners, run_bounds
 from semestra.llm.corpus import identity, pieces
 from semestra.llm.segments import cut_segments
 from semestra.llm.suffix_array import MAX_BYTES, EnhancedSuffixArray
@@ -90,9 +90,10 @@ def _with_text(segments: DataFrame, texts: DataFrame) -> DataFrame:
         for batch in batches:
             for rows in map(batch.__getitem__, pieces(batch["text"])):
                 wanted = pa.RecordBatch.from_struct_array(rows["segments"].flatten())
-                whole, owners = rows["text"].to_pylist(), rows["segments"].value_parent_indices()
-                places = (column.to_numpy().tolist() for column in (owners, *wanted.columns[-2:]))
-                parts = [whole[row][start : start + length] for row, start, length in zip(*places)]
+                whole = rows["text"].to_pylist()
+                row_of = owners(rows["segments"].value_lengths().to_numpy())
+                places = zip(row_of, wanted["start"].to_numpy(), wanted["length"].to_numpy())
+                parts = [whole[row][start : start + length] for row, start, length in places]
                 described = wanted.drop_columns(["start", "length"])
                 yield described.append_column("text", pa.array(parts))
 
@@ -105,8 +106,7 @@ def _cut(min_bytes: int, reach: int, batches: Iterator[pa.RecordBatch]) -> Itera
     for batch in batches:
         for rows in map(batch.__getitem__, pieces(batch["text"], 2**17)):
             columns = cut_segments(rows["text"], min_bytes, reach)
-            owners = rows.select(["key", "copies"]).take(columns.pop("row"))
-            yield pa.record_batch({"key": owners["key"], "copies": owners["copies"], **columns})
+            yield _with_columns(rows.select(["key", "copies"]).take(columns.pop("row")), columns)
 
 
 def _scan_anchors(
@@ -120,5 +120,9 @@ def _scan_anchors(
             shard = members[start:stop]
             is_repeated = shard["copies"].to_numpy() > 1
             columns = report(EnhancedSuffixArray(shard["text"], is_repeated, min_bytes))
-            owners = shard.select(["anchor", "digest"]).take(columns.pop("string"))
-            yield pa.record_batch(dict(zip(owners.column_names, owners.columns)) | columns)
+            names = shard.select(["anchor", "digest"]).take(columns.pop("string"))
+            yield _with_columns(names, columns)
+
+
+def _with_columns(rows: pa.RecordBatch, columns: dict) -> pa.RecordBatch:
+    return pa.record_batch(dict(zip(rows.column_names, rows.columns)) | columns)
