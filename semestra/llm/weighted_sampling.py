@@ -27,21 +27,40 @@ def signatures(
     Terms are the lower-cased pieces between white space, and one that occurs n times weighs
     1 + ln n. A null or blank text has the empty term, so such texts equal each other.
     """
-    owner = F.struct(*keys, F.xxhash64("text").alias("text_hash")).alias("owner")
-    terms = _weighted_terms(documents.select(owner, "text"))
-    named = terms.select("owner.*", "term", "weight", "least_total")
-    return weighted_signatures(named, [*keys, "text_hash"], samples).drop("text_hash")
+    terms = _weighted_terms(documents.select(*keys, "text", F.xxhash64("text").alias("text_hash")))
+    return weighted_signatures(terms, [*keys, "text_hash"], samples).drop("text_hash")
 
 
 def weighted_signatures(terms: DataFrame, keys: Sequence[str], samples: int = SAMPLES) -> DataFrame:
     """The ``signature`` of each group of rows with a ``term`` and its positive ``weight``.
 
-    Minima combine before the shuffle, so a group sends one row however many terms it has. A column
+    Only a group's winners are shuffled, and nothing if the rows are partitioned by a key. A column
     ``least_total``, which the group's weights add up to at least, saves most of the work.
+
+    From uniform u, v, x and y, take r = -ln(u v), b = -ln(u) / r and c = -ln(x y). The key is then
+    c v (u v)^t, and t is 0 whenever 1 <= w < 1 / v. Since c > 1 - x y and (u v)^t >= u / w, most
+    draws are seen to be hopeless without any logarithm.
     """
-    total = F.col("least_total") if "least_total" in terms.columns else F.col("weight")
-    seeded = terms.withColumns({"seed": F.xxhash64("term"), "hopeless": _HOPELESS / total})
-    return seeded.groupBy(*keys).agg(F.array(*map(_sample, range(samples))).alias("signature"))
+    weight, draw, u, v, xy, level = map(F.col, ("weight", "draw", "u", "v", "xy", "level"))
+    total = F.col("least_total") if "least_total" in terms.columns else weight
+    is_lowest = (weight >= 1) & (weight * v < 1)
+    any_level = F.floor(F.log(u / weight) / F.log(u * v))
+    least_key = (1 - xy) * v * F.when(is_lowest, 1.0).otherwise(u / weight)
+    key = -F.log(xy) * v * F.when(level == 0, 1.0).otherwise(F.pow(u * v, level))
+    winners = (
+        terms.select(*keys, weight, F.xxhash64("term").alias("seed"), total.alias("total"))
+        .withColumn("sample", F.explode(F.sequence(F.lit(1), F.lit(samples))))
+        .withColumn("draw", F.xxhash64(F.col("seed").bitwiseXOR(F.col("sample"))))
+        .withColumn("v", _uniform(draw, 0, 30))
+        .withColumn("xy", _uniform(draw, 30, 17) * _uniform(draw, 47, 17))
+        .withColumn("u", _uniform(F.xxhash64(draw), 0, 32))
+        .where(least_key * F.col("total") < _HOPELESS)
+        .withColumn("level", F.when(is_lowest, 0).otherwise(any_level))
+        .groupBy(*keys, "sample")
+        .agg(F.min_by(F.hash("seed", level), key).alias("winner"))
+    )
+    in_order = F.sort_array(F.collect_list(F.struct("sample", "winner")))
+    return winners.groupBy(*keys).agg(in_order["winner"].alias("signature"))
 
 
 def likeness(one: Column | str, other: Column | str) -> Column:
@@ -73,27 +92,10 @@ def _weighted_terms(documents: DataFrame) -> DataFrame:
         documents.withColumn("hashes", F.sort_array(F.transform(words, lambda w: F.xxhash64(w))))
         .withColumn("ends", F.filter(places, ends_run))
         # A plain inline would imply a filter, in which the sort would be repeated for every place.
-        .select("owner", F.size(ends).alias("least_total"), F.inline_outer(F.transform(ends, run)))
+        .select("*", F.size(ends).alias("least_total"), F.inline_outer(F.transform(ends, run)))
         .withColumn("weight", F.when(F.col("count") > 1, 1 + F.log("count")).otherwise(1.0))
     )
 
 
-def _sample(number: int) -> Column:
-    """An aggregate for one sample: a 32-bit hash of the winning term and its level.
-
-    From uniform u, v, x and y, take r = -ln(u v), b = -ln(u) / r and c = -ln(x y). The key is then
-    c v (u v)^t, and t is 0 whenever 1 <= w < 1 / v. Since c > 1 - x y and (u v)^t > u / w, most
-    terms are seen to be hopeless without any logarithm.
-    """
-    first, second = (f"xxhash64(seed ^ {2 * number + half})" for half in (0, 1))
-    u, v = _uniform(second, 0, 32), _uniform(first, 0, 30)
-    xy = f"{_uniform(first, 30, 17)} * {_uniform(first, 47, 17)}"
-    level = f"floor(ln({u} / weight) / ln({u} * {v}))"
-    is_lowest = f"weight >= 1 AND weight * {v} < 1"
-    bound = f"(1 - {xy}) * {v} * if({is_lowest}, 1, {u} / weight)"
-    key = f"-ln({xy}) * {v} * if({is_lowest}, 1, pow({u} * {v}, {level}))"
-    return F.expr(f"min_by(hash(seed, {level}), if({bound} > hopeless, hopeless, {key}))")
-
-
-def _uniform(draw: str, first_bit: int, bits: int) -> str:
-    return f"(((({draw} >>> {first_bit}) & {2**bits - 1}) + 0.5D) * {2.0**-bits}D)"
+def _uniform(draw: Column, first_bit: int, bits: int) -> Column:
+    return (F.shiftrightunsigned(draw, first_bit).bitwiseAND(2**bits - 1) + 0.5) * 2.0**-bits

@@ -48,7 +48,8 @@ def test_the_collision_rate_is_the_generalised_jaccard_similarity(spark):
 def test_texts_get_the_signatures_of_their_weighted_terms(spark, dice, capsys):
     text = prose(dice, 300)
     rows = [document(1, text), document(2, f" {text.upper()}\n"), *odd_rows()]
-    signed = weighted_sampling.signatures(with_clashing_columns(table_of(spark, rows)))
+    partitioned = with_clashing_columns(table_of(spark, rows)).repartition("doc_id")
+    signed = weighted_sampling.signatures(partitioned)
     signed.explain()
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and not re.search("Python|Arrow|Pandas", plan)
