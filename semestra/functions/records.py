@@ -1,40 +1,66 @@
 """Strict reading of one comma-separated record (RFC 4180) that is held in a text column.
 
 Spark's CSV parser repairs broken quoting instead of reporting it, and takes some characters for
-line ends. So one pattern both decides whether a record is sound and splits it.
+line ends. So it only gets the lines that a pattern has shown to be plain. Any other line is split
+by the same pattern that decides whether it is sound.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+# Spark's CSV options for doubled quotes and untouched spaces.
+DIALECT = {
+    "escape": '"',
+    # The default is the NUL character, which would then vanish from quoted text.
+    "charToEscapeQuoteEscaping": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+# With the default null value, Spark would read "" as null too. No file holds this text.
+_READ_DIALECT = {**DIALECT, "nullValue": uuid4().hex}
 
 # A field is quoted or bare. Possessive quantifiers keep the time linear and the stack flat on lines
 # of any length.
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 INTEGER_FIELD = '(?: *+[+-]?[0-9]++ *+|" *+[+-]?[0-9]++ *+"|)'
 
+# By type: fields without control characters or byte order marks, and numbers that cannot overflow.
+_PLAIN_FIELDS = {
+    "string": ANY_FIELD.replace("[^", r"[^\x00-\x1f﻿-￿"),
+    "int": "(?:-?[0-9]{1,9}+)?+",
+    "bigint": "(?:-?[0-9]{1,18}+)?+",
+}
+
 
 def is_record_of(line: Column, field_patterns: Iterable[str]) -> Column:
     """Whether the line consists of exactly these fields."""
     return line.rlike(rf"\A{','.join(field_patterns)}\z")
 
 
-def raw_fields(line: Column) -> Column:
-    """The array of a line's fields with their quotes, as far as they are sound.
+def unpacked(line: Column, schema: StructType, to_row: Callable[[Column], Column]) -> Column:
+    """The columns of a line. Unless it is plain, ``to_row`` makes them from the array of its texts.
 
-    It is a generator of one row, so that the line is split once however often the fields are used.
+    That array is null for a line that is no sound record. The result is a generator, so the line is
+    split once, and no later filter or projection can bypass a check within ``to_row``.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
-    return F.explode(F.array(fields))
 
+    def texts(fields: Column) -> Column:
+        reach_the_end = F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
+        return F.when(reach_the_end, F.transform(fields, _text))
 
-def are_all_fields(fields: Column, line: Column) -> Column:
-    """Whether ``raw_fields`` reached the end of the line."""
-    return F.octet_length(F.concat_ws(",", fields)) == F.octet_length(line)
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
+    by_pattern = F.get(F.transform(F.transform(F.array(fields), texts), to_row), 0)
+    shapes = (_PLAIN_FIELDS.get(field.dataType.simpleString(), "") for field in schema)
+    row = F.when(is_record_of(line, shapes), F.from_csv(line, schema.toDDL(), _READ_DIALECT))
+    return F.inline(F.array(row.otherwise(by_pattern)))
 
 
-def field_value(field: Column) -> Column:
-    """The text of a raw field: a bare empty one is null, a quoted one is empty text."""
+def _text(field: Column) -> Column:
+    """A bare empty field is null, a quoted one is empty text."""
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"'), unquoted).when(field != "", field)

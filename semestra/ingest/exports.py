@@ -15,13 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from semestra.functions.arithmetic import sum_or_zero
-from semestra.functions.records import (
-    ANY_FIELD,
-    INTEGER_FIELD,
-    field_value,
-    is_record_of,
-    raw_fields,
-)
+from semestra.functions.records import ANY_FIELD, INTEGER_FIELD, is_record_of, unpacked
 from semestra.ingest.log_table import LOG_TABLE, log_additions
 from semestra.operators.joins import attach_per_key
 from semestra.operators.sizing import broadcast_if_small, over_idle_cores
@@ -38,6 +32,7 @@ QUARANTINE_SCHEMA = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT, st
 
 _INTEGERS = {field.name: field.dataType for field in LOG_EXPORT if field.dataType != TEXT}
 _TEXTS = [name for name in LOG_EXPORT.names if name not in _INTEGERS]
+_AS_TEXT = schema_of(**dict.fromkeys(LOG_EXPORT.names, TEXT))
 _NAMES_IN_A_WARNING = 20
 
 log = logging.getLogger(__name__)
@@ -60,11 +55,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         .when(F.greatest(*map(F.length, _TEXTS)) > MAX_TEXT_LENGTH, TOO_LONG)
         .otherwise(LOADED)
     )
-    places = enumerate(LOG_EXPORT.names)
-    values = (field_value(F.get("fields", place)).alias(name) for place, name in places)
-    split = lines.withColumn("fields", raw_fields(line)).select(
-        *lines.columns, F.inline(F.array(F.struct(*values)))
-    )
+
+    def named(texts: Column) -> Column:
+        return F.struct(*(F.get(texts, at).alias(name) for at, name in enumerate(LOG_EXPORT.names)))
+
+    split = lines.select("*", unpacked(line, _AS_TEXT, named))
     return split.withColumns({"status": status, **integers})
 
 

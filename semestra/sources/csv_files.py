@@ -13,18 +13,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from semestra.functions.records import are_all_fields, field_value, raw_fields
-from semestra.sources.schemas import TEXT
+from semestra.functions.records import DIALECT, unpacked
+from semestra.sources.schemas import TEXT, schema_of
 from semestra.sources.scratch import materialise
 
-_WRITE_DIALECT = {
-    "escape": '"',
-    # The default is the NUL character, which would then vanish from quoted text.
-    "charToEscapeQuoteEscaping": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 
 class MissingColumnError(ValueError):
     """The header of a CSV file lacks a ``column`` that is needed."""
@@ -36,7 +28,7 @@ class MissingColumnError(ValueError):
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Export rows to a new folder of CSV files."""
-    rows.write.options(**_WRITE_DIALECT, header=True, lineSep="\n").csv(path)
+    rows.write.options(**DIALECT, header=True, lineSep="\n").csv(path)
 
 
 def read_csv(
@@ -123,16 +115,19 @@ def _flips() -> Column:
 
 
 def _parsed(records: DataFrame, names: list[str], schema: StructType) -> DataFrame:
-    line, fields = F.col("line"), F.col("fields")
+    line, types = F.col("line"), {column.name: column.dataType for column in schema}
+    in_file = schema_of(**{f"field_{at}": types.get(name, TEXT) for at, name in enumerate(names)})
+    complaint = F.format_string("a record of %s cannot be parsed: '%.200s'", "file", line)
+
+    def typed(texts: Column) -> Column:
+        checks, values = [F.size(texts) == len(names)], []
+        for place, column in enumerate(in_file):
+            text = F.get(texts, place)
+            values.append(text.try_cast(column.dataType).alias(column.name))
+            if column.dataType != TEXT:
+                checks.append(text.isNull() | text.try_cast(column.dataType).isNotNull())
+        return F.when(reduce(and_, checks), F.struct(*values)).otherwise(F.raise_error(complaint))
+
     record = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-    checks, values = [F.size(fields) == len(names), are_all_fields(fields, record)], []
-    for column in schema:
-        raw = F.get(fields, names.index(column.name))
-        value = field_value(raw).try_cast(column.dataType)
-        values.append(value.alias(column.name))
-        if column.dataType != TEXT:
-            checks.append(value.isNotNull() | (raw == ""))
-    complaint = F.format_string("a record of %s cannot be parsed: '%.200s'", "file", record)
-    row = F.when(reduce(and_, checks), F.struct(*values)).otherwise(F.raise_error(complaint))
-    # As a generator, the check cannot be pruned away or overtaken by a later filter.
-    return records.withColumn("fields", raw_fields(record)).select(F.inline(F.array(row)))
+    rows = records.withColumn("line", record).select(unpacked(line, in_file, typed))
+    return rows.select(*(rows[names.index(name)].alias(name) for name in schema.names))

@@ -94,7 +94,8 @@ def test_integers_of_any_length_must_fit_their_type(spark):
     assert dict(loaded.select("name_vatt", "s_all").collect()) == expected
 
 
-FIELD = st.none() | st.text(st.characters(codec="utf-8") | st.sampled_from('",\\\r\n\0\uffff'))
+ANY_CHARACTER = st.characters(codec="utf-8") | st.sampled_from('",\\\r\n\0\uffff')
+FIELD = st.none() | st.text(ANY_CHARACTER) | st.text('a",\\ #\x85\u2028😀')
 
 
 @settings(deadline=None, max_examples=4)
