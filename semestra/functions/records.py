@@ -5,12 +5,12 @@ line ends. So it only gets the lines that a pattern has shown to be plain. Any o
 by the same pattern that decides whether it is sound.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 # Spark's CSV options for doubled quotes and untouched spaces.
 DIALECT = {
@@ -60,6 +60,15 @@ def unpacked(line: Column, schema: StructType, to_row: Callable[[Column], Column
     return F.inline(F.array(row.otherwise(by_pattern)))
 
 
+def text_fields(line: Column, names: Sequence[str]) -> Column:
+    """One text column per field, as a generator. All are null for a line that is not sound."""
+
+    def named(texts: Column) -> Column:
+        return F.struct(*(F.get(texts, place).alias(name) for place, name in enumerate(names)))
+
+    return unpacked(line, StructType([StructField(name, StringType()) for name in names]), named)
+
+
 def _text(field: Column) -> Column:
     """A bare empty field is null, a quoted one is empty text."""
     unquoted = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
