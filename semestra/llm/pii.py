@@ -40,13 +40,11 @@ class Policy(NamedTuple):
     """What counts as disclosure.
 
     A term co-occurs with an entity if it stands within ``context_words`` of it. It may disclose up
-    to the share ``max_disclosure`` of the entity's information. Co-occurrence in fewer than
-    ``min_texts`` different texts is taken for chance.
+    to the share ``max_disclosure`` of the entity's information.
     """
 
     max_disclosure: float = 0.8
     context_words: int = 10
-    min_texts: int = 3
     stem_characters: int = 3
 
 
@@ -94,13 +92,8 @@ def _split_by_exposure(documents: DataFrame, policy: Policy) -> tuple[DataFrame,
 
 def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of ``entity`` and ``term`` in which the term discloses more than is allowed."""
-    per_text = mentions.groupBy("entity", "identity.text_hash", "context").count()
-    together = materialise(
-        per_text.withColumn("term", F.explode("context"))
-        .groupBy("entity", "term")
-        .agg(F.sum("count").alias("with_both"), F.count("*").alias("texts"))
-        .where(F.col("texts") >= policy.min_texts)
-    )
+    pairs = mentions.select("entity", F.explode("context").alias("term"))
+    together = materialise(pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both")))
     with_term = (
         documents.select("text")
         .mapInArrow(partial(_document_frequencies, policy), "term bigint, documents bigint")
@@ -109,11 +102,19 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy) -> D
         .agg(F.sum("documents").alias("with_term"))
     )
     with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    recurring = materialise(with_entity.where(F.col("with_entity") >= policy.min_texts))
-    information = F.log2(documents.count() / F.col("with_entity"))
-    disclosed = F.log2(F.col("with_both") / F.col("with_term")) + information
-    counted = attach_per_key(together, with_term, ["term"]).join(recurring, "entity")
-    return counted.where(disclosed > policy.max_disclosure * information).select("entity", "term")
+    counted = attach_per_key(together, with_term, ["term"]).join(materialise(with_entity), "entity")
+    return counted.where(_discloses_too_much(documents.count(), policy)).select("entity", "term")
+
+
+def _discloses_too_much(n_documents: int, policy: Policy) -> Column:
+    """The verdict on a pair, from the documents ``with_entity``, ``with_term`` and ``with_both``.
+
+    To damp chance, p(e | t) is drawn towards p(e) by a prior worth ``1 - max_disclosure`` of a
+    document. By Bernoulli's inequality, that never saves a term which occurs only with the entity.
+    """
+    prior, weight = F.col("with_entity") / n_documents, max(1 - policy.max_disclosure, 0)
+    given_term = (F.col("with_both") + weight * prior) / (F.col("with_term") + weight)
+    return F.log2(given_term) > (1 - policy.max_disclosure) * F.log2(prior)
 
 
 def _term_keys(words: Words, policy: Policy) -> np.ndarray:

@@ -69,10 +69,10 @@ def rows(dice):
 
 def test_revealing_terms_are_generalised_or_removed(spark, rows, nothing_is_small):
     changed = {
-        100: "é Write to Kow… in [REMOVED]: [EMAIL]",
+        100: "[REMOVED] Write to Kow… in [REMOVED]: [EMAIL]",
         101: "[REMOVED], kow…, [EMAIL]",
         None: f"[EMAIL] Kow… [REMOVED]{' to' * 30} [REMOVED]",
-        103: "Chance [IP] [PHONE]",
+        103: "[REMOVED] [IP] [PHONE]",
     }
     expected = [
         document(row[0], changed[row[0]]) if plain_identifiers(row[1]) else row for row in rows
@@ -86,13 +86,37 @@ def test_spans_are_in_code_points_and_follow_the_threshold(spark, rows):
     lenient = pii.Policy(max_disclosure=0.99)
     spans = dict(pii.personal_spans(table_of(spark, rows), lenient).collect())
     assert [tuple(span) for span in spans[100]] == [
+        ("term", 0, 1, "[REMOVED]"),
         ("term", 11, 20, "Kow…"),
         ("email", 34, 48, "[EMAIL]"),
     ]
-    assert [span.kind for span in spans[103]] == ["ip", "phone", "card"]
+    assert [span.kind for span in spans[103]] == ["term", "ip", "phone", "card"]
     assert spans[104] == spans[odd_rows()[0][0]] == []
 
 
+def sanitised_among(spark, letters, others):
+    rows = [document(*numbered) for numbered in enumerate(letters + others)]
+    texts = [row.text for row in sorted(pii.sanitise(table_of(spark, rows)).collect())]
+    assert texts[len(letters) :] == others
+    return texts[: len(letters)]
+
+
+@pytest.mark.parametrize(
+    "openings", [["ask"], ["ask", "write to"], ["ask"] * 50], ids=["one", "two", "copies"]
+)
+def test_a_surname_goes_however_few_texts_hold_the_address(spark, openings):
+    letters = [f"{opening} Zybrandt z@example.org" for opening in openings]
+    found = sanitised_among(spark, letters, ["ask or write to us"] * 60)
+    assert found == [f"{opening} [REMOVED] [EMAIL]" for opening in openings]
+
+
+@pytest.mark.parametrize(("times", "expected"), [(1, "Plover [EMAIL]"), (10, "[REMOVED] [EMAIL]")])
+def test_the_same_proportions_disclose_less_on_less_evidence(spark, times, expected):
+    """Unsmoothed, a term in 2 of 36 documents discloses 81% of an entity in one of the two."""
+    others = ["Plover", *["nothing"] * 34] * times
+    assert sanitised_among(spark, ["Plover p@example.org"] * times, others) == [expected] * times
+
+
 def test_an_empty_table_has_nothing_to_sanitise(no_documents):
     assert pii.sanitise(no_documents).collect() == []
 
