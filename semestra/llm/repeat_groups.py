@@ -1,16 +1,24 @@
-"""The long maximal repeats of a corpus, each with all its occurrences."""
+"""The long maximal repeats of a corpus, each with all its occurrences.
 
+A maximal repeat opens with a window whose occurrences do not all follow the same byte. The shards
+find those windows. Their occurrences are then followed to the right through the documents, and are
+split wherever they disagree. Each subgroup that still differs to the left is a maximal repeat.
+"""
+
+from collections.abc import Iterator
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from semestra.llm.arrays import ranges
-from semestra.llm.corpus import identity, text_function
+from semestra.llm.arrays import owners, ranges
+from semestra.llm.corpus import identity, pieces
 from semestra.llm.repeat_search import find_repeats
 from semestra.llm.repeats import MIN_BYTES
 from semestra.llm.suffix_array import EnhancedSuffixArray
@@ -18,93 +26,84 @@ from semestra.operators.joins import attach_per_key
 from semestra.sources.scratch import materialise, materialise_observing
 
 _FIRST_CONTEXT_BYTES = 64
+_CONTEXT_GROWTH = 8
+_PIECE_CONTEXTS = 2**12
+
+_BRANCHES = "repeat binary, variant long, grown binary, added long"
+_BRANCH_TYPE = pa.struct(
+    {"repeat": pa.binary(), "variant": pa.int64(), "grown": pa.binary(), "added": pa.int64()}
+)
 
 
 def repeat_groups(documents: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
     """Every occurrence of each maximal repeat: ``group_id``, ``n_bytes``, ``doc_id`` and ``start``.
 
-    The groups cover exactly what ``remove_repeats`` removes. A repeat is left out only if each of
-    its parts, of one segment, also occurs elsewhere; the groups of those parts then stand for it.
-    """
-    parts = materialise(find_repeats(documents, min_bytes, _all_occurrences))
-    joined = materialise(attach_per_key(parts.drop("n_bytes"), _joined(parts), ["repeat"]))
-    extended = attach_per_key(joined, _extensions(joined, documents), ["repeat"])
-    return extended.selectExpr(
-        "hex(repeat) AS group_id",
-        "before + n_bytes + after AS n_bytes",
-        "key.doc_id",
-        "start - before AS start",
-    )
-
-
-def _joined(parts: DataFrame) -> DataFrame:
-    """Join the overlapping parts that occur in the same ``places``, under the name of the first.
-
-    Places are taken relative to the ``origin``, the least start of any occurrence.
-    """
-    origins = parts.groupBy("repeat").agg(F.min("start").alias("origin"))
-    place = F.xxhash64("key", F.col("start") - F.col("origin")).cast("decimal(38,0)")
-    in_order = Window.partitionBy("places").orderBy("origin")
-    end = F.col("origin") + F.col("n_bytes")
-    reached = F.max(end).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        attach_per_key(parts, origins, ["repeat"])
-        .groupBy("repeat", "origin", "n_bytes")
-        .agg(F.sum(place).alias("places"))
-        .withColumn("is_apart", F.coalesce(F.col("origin") > reached, F.lit(True)))
-        .withColumn("run", F.count_if("is_apart").over(in_order))
-        .groupBy("places", "run")
-        .agg(
-            F.min_by("repeat", "origin").alias("repeat"),
-            F.min("origin").alias("origin"),
-            (F.max(end) - F.min("origin")).alias("n_bytes"),
-        )
-    )
-
-
-def _extensions(occurrences: DataFrame, documents: DataFrame) -> DataFrame:
-    """The bytes ``before`` and ``after`` each repeat in which all its occurrences still agree.
-
-    They do where a repeat runs into a more frequent one. Ever wider contexts are compared, by their
-    least and greatest. Of the repeats that grow into the same one, only one is returned.
+    The groups cover exactly what ``remove_repeats`` removes. A periodic run has a maximal repeat
+    for each number of periods, so its rows grow with the square of its length.
     """
     texts = documents.select(identity().alias("key"), F.col("text").cast("binary"))
-    agreed, settled, width = text_function(_common_bytes, "bigint"), [], _FIRST_CONTEXT_BYTES
+    growing = find_repeats(documents, min_bytes, lambda array: _openings(array, min_bytes))
+    settled, width = [], _FIRST_CONTEXT_BYTES
     while True:
-        contexts = {
-            "before": f"reverse(hex(substr(text, greatest(start - {width}, 0) + 1, "
-            f"least(start, {width}))))",
-            "after": f"hex(substr(text, start + n_bytes + 1, {width}))",
-        }
-        sides = [agreed(F.min(side), F.max(side)).alias(side) for side in contexts]
-        placed = occurrences.distinct().join(texts, "key")
-        around = placed.withColumns({side: F.expr(sql) for side, sql in contexts.items()})
-        goes_on = F.greatest(*contexts) == width
-        compared, seen = materialise_observing(
-            around.groupBy("repeat", "places", "origin").agg(*sides), open=F.max(goes_on)
-        )
-        settled.append(compared.where(~goes_on))
+        goes_on = F.col("added") == width
+        grown, seen = materialise_observing(_grown(growing, texts, width), open=F.max(goes_on))
+        settled.append(grown.where(~goes_on))
         if not seen["open"]:
-            grown = reduce(DataFrame.union, settled).groupBy("places", F.expr("origin - before"))
-            return grown.agg(F.min(F.struct("repeat", *contexts)).alias("one")).select("one.*")
-        unsettled = compared.where(goes_on).select("repeat")
-        occurrences, width = occurrences.join(unsettled, "repeat", "semi"), 64 * width
+            groups = reduce(DataFrame.union, settled)
+            return groups.selectExpr("hex(repeat) AS group_id", "n_bytes", "key.doc_id", "start")
+        growing, width = grown.where(goes_on).drop("added"), _CONTEXT_GROWTH * width
 
 
-def _common_bytes(least: pa.Array, greatest: pa.Array) -> pa.Array:
-    pairs = zip(least.to_pylist(), greatest.to_pylist())
-    return pa.array([len(commonprefix(pair)) // 2 for pair in pairs], pa.int64())
+def _grown(occurrences: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """The occurrences of all that the repeats grow into, with up to ``width`` bytes ``added``."""
+    contexts = {
+        "before": F.expr("substr(text, start, least(start, 1))"),
+        "after": F.expr(f"substr(text, start + n_bytes + 1, {width})"),
+    }
+    placed = occurrences.distinct().join(texts, "key").withColumns(contexts).drop("text")
+    placed = materialise(placed.withColumn("variant", F.xxhash64(*contexts)))
+    variants = placed.groupBy("repeat", "variant", *contexts).count()
+    members = F.collect_list(F.struct("variant", *contexts, "count")).alias("members")
+    branches = variants.groupBy("repeat").agg(members).mapInArrow(_split_repeats, _BRANCHES)
+    return attach_per_key(placed.drop(*contexts), branches, ["repeat", "variant"]).selectExpr(
+        "key", "start", "n_bytes + added AS n_bytes", "grown AS repeat", "added"
+    )
 
 
-def _all_occurrences(array: EnhancedSuffixArray) -> dict:
-    """Every occurrence of every maximal repeat, which is named by a hash of its bytes."""
-    lengths, firsts, ends = np.array(array.maximal_repeats(), np.int64).reshape(-1, 3).T
-    names = [xxh3_128_digest(array.prefix(*repeat)) for repeat in zip(firsts, lengths)]
+def _split_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for rows in map(batch.__getitem__, pieces(batch["members"], _PIECE_CONTEXTS)):
+            found = [branch for row in rows.to_pylist() for branch in _branches(**row)]
+            yield pa.RecordBatch.from_struct_array(pa.array(found, _BRANCH_TYPE))
+
+
+def _branches(repeat: bytes, members: list[dict]) -> Iterator[tuple[bytes, int, bytes, int]]:
+    """Walk the trie of what follows a repeat, down to where the byte before no longer varies."""
+    pending = [sorted(members, key=itemgetter("after"))]
+    while pending:
+        group = pending.pop()
+        before = {member["before"] for member in group}
+        is_diverse = len(before) > 1 or b"" in before
+        if is_diverse and sum(member["count"] for member in group) > 1:
+            shared = commonprefix([group[0]["after"], group[-1]["after"]])
+            grown, added = xxh3_128_digest(repeat + shared), len(shared)
+            yield from ((repeat, member["variant"], grown, added) for member in group)
+            longer = (member for member in group if len(member["after"]) > added)
+            pending += [[*part] for _, part in groupby(longer, lambda one: one["after"][added])]
+
+
+def _openings(array: EnhancedSuffixArray, min_bytes: int) -> dict:
+    """Every occurrence of the first window of each maximal repeat, named by a hash of its bytes."""
+    # Of the repeats that open alike, the shortest comes last and has all the occurrences.
+    intervals = {
+        xxh3_128_digest(array.prefix(first, min_bytes)): (first, end)
+        for _, first, end in array.maximal_repeats()
+    }
+    firsts, ends = np.array([*intervals.values()], np.int64).reshape(-1, 2).T
     suffixes = ranges(firsts, ends - firsts)
-    repeats = np.repeat(np.arange(len(names)), ends - firsts)
     return {
         "string": array.strings[suffixes],
         "offset": array.offsets[suffixes],
-        "n_bytes": lengths[repeats],
-        "repeat": pa.array(names, pa.binary()).take(repeats),
+        "n_bytes": np.full(len(suffixes), min_bytes),
+        "repeat": pa.array([*intervals], pa.binary()).take(owners(ends - firsts)),
     }

@@ -117,6 +117,53 @@ def test_groups_are_whole_and_list_all_occurrences(spark, dice):
     ]
 
 
+def maximal_repeats(rows, size):
+    places = defaultdict(list)
+    for doc_id, text, *_ in rows:
+        data = (text or "").encode()
+        for length in range(size, len(data) + 1):
+            for start, window in enumerate(windows_of(data, length)):
+                sides = data[:start][-1:], data[start + length :][:1]
+                places[window].append(((length, doc_id, start), *sides))
+    for found in places.values():
+        occurrences, *sides = zip(*found)
+        if len(found) > 1 and all(b"" in side or len(set(side)) > 1 for side in sides):
+            yield occurrences
+
+
+@pytest.mark.parametrize("anchor_bytes", [2**20, 150])
+def test_groups_equal_brute_force(spark, dice, monkeypatch, anchor_bytes):
+    monkeypatch.setattr(repeat_search, "ANCHOR_BYTES", anchor_bytes)
+    size, whole = 20, "".join(dice.choices("abcdeé", k=300))
+    texts = [
+        f"1{whole}1",
+        f"2{whole}2",
+        # Every short part of the whole also occurs in one of these.
+        whole[:200],
+        whole[100:],
+        *(f"{mark}{whole[: 60 + mark]}{mark}" for mark in range(30)),
+        *("".join(dice.choices(["xyxyxyx", "yyxxyyy"], k=12)) for _ in range(8)),
+        "z" * 100,
+        "",
+        None,
+    ]
+    rows = [document(*numbered) for numbered in enumerate(texts)]
+    rows += [*[document(99, prose(dice, 20))] * 2, document(None, whole[50:250])]
+    groups = defaultdict(list)
+    for group_id, *occurrence in repeat_groups(table_of(spark, rows), size).collect():
+        groups[group_id].append(tuple(occurrence))
+    found, expected = (
+        Counter(tuple(sorted(group, key=str)) for group in side)
+        for side in (groups.values(), maximal_repeats(rows, size))
+    )
+    missing, wrong = (expected - found).total(), (found - expected).total()
+    assert not missing and not wrong, f"{missing} of {expected.total()} missing, {wrong} wrong"
+
+
+def test_an_empty_table_has_no_groups(no_documents):
+    assert repeat_groups(no_documents).collect() == []
+
+
 def test_an_empty_table_has_nothing_to_remove(no_documents):
     assert repeats.remove_repeats(no_documents).collect() == []
 
