@@ -1,8 +1,8 @@
 """Information-theoretic sanitisation of personal data, after Sánchez and Batet (2016).
 
 Every direct identifier is a protected entity e, and is generalised to its kind. That is not enough
-if the words beside it give it away. Naming e carries -log p(e) bits of information, of which a term
-t discloses PMI(e; t) = log p(e | t) / p(e); both are estimated from the documents of the corpus.
+if other words give it away. Naming e carries -log p(e) bits of information, of which a term t
+discloses PMI(e; t) = log p(e | t) / p(e); both are estimated from whole documents of the corpus.
 
 A term that discloses too much is generalised to its first letters, or removed if those still
 disclose too much. Only documents that hold the entity are changed.
@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from semestra.llm.arrays import bounds_of, owners, ranges, run_bounds
+from semestra.llm.arrays import bounds_of, owners, run_bounds
 from semestra.llm.corpus import identity, join_findings, pieces, text_function
 from semestra.llm.identifiers import REQUIRED_CHARACTER, Span, find_identifiers
 from semestra.llm.words import Words, find_words
@@ -32,19 +32,18 @@ REMOVED = "[REMOVED]"
 
 _SPANS = "array<struct<kind: string, start: bigint, end: bigint, replacement: string>>"
 _SPAN_TYPE = pa.struct(zip(Span._fields, [pa.string(), pa.int64(), pa.int64(), pa.string()]))
-_MENTIONS = "array<struct<entity: string, context: array<bigint>>>"
-_MENTION_TYPE = pa.struct([("entity", pa.string()), ("context", pa.list_(pa.int64()))])
+_CONTENTS = "array<struct<entities: array<string>, terms: array<bigint>>>"
+_CONTENT_TYPE = pa.struct([("entities", pa.list_(pa.string())), ("terms", pa.list_(pa.int64()))])
 
 
 class Policy(NamedTuple):
     """What counts as disclosure.
 
-    A term co-occurs with an entity if it stands within ``context_words`` of it. It may disclose up
+    A term co-occurs with an entity if it stands anywhere in the same document. It may disclose up
     to the share ``max_disclosure`` of the entity's information.
     """
 
     max_disclosure: float = 0.8
-    context_words: int = 10
     stem_characters: int = 3
 
 
@@ -76,24 +75,39 @@ def sanitise(documents: DataFrame, policy: Policy = Policy()) -> DataFrame:
 
 def _split_by_exposure(documents: DataFrame, policy: Policy) -> tuple[DataFrame, DataFrame, Column]:
     """The rows without identifiers, which are never shuffled; the others; their risky terms."""
-    mentions = text_function(partial(_mentions, policy), _MENTIONS)("text")
-    stored = materialise(
-        documents.select(identity().alias("identity"), F.inline(mentions)).withColumn(
-            "entity", F.xxhash64("entity")
-        )
-    )
-    neighbours = stored.select("identity", "entity", F.explode("context").alias("term"))
-    risky = attach_per_key(neighbours, _disclosures(documents, stored, policy), ["entity", "term"])
+    contents = text_function(partial(_contents, policy), _CONTENTS)("text")
+    pairs = _pairs(materialise(documents.select(identity().alias("identity"), F.inline(contents))))
+    risky = attach_per_key(pairs, _disclosures(documents, pairs, policy), ["entity", "term"])
     per_document = risky.groupBy("identity").agg(F.collect_set("term").alias("terms"))
     is_exposed = text_function(_hold_identifiers, "boolean")("text")
     exposed, finding = join_findings(documents.where(is_exposed), per_document)
     return documents.where(~is_exposed), exposed, F.col(finding)["terms"]
 
 
-def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy) -> DataFrame:
+def _pairs(contents: DataFrame) -> DataFrame:
+    """Each row's ``identity`` with every ``entity`` and ``term``, and the rows ``with_entity``.
+
+    Entities that the same rows hold get the same verdicts, so one stands for all of them. A list
+    of addresses that occur nowhere else thus costs no more pairs than a single one.
+    """
+    mentions = contents.select("identity", F.explode("entities").alias("entity"))
+    mentions = mentions.withColumn("entity", F.xxhash64("entity"))
+    holders = F.sum(F.xxhash64("identity").cast("decimal(38,0)")).alias("holders")
+    leading = (
+        mentions.groupBy("entity")
+        .agg(F.count("*").alias("with_entity"), holders)
+        .groupBy("with_entity", "holders")
+        .agg(F.min("entity").alias("entity"))
+    )
+    held = attach_per_key(mentions.distinct(), leading.drop("holders"), ["entity"])
+    joined = contents.join(sized_for_join(held), "identity")
+    return joined.select("identity", "entity", "with_entity", F.explode("terms").alias("term"))
+
+
+def _disclosures(documents: DataFrame, pairs: DataFrame, policy: Policy) -> DataFrame:
     """The pairs of ``entity`` and ``term`` in which the term discloses more than is allowed."""
-    pairs = mentions.select("entity", F.explode("context").alias("term"))
-    together = materialise(pairs.groupBy("entity", "term").agg(F.count("*").alias("with_both")))
+    with_both = F.count("*").alias("with_both")
+    together = materialise(pairs.groupBy("entity", "with_entity", "term").agg(with_both))
     with_term = (
         documents.select("text")
         .mapInArrow(partial(_document_frequencies, policy), "term bigint, documents bigint")
@@ -101,8 +115,7 @@ def _disclosures(documents: DataFrame, mentions: DataFrame, policy: Policy) -> D
         .groupBy("term")
         .agg(F.sum("documents").alias("with_term"))
     )
-    with_entity = mentions.groupBy("entity").agg(F.count("*").alias("with_entity"))
-    counted = attach_per_key(together, with_term, ["term"]).join(materialise(with_entity), "entity")
+    counted = attach_per_key(together, with_term, ["term"])
     return counted.where(_discloses_too_much(documents.count(), policy)).select("entity", "term")
 
 
@@ -153,20 +166,14 @@ class _Exposure:
         self._starts, self._ends = starts[is_free], ends[is_free]
         self._keys = _term_keys(words, policy)[:, is_free]
 
-    def contexts(self) -> list[tuple[str, np.ndarray]]:
-        """Each entity, however it is spelt, with the distinct terms around its mentions."""
-        places, reach = {}, self._policy.context_words
+    def contents(self) -> tuple[list[str], np.ndarray]:
+        """The distinct entities, however they are spelt, and the distinct terms of the text."""
+        entities = set()
         for kind, start, end, _ in self._identifiers:
             value = self._text[start:end].lower()
             value = "".join(filter(str.isdigit, value)) if kind in ("card", "phone") else value
-            places.setdefault(f"{kind}:{value}", []).append(start)
-
-        def around(starts: list[int]) -> np.ndarray:
-            following = np.searchsorted(self._starts, starts)
-            first, end = np.clip([following - reach, following + reach], 0, len(self._starts))
-            return np.unique(self._keys[:, ranges(first, end - first)])
-
-        return [(entity, around(starts)) for entity, starts in places.items()]
+            entities.add(f"{kind}:{value}")
+        return sorted(entities), np.unique(self._keys)
 
     def term_spans(self, risky_terms: list[int]) -> Iterator[Span]:
         """Every occurrence of a risky term, with its generalisation if that is safe."""
@@ -188,10 +195,10 @@ def _hold_identifiers(texts: pa.Array) -> pa.Array:
     return pa.array([bool(found) for _, found in _with_identifiers(texts)], pa.bool_())
 
 
-def _mentions(policy: Policy, texts: pa.Array) -> pa.Array:
+def _contents(policy: Policy, texts: pa.Array) -> pa.Array:
     scanned = _with_identifiers(texts)
-    contexts = [found and _Exposure(text, found, policy).contexts() for text, found in scanned]
-    return pa.array(contexts, pa.list_(_MENTION_TYPE))
+    contents = [found and [_Exposure(text, found, policy).contents()] for text, found in scanned]
+    return pa.array(contents, pa.list_(_CONTENT_TYPE))
 
 
 def _with_spans(policy: Policy, texts: pa.Array, terms: pa.Array) -> Iterator[tuple[str, list]]:

@@ -117,6 +117,15 @@ def test_the_same_proportions_disclose_less_on_less_evidence(spark, times, expec
     assert sanitised_among(spark, ["Plover p@example.org"] * times, others) == [expected] * times
 
 
+def test_a_name_counts_however_far_it_stands_from_the_identifiers(spark):
+    body = "ask or write to us " * 10
+    letters = [f"Zybrandt {body}z@example.org 10.0.0.2"] * 3 + [f"Quill {body}10.0.0.3 10.0.0.4"]
+    assert sanitised_among(spark, letters, [body] * 60) == [
+        *[f"[REMOVED] {body}[EMAIL] [IP]"] * 3,
+        f"[REMOVED] {body}[IP] [IP]",
+    ]
+
+
 def test_an_empty_table_has_nothing_to_sanitise(no_documents):
     assert pii.sanitise(no_documents).collect() == []
 
