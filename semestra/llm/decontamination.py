@@ -10,16 +10,16 @@ indexed by all its own windows of that size, and verified at its full length.
 
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from functools import cached_property, reduce
-from math import log
+from functools import cached_property, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from semestra.llm.arrays import ranges
+from semestra.llm.arrays import bounds_of, ranges
 from semestra.llm.corpus import identity, text_function, without
 from semestra.llm.hamming_index import HammingIndex
 from semestra.llm.words import Words, find_words, ngram_hashes
@@ -48,19 +48,21 @@ class LeakRule(NamedTuple):
 def leaks(documents: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """Each document (``identity``) and ``item_id`` that it holds, with their best ``similarity``.
 
-    Case, punctuation and spacing are ignored. A shingle weighs the less, the more items of its pass
-    have it, so a shared question template alone is no leak. An item shorter than a shingle must
-    occur whole. Null and wordless texts and items match nothing; repeated rows count once.
+    Case, punctuation and spacing are ignored. A shingle weighs the less, the more items of the whole
+    benchmark have it, so a shared question template alone is no leak. An item shorter than a
+    shingle must occur whole. Null and wordless texts and items match nothing; repeated rows count
+    once.
     """
     texts = benchmark.where("text IS NOT NULL").select("item_id", "text").distinct()
     items, seen = materialise_observing(
         texts.withColumn("item", F.xxhash64("text")), size=F.sum(F.octet_length("text"))
     )
     passes = (seen["size"] or 0) // PASS_BYTES + 1
+    weights = _Weights(items, rule)
 
     def matches_of(number: int) -> DataFrame:
         share = items.where(F.pmod("item", passes) == number).select("item", "text").distinct()
-        matcher = _Matcher(share.toArrow(), rule)
+        matcher = _Matcher(share.toArrow(), weights, rule)
         matches = text_function(matcher.matches, "array<struct<item: bigint, similarity: double>>")
         found = documents.select(identity().alias("identity"), F.inline(matches("text")))
         return materialise(found)
@@ -128,13 +130,51 @@ def _running_votes(features: np.ndarray, counter: np.dtype) -> np.ndarray:
     return np.cumsum(bits.astype(counter, copy=False).view(np.uint64), axis=0)
 
 
+def _shingles(words: list[bytes], rule: LeakRule) -> Counter:
+    width = min(rule.shingle_words, len(words))
+    return Counter(zip(*(words[offset:] for offset in range(width))))
+
+
+def _shingles_per_text(words: Words, rule: LeakRule) -> list[Counter]:
+    spans = map(slice, words.bounds, words.bounds[1:])
+    return [_shingles(words.spelt(span), rule) for span in spans]
+
+
+def _shingle_keys(shingles: Counter) -> np.ndarray:
+    keys = [xxh3_64_intdigest(b" ".join(shingle)) for shingle in shingles]
+    return np.array(keys, np.uint64).view(np.int64)
+
+
+def _distinct_shingles(rule: LeakRule, texts: pa.Array) -> pa.Array:
+    per_text = _shingles_per_text(find_words(texts), rule)
+    return pa.array([_shingle_keys(shingles) for shingles in per_text], pa.list_(pa.int64()))
+
+
+class _Weights:
+    """What shingles weigh in a whole benchmark. Only shared ones are listed; others weigh 1."""
+
+    def __init__(self, items: DataFrame, rule: LeakRule):
+        shingles = text_function(partial(_distinct_shingles, rule), "array<bigint>")
+        held = items.select("text").distinct().select(F.explode(shingles("text")).alias("key"))
+        shared = held.groupBy("key").count().where("count > 1").toArrow().sort_by("key")
+        self._keys = shared["key"].to_numpy()
+        self._other_holders = bounds_of(shared["count"].to_numpy() - 1)
+
+    def total(self, shingles: Counter) -> float:
+        """The summed weight of the shingles, each taken as often as it is counted."""
+        keys = _shingle_keys(shingles)
+        first, end = (np.searchsorted(self._keys, keys, side) for side in ("left", "right"))
+        holders = 1 + self._other_holders[end] - self._other_holders[first]
+        return float(np.sum(np.fromiter(shingles.values(), float) / (1 + np.log(holders))))
+
+
 class _Matcher:
     """The items of one pass. Their indexes and shingles are worked out where they are used."""
 
-    def __init__(self, items: pa.Table, rule: LeakRule):
+    def __init__(self, items: pa.Table, weights: _Weights, rule: LeakRule):
         self._keys = items["item"].to_pylist()
         self._items = find_words(items["text"].combine_chunks())
-        self._rule = rule
+        self._weights, self._rule = weights, rule
 
     def matches(self, texts: pa.Array) -> pa.Array:
         """For each text, the items that it holds, each with the similarity of its best passage."""
@@ -183,22 +223,8 @@ class _Matcher:
 
     @cached_property
     def _item_shingles(self) -> list[Counter]:
-        spans = map(slice, self._items.bounds, self._items.bounds[1:])
-        return [self._shingles(self._items.spelt(span)) for span in spans]
-
-    @cached_property
-    def _lowered_weights(self) -> dict[tuple, float]:
-        """The weights of the shingles that several items share. Every other shingle weighs 1."""
-        holders = Counter(shingle for shingles in self._item_shingles for shingle in shingles)
-        return {shingle: 1 / (1 + log(count)) for shingle, count in holders.items() if count > 1}
-
-    def _shingles(self, words: list[bytes]) -> Counter:
-        width = min(self._rule.shingle_words, len(words))
-        return Counter(zip(*(words[offset:] for offset in range(width))))
+        return _shingles_per_text(self._items, self._rule)
 
     def _similarity(self, item: int, passage: list[bytes]) -> float:
-        def weight(shingles: Counter) -> float:
-            return sum(self._lowered_weights.get(one, 1) * n for one, n in shingles.items())
-
-        wanted, found = self._item_shingles[item], self._shingles(passage)
-        return weight(wanted & found) / weight(wanted | found)
+        wanted, found = self._item_shingles[item], _shingles(passage, self._rule)
+        return self._weights.total(wanted & found) / self._weights.total(wanted | found)

@@ -84,7 +84,9 @@ def test_clean_rows_stay_with_all_their_columns(spark, items, nothing_is_small):
     assert_same_rows(kept.collect(), extended(odd_rows()))
 
 
-def test_a_template_that_many_items_share_is_no_leak(spark, dice):
+@pytest.mark.parametrize("pass_bytes", [2**20, 1500])
+def test_a_template_that_many_items_share_is_no_leak(spark, dice, monkeypatch, pass_bytes):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", pass_bytes)
     template = prose(dice, 60)
     items = [f"{template} {prose(dice, 5)}" for _ in range(30)]
     texts = [f"{template} {prose(dice, 20)}", f"{items[4]} {prose(dice, 20)}"]
@@ -93,6 +95,17 @@ def test_a_template_that_many_items_share_is_no_leak(spark, dice):
     assert [(row.identity.doc_id, row.item_id) for row in found.collect()] == [(1, 4)]
 
 
+def test_shingles_of_other_passes_weigh_the_same_in_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "PASS_BYTES", 100)
+    words = [f"w{number}" for number in range(40)]
+    passage = [*words[:-1], "other"]
+    items = [" ".join(words), *(" ".join([*passage[-5:], end]) for end in "abcdef")]
+    documents = documents_of(spark, [" ".join(passage)])
+    found = decontamination.leaks(documents, benchmark_of(spark, enumerate(items))).collect()
+    expected = 35 / (36 + 1 / (1 + np.log(6)))
+    assert [(row.item_id, row.similarity) for row in found] == [(0, pytest.approx(expected))]
+
+
 def test_empty_tables(spark, no_documents, items):
     some, none = benchmark_of(spark, enumerate(items)), benchmark_of(spark, [])
     assert decontamination.drop_contaminated(no_documents, some).collect() == []
