@@ -126,6 +126,19 @@ def test_a_name_counts_however_far_it_stands_from_the_identifiers(spark):
     ]
 
 
+def test_a_term_is_judged_for_each_entity_on_its_own(spark):
+    letters = ["Plover p@example.org"] * 10 + ["Plover 10.0.0.5"] + ["10.0.0.5"] * 20
+    expected = ["[REMOVED] [EMAIL]"] * 10 + ["Plover [IP]"] + ["[IP]"] * 20
+    assert sanitised_among(spark, letters, ["nothing"] * 100) == expected
+
+
+@pytest.mark.parametrize("operator", [pii.personal_spans, pii.sanitise])
+def test_no_task_needs_two_python_workers(spark, rows, operator, capsys):
+    operator(table_of(spark, rows)).explain()
+    branches = re.split(r"Scan\b", capsys.readouterr().out)
+    assert max(branch.count("ArrowEvalPython") for branch in branches) == 1
+
+
 def test_an_empty_table_has_nothing_to_sanitise(no_documents):
     assert pii.sanitise(no_documents).collect() == []
 
