@@ -12,6 +12,7 @@ from semestra.functions.weeks import SPRING_2025, Term
 from semestra.ingest import cleaning, corrections, database, events, exports
 from semestra.marts import cycle, performance, student
 from semestra.models import forecast, outcomes, recommendations, study_patterns
+from semestra.operators.sizing import short_scans
 from semestra.quality import profiling
 from semestra.reports import bulletin, estimates
 from semestra.skills import closure, edits, ontology, review, store
@@ -202,7 +203,8 @@ def stream_exports(inbox: str, target: Namespace, every: str | None = None) -> N
 def stream_events(inbox: str, target: Namespace, every: str | None = None) -> None:
     """Keep weekly counts current from Parquet files of portal events that land in a folder."""
     arriving = stream_table(target.spark, inbox, "portal_events")
-    follow_events(arriving, target, every).awaitTermination()
+    with short_scans(target.spark):
+        follow_events(arriving, target, every).awaitTermination()
 
 
 def stream_awards(inbox: str, data: str, target: Namespace, every: str | None = None) -> None:
@@ -215,13 +217,14 @@ def stream_logs(inbox: str, data: str, target: Namespace, every: str | None = No
     """Keep all live tables current from Parquet files of log rows that land in a folder."""
     logs = stream_table(target.spark, inbox, "user_logs")
     departments = read_table(target.spark, data, "departments")
-    await_all(
-        log_streams.follow_student_mart(logs, target, every),
-        log_streams.follow_metrics(logs, target, every),
-        log_streams.follow_department_weeks(logs, departments, target, every),
-        log_streams.follow_watchlist(logs, target, every),
-        log_streams.follow_unique_records(logs, target, every),
-    )
+    with short_scans(target.spark):
+        await_all(
+            log_streams.follow_student_mart(logs, target, every),
+            log_streams.follow_metrics(logs, target, every),
+            log_streams.follow_department_weeks(logs, departments, target, every),
+            log_streams.follow_watchlist(logs, target, every),
+            log_streams.follow_unique_records(logs, target, every),
+        )
 
 
 def sql(spark: SparkSession, data: str, statement: str) -> None:

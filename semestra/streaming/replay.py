@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from semestra.operators.sizing import short_scans
 from semestra.sources.scratch import scratch_folder
 
 
@@ -34,5 +35,6 @@ def replay(parts: Iterable[DataFrame], job: Callable[[DataFrame], StreamingQuery
     for part in parts:
         spark = part.sparkSession
         inbox = inbox or scratch_folder(spark, "inbox")
-        part.write.mode("append").parquet(inbox)
-        job(spark.readStream.schema(part.schema).parquet(inbox)).awaitTermination()
+        with short_scans(spark):
+            part.write.mode("append").parquet(inbox)
+            job(spark.readStream.schema(part.schema).parquet(inbox)).awaitTermination()

@@ -79,3 +79,12 @@ def nothing_is_small(spark, monkeypatch):
     monkeypatch.setattr(sizing, "BROADCAST_BYTES", -1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture
+def tasks_are_tiny(spark, monkeypatch):
+    """Let a task hold 100 shuffled rows or 16 KiB of files, and keep Spark from merging tasks."""
+    monkeypatch.setattr(sizing, "TASK_ROWS", 100)
+    monkeypatch.setattr(sizing, "TASK_FILE_BYTES", 2**14)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield

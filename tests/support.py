@@ -62,6 +62,11 @@ def rows_of(frame):
     return sorted(map(tuple, frame.collect()), key=_sort_key)
 
 
+def rows_per_file(table):
+    """How many rows each of the tasks that wrote a table has put into its file."""
+    return [count for _, count in table.groupBy("_metadata.file_path").count().collect()]
+
+
 def assert_same_rows(actual, expected):
     """Equal rows in any order; floats may differ by rounding."""
     actual, expected = (sorted(map(tuple, rows), key=_sort_key) for rows in (actual, expected))

@@ -14,9 +14,9 @@ from semestra.sources.namespace import Namespace
 from semestra.sources.tables import small_table, stream_table
 from semestra.sources.text_files import stream_lines
 from semestra.streaming import awards, events, exports, logs, sinks
-from semestra.streaming.replay import deliveries
+from semestra.streaming.replay import deliveries, replay
 from tests.awkward import export_line
-from tests.support import arrow_table, log_row, rows_of, tuples, write_tables
+from tests.support import arrow_table, log_row, rows_of, rows_per_file, tuples, write_tables
 
 
 @pytest.fixture
@@ -90,6 +90,27 @@ def test_copies_of_a_record_combine_before_they_meet_in_one_task(
     assert "PushedFilters: [Or(EqualTo(num_week,6),IsNull(num_week))]" in plan
 
 
+def test_more_records_are_compared_in_more_tasks(feed, namespace, tasks_are_tiny):
+    for students in (range(2000), range(1000, 3000)):
+        feed(logs.follow_unique_records, "user_logs", *(log_row(userid=n) for n in students))
+    stored = namespace.read(logs.UNIQUE_RECORDS)
+    assert sorted(row.userid for row in stored.collect()) == list(range(3000))
+    assert max(rows_per_file(stored)) <= 150
+    assert len(rows_per_file(stored.where("batch_no = 1"))) == 40
+
+
+def test_a_replay_scans_its_batches_in_short_splits(spark, namespace, tasks_are_tiny):
+    usual_split, rows_per_task = spark.conf.get("spark.sql.files.maxPartitionBytes"), []
+
+    def store(tables, batch, batch_no):
+        rows_per_task.extend(n for _, n in batch.groupBy(F.spark_partition_id()).count().collect())
+
+    part = spark.range(32_000, numPartitions=32).select(F.xxhash64("id").alias("id"))
+    replay([part], lambda rows: sinks.start("sizes", rows, store, namespace))
+    assert rows_per_task == [1000] * 32
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == usual_split
+
+
 def test_the_student_mart_restamps_only_a_batch_and_drops_what_leaves_the_scale(feed, namespace):
     def stamps():
         return dict(logs.STUDENT_MART.read(namespace).select("student_id", "last_update").collect())
