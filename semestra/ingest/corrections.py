@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from semestra.ingest.log_table import LOG_TABLE
 from semestra.operators.ranking import first_per_group
+from semestra.operators.sizing import short_scans, shuffles_sized_for
 from semestra.operators.upsert import in_same_periods, not_among
 from semestra.sources.namespace import Namespace
 
@@ -28,7 +29,7 @@ def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
 
     The table has a folder per week, and only the weeks of the delivery are read and rewritten.
     Merging a delivery again changes neither table. A ``target`` that holds the logs as loaded is
-    refused, since merging would lose their history.
+    refused, since merging would lose their history. More rows make more tasks, not larger ones.
     """
     lacks_key = F.expr(" OR ".join(f"{name} IS NULL" for name in WEEK_KEY))
     keyed, keyless = delivery.where(~lacks_key), delivery.where(lacks_key)
@@ -37,8 +38,9 @@ def merge_delivery(delivery: DataFrame, target: Namespace) -> None:
         keyless = not_among(keyless, target.read(KEYLESS_ROWS).distinct())
     elif target.has(CURRENT_LOGS):
         raise ValueError(f"{target.location} holds logs that were not merged")
-    target.publish(
-        replace={CURRENT_LOGS: latest_rows(keyed)},
-        append={KEYLESS_ROWS: keyless},
-        partition_by="num_week",
-    )
+    with short_scans(keyed.sparkSession), shuffles_sized_for(keyed):
+        target.publish(
+            replace={CURRENT_LOGS: latest_rows(keyed)},
+            append={KEYLESS_ROWS: keyless},
+            partition_by="num_week",
+        )

@@ -17,7 +17,7 @@ from semestra.sources.tables import read_table, read_tables, shallow_copy
 from semestra.sources.text_files import read_lines, stream_lines
 from semestra.streaming.exports import follow_exports
 from tests.awkward import export_line
-from tests.support import input_table, log_row, logs_of, rows_of, tuples
+from tests.support import input_table, log_row, logs_of, rows_of, rows_per_file, tuples
 
 HEADER = ",".join(LOG_EXPORT.names)
 GOOD = export_line(log_row(s_all=5, s_all_avg="2,5", namer_level="4", depart=1))
@@ -203,6 +203,15 @@ def test_a_delivery_leaves_the_files_of_other_weeks_untouched(spark, namespace):
     assert dict(current.collect()) == {6: 1, 7: 2, 17: 1}
 
 
+def test_more_rows_are_merged_in_more_tasks(spark, namespace, tasks_are_tiny):
+    week = [log_row(userid=n, s_all=1) for n in range(2000)]
+    for delivery in (week, [log_row(s_all=2)]):
+        corrections.merge_delivery(logs_of(spark, *delivery), namespace)
+        assert max(rows_per_file(namespace.read("user_logs"))) <= 150
+    current = namespace.read("user_logs").select("userid", "s_all")
+    assert sorted(current.collect()) == [(n, 2 if n == 1 else 1) for n in range(2000)]
+
+
 def test_merged_logs_are_kept_apart_from_loaded_ones(spark, namespace):
     logs = logs_of(spark, log_row(), log_row())
     namespace.publish(replace={"user_logs": logs})
