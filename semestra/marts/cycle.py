@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from semestra.ingest import cleaning, exports
 from semestra.ingest.log_table import LOG_TABLE
 from semestra.marts import performance, student
+from semestra.plans.summary import enrolment_summary, maxima_as_logs
 from semestra.sources.namespace import Namespace
+from semestra.sources.scratch import materialise
 
 
 class RunTimes(NamedTuple):
@@ -22,11 +24,17 @@ def run_week(portal: Namespace, lines: DataFrame | None = None) -> RunTimes:
     """Clean an imported portal if it is not clean yet, add any export lines, and update the marts.
 
     Each step is all or nothing and skips what is done, so a run that stopped is simply repeated.
+    The logs are summarised once for both marts.
     """
     if not cleaning.is_clean(portal.read(LOG_TABLE).schema):
         cleaning.clean_table(portal)
     if lines is not None:
         exports.load_lines(lines, portal)
     logs, departments = portal.read(LOG_TABLE), portal.read("departments")
-    refreshed_at = performance.refresh(logs, departments, portal)
-    return RunTimes(refreshed_at, student.upsert_mart(logs, portal).run_at)
+    summary = materialise(enrolment_summary(logs))
+    refreshed_at = performance.refresh(logs, departments, portal, summary=summary)
+
+    # Of the logs, the student mart takes only each enrolment's maxima and the rows without a key.
+    keyless = portal.read(performance.SET_ASIDE)
+    reduced_logs = maxima_as_logs(summary).unionByName(keyless, allowMissingColumns=True)
+    return RunTimes(refreshed_at, student.upsert_mart(reduced_logs, portal).run_at)

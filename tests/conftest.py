@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from semestra.operators import sizing
 from semestra.session import build_session, settings
@@ -73,6 +74,19 @@ def namespace(spark, tmp_path):
     return Namespace(spark, str(tmp_path / "namespace"))
 
 
+@pytest.fixture
+def written(monkeypatch):
+    """Every DataFrame that is written as Parquet during the test, working tables included."""
+    frames, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        frames.append(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return frames
+
+
 @pytest.fixture
 def nothing_is_small(spark, monkeypatch):
     """Send every operator down the path that it takes for tables too large to broadcast."""
