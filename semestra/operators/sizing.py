stream_log_dedup: size a batch and find its weeks in one pass

Symptom: Every batch after the first was read three times: for its weeks, for its row count, and to store it.
Evidence: A stream's batch cannot be pruned to one column, so each of the two preparatory passes decoded all 22; on 4.9 million log rows the query read 49,362,902 rows in 20 scans and 31 stages.
Fix: append_unseen counts rows per period once and hands the result to in_same_periods and shuffles_sized_for; the event stream shares the step.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2783 -> 2064 s, shuffle 10.80 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14750 -> 8145 s, shuffle 67.84 -> 68.07 GB, spill 0.00 -> 0.00 GB, read 34.88 -> 32.37 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 2780 -> 1972 s, shuffle 10.80 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.29 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -97,13 +97,16 @@ def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, lowered)
 
 
-def shuffles_sized_for(*tables: DataFrame) -> AbstractContextManager[None]:
+def shuffles_sized_for(*tables: DataFrame, rows: int | None = None) -> AbstractContextManager[None]:
     """Within a ``with`` block, shuffle into a partition per ``TASK_ROWS`` of the tables at least.
 
     Adaptive execution merges partitions that are too small, but never adds any for a larger input.
+    A caller that has counted the tables passes their total ``rows``, so they are not read again.
     """
     spark, key = tables[0].sparkSession, "spark.sql.shuffle.partitions"
-    needed = ceil(sum(table.count() for table in tables) / TASK_ROWS)
+    if rows is None:
+        rows = sum(table.count() for table in tables)
+    needed = ceil(rows / TASK_ROWS)
     return settings(spark, {key: str(max(int(spark.conf.get(key)), needed))})
 
 

@@ -1,6 +1,6 @@
 """The two ways to settle a key conflict: keep the stored row, or overwrite it."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +19,16 @@ def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
     return rows.join(others.select(whole_row.alias("other")), whole_row == F.col("other"), "anti")
 
 
-def in_same_periods(stored: DataFrame, incoming: DataFrame, period: str) -> DataFrame:
+def in_same_periods(
+    stored: DataFrame, incoming: DataFrame, period: str, values: Collection | None = None
+) -> DataFrame:
     """The stored rows of the weeks, days or other few ``period`` values that are coming in.
 
-    The values reach the scan as a filter, so the files of other periods are passed over.
+    The values reach the scan as a filter, so the files of other periods are passed over. A caller
+    that has the ``values`` already passes them, so the incoming rows are not read again.
     """
-    values = [value for (value,) in incoming.select(period).distinct().collect()]
+    if values is None:
+        values = [value for (value,) in incoming.select(period).distinct().collect()]
     is_named = F.col(period).isin([value for value in values if value is not None])
     return stored.where(is_named | F.isnull(period) if None in values else is_named)
 

@@ -87,12 +87,14 @@ def append_unseen(
     Copies combine before the shuffle, and only stored rows of the batch's periods are compared.
     More rows make more tasks, not larger ones.
     """
-    unseen, compared = batch.distinct(), [batch]
+    # Every pass over a stream's batch reads all its columns, so one finds both periods and size.
+    rows_per_period = dict(batch.groupBy(period).count().collect())
+    unseen, compared, rows = batch.distinct(), [batch], sum(rows_per_period.values())
     if target.has(name):
-        stored = in_same_periods(target.read(name), batch, period)
-        unseen, compared = not_among(unseen, stored), [batch, stored]
+        stored = in_same_periods(target.read(name), batch, period, rows_per_period.keys())
+        unseen, compared, rows = not_among(unseen, stored), [batch, stored], rows + stored.count()
     numbered = unseen.withColumn("batch_no", F.lit(batch_no))
-    with short_scans(batch.sparkSession), shuffles_sized_for(*compared):
+    with short_scans(batch.sparkSession), shuffles_sized_for(*compared, rows=rows):
         target.publish(append={name: numbered}, batch=(name, batch_no))
 
 

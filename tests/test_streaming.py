@@ -90,6 +90,24 @@ def test_copies_of_a_record_combine_before_they_meet_in_one_task(
     assert "PushedFilters: [Or(EqualTo(num_week,6),IsNull(num_week))]" in plan
 
 
+def test_a_batch_is_read_once_to_size_it_and_once_to_store_it(spark, inbox, feed, namespace):
+    feed(logs.follow_unique_records, "user_logs", log_row())
+    batch = arrow_table("user_logs", [log_row(userid=n) for n in range(10)])
+    pq.write_table(batch, inbox / "second.parquet")
+    stream = logs.follow_unique_records(stream_table(spark, str(inbox), "user_logs"), namespace)
+    stream.awaitTermination()
+    assert sum(progress.numInputRows for progress in stream.recentProgress) == 2 * len(batch)
+
+
+def test_records_with_nulls_are_stored_once_around_empty_batches(feed, namespace):
+    blank = log_row(userid=None, courseid=None, num_week=None)
+    first = [blank, blank, log_row(name_vatt="")]
+    for batch in ([], first, [], [*first, log_row(), log_row(num_week=None)]):
+        feed(logs.follow_unique_records, "user_logs", *batch)
+    stored = namespace.read(logs.UNIQUE_RECORDS).select("userid", "num_week", "name_vatt")
+    assert rows_of(stored) == [(1, 6, ""), (1, 6, None), (1, None, None), (None, None, None)]
+
+
 def test_more_records_are_compared_in_more_tasks(feed, namespace, tasks_are_tiny):
     for students in (range(2000), range(1000, 3000)):
         feed(logs.follow_unique_records, "user_logs", *(log_row(userid=n) for n in students))
