weekly_export_cycle: clean the logs in one pass, flawed rows apart

Symptom: The whole log table was read again just to find a few flawed rows: once for the rejected values, and in every mart run for rows without a student or course.
Evidence: On 4.9 million log rows those three scans read 14.8 million of the query's 40,072,037 rows, and only 71,519 log rows were flawed.
Fix: clean_table writes flawed rows to their own folder without a sort, keeping their stated text in a column that the table does not show; rejects are listed from that folder, and the search for keyless rows skips the other files by their null counts.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2626 -> 1835 s, shuffle 4.39 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.32 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 12584 -> 10060 s, shuffle 35.67 -> 31.10 GB, spill 0.85 -> 0.64 GB, read 32.18 -> 19.53 GB, longest task 72 -> 65 s, peak JVM execution memory of a task 940 -> 1107 MB; with hot keys, at 1 GB of input CPU 2554 -> 2368 s, shuffle 5.79 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.46 GB, longest task 39 -> 52 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -1,6 +1,8 @@
 """Cleaning of the log table: decimal commas become numbers, and the grade becomes an integer."""
 
 import logging
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,12 +56,16 @@ def rejected_values(logs: DataFrame) -> DataFrame:
 
 
 def clean_table(portal: Namespace, table: str = "user_logs") -> None:
-    """Replace a stored log table by its cleaned form, keep what was rejected, and log a preview."""
+    """Replace a stored log table by its cleaned form, keep what was rejected, and log a preview.
+
+    The table is read once. Rows that lose a value or lack a student or course get files of their
+    own: the rejects are listed from those, and a search for keyless rows skips all the others.
+    """
     logs = portal.read(table)
     if not is_clean(logs.schema):
-        portal.publish(
-            replace={table: cleaned(over_idle_cores(logs))}, append={REJECTS: rejected_values(logs)}
-        )
+        staged = portal.stage(table, _cleaned_noting_flaws(over_idle_cores(logs)), note="stated")
+        flawed = staged.noted.select(*ROW_IDENTITY, "stated.*")
+        portal.publish(staged={table: staged}, append={REJECTS: rejected_values(flawed)})
     for row in preview(portal.read(table)).collect():
         log.info("cleaned row: %s", row.asDict())
 
@@ -67,3 +73,11 @@ def clean_table(portal: Namespace, table: str = "user_logs") -> None:
 def preview(logs: DataFrame, rows: int = 10) -> DataFrame:
     """A few cleaned rows to look at."""
     return cleaned(logs).limit(rows)
+
+
+def _cleaned_noting_flaws(logs: DataFrame) -> DataFrame:
+    """The cleaned rows. One that loses a value or lacks a key keeps its numbers as ``stated``."""
+    rows = cleaned(logs.withColumn("stated", F.struct(*NUMERIC_TEXT)))
+    losses = [F.isnull(name) & F.isnotnull(f"stated.{name}") for name in NUMERIC_TEXT]
+    is_flawed = reduce(or_, [F.isnull("userid"), F.isnull("courseid"), *losses])
+    return rows.withColumn("stated", F.when(is_flawed, F.col("stated")))

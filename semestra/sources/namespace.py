@@ -15,7 +15,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from semestra.session import side_by_side
+from semestra.session import settings, side_by_side
 from semestra.sources import files
 from semestra.sources.scratch import scratch_folder
 
@@ -27,6 +27,9 @@ _PUBLISHING = Lock()
 
 _PARTITION = "/partition="
 
+# A task that may open more files than it needs writes to two folders without sorting its rows.
+_TWO_FOLDERS_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
+
 log = logging.getLogger(__name__)
 
 
@@ -55,6 +58,14 @@ class _Table:
         return _Table(self.schema, kept).extended(written)
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A table that is written but not yet published, and those of its rows that have a note."""
+
+    table: _Table
+    noted: DataFrame
+
+
 @dataclass(frozen=True)
 class _Listing:
     """What is published: the tables, and the last batch that each stream has stored."""
@@ -126,6 +137,27 @@ class Namespace:
             for unused in self._unused_within(folder, self._paths(table))
         ]
 
+    def stage(self, name: str, rows: DataFrame, note: str) -> Staged:
+        """Write a table ahead of ``publish``, so that another can be made from a few of its rows.
+
+        The rows with a value in the column ``note`` get a folder of their own, and are read back
+        without the rest. That column stays in the files, but is no column of the table.
+        """
+        path = f"{self.location}/{name}/{uuid4().hex}"
+        marked = rows.withColumn("noted", rows[note].isNotNull())
+        with settings(self.spark, _TWO_FOLDERS_UNSORTED):
+            marked.write.parquet(path, partitionBy="noted")
+        paths = files.matching(self.spark, f"{path}/noted=*")
+        if not paths:
+            # Without rows no file was written, but a catalog view needs one.
+            rows.limit(0).write.parquet(path, mode="append")
+        parts = [part.removeprefix(f"{self.location}/") for part in paths or [path]]
+        noted = [part for part in parts if part.endswith("/noted=true")]
+        return Staged(
+            _Table(rows.drop(note).schema.toNullable().toDDL(), parts),
+            self._open(_Table(rows.schema.toNullable().toDDL(), noted)),
+        )
+
     def publish(
         self,
         replace: Tables | None = None,
@@ -133,13 +165,14 @@ class Namespace:
         audits: Sequence[Audit] = (),
         batch: tuple[str, int] | None = None,
         partition_by: str | None = None,
+        staged: Mapping[str, Staged] | None = None,
     ) -> None:
         """Replace some tables and append to others, creating those that are absent.
 
         Each audit sees the written tables before any reader does, and stops the change by raising.
         ``batch`` is a stream's name and batch number: a batch published earlier is skipped. With
         ``partition_by``, a replaced table has a folder per value of that column, and keeps the
-        folders of the values that the new rows lack.
+        folders of the values that the new rows lack. ``staged`` tables are replaced as well.
         """
         changes = {**(replace or {}), **(append or {})}
         before, batches = self._take_basis(), dict([batch] if batch else [])
@@ -153,6 +186,7 @@ class Namespace:
         written = side_by_side(
             self.spark, lambda name: self._write(name, changes[name], columns.get(name)), changes
         )
+        written |= {name: ready.table for name, ready in (staged or {}).items()}
         for name in columns.keys() & before.tables.keys():
             written[name] = before.tables[name].overlaid(written[name])
         for name in (append or {}).keys() & before.tables.keys():
@@ -174,7 +208,9 @@ class Namespace:
         )
         tables = self._read_listing().tables
         for name in names or tables:
-            pieces = (f"TABLE parquet.{_quoted(path)}" for path in self._paths(tables[name]))
+            columns = ", ".join(map(_quoted, StructType.fromDDL(tables[name].schema).names))
+            paths = map(_quoted, self._paths(tables[name]))
+            pieces = (f"SELECT {columns} FROM parquet.{path}" for path in paths)
             no_rows = f"SELECT inline(CAST(array() AS ARRAY<STRUCT<{tables[name].schema}>>))"
             view, rows = f"{namespace}.{_quoted(name)}", " UNION ALL ".join(pieces) or no_rows
             self.spark.sql(f"CREATE OR REPLACE VIEW {view} AS {rows}")
@@ -191,7 +227,7 @@ class Namespace:
         return _Table(schema, [part.removeprefix(f"{self.location}/") for part in parts])
 
     def _unused_within(self, folder: str, used: list[str]) -> list[str]:
-        parts = files.matching(self.spark, f"{folder}{_PARTITION}*") or [folder]
+        parts = files.matching(self.spark, f"{folder}/*=*") or [folder]
         return [part for part in parts if part not in used]
 
     def _paths(self, table: _Table) -> list[str]:

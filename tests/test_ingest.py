@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from itertools import product
 from uuid import uuid4
 
 import pytest
@@ -175,6 +176,43 @@ def test_cleaning_keeps_rejects_shows_a_preview_and_can_be_repeated(
     assert rows_of(namespace.read(cleaning.REJECTS)) == rows_of(rejects) != []
 
 
+def test_cleaning_reads_the_logs_once_and_stores_flawed_rows_apart(spark, namespace, written):
+    records = [log_row(), log_row(userid=None), log_row(namer_level="?"), log_row(courseid=None)]
+    namespace.publish(replace={"user_logs": logs_of(spark, *records).coalesce(1)})
+    loaded = namespace.read("user_logs").inputFiles()
+    cleaning.clean_table(namespace)
+    assert sum(rows.inputFiles() == loaded for rows in written) == 1
+    assert sorted(rows_per_file(namespace.read("user_logs"))) == [1, 3]
+
+
+@pytest.mark.parametrize("levels", [[], ["4", "?"]])
+def test_a_cleaned_table_has_only_its_own_columns_and_folders(spark, levels):
+    portal = Namespace.scratch(spark, "portal", in_catalog=True)
+    logs = logs_of(spark, *(log_row(namer_level=level) for level in levels))
+    database.publish_portal(logs, input_table(spark, "departments", []), portal)
+    loaded = portal.folders("user_logs")
+    cleaning.clean_table(portal)
+    assert portal.unused_folders() == loaded and not portal.is_partitioned("user_logs")
+
+    exports.load_lines(lines_of(spark, a=[GOOD]), portal)
+    view = spark.table(f"{portal.catalog_name}.user_logs")
+    assert "stated" not in view.columns and view.count() == len(levels) + 1
+    assert rows_of(view) == rows_of(portal.read("user_logs"))
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_cleaning_keeps_every_copy_of_keyless_and_unreadable_rows(spark, namespace, copies):
+    records = [
+        log_row(userid=student, courseid=course, namer_level=level, s_all_avg=mean, depart=7)
+        for student, course, level, mean in product([1, None], [1, None], ["4", "", None], "2?")
+    ]
+    logs = logs_of(spark, *records * copies)
+    namespace.publish(replace={"user_logs": logs})
+    cleaning.clean_table(namespace)
+    assert rows_of(namespace.read("user_logs")) == rows_of(cleaning.cleaned(logs))
+    assert rows_of(namespace.read(cleaning.REJECTS)) == rows_of(cleaning.rejected_values(logs))
+
+
 def test_deliveries_merge_to_the_same_tables_in_any_order_and_twice(spark, awkward_dir):
     logs = read_table(spark, awkward_dir, "user_logs")
     early, late = logs.where("month(loaded_at) < 4"), logs.where("month(loaded_at) >= 4")
