init_portal_database: search a CSV line for odd characters once

Symptom: Importing the log file took about 70% of the job's CPU, and deciding whether a line is plain cost more than parsing it.
Evidence: On 4.9 million log rows the import stage used 72 CPU seconds; the pattern of every text field repeated the test for control characters and byte order marks in a slow compound character class.
Fix: The line is searched for those characters once and its fields are matched by the simple pattern; the same lines count as plain, for all CSV loaders.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2296 -> 1548 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.10 -> 12.10 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 12704 -> 8752 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 73.87 -> 73.87 GB, longest task 48 -> 32 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 2285 -> 1629 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 12.05 -> 12.05 GB, longest task 49 -> 33 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -29,9 +29,13 @@ _READ_DIALECT = {**DIALECT, "nullValue": uuid4().hex}
 ANY_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
 INTEGER_FIELD = '(?: *+[+-]?[0-9]++ *+|" *+[+-]?[0-9]++ *+"|)'
 
-# By type: fields without control characters or byte order marks, and numbers that cannot overflow.
+# A plain line has no control characters or byte order marks. One search of the line for them costs
+# far less than excluding them in the pattern of every field.
+_ODD_CHARACTER = r"[\x00-\x1f\ufeff-\uffff]"
+
+# By type: any text, and numbers that cannot overflow.
 _PLAIN_FIELDS = {
-    "string": ANY_FIELD.replace("[^", r"[^\x00-\x1f﻿-￿"),
+    "string": ANY_FIELD,
     "int": "(?:-?[0-9]{1,9}+)?+",
     "bigint": "(?:-?[0-9]{1,18}+)?+",
 }
@@ -56,7 +60,8 @@ def unpacked(line: Column, schema: StructType, to_row: Callable[[Column], Column
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({ANY_FIELD}),"))
     by_pattern = F.get(F.transform(F.transform(F.array(fields), texts), to_row), 0)
     shapes = (_PLAIN_FIELDS.get(field.dataType.simpleString(), "") for field in schema)
-    row = F.when(is_record_of(line, shapes), F.from_csv(line, schema.toDDL(), _READ_DIALECT))
+    is_plain = ~line.rlike(_ODD_CHARACTER) & is_record_of(line, shapes)
+    row = F.when(is_plain, F.from_csv(line, schema.toDDL(), _READ_DIALECT))
     return F.inline(F.array(row.otherwise(by_pattern)))
 
 

@@ -38,6 +38,18 @@ def test_a_csv_file_from_a_spreadsheet_is_read(spark, tmp_path):
     assert rows_of(read_csv(spark, str(tmp_path / "t.csv"), schema)) == [(1, "а, б"), (2, "в")]
 
 
+def test_odd_characters_are_sought_once_per_line_not_per_field(spark, tmp_path, capsys):
+    # Made-up damaged text, from both ends of each range of odd characters and from beside them.
+    texts = [None, "", *"\0\x1f \ufefe\ufeff\uffff\U00010000"]
+    rows = list(itertools.product([None, 1], texts, texts)) * 2
+    table = small_table(spark, rows, "n int, first string, last string")
+    write_csv(table, str(tmp_path / "t.csv"))
+    found = read_csv(spark, str(tmp_path / "t.csv"), table.schema)
+    assert rows_of(found) == rows_of(table)
+    found.explain()
+    assert capsys.readouterr().out.count(r"\x00-\x1f") == 1
+
+
 @pytest.fixture(params=["16", "128m"], ids=["in blocks", "at once"])
 def departments_in(spark, tmp_path, request):
     """Read the text of a departments file, in blocks much smaller than the file or in one."""
