stream_log_dedup: sort records by a hash before comparing them

Symptom: Comparing a batch with the stored records was by far the costliest stage of the stream.
Evidence: The merge join sorted by a struct of 22 columns and rebuilt it for both rows of every comparison; on 4.9 million log rows the second batch's join stage used 35 CPU seconds.
Fix: not_among leads its join key with a hash of the row, which the sort computes once per row; whole rows still decide equality, and no row gets wider.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2783 -> 2064 s, shuffle 10.80 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 5.58 -> 5.17 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 14750 -> 8145 s, shuffle 67.84 -> 68.07 GB, spill 0.00 -> 0.00 GB, read 34.88 -> 32.37 GB, longest task 16 -> 8 s, peak JVM execution memory of a task 520 -> 520 MB; with hot keys, at 1 GB of input CPU 2780 -> 1972 s, shuffle 10.80 -> 10.91 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 5.29 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -16,7 +16,12 @@ def absent_from(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> D
 def not_among(rows: DataFrame, others: DataFrame) -> DataFrame:
     """The rows that equal none of the others, null equalling null. Repeats are kept."""
     whole_row = F.struct(*rows.columns)
-    return rows.join(others.select(whole_row.alias("other")), whole_row == F.col("other"), "anti")
+    is_same = whole_row == F.col("other")
+    if rows.dtypes == others.select(*rows.columns).dtypes:
+        # Equal rows of equal types hash alike. A merge join sorts by its first key, and a number
+        # spares it from assembling two whole rows for every comparison.
+        is_same = (F.xxhash64(*rows.columns) == F.xxhash64("other")) & is_same
+    return rows.join(others.select(whole_row.alias("other")), is_same, "anti")
 
 
 def in_same_periods(

@@ -233,3 +233,11 @@ def test_constraints_behave_as_in_sql(spark):
     )
     with pytest.raises(ConstraintError):
         rules.enforce({"t": table})
+
+
+@pytest.mark.parametrize("kind", ["int", "bigint"])
+def test_rows_are_told_apart_by_where_their_nulls_stand(spark, nothing_is_small, kind):
+    rows = small_table(spark, [(1, None), (None, 1), (None, None)] * 2, "a int, b int")
+    others = small_table(spark, [(1, None), (None, None)] * 2, f"a {kind}, b {kind}")
+    assert rows_of(upsert.not_among(rows, others)) == [(None, 1), (None, 1)]
+    assert rows_of(upsert.not_among(rows, others.limit(0))) == rows_of(rows)

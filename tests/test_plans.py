@@ -5,6 +5,7 @@ import re
 import pytest
 
 from semestra.ingest import corrections
+from semestra.operators.upsert import not_among
 from semestra.plans.enrolments import enrolment_weeks
 from semestra.plans.summary import enrolment_summary
 from semestra.quality import deliveries
@@ -56,6 +57,11 @@ def test_log_rows_are_reduced_before_they_are_shuffled(plan_of, logs, report):
     assert re.search("partial_|Partial", before_first_shuffle(plan_of(report(logs))))
 
 
+def test_whole_rows_are_sorted_by_a_hash_before_they_are_compared(plan_of, logs, nothing_is_small):
+    plan = plan_of(not_among(logs, logs.where("num_week = 6")))
+    assert plan.count("Sort [xxhash64(") == 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, plan_of, sample_dir):
     plan = plan_of(reports.approx_busiest_courses(spark, sample_dir), "formatted")
     assert "ReadSchema: struct<courseid:bigint,s_all:int>" in plan
