weekly_export_cycle: parse the added export lines once

Symptom: Lines added to a cleaned log table were parsed three times: for the log rows, the rejected values and the quarantine.
Evidence: Each of the three writes had the CSV parser and the join against known lines in its plan and ran over all 302,789 lines.
Fix: When a log table exists, load_lines parses the new lines into one working table that feeds all the writes; first loads and streams work as before.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 2626 -> 1835 s, shuffle 4.39 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 5.36 -> 3.32 GB, longest task 38 -> 46 s, peak JVM execution memory of a task 671 -> 671 MB; at 6 GB of input CPU 12584 -> 10060 s, shuffle 35.67 -> 31.10 GB, spill 0.85 -> 0.64 GB, read 32.18 -> 19.53 GB, longest task 72 -> 65 s, peak JVM execution memory of a task 940 -> 1107 MB; with hot keys, at 1 GB of input CPU 2554 -> 2368 s, shuffle 5.79 -> 5.52 GB, spill 0.00 -> 0.00 GB, read 5.63 -> 3.46 GB, longest task 39 -> 52 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -58,12 +58,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return split.withColumns({"status": status, **integers})
 
 
-def line_additions(lines: DataFrame, target: Namespace, loader: str) -> dict[str, DataFrame]:
+def line_additions(
+    lines: DataFrame, target: Namespace, loader: str, parse_once: bool = False
+) -> dict[str, DataFrame]:
     """Divide lines between the log table and the quarantine, and note their files as the loader's.
 
-    Each of the two parses the lines itself, which is cheaper than storing them in between.
+    Each table computes and parses the lines itself. ``parse_once`` stores them in between, which
+    pays if they come out of a join, or if a cleaned log table needs their rejected values too.
     """
     parsed = parse_lines(lines)
+    if parse_once:
+        refused_text = F.when(~_is_loaded(), F.col("line_text"))
+        lines = parsed = materialise(parsed.withColumn("line_text", refused_text))
     return {
         **log_additions(parsed.where(_is_loaded()), target),
         QUARANTINE: parsed.where(~_is_loaded()).to(QUARANTINE_SCHEMA),
@@ -90,13 +96,15 @@ def load_lines(lines: DataFrame, target: Namespace) -> None:
     Only the stored lines of files that come again are compared, so the log table is not shuffled.
     """
     fresh = unclaimed(lines, target, BY_LINE).where(_is_data())
-    if target.has(LOG_TABLE):
+    has_logs = target.has(LOG_TABLE)
+    if has_logs:
         refused = target.read(QUARANTINE, if_absent=QUARANTINE_SCHEMA)
         stored = target.read(LOG_TABLE).select(*LINE_KEY).union(refused.select(*LINE_KEY))
         sent = broadcast_if_small(materialise(lines.select("file_name").distinct()))
         known = materialise(stored.join(sent, "file_name", "left_semi"))
         fresh = absent_from(known, fresh, LINE_KEY)
-    target.publish(append=line_additions(over_idle_cores(fresh), target, BY_LINE))
+    additions = line_additions(over_idle_cores(fresh), target, BY_LINE, parse_once=has_logs)
+    target.publish(append=additions)
 
 
 def line_ledger(target: Namespace) -> DataFrame:

@@ -161,6 +161,32 @@ def test_exports_can_be_added_to_an_imported_and_cleaned_table(spark, namespace,
     assert rows_of(namespace.read(cleaning.REJECTS).select("value")) == [("absent",)]
 
 
+def test_lines_for_a_cleaned_table_are_parsed_once(spark, namespace, tmp_path, written, capsys):
+    database.import_portal(portal_files(tmp_path), namespace)
+    cleaning.clean_table(namespace)
+    written.clear()
+    exports.load_lines(lines_of(spark, a=[GOOD, "cut"]), namespace)
+    for rows in written:
+        rows.explain()
+    assert capsys.readouterr().out.count("from_csv") == 1
+
+
+def test_repeated_and_odd_lines_are_all_added_but_only_by_one_run(spark, namespace, tmp_path):
+    database.import_portal(portal_files(tmp_path), namespace)
+    cleaning.clean_table(namespace)
+    keyless = export_line(log_row(userid=None, namer_level="?"))
+    lines = lines_of(spark, a=[keyless, "", "cut"], only_header=[])
+    for _ in range(2):
+        exports.load_lines(lines.union(lines), namespace)
+
+    added = namespace.read("user_logs").where("file_name = 'a'")
+    assert rows_of(added.select("line_no", "userid", "namer_level")) == [(2, None, None)] * 2
+    assert rows_of(namespace.read(cleaning.REJECTS).select("value")) == [("?",)] * 2
+    refused = namespace.read(exports.QUARANTINE).select("line_no", "line_text")
+    assert rows_of(refused) == [(3, ""), (3, ""), (4, "cut"), (4, "cut")]
+    assert rows_of(namespace.read(exports.LOADED_FILES)) == [("a", exports.BY_LINE)]
+
+
 def test_cleaning_keeps_rejects_shows_a_preview_and_can_be_repeated(
     spark, awkward_dir, namespace, caplog
 ):
